@@ -1,28 +1,32 @@
 """The text cells of a bar. Each is missing, well-formed or malformed.
 
 Spark's own casts are too forgiving to tell these apart: they accept ``2024-10`` as a date and
-``41.2d`` or ``inf`` as numbers. A cell must therefore match a format as well. Matching costs several
-times more than casting, so cells of the usual shape are recognised by a few byte comparisons first.
+``41.2d`` or ``inf`` as numbers. A cell must therefore match a format as well.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.schemas import BAR_COLUMNS
+from quotemill.schemas import PRICE_COLUMNS
 
-# Cell formats. Spaces around a date or a number mean nothing.
-DATE = r"\A *(?!0000)\d{4}-\d{2}-\d{2}(?: 00:00:00)? *\z"
-NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-MISSING_DATE = r"\A *\z"
-MISSING_NUMBER = r"\A *+(?:[nN][aA][nN] *)?\z"
+# Cell formats. Spaces may surround a date or a number, and an empty cell is missing.
+DATE = r"(?!0000)\d{4}-\d{2}-\d{2}(?: 00:00:00)?"
+NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+MISSING_NUMBER = r"[nN][aA][nN]"
+
+_NUMBER_COLUMNS = (*PRICE_COLUMNS, "volume")
 
 # A double is exact enough to find the integer nearest to a short number; long ones need a decimal.
-_VOLUME = """CASE
-    WHEN abs(try_cast(volume AS double)) < if(octet_length(volume) <= 15, 1e15, 5e-1)
-        THEN bigint(rint(try_cast(volume AS double)))
-    WHEN abs(try_cast(volume AS double)) < 1e19
-        THEN try_cast(bround(try_cast(volume AS decimal(38, 19))) AS bigint)
-END"""
+_EXACT_VOLUME = "try_cast(bround(try_cast(volume AS decimal(38, 19))) AS bigint)"
+_VOLUME = f"""if(
+    abs(try_cast(volume AS double)) < if(octet_length(volume) <= 15, 1e15, 5e-1),
+    bigint(rint(try_cast(volume AS double))),
+    {_EXACT_VOLUME}
+)"""
+
+
+def _blank_or(name: str, *formats: str) -> str:
+    return rf"{name} RLIKE r'\A *+(?:{'|'.join(formats)})? *\z'"
 
 
 def _value(name: str) -> str:
@@ -35,30 +39,30 @@ def _value(name: str) -> str:
     return f"nanvl(try_cast({name} AS double), NULL)"
 
 
-def _missing(name: str) -> str:
-    if name == "symbol":
-        return "(symbol IS NULL OR symbol = '')"
-    return f"({name} IS NULL OR {name} RLIKE r'{MISSING_DATE if name == 'date' else MISSING_NUMBER}')"
-
-
-def _well_formed(name: str) -> str:
-    # Whatever the casts forgive shows in a cell's first or last character, or in where a date's dashes are.
-    plain = f"{name} BETWEEN '1' AND ':' AND substring({name}, -1) BETWEEN '0' AND '9'"
-    if name == "date":
-        plain += " AND octet_length(date) = 10 AND substring(date, 5, 1) = '-' AND substring(date, 8, 1) = '-'"
-    in_range = f"{_value(name)} IS NOT NULL" if name in ("date", "volume") else f"abs({_value(name)}) < double('inf')"
-    return f"(({plain} OR {name} RLIKE r'{DATE if name == 'date' else NUMBER}') AND {in_range})"
+def _malformed_number(name: str) -> str:
+    size = f"abs(nanvl(try_cast({name} AS double), 0))"
+    too_large = f"{size} > 1e18 AND {_EXACT_VOLUME} IS NULL" if name == "volume" else f"{size} = double('inf')"
+    return f"NOT {_blank_or(name, NUMBER, MISSING_NUMBER)} OR {too_large}"
 
 
 def is_missing(name: str) -> Column:
     """Whether the text column ``name`` holds no value: it is null, empty or a number written as NaN."""
-    return F.expr(_missing(name))
+    empty = {"symbol": "symbol = ''", "date": "trim(date) = ''"}.get(name, _blank_or(name, MISSING_NUMBER))
+    return F.expr(f"{name} IS NULL OR {empty}")
 
 
 def first_malformed_column() -> Column:
     """The name of a line's first cell that is neither well-formed nor missing; null if there is none."""
-    verdicts = [f"if({_well_formed(name)} OR {_missing(name)}, NULL, '{name}')" for name in BAR_COLUMNS]
-    return F.expr(f"coalesce({', '.join(verdicts)})")
+    # Matching costs more than casting, so lines of nothing but digits and points are cleared with one match.
+    only_digits = f"concat({', '.join(_NUMBER_COLUMNS)}) NOT RLIKE '[^0-9.]'"
+    total = " + ".join(f"try_cast({name} AS double)" for name in _NUMBER_COLUMNS)
+    return F.expr(
+        f"""CASE
+            WHEN NOT ({_blank_or("date", DATE)} AND {_value("date")} IS NOT NULL) AND trim(date) != '' THEN 'date'
+            WHEN {only_digits} AND {total} < 1e18 THEN NULL
+            {" ".join(f"WHEN {_malformed_number(name)} THEN '{name}'" for name in _NUMBER_COLUMNS)}
+        END"""
+    )
 
 
 def typed_cell(name: str) -> Column:

@@ -25,6 +25,9 @@ SIGNALS = {
     "volume": (0.5, 5.0),
 }
 
+# The volume signal of a day without trades: unusual, but no error in itself.
+_NO_TRADES = -3.0
+
 # The assumed sizes weigh as much as this many bars of a ticker's own.
 _PRIOR_BARS = 10
 
@@ -38,17 +41,16 @@ _TYPICAL = 4.0
 _IMPOSSIBLE = 50.0
 
 
-def _with_market_level(bars: DataFrame) -> DataFrame:
-    """Add the log close ``level``, its ``move``, and the same two for the median ticker."""
-    moves = bars.withColumn("level", F.log("close"))
-    moves = moves.withColumn("move", clip(F.col("level") - F.lag("level").over(by_date()), -RETURN_LIMIT, RETURN_LIMIT))
+def _move() -> Column:
+    return clip(F.col("level") - F.lag("level").over(by_date()), -RETURN_LIMIT, RETURN_LIMIT)
+
+
+def _with_market_level(levels: DataFrame) -> DataFrame:
+    """Add ``market_level``, the log price of a ticker that makes the median move every day."""
+    median_move = F.expr(f"if(count(move) >= {_MIN_MARKET_TICKERS}, percentile_approx(move, 0.5, 200), 0)")
     # One row per calendar day is left, which bounds both the unpartitioned window and the broadcast.
-    market = (
-        moves.groupBy("date")
-        .agg(F.expr(f"if(count(move) >= {_MIN_MARKET_TICKERS}, percentile_approx(move, 0.5, 200), 0) AS market_move"))
-        .withColumn("market_level", F.sum("market_move").over(Window.orderBy("date")))
-    )
-    return bars.withColumn("level", F.log("close")).join(F.broadcast(market), "date")
+    market_level = F.sum(median_move).over(Window.orderBy("date")).alias("market_level")
+    return levels.join(F.broadcast(levels.withColumn("move", _move()).groupBy("date").agg(market_level)), "date")
 
 
 def _surprise(name: str) -> Column:
@@ -63,11 +65,13 @@ def _surprise(name: str) -> Column:
 
 def standardised_signals(bars: DataFrame) -> DataFrame:
     """The ``SIGNALS`` of each clean bar, in units of what is usual for its ticker."""
-    rows = _with_market_level(bars)
-    own, market = (F.col(name) - F.lag(name).over(by_date()) for name in ("level", "market_level"))
-    rows = rows.withColumns({"move": clip(own, -RETURN_LIMIT, RETURN_LIMIT), "market_move": market})
+    market_move = F.col("market_level") - F.lag("market_level").over(by_date())
     beta = F.coalesce(clip(F.regr_slope("move", "market_move").over(per_ticker()), -3.0, 3.0), F.lit(1.0))
-    rows = rows.withColumns({"own_level": F.col("level") - beta * F.col("market_level"), "activity": F.log1p("volume")})
+    rows = (
+        _with_market_level(bars.withColumn("level", F.log("close")))
+        .withColumns({"move": _move(), "market_move": market_move})
+        .withColumns({"own_level": F.col("level") - beta * F.col("market_level"), "activity": F.log("volume")})
+    )
     signals = rows.select(
         "bar_id",
         "ticker",
@@ -76,7 +80,7 @@ def standardised_signals(bars: DataFrame) -> DataFrame:
         F.expr("ln(open) - ln(close) AS open"),
         F.expr("if(high < low, NULL, ln(high) - ln(greatest(open, close))) AS high"),
         F.expr("ln(least(open, close)) - ln(low) AS low"),
-        _surprise("activity").alias("volume"),
+        F.when(F.col("volume") == 0, _NO_TRADES).otherwise(_surprise("activity")).alias("volume"),
     )
 
     def standardised(name, assumed, limit):
@@ -92,7 +96,7 @@ def standardised_signals(bars: DataFrame) -> DataFrame:
 def score_bars(bars: DataFrame, threshold: float = 12.0) -> DataFrame:
     """One row per clean bar: its ``score``, the ``main_signal`` behind it, and whether it passes ``threshold``.
 
-    Normal bars score around 2.
+    Normal bars score around 2. A wrong close also distorts the signals measured against it, so it is named first.
     """
     signals = materialize(standardised_signals(bars))
     typical = signals.where(" AND ".join(f"abs({name}) <= {_TYPICAL}" for name in SIGNALS))
@@ -107,5 +111,5 @@ def score_bars(bars: DataFrame, threshold: float = 12.0) -> DataFrame:
         "ticker",
         "date",
         f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)}) AS score",
-        f"greatest({sizes}).name AS main_signal",
+        f"if(abs(close) > {threshold}, 'close', greatest({sizes}).name) AS main_signal",
     ).withColumn("is_anomaly", F.col("score") > threshold)

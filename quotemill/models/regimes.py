@@ -1,6 +1,6 @@
 """Calm and turbulent regimes: one two-state hidden Markov model shared by all tickers.
 
-Returns are measured against their ticker's own typical size, so that a regime is a phase in a ticker's life
+Returns are measured against their ticker's own calm level, so that a regime is a phase in a ticker's life
 rather than a kind of ticker. The model is fitted by expectation-maximisation. Tasks run the forward-backward
 recursion over their tickers, and only nine sums per task come back for each update.
 """
@@ -13,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.models.series import flattened, pack
 from quotemill.operators.returns import with_returns
@@ -21,11 +20,11 @@ from quotemill.session import materialize
 
 log = logging.getLogger(__name__)
 
-# A return counts for at most this many typical returns, so that bad ticks do not become a regime of their own.
-_OUTLIER = 5.0
+# A return counts for at most this many calm ones, so that bad ticks do not become a regime of their own.
+_OUTLIER = 6.0
 
-# The median size of a standard normal value.
-_NORMAL_MEDIAN = 0.6745
+# A ticker's calm level is the volatility that a quarter of its stretches of this many bars stay below.
+_STRETCH = 21
 
 # Series are padded to a common length and processed together, about this many cells at a time.
 _PANEL_CELLS = 1_000_000
@@ -34,10 +33,21 @@ _PANEL_CELLS = 1_000_000
 class RegimeModel(NamedTuple):
     """Each pair is (calm, turbulent): the variance of scaled returns, and the chance to stay for another bar."""
 
-    variance: tuple[float, float] = (0.7, 3.0)
+    variance: tuple[float, float] = (1.1, 5.0)
     stay: tuple[float, float] = (0.98, 0.94)
 
 
+def _calm_level(sizes: np.ndarray) -> np.ndarray:
+    """One value per row of absolute returns. Unlike a median, it holds for a ticker that is mostly turbulent."""
+    moved = sizes > 0
+    stretches = sizes.shape[1] // _STRETCH + 1
+    whole = np.maximum(moved.sum(axis=1, keepdims=True) // _STRETCH, 1)
+    stretch = np.minimum((moved.cumsum(axis=1) - 1) // _STRETCH, whole - 1) + stretches * np.arange(len(sizes))[:, None]
+    totals, counts = (np.bincount(stretch[moved], weights, len(sizes) * stretches) for weights in (sizes[moved], None))
+    means = (totals / np.where(counts, counts, np.nan)).reshape(-1, stretches)
+    return np.take_along_axis(np.sort(means, axis=1), (whole - 1) // 4, axis=1) * np.sqrt(np.pi / 2)
+
+
 def _panels(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Series of similar length side by side: their scaled squared returns by bar, and which cells are bars.
 
@@ -52,10 +62,8 @@ def _panels(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             is_bar = np.arange(longest) < series["n_days"].to_numpy()[:, None]
             sizes = np.zeros(is_bar.shape)
             sizes[is_bar] = np.abs(flattened(series, "ret_1d"))
-            moves = np.count_nonzero(sizes, axis=1)[:, None]
-            sizes[sizes == 0] = np.nan
-            typical = np.take_along_axis(np.sort(sizes, axis=1), moves // 2, axis=1) / _NORMAL_MEDIAN
-            yield series, np.ascontiguousarray(np.minimum(sizes / typical, _OUTLIER).T ** 2), is_bar.T
+            scaled = np.where(sizes > 0, np.minimum(sizes / _calm_level(sizes), _OUTLIER), np.nan)
+            yield series, np.ascontiguousarray(scaled.T**2), is_bar.T
 
 
 def _smooth(squares: np.ndarray, model: RegimeModel) -> tuple[np.ndarray, np.ndarray, float]:

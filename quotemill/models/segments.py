@@ -22,13 +22,11 @@ def behaviour_profiles(features: DataFrame, min_rows: int = 60) -> DataFrame:
         .where(F.col("n_rows") >= min_rows)
     )
     [moments] = means.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURE_COLUMNS]).collect()
-    # Means of equal values can differ in their last bits, and that must not be blown up to a unit of spread.
-    return means.withColumns(
-        {
-            name: (F.col(name) - centre) / spread if spread and spread > 1e-13 * abs(centre) else F.lit(0.0)
-            for name, (centre, spread) in zip(FEATURE_COLUMNS, moments)
-        }
-    )
+    for name, (centre, spread) in zip(FEATURE_COLUMNS, moments):
+        # Means of equal values can differ in their last bits, and that must not be blown up to a unit of spread.
+        scale = 1 / spread if spread and spread > 1e-13 * abs(centre) else 0.0
+        means = means.withColumn(name, (F.col(name) - (centre or 0.0)) * scale)
+    return means
 
 
 def _with_cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:

@@ -66,7 +66,8 @@ def period_bars(bars: DataFrame) -> DataFrame:
         return F.when(F.col(name).isNotNull(), F.col("date"))
 
     return (
-        bars.select("*", F.explode(periods).alias("period", "period_start"))
+        bars.repartition("ticker")
+        .select("*", F.explode(periods).alias("period", "period_start"))
         .groupBy("ticker", "period", "period_start")
         .agg(
             F.min_by("open", date_if_present("open")).alias("open"),

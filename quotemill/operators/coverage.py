@@ -8,7 +8,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.bitsets import distinct_in_word, word_of
+from quotemill.functions.bitsets import bits_of, distinct_in_word, word_of
 from quotemill.functions.weekdays import (
     business_days_between,
     is_weekday,
@@ -17,6 +17,7 @@ from quotemill.functions.weekdays import (
     weekdays_in_span,
 )
 from quotemill.operators.bars import by_date
+from quotemill.session import task_count
 
 # Data is stale when its last date is more than this many business days away.
 MAX_BUSINESS_DAYS = 3
@@ -66,7 +67,17 @@ def worst_gaps(coverage: DataFrame, tickers: int = WORST_GAPS) -> DataFrame:
 
 
 def _ticker_days(prices: DataFrame) -> DataFrame:
-    return prices.select("ticker", "date").where("ticker IS NOT NULL AND date IS NOT NULL").distinct()
+    """The distinct non-null keys, which travel through the shuffles as one bit each."""
+    day = F.unix_date("date")
+    return (
+        prices.where("ticker IS NOT NULL AND date IS NOT NULL")
+        .groupBy("ticker", word_of(day).alias("word"))
+        .agg(bits_of(day).alias("bits"))
+        .repartition(task_count(prices.sparkSession), "ticker")
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(bits, bit) = 1")
+        .selectExpr("ticker", "date_from_unix_date(64 * word + bit) AS date")
+    )
 
 
 def calendar_coverage(prices: DataFrame) -> DataFrame:

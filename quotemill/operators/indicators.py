@@ -4,13 +4,13 @@ Windows count a ticker's rows, not calendar days. Everything here shares one shu
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import relative_change
-from quotemill.operators.bars import by_date, trailing
+from quotemill.operators.bars import by_date, so_far, trailing
 from quotemill.operators.smoothing import with_decaying_sums, with_exponential_means
 
 # Window lengths of the stored features, in rows.
@@ -19,8 +19,11 @@ MOMENTUM_LOOKBACK = 10
 VOLATILITY_WINDOW = 21
 
 
-def _over_full_window(aggregate, name: str, rows: int) -> Column:
-    return F.when(F.count(name).over(trailing(rows)) == rows, aggregate(name).over(trailing(rows)))
+def _over_full_window(aggregate: Callable[[str], Column], name: str, rows: int) -> Column:
+    """Spark evaluates a sliding frame afresh for each row, so the values are counted by two running frames."""
+    before = by_date().rowsBetween(Window.unboundedPreceding, -rows)
+    present = F.count(name).over(so_far()) - F.count(name).over(before)
+    return F.when(present == rows, aggregate(name).over(trailing(rows)))
 
 
 def rolling_mean(name: str, rows: int) -> Column:
@@ -44,19 +47,20 @@ def relative_strength_index(mean_gain: Column, mean_loss: Column) -> Column:
 
 
 def with_gain_loss(bars: DataFrame) -> DataFrame:
-    """Split each change of the close into ``gain`` and ``loss``, and number the rows in ``bar_no``.
+    """Split each change of the close into ``gain`` and ``loss``, and give its row number in ``change_row``.
 
-    Both parts are null on a ticker's first row and wherever either close is missing.
+    All three are null on a ticker's first row and wherever either close is missing.
     """
     series = by_date()
     return (
-        bars.withColumns({"bar_no": F.row_number().over(series), "_previous": F.lag("close").over(series)})
+        bars.withColumns({"_row": F.row_number().over(series), "_previous": F.lag("close").over(series)})
         .selectExpr(
             "*",
             "if(close <= _previous, 0, close - _previous) AS gain",
             "if(close >= _previous, 0, _previous - close) AS loss",
+            "if(close IS NULL OR _previous IS NULL, NULL, _row) AS change_row",
         )
-        .drop("_previous")
+        .drop("_row", "_previous")
     )
 
 
@@ -67,7 +71,7 @@ def with_rolling_gain_loss(moves: DataFrame, period: int = RSI_PERIOD) -> DataFr
 
 def with_smoothed_gain_loss(moves: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     """Add ``ewm_gain`` and ``ewm_loss``, exponential means that bridge missing closes."""
-    return with_exponential_means(moves, {"ewm_gain": "gain", "ewm_loss": "loss"}, 1 / period, period)
+    return with_exponential_means(moves, {"ewm_gain": "gain", "ewm_loss": "loss"}, "change_row", 1 / period, period)
 
 
 def with_rsi(moves: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
@@ -87,7 +91,7 @@ def wilder_rsi(bars: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     The means start as plain means of the first ``period`` changes. From then on each row keeps
     ``1 - 1 / period`` of them and adds ``1 / period`` of its own gain or loss.
     """
-    steps = F.col("bar_no") - (period + 1)
+    steps = F.col("change_row") - (period + 1)
     means = with_decaying_sums(
         with_gain_loss(bars.where(F.col("close").isNotNull())),
         {"mean_gain": F.col("gain") / period, "mean_loss": F.col("loss") / period},
@@ -99,10 +103,8 @@ def wilder_rsi(bars: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
 
 def with_momentum_and_volatility(prices: DataFrame, lookbacks: Sequence[int], windows: Sequence[int]) -> DataFrame:
     """Add ``momentum_<n>d`` for each look-back and ``vol_<n>d`` for each window. Needs ``ret_1d``."""
-    return prices.withColumns(
-        {f"momentum_{rows}d": momentum(rows) for rows in lookbacks}
-        | {f"vol_{rows}d": rolling_volatility(rows) for rows in windows}
-    )
+    with_momentum = prices.withColumns({f"momentum_{rows}d": momentum(rows) for rows in lookbacks})
+    return with_momentum.withColumns({f"vol_{rows}d": rolling_volatility(rows) for rows in windows})
 
 
 def with_features(

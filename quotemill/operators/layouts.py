@@ -9,7 +9,7 @@ from quotemill.errors import MissingInput
 from quotemill.functions.numbers import finite
 from quotemill.operators.returns import with_padded_returns
 
-# Accepted column names, in order of preference.
+# Accepted column names, best first.
 TICKER_NAMES = ("ticker", "symbol", "Ticker", "SYMBOL")
 CLOSE_NAMES = ("close", "Close")
 

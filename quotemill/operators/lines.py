@@ -27,7 +27,7 @@ def classify_lines(lines: DataFrame, require_key: bool = False) -> DataFrame:
         defects.insert(0, F.when(broken, "malformed_line"))
         original = F.when(broken, F.array("broken_line")).otherwise(original)
     if require_key:
-        defects.append(F.when(typed_cell("date").isNull() | is_missing("symbol"), MISSING_KEY))
+        defects.append(F.when(is_missing("date") | is_missing("symbol"), MISSING_KEY))
     return lines.withColumn("defect", F.coalesce(*defects)).select(
         *[typed_cell(name).alias(name) for name in SNAPSHOT_COLUMNS],
         "snapshot_date",
@@ -38,20 +38,22 @@ def classify_lines(lines: DataFrame, require_key: bool = False) -> DataFrame:
 
 def well_formed_bars(lines: DataFrame) -> DataFrame:
     """The lines without a malformed cell, typed. Repeats, null keys and other columns stay."""
+    if "broken_line" in lines.columns:
+        lines = lines.where(F.col("broken_line").isNull()).drop("broken_line")
     typed = {name: typed_cell(name) for name in SNAPSHOT_COLUMNS}
     return lines.where(first_malformed_column().isNull()).withColumns(typed)
 
 
 def keyed_bars(lines: DataFrame) -> DataFrame:
     """The :func:`well_formed_bars` that have a symbol and a date."""
-    return well_formed_bars(lines.where(~is_missing("symbol"))).where(F.col("date").isNotNull())
+    return well_formed_bars(lines).where("symbol IS NOT NULL AND date IS NOT NULL")
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
     """One row per landed file: whether a strict load would accept it, and where it first breaks."""
     line_id, bad_column = F.col("line_id"), F.col("bad_column")
     malformed = bad_column.isNotNull()
-    keyless = ~malformed & (typed_cell("date").isNull() | is_missing("symbol"))
+    keyless = ~malformed & (is_missing("date") | is_missing("symbol"))
     bad_value = F.coalesce(*[F.when(bad_column == name, F.col(name)) for name in BAR_COLUMNS])
     # A malformed line groups only with its own copies, so that no text has to be carried through an aggregate.
     bad_line = {"bad_line_id": F.when(malformed, line_id), "bad_value": bad_value}

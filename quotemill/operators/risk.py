@@ -7,6 +7,9 @@ from quotemill.functions.numbers import relative_change
 from quotemill.operators.bars import by_date, so_far, trailing
 from quotemill.operators.returns import with_returns
 
+# A spread this small beside the sum of squares is what floating-point arithmetic leaves of equal values.
+_NOISE = 1e-13
+
 
 def with_benchmark_return(returns: DataFrame, benchmark: str) -> DataFrame:
     """Keep the returns on dates when the benchmark has one too, and add it as ``benchmark_return``."""
@@ -16,21 +19,25 @@ def with_benchmark_return(returns: DataFrame, benchmark: str) -> DataFrame:
 
 
 def rolling_beta(returns: DataFrame, benchmark: str, days: int = 60) -> DataFrame:
-    """Beta and correlation to the benchmark over the last ``days`` dates on which both have a return."""
-    window = trailing(days)
-    moments = with_benchmark_return(returns, benchmark).withColumns(
-        {
-            "is_full": F.row_number().over(by_date()) >= days,
-            "covariance": F.covar_pop("ret_1d", "benchmark_return").over(window),
-            "own_variance": F.var_pop("ret_1d").over(window),
-            "benchmark_variance": F.var_pop("benchmark_return").over(window),
-        }
+    """Beta and correlation to the benchmark over the last ``days`` dates on which both have a return.
+
+    Both are null if the benchmark's returns are constant. If only the ticker's are, beta is 0.
+    """
+    pairs = with_benchmark_return(returns, benchmark).selectExpr("ticker", "date", "benchmark_return AS x", "ret_1d AS y")
+    # Spark evaluates a sliding frame afresh for each row, and plain sums are several times cheaper than covariances.
+    terms = {"sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_xy": "x * y", "sum_yy": "y * y"}
+    sums = {name: F.sum(F.expr(term)).over(trailing(days)) for name, term in terms.items()}
+    moments = pairs.withColumns({"is_full": F.row_number().over(by_date()) >= days, **sums}).selectExpr(
+        "*",
+        *[f"sum_{a}{b} - sum_{a} * sum_{b} / {days} AS {a}{b}" for a, b in ("xx", "xy", "yy")],
+        f"is_full AND xx > {_NOISE} * sum_xx AS x_varies",
+        f"yy > {_NOISE} * sum_yy AS y_varies",
     )
     return moments.selectExpr(
         "ticker",
         "date",
-        "if(is_full, try_divide(covariance, benchmark_variance), NULL) AS beta",
-        "if(is_full, try_divide(covariance, sqrt(own_variance * benchmark_variance)), NULL) AS correlation",
+        "CASE WHEN x_varies THEN if(y_varies, try_divide(xy, xx), 0) END AS beta",
+        "CASE WHEN x_varies AND y_varies THEN try_divide(xy, sqrt(xx * yy)) END AS correlation",
     )
 
 

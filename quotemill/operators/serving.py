@@ -23,8 +23,9 @@ def preview_prices(raw: DataFrame, rows: int = 5) -> DataFrame:
     """The first rows of the fact table. They include their own predecessors, so only they need returns."""
     order = [F.asc_nulls_last(name) for name in ("symbol", "date", "close", "volume")]
     first = raw.select("symbol", "date", finite("close").alias("close"), "volume").orderBy(*order).limit(rows)
-    previous = F.lag("close").over(Window.partitionBy("symbol").orderBy(*order))
-    return first.withColumn("ret_1d", relative_change("close", previous)).orderBy(*order, "ret_1d")
+    series = Window.partitionBy("symbol").orderBy(*order)
+    derived = {"ret_1d": relative_change("close", F.lag("close").over(series)), "place": F.row_number().over(series)}
+    return first.withColumns(derived).orderBy(order[0], "place").drop("place")
 
 
 def recent_features(features: DataFrame, rows: int = 10) -> DataFrame:

@@ -55,10 +55,11 @@ def with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
         probes[f"_below_{step}"] = F.expr(f"{below} + if(get(_cuts, {below} + {step - 1}) < _order, {step}, 0)")
         below = f"_below_{step}"
+    # The generator hides the search from the optimizer, which would expand it 2**16-fold to trace a join key.
     return (
         rows.withColumns(probes)
         .selectExpr("*", f"get(_cuts, {below} - 1) AS _cut_before", f"get(_cuts, {below}) AS _cut_after")
-        .withColumnRenamed(below, "_slice")
+        .selectExpr("*", f"stack(1, {below}) AS _slice")
         .drop("_group", "_order", "_cuts", *probes)
     )
 

@@ -30,38 +30,36 @@ def with_decaying_sums(rows: DataFrame, terms: Mapping[str, Column], decay: Colu
     return (
         rows.withColumn("_decay", decay)
         .selectExpr("*", f"floor(_decay / {ERA}) AS _era", f"exp(_decay - {ERA} * floor(_decay / {ERA})) AS _growth")
-        .withColumns({carried[name]: term * F.col("_growth") for name, term in terms.items()})
-        .withColumns({name: F.sum(carried[name]).over(this_era) for name in terms})
-        .withColumns({carried[name]: F.sum(carried[name]).over(era_before) for name in terms})
+        .withColumns({name: F.sum(term * F.col("_growth")).over(this_era) for name, term in terms.items()})
+        .withColumns({carried[name]: F.max_by(name, "date").over(era_before) for name in terms})
         .withColumns(sums)
         .drop("_decay", "_era", "_growth", *carried.values())
     )
 
 
-def with_exponential_means(rows: DataFrame, inputs: Mapping[str, str], alpha: float, min_inputs: int) -> DataFrame:
+def with_exponential_means(
+    rows: DataFrame, inputs: Mapping[str, str], input_row: str, alpha: float, min_inputs: int
+) -> DataFrame:
     """Add the exponential mean of each input column, under the name that ``inputs`` maps to it.
 
-    ``bar_no`` must number each ticker's rows by date. A mean starts as the first input. An input ``x``
-    that comes ``g`` rows after the previous one makes it ``(q * y + alpha * x) / (q + alpha)``, where
-    ``q = (1 - alpha) ** g``. Rows without an input repeat it, and it is null until ``min_inputs``
-    inputs were seen. A row has an input if none of the input columns is null.
+    The column ``input_row`` holds a ticker's row number where there are inputs, and null elsewhere. A mean
+    starts as the first input. An input ``x`` that comes ``g`` rows after the previous one makes it
+    ``(q * y + alpha * x) / (q + alpha)``, where ``q = (1 - alpha) ** g``. Rows without an input repeat it,
+    and it is null until ``min_inputs`` inputs were seen.
     """
     if not 0 < alpha < 1:
         raise ValueError("alpha must lie strictly between 0 and 1")
-    present = " AND ".join(f"{source} IS NOT NULL" for source in inputs.values())
     earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
-    log_q = f"(_input_no - _previous_input_no) * {math.log1p(-alpha)}D"
+    log_q = (F.col(input_row) - F.max(input_row).over(earlier)) * math.log1p(-alpha)
     weighted = (
-        rows.withColumn("_input_no", F.expr(f"if({present}, bar_no, NULL)"))
-        .withColumns(
-            {"_previous_input_no": F.max("_input_no").over(earlier), "_inputs": F.count("_input_no").over(so_far())}
-        )
+        rows.withColumns({"_log_q": log_q, "_inputs": F.count(input_row).over(so_far())})
+        .withColumn("_total", F.exp("_log_q") + alpha)
         .selectExpr(
             "*",
-            f"if({present}, ifnull({alpha}D / (exp({log_q}) + {alpha}D), 1), NULL) AS _share",
-            f"ifnull(ln(exp({log_q}) + {alpha}D) - {log_q}, 0) AS _decay_step",
+            f"if({input_row} IS NULL, NULL, ifnull(try_divide({alpha}D, _total), 1)) AS _share",
+            "ifnull(ln(_total) - _log_q, 0) AS _decay_step",
         )
     )
     terms = {name: F.expr(f"_share * {source}") for name, source in inputs.items()}
     means = with_decaying_sums(weighted, terms, decay=F.sum("_decay_step").over(so_far()))
-    return means.select(*rows.columns, *[F.expr(f"if(_inputs >= {min_inputs}, {n}, NULL) AS {n}") for n in inputs])
+    return means.selectExpr(*rows.columns, *[f"if(_inputs >= {min_inputs}, {name}, NULL) AS {name}" for name in inputs])

@@ -1,15 +1,17 @@
 """Keeping the feature table, whose key is (date, ticker), up to date."""
 
 import logging
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.errors import BrokenKey
+from quotemill.functions.bitsets import distinct_in_word
 from quotemill.operators.bars import per_ticker
 from quotemill.operators.indicators import compute_features, with_features
-from quotemill.operators.keys import broken_keys, key_counts, latest_per_key, overwrite_by_key, overwrite_if_later
+from quotemill.operators.keys import latest_per_key
 from quotemill.operators.serving import recent_features
 from quotemill.plans.prices import load_prices, merged_prices
 from quotemill.schemas import FACT_PRICES, FEATURE_COLUMNS, FEATURE_KEY, FEATURES, REFUSED_BATCHES
@@ -19,17 +21,25 @@ from quotemill.sources.warehouse import Warehouse, month_of
 log = logging.getLogger(__name__)
 
 
+def _key_faults(rows: DataFrame, *group: str) -> DataFrame:
+    """Per ``group``, ticker and ``month``: ``n_rows``, and the ``n_faults`` among them that lack or repeat a key."""
+    has_key = F.col("ticker").isNotNull() & F.col("date").isNotNull()
+    return rows.groupBy(*group, "ticker", month_of("date").alias("month")).agg(
+        F.count("*").alias("n_rows"),
+        (F.count("*") - distinct_in_word(F.dayofmonth("date"), has_key)).alias("n_faults"),
+    )
+
+
 def upsert_features(warehouse: Warehouse, updates: DataFrame, table: str = FEATURES) -> None:
     """Overwrite the rows that ``updates`` match, even with nulls, insert the new ones and keep the rest.
 
     Updates with a null or repeated key are refused before anything is written. That check needs only the
     keys, so Spark does not compute the values for it.
     """
-    keys = key_counts(updates, FEATURE_KEY)
-    broken_by_month = dict(keys.groupBy(month_of("date")).agg(F.count_if(broken_keys(FEATURE_KEY))).collect())
-    if broken := sum(broken_by_month.values()):
-        raise BrokenKey(f"{broken} keys offered to {table} are null or repeated")
-    warehouse.merge(table, updates, partial(overwrite_by_key, key=FEATURE_KEY), months=broken_by_month.keys())
+    months = _key_faults(updates).groupBy("month").sum("n_rows", "n_faults").collect()
+    if faults := sum(faults for _, _, faults in months):
+        raise BrokenKey(f"{faults} rows offered to {table} have a null or repeated key")
+    warehouse.merge(table, updates, FEATURE_KEY, update_months=Counter({month: rows for month, rows, _ in months}))
 
 
 def build_features(warehouse: Warehouse, table: str = FEATURES, **windows: int) -> list[Row]:
@@ -69,8 +79,8 @@ def apply_feature_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     others go in with a single merge, since only the last batch that writes a key leaves a trace. Rows keep
     that batch in ``last_batch_id``, so applying old batches again changes nothing.
     """
-    faults = key_counts(staged, ["batch_id", *FEATURE_KEY]).where(broken_keys(FEATURE_KEY))
-    warehouse.replace(REFUSED_BATCHES, faults.groupBy("batch_id").agg(F.count("*").alias("broken_keys")))
+    faults = _key_faults(staged, "batch_id").where("n_faults > 0")
+    warehouse.replace(REFUSED_BATCHES, faults.groupBy("batch_id").agg(F.sum("n_faults").alias("n_faults")))
     refused = warehouse.read(REFUSED_BATCHES)
     if count := refused.count():
         log.warning("refused %d batches; they are listed in %s", count, REFUSED_BATCHES)
@@ -78,5 +88,5 @@ def apply_feature_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     accepted = staged.join(refused, "batch_id", "left_anti").withColumnRenamed("batch_id", "last_batch_id")
     columns = (*FEATURE_KEY, *FEATURE_COLUMNS, "last_batch_id")
     with cached(latest_per_key(accepted.select(*columns), FEATURE_KEY, "last_batch_id")) as updates:
-        warehouse.merge(FEATURES, updates, partial(overwrite_if_later, key=FEATURE_KEY, version="last_batch_id"))
+        warehouse.merge(FEATURES, updates, FEATURE_KEY, partial(latest_per_key, version="last_batch_id"))
     return refused

@@ -95,7 +95,8 @@ COMPUTED_FEATURES_SQL = f"WITH {BAR_FEATURES_SQL} SELECT date, ticker, rsi_14, m
 def features_custom_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Momentum and volatility over several windows at once, each column named after its window."""
     prices = with_returns(read_bars(spark, data_dir))
-    return indicators.with_momentum_and_volatility(prices, MOMENTUM_LOOKBACKS, VOLATILITY_WINDOWS).drop("close", "ret_1d")
+    features = indicators.with_momentum_and_volatility(prices, MOMENTUM_LOOKBACKS, VOLATILITY_WINDOWS)
+    return features.drop("close", "ret_1d", "bar_no")
 
 
 CUSTOM_WINDOWS_SQL = f"""WITH {BARS_SQL}, {PRICES_SQL}

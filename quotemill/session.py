@@ -56,4 +56,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for steps that are heavy on CPU but light in bytes, which adaptive execution would merge."""
-    return max(spark.sparkContext.defaultParallelism, 2)
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -81,5 +81,6 @@ def read_snapshots(spark: SparkSession, landing_dir) -> DataFrame:
     lines = spark.read.csv(
         paths, schema, enforceSchema=False, multiLine=True, columnNameOfCorruptRecord="broken_line", **_CSV
     )
-    day = F.substring(F.substring_index("_metadata.file_path", f"/{PREFIX}", -1), 1, 8)
-    return lines.withColumn("snapshot_date", F.try_to_date(day, "yyyyMMdd"))
+    digits = f"left(substring_index(_metadata.file_path, '/{PREFIX}', -1), 8)"
+    dashed = f"overlay(overlay({digits}, '-', 7, 0), '-', 5, 0)"
+    return lines.withColumn("snapshot_date", F.expr(f"try_cast({dashed} AS date)"))

@@ -11,8 +11,10 @@ in place and nothing is deleted. A table must have only one writer at a time.
 """
 
 import json
+import math
 import os
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.errors import MissingInput
-from quotemill.session import scratch_folder
+from quotemill.operators.keys import latest_per_key
+from quotemill.session import scratch_folder, task_count
 from quotemill.sources.files import Location
 from quotemill.sources.tables import empty_table
 
 _MONTH = "stored_month"
+_ROWS_PER_FILE = 4_000_000
 
 
 def month_of(date: str) -> Column:
@@ -32,8 +36,8 @@ def month_of(date: str) -> Column:
     return F.expr(f"100 * year({date}) + month({date})")
 
 
-def months_in(rows: DataFrame, date: str) -> set[int]:
-    return {row[0] for row in rows.select(month_of(date)).distinct().collect()}
+def rows_by_month(rows: DataFrame, date: str) -> Counter[int]:
+    return Counter(dict(rows.groupBy(month_of(date)).count().collect()))
 
 
 def _may_hold(folder: str, months: Collection[int]) -> bool:
@@ -41,18 +45,30 @@ def _may_hold(folder: str, months: Collection[int]) -> bool:
     return label != _MONTH or int(month) in months
 
 
+def _in_file_groups(rows: DataFrame, key: Sequence[str], date: str, sizes: Counter[int]) -> DataFrame:
+    """Deal each month's keys into as many files as its size calls for.
+
+    This one shuffle both brings equal keys together and lays the rows out for writing.
+    """
+    rows_per_file = min(_ROWS_PER_FILE, sizes.total() // (4 * task_count(rows.sparkSession)) + 50_000)
+    files = ", ".join(f"{month}, {math.ceil(size / rows_per_file)}" for month, size in sizes.items())
+    file = F.expr(f"pmod(xxhash64({', '.join(key)}), map({files})[{_MONTH}])") if sizes else F.lit(0)
+    return rows.withColumn(_MONTH, month_of(date)).withColumn("_file", file).repartition(_MONTH, "_file")
+
+
 class Warehouse:
     """The tables under ``root``, named ``namespace.table``.
 
     Publishing a table also points a view in the session's catalog at it, so that it can be queried in SQL.
     ``catalog_prefix`` goes before the namespaces there and keeps warehouses that share a catalog apart;
-    ``None`` leaves the catalog alone.
+    ``None`` leaves the catalog alone. A merged table is split by month once it has ``split_from_rows`` rows.
     """
 
-    def __init__(self, spark: SparkSession, root, catalog_prefix: str | None = ""):
+    def __init__(self, spark: SparkSession, root, catalog_prefix: str | None = "", split_from_rows: int = 1_000_000):
         self.spark = spark
         self.root = Location(spark, root)
         self.catalog_prefix = catalog_prefix
+        self.split_from_rows = split_from_rows
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -105,29 +121,41 @@ class Warehouse:
         self,
         name: str,
         updates: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        key: Sequence[str],
+        resolve: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
         date: str = "date",
-        months: Collection[int] | None = None,
+        update_months: Counter[int] | None = None,
     ) -> None:
-        """Replace the months that ``updates`` fall in by ``combine(their stored rows, updates)``.
+        """Insert or overwrite rows by ``key``, creating the table if it is absent.
 
-        Other months are neither read nor written, unless the table is not laid out by month yet or gains a
-        column. It is created if absent. ``date`` must not be null. Pass ``months`` if they are known already.
+        ``updates`` must be unique by ``key``, which includes the non-null column ``date``. An update replaces
+        the stored row, unless ``resolve(rows, key)`` is given to reduce the two to one. Only the months that
+        updates fall in are read and rewritten; pass their :func:`rows_by_month` if it is known already.
         """
-        if months is None:
-            months = months_in(updates, date)
+        if update_months is None:
+            update_months = rows_by_month(updates, date)
         current = self._current(name) or {"folders": [], "schema": updates.schema.jsonValue()}
         schema = StructType.fromJson(current["schema"])
         widens = not set(updates.columns) <= set(schema.names)
-        touched = [folder for folder in current["folders"] if widens or _may_hold(folder, months)]
-        kept = [folder for folder in current["folders"] if folder not in touched]
-
-        merged = combine(self._scan(touched, schema), updates)
-        # Rebalancing gives each month few files, and splits the months that are too large for one task.
-        staged = self.stage(name, merged.withColumn(_MONTH, month_of(date)).hint("rebalance", _MONTH), [_MONTH])
-        prefix = str(staged)
-        written = [f"{prefix}/{child}" for child in staged.names() if child.startswith(_MONTH)]
-        self.publish(name, kept + written, merged.schema)
+        touched = [folder for folder in current["folders"] if widens or _may_hold(folder, update_months)]
+        folders = [folder for folder in current["folders"] if folder not in touched]
+        stored = self._scan(touched, schema)
+        sizes = update_months + rows_by_month(stored, date) if touched else update_months
+
+        merged_schema = stored.unionByName(updates, allowMissingColumns=True).schema
+        rows = stored.unionByName(updates.withColumn("_update", F.lit(1)), allowMissingColumns=True)
+        by_month = bool(folders) or sizes.total() >= self.split_from_rows
+        if by_month:
+            rows, key = _in_file_groups(rows, key, date, sizes), [_MONTH, "_file", *key]
+        if touched:
+            rows = resolve(rows, key) if resolve else latest_per_key(rows, key, "_update")
+
+        if by_month:
+            staged = self.stage(name, rows.select(*merged_schema.names, _MONTH), [_MONTH])
+            folders += [staged / child for child in staged.names() if child.startswith(_MONTH)]
+        else:
+            folders.append(self.stage(name, rows.select(merged_schema.names)))
+        self.publish(name, folders, merged_schema)
 
     def register(self, name: str) -> None:
         """Point the catalog's view at the table as published now, creating its namespace if absent."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.functions.numbers import relative_change
 from quotemill.operators.bars import clean_bars
 from quotemill.operators.indicators import with_features
-from quotemill.operators.keys import overwrite_by_key, overwrite_if_later
+from quotemill.operators.keys import latest_per_key
 from quotemill.operators.returns import with_returns
 from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY, FEATURES
 from quotemill.session import cached
@@ -31,11 +31,11 @@ def start_feature_refresh(warehouse: Warehouse, prices: DataFrame, interval: str
 
     def apply_batch(batch: DataFrame, _token: str) -> None:
         with cached(clean_bars(batch, ["close", "bar_id"])) as arrived:
-            warehouse.merge(CLEAN_BARS, arrived, partial(overwrite_if_later, key=FEATURE_KEY, version="bar_id"))
+            warehouse.merge(CLEAN_BARS, arrived, FEATURE_KEY, partial(latest_per_key, version="bar_id"))
             touched = arrived.groupBy("ticker").agg(F.min("date").alias("first_touched"))
             features = with_features(with_returns(warehouse.read(CLEAN_BARS).join(touched, "ticker")))
             revised = features.where("date >= first_touched").select(*FEATURE_KEY, *FEATURE_COLUMNS)
-            warehouse.merge(FEATURES, revised, partial(overwrite_by_key, key=FEATURE_KEY))
+            warehouse.merge(FEATURES, revised, FEATURE_KEY)
 
     return start_job("feature_refresh", prices, apply_batch, warehouse, interval)
 
@@ -46,11 +46,12 @@ def start_feature_upserts(warehouse: Warehouse, updates: DataFrame, interval: st
     Rows keep the winner's id in ``last_update_id``. Those without a key go to ``core.keyless_feature_updates``.
     """
     has_key = F.col("date").isNotNull() & F.col("ticker").isNotNull()
+    newest = partial(latest_per_key, version="last_update_id")
 
     def apply_batch(batch: DataFrame, token: str) -> None:
         warehouse.append_once(KEYLESS_UPDATES, batch.where(~has_key), token)
         rows = batch.where(has_key).select(*FEATURE_KEY, *FEATURE_COLUMNS, F.col("update_id").alias("last_update_id"))
-        warehouse.merge(FEATURES, rows, partial(overwrite_if_later, key=FEATURE_KEY, version="last_update_id"))
+        warehouse.merge(FEATURES, newest(rows, FEATURE_KEY), FEATURE_KEY, newest)
 
     return start_job("feature_upserts", updates, apply_batch, warehouse, interval)
 

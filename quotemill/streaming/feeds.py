@@ -1,5 +1,7 @@
 """Streams of vendor feeds: their bars, and the requests that they leave unanswered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,15 +69,16 @@ def start_request_watch(
     request = ("run_id", "symbol", "list_id", "run_date", "due_at")
     in_time = "earliest BETWEEN started_at AND due_at OR latest BETWEEN started_at AND due_at"
 
-    def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return stored.unionByName(updates).groupBy(*request).agg(F.bool_or("answered").alias("answered"))
+    def ever_answered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*key).agg(F.bool_or("answered").alias("answered"))
 
     def apply_batch(changed: DataFrame, _token: str) -> None:
         timed = changed.where("started_at IS NOT NULL").selectExpr(
             "*", f"started_at + INTERVAL {minutes} MINUTES AS due_at"
         )
-        with cached(timed.selectExpr(*request, f"({in_time}) IS TRUE AS answered")) as updates:
-            warehouse.merge(REQUESTS, updates, combine, date="run_date")
+        verdicts = timed.selectExpr(*request, f"({in_time}) IS TRUE AS answered")
+        with cached(ever_answered(verdicts, request)) as updates:
+            warehouse.merge(REQUESTS, updates, request, ever_answered, date="run_date")
 
     return start_job("request_watch", slots, apply_batch, warehouse, interval)
 

@@ -1,17 +1,19 @@
 """Streams of landing snapshot lines: the current prices, and hourly counts of what came."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.bitsets import distinct_in_word, word_of
 from quotemill.functions.cells import first_malformed_column, is_missing
-from quotemill.operators.keys import overwrite_by_key
+from quotemill.operators.keys import greatest_per_key
 from quotemill.operators.lines import REJECTED_COLUMNS
-from quotemill.operators.restatements import BAR_KEY, PRECEDENCE, newest_bars, newest_lines
+from quotemill.operators.restatements import BAR_KEY, PRECEDENCE, newest_lines
 from quotemill.schemas import REJECTED_ROWS
 from quotemill.session import cached
-from quotemill.sources.warehouse import Warehouse, months_in
+from quotemill.sources.warehouse import Warehouse, rows_by_month
 from quotemill.streaming.runner import start_job
 
 CURRENT_PRICES = "core.current_prices"
@@ -30,7 +32,7 @@ def start_snapshot_upsert(warehouse: Warehouse, lines: DataFrame, interval: str
         with cached(newest_lines(batch)) as rows:
             warehouse.append_once(REJECTED_ROWS, rows.where("defect IS NOT NULL").select(*REJECTED_COLUMNS), token)
             bars = rows.where("defect IS NULL").select(*BAR_KEY, *PRECEDENCE)
-            warehouse.merge(CURRENT_PRICES, bars, lambda stored, updates: newest_bars(stored.unionByName(updates)))
+            warehouse.merge(CURRENT_PRICES, bars, BAR_KEY, partial(greatest_per_key, precedence=PRECEDENCE))
 
     return start_job("snapshot_upsert", lines, apply_batch, warehouse, interval)
 
@@ -58,16 +60,10 @@ def start_landing_monitor(warehouse: Warehouse, lines: DataFrame, interval: str
 
     def apply_batch(changed: DataFrame, _token: str) -> None:
         with cached(changed):
-            months = months_in(changed, "landing_date")
-            warehouse.merge(
-                LANDING_BLOCKS,
-                changed,
-                lambda stored, updates: overwrite_by_key(stored, updates, [*hour, "block"]),
-                "landing_date",
-                months,
-            )
+            months = rows_by_month(changed, "landing_date")
+            warehouse.merge(LANDING_BLOCKS, changed, [*hour, "block"], date="landing_date", update_months=months)
         touched = warehouse.read(LANDING_BLOCKS, months=months)
         hours = touched.groupBy(*hour).agg(*[F.sum(name).alias(name) for name in counts])
-        warehouse.merge(LANDING_COUNTS, hours, lambda _stored, updates: updates, "landing_date", months)
+        warehouse.merge(LANDING_COUNTS, hours, hour, date="landing_date")
 
     return start_job("landing_monitor", blocks, apply_batch, warehouse, interval)

@@ -1,5 +1,8 @@
 """Comparing a Spark result with what DuckDB makes of a SQL statement."""
 
+import contextlib
+import io
+import re
 from pathlib import Path
 
 import duckdb
@@ -42,3 +45,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same = np.array([one == other for one, other in zip(ours.to_pylist(), theirs.to_pylist())])
         wrong = np.flatnonzero(~same)[:3]
         assert not len(wrong), f"{field.name}: {actual.take(wrong).to_pylist()} != {expected.take(wrong).to_pylist()}"
+
+
+def plan_of(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join without keys, and no Python that is called row by row."""
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(rows))
