@@ -21,7 +21,7 @@ _TOLERANCE = 1e-11
 
 
 def _times_gram(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray | None) -> np.ndarray:
-    """``A'A @ basis``, or ``A'A`` itself. Each task adds up its tickers, and Spark adds up the tasks in bands of days."""
+    """``A'A @ basis``, or ``A'A`` itself. Each task adds up its tickers, and Spark adds up the tasks band by band."""
     width = len(calendar) if basis is None else basis.shape[1]
 
     def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

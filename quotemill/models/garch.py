@@ -51,7 +51,8 @@ def fit_garch(returns: np.ndarray) -> tuple[float, float, float, float]:
     long_run = np.mean(returns * returns)
     squares = returns * returns / long_run
     coarse = np.arange(0, _MAX_PERSISTENCE, _COARSE_STEP)
-    around = [np.arange(max(best - _COARSE_STEP, 0), best + _COARSE_STEP) for best in _best_on_grid(squares, coarse, coarse)]
+    rough = _best_on_grid(squares, coarse, coarse)
+    around = [np.arange(max(best - _COARSE_STEP, 0), best + _COARSE_STEP) for best in rough]
     alpha, beta = (best / _UNIT for best in _best_on_grid(squares, *around))
     # Binary fractions must not add up to more than the limit that their decimal forms keep.
     while alpha + beta > _MAX_PERSISTENCE / _UNIT:

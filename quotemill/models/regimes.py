@@ -119,7 +119,8 @@ def fit_regimes(series: DataFrame, tolerance: float = 1e-4, max_updates: int = 5
     """Update the model until the log-likelihood per return gains less than ``tolerance``."""
     model, previous = RegimeModel(), -np.inf
     for _ in range(max_updates):
-        parts = series.select("n_days", "ret_1d").mapInArrow(partial(_expected_counts, model=model), "name string, amount double")
+        expect = partial(_expected_counts, model=model)
+        parts = series.select("n_days", "ret_1d").mapInArrow(expect, "name string, amount double")
         counts = dict(parts.groupBy("name").sum("amount").collect())
         if not counts.get("returns"):
             break
@@ -143,5 +144,8 @@ def label_regimes(bars: DataFrame) -> DataFrame:
             yield pa.record_batch({"ticker": tickers, "day": flattened(panel, "day"), "p_turbulent": chance})
 
     return series.mapInArrow(label, "ticker string, day int, p_turbulent double").selectExpr(
-        "ticker", "date_from_unix_date(day) AS date", "if(p_turbulent > 0.5, 'turbulent', 'calm') AS regime", "p_turbulent"
+        "ticker",
+        "date_from_unix_date(day) AS date",
+        "if(p_turbulent > 0.5, 'turbulent', 'calm') AS regime",
+        "p_turbulent",
     )

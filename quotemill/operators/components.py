@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merge = materialize(neighbours.groupBy("node").agg(F.min_by("neighbour", lottery).alias("leader")))
         merges.append(merge)
         relabelled = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-        between = relabelled.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        between = relabelled.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a != b")
         links = materialize(between.distinct())
         if links.isEmpty():
             break

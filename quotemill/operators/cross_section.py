@@ -86,7 +86,7 @@ def feature_rank_correlation(bars: DataFrame, min_tickers: int = 5, decimals: in
     features = with_features(with_next_return(with_returns(bars))).where("next_return IS NOT NULL")
     values = ", ".join(f"'{name}', {name}" for name in FEATURE_COLUMNS)
     pairs = (
-        features.select("date", "ticker", *[snap(name, decimals).alias(name) for name in ("next_return", *FEATURE_COLUMNS)])
+        features.withColumns({name: snap(name, decimals) for name in ("next_return", *FEATURE_COLUMNS)})
         .selectExpr("date", "ticker", "next_return", f"stack({len(FEATURE_COLUMNS)}, {values}) AS (feature, signal)")
         .where("signal IS NOT NULL")
     )

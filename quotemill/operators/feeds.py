@@ -126,7 +126,8 @@ def conform_bars(requested: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Da
     )
     picks = ", ".join(f"get(cells, {name}_pos - 1) AS {name}" for name in BAR_COLUMNS)
     return (
-        lines.selectExpr("feed_id", "line_index + 1 AS line_no", "run_date", "symbol", f"inline(array(struct({picks})))")
+        lines.selectExpr("*", f"inline(array(struct({picks})))")
+        .selectExpr("feed_id", "line_index + 1 AS line_no", "run_date", "symbol", *BAR_COLUMNS)
         .where(first_malformed_column().isNull())
         .withColumns({name: typed_cell(name) for name in BAR_COLUMNS})
         .where(f"datediff(run_date, date) BETWEEN 0 AND {lookback_days}")

@@ -26,7 +26,10 @@ def with_next_return(bars: DataFrame) -> DataFrame:
     """Add ``next_date`` and ``next_return``, the date and the return of the ticker's next row."""
     series = by_date()
     return bars.withColumns(
-        {"next_date": F.lead("date").over(series), "next_return": relative_change(F.lead("close").over(series), "close")}
+        {
+            "next_date": F.lead("date").over(series),
+            "next_return": relative_change(F.lead("close").over(series), "close"),
+        }
     )
 
 

@@ -23,7 +23,7 @@ def rolling_beta(returns: DataFrame, benchmark: str, days: int = 60) -> DataFram
 
     Both are null if the benchmark's returns are constant. If only the ticker's are, beta is 0.
     """
-    pairs = with_benchmark_return(returns, benchmark).selectExpr("ticker", "date", "benchmark_return AS x", "ret_1d AS y")
+    pairs = with_benchmark_return(returns, benchmark).withColumnsRenamed({"benchmark_return": "x", "ret_1d": "y"})
     # Spark evaluates a sliding frame afresh for each row, and plain sums are several times cheaper than covariances.
     terms = {"sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_xy": "x * y", "sum_yy": "y * y"}
     sums = {name: F.sum(F.expr(term)).over(trailing(days)) for name, term in terms.items()}

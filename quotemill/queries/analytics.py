@@ -23,7 +23,9 @@ def momentum_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOMENTUM_LEADERS_SQL = """SELECT date, side,
-    (row_number() OVER (PARTITION BY date, side ORDER BY if(side = 'top', -1, 1) * momentum_10d, ticker))::INT AS position,
+    (row_number() OVER (
+        PARTITION BY date, side ORDER BY if(side = 'top', -1, 1) * momentum_10d, ticker
+    ))::INT AS position,
     ticker, momentum_10d
 FROM (SELECT *, unnest(['top', 'bottom']) AS side FROM feat_equity_daily WHERE isfinite(momentum_10d))
 QUALIFY position <= 10"""
@@ -85,7 +87,8 @@ QUINTILE_RETURNS_SQL = f"""WITH {BARS_SQL}, signals AS (
         lead(close, 5) OVER (PARTITION BY ticker ORDER BY date) / nullif(close, 0) - 1 AS forward
     FROM bars
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY date ORDER BY momentum, ticker) - 1 AS r, count(*) OVER (PARTITION BY date) AS n
+    SELECT *, row_number() OVER (PARTITION BY date ORDER BY momentum, ticker) - 1 AS r,
+        count(*) OVER (PARTITION BY date) AS n
     FROM signals WHERE momentum IS NOT NULL
 )
 SELECT date, (5 * r // n + 1)::INT AS quintile, count(*) AS n_tickers, count(forward) AS n_forward,
@@ -104,9 +107,11 @@ RANK_CORRELATION_SQL = f"""WITH {BAR_FEATURES_SQL}, pairs AS (
         UNPIVOT (signal FOR feature IN (rsi_14, momentum_10d, vol_21d))
     WHERE next_return IS NOT NULL
 ), ranked AS (
-    SELECT date, feature, {_percentile_sql("x", "date, feature")} AS x, {_percentile_sql("y", "date, feature")} AS y FROM pairs
+    SELECT date, feature, {_percentile_sql("x", "date, feature")} AS x, {_percentile_sql("y", "date, feature")} AS y
+    FROM pairs
 )
-SELECT date, feature, count(*) AS n_tickers, if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS rank_correlation
+SELECT date, feature, count(*) AS n_tickers,
+    if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS rank_correlation
 FROM ranked GROUP BY date, feature HAVING count(*) >= 5"""
 
 
@@ -137,7 +142,8 @@ def ticker_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RISK_SUMMARY_SQL = f"""WITH {BARS_SQL}, kept AS (
-    SELECT *, {change_sql("close")} AS ret_1d, close / max(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS drawdown
+    SELECT *, {change_sql("close")} AS ret_1d,
+        close / max(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS drawdown
     FROM bars WHERE close > 0
 )
 SELECT ticker, count(*) AS n_bars, arg_max(close, date) / arg_min(close, date) - 1 AS total_return,

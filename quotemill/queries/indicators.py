@@ -36,7 +36,8 @@ def padded_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_padded_returns(read_bars(spark, data_dir))
 
 
-PADDED_RETURNS_SQL = f"WITH {BARS_SQL}, {PADDED_PRICES_SQL} SELECT ticker, date, close, filled_close, ret_1d FROM prices"
+PADDED_RETURNS_SQL = f"""WITH {BARS_SQL}, {PADDED_PRICES_SQL}
+SELECT ticker, date, close, filled_close, ret_1d FROM prices"""
 
 
 def rolling_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +134,5 @@ MERGED_BATCHES_SQL = """WITH sound AS (
     UNION ALL
     SELECT date, ticker, rsi_14, momentum_10d, vol_21d, batch_id FROM feature_updates JOIN sound USING (batch_id)
 )
-SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY date, ticker ORDER BY last_batch_id DESC NULLS LAST) = 1"""
+SELECT * FROM versions
+QUALIFY row_number() OVER (PARTITION BY date, ticker ORDER BY last_batch_id DESC NULLS LAST) = 1"""

@@ -64,7 +64,8 @@ REJECTED_FEEDS_SQL = f"""WITH {REQUESTS_SQL}, {_LAYOUTS_SQL}, answers AS (
         concat_ws(',', {", ".join(f"if({name}_pos IS NULL, '{name}', NULL)" for name in BAR_COLUMNS)}) AS unfound
     FROM requests LEFT JOIN layouts USING (run_id, symbol)
 )
-SELECT run_id, symbol, feed_id, if(no_data, 'no_data', 'missing_columns') AS reason, if(no_data, NULL, unfound) AS missing
+SELECT run_id, symbol, feed_id,
+    if(no_data, 'no_data', 'missing_columns') AS reason, if(no_data, NULL, unfound) AS missing
 FROM answers WHERE no_data OR unfound != ''"""
 
 

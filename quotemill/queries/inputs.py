@@ -71,10 +71,14 @@ def typed_sql(source: str) -> str:
             name: f"if(regexp_full_match({name}, {number}), {finite_sql(f'TRY_CAST(trim({name}) AS DOUBLE)')}, NULL)"
             for name in PRICE_COLUMNS
         },
-        "volume": f"if(regexp_full_match(volume, {number}), TRY_CAST(floor({exact}) + ({goes_up})::INT AS BIGINT), NULL)",
+        "volume": f"""if(
+            regexp_full_match(volume, {number}), TRY_CAST(floor({exact}) + ({goes_up})::INT AS BIGINT), NULL
+        )""",
     }
     missing = {name: "' *'" if name == "date" else "' *([nN][aA][nN])? *'" for name in BAR_COLUMNS}
-    bad = [f"WHEN {name}_value IS NULL AND NOT regexp_full_match({name}, {missing[name]}) THEN '{name}'" for name in values]
+    bad = [
+        f"WHEN {name}_value IS NULL AND NOT regexp_full_match({name}, {missing[name]}) THEN '{name}'" for name in values
+    ]
     typed = ", ".join(f"{value} AS {name}_value" for name, value in values.items())
     return f"SELECT *, CASE {' '.join(bad)} END AS bad_column FROM (SELECT *, {typed} FROM {source})"
 
@@ -83,7 +87,8 @@ TYPED_VALUES_SQL = ", ".join(f"{name}_value AS {name}" for name in BAR_COLUMNS)
 
 # ``bars``: the last loaded bar of each ticker and day.
 BARS_SQL = f"""bars AS (
-    SELECT symbol AS ticker, date, {", ".join(f"{finite_sql(name)} AS {name}" for name in PRICE_COLUMNS)}, volume, bar_id
+    SELECT symbol AS ticker, date, volume, bar_id,
+        {", ".join(f"{finite_sql(name)} AS {name}" for name in PRICE_COLUMNS)}
     FROM equity_prices
     WHERE symbol IS NOT NULL AND date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY bar_id DESC) = 1
@@ -108,7 +113,8 @@ FEATURES_SQL = f"""moves AS MATERIALIZED (
 ), smoothed AS (
     SELECT ticker, inputs, bar_no, gain AS mean_gain, loss AS mean_loss FROM moves WHERE inputs = 1 AND gain IS NOT NULL
     UNION ALL
-    SELECT ticker, inputs, bar_no, (q * mean_gain + gain / 14) / (q + 1 / 14), (q * mean_loss + loss / 14) / (q + 1 / 14)
+    SELECT ticker, inputs, bar_no,
+        (q * mean_gain + gain / 14) / (q + 1 / 14), (q * mean_loss + loss / 14) / (q + 1 / 14)
     FROM (SELECT m.*, s.mean_gain, s.mean_loss, pow(13 / 14, m.bar_no - s.bar_no) AS q
           FROM smoothed s JOIN moves m ON m.ticker = s.ticker AND m.inputs = s.inputs + 1 AND m.gain IS NOT NULL)
 ), means AS (

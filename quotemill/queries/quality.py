@@ -110,7 +110,8 @@ def ticker_freshness(spark: SparkSession, data_dir: str, as_of: datetime.date =
     return coverage.ticker_freshness(_price_rows(spark, data_dir), as_of)
 
 
-TICKER_FRESHNESS_SQL = f"SELECT *, {_STALENESS_SQL} FROM (SELECT ticker, max_d AS max_date FROM ({TICKER_COVERAGE_SQL}))"
+TICKER_FRESHNESS_SQL = f"""SELECT *, {_STALENESS_SQL}
+FROM (SELECT ticker, max_d AS max_date FROM ({TICKER_COVERAGE_SQL}))"""
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,8 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NULL_PROFILE_SQL = f"""WITH {PRICE_ROWS_SQL}
-SELECT count(*) - count(date) AS null_date, count(*) - count(ticker) AS null_ticker, count(*) - count(close) AS null_close,
+SELECT count(*) - count(date) AS null_date, count(*) - count(ticker) AS null_ticker,
+    count(*) - count(close) AS null_close,
     count(*) FILTER (ret_1d IS NULL AND row_no > 1) AS null_ret_1d_excl_first,
     count(*) FILTER (ret_1d IS NULL AND row_no = 1) AS null_ret_1d_first_rows
 FROM price_rows"""
@@ -165,7 +167,8 @@ def quality_gate(spark: SparkSession, data_dir: str, as_of: datetime.date = PRIC
 
 def _verdict_sql(values: str, hard: str) -> str:
     return f"""WITH checks AS (
-        SELECT check_name, value, if(check_name IN ({hard}, 'business_days_since_max_date'), 'hard', 'info') AS severity,
+        SELECT check_name, value,
+            if(check_name IN ({hard}, 'business_days_since_max_date'), 'hard', 'info') AS severity,
             CASE
                 WHEN severity = 'info' THEN 'info'
                 WHEN check_name = 'business_days_since_max_date' THEN if(value <= 3, 'pass', 'fail')

@@ -20,7 +20,8 @@ def price_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VERSION_HISTORY_SQL = f"""WITH {_SIGHTINGS_SQL}, changes AS (
     SELECT * FROM winners WINDOW w AS (PARTITION BY symbol, date ORDER BY snapshot_date)
-    QUALIFY row_number() OVER w = 1 OR close IS DISTINCT FROM lag(close) OVER w OR volume IS DISTINCT FROM lag(volume) OVER w
+    QUALIFY row_number() OVER w = 1
+        OR close IS DISTINCT FROM lag(close) OVER w OR volume IS DISTINCT FROM lag(volume) OVER w
 )
 SELECT symbol, date, (row_number() OVER w)::INT AS version, close, volume,
     snapshot_date AS valid_from, lead(snapshot_date) OVER w AS valid_to

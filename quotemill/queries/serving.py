@@ -84,7 +84,8 @@ def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.warehouse_summary(read_table(spark, data_dir, "equity_prices"))
 
 
-SUMMARY_SQL = "SELECT count(*) AS total_rows, count(DISTINCT symbol) AS symbols, max(date) AS max_date FROM equity_prices"
+SUMMARY_SQL = """SELECT count(*) AS total_rows, count(DISTINCT symbol) AS symbols, max(date) AS max_date
+FROM equity_prices"""
 
 
 def preview_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +107,13 @@ RECENT_FEATURES_SQL = "SELECT * FROM feat_equity_daily ORDER BY date DESC, ticke
 
 def history_with_last_known_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar with the most recent stored features and their age, so that a lagging table still serves."""
-    return serving.with_last_known_features(read_bars(spark, data_dir), read_table(spark, data_dir, "feat_equity_daily"))
+    features = read_table(spark, data_dir, "feat_equity_daily")
+    return serving.with_last_known_features(read_bars(spark, data_dir), features)
 
 
 LAST_KNOWN_FEATURES_SQL = f"""WITH {BARS_SQL}
-SELECT b.ticker, b.date, close, f.date AS feature_date, (b.date - f.date)::INT AS age_days, rsi_14, momentum_10d, vol_21d
+SELECT b.ticker, b.date, close, f.date AS feature_date, (b.date - f.date)::INT AS age_days,
+    rsi_14, momentum_10d, vol_21d
 FROM bars b ASOF LEFT JOIN feat_equity_daily f ON b.ticker = f.ticker AND b.date >= f.date"""
 
 

@@ -48,7 +48,8 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(landing.CURRENT_PRICES).select("symbol", "date", "close", "volume", "snapshot_date")
 
 
-CURRENT_PRICES_SQL = f"WITH {LANDED_SQL}, {winners_sql()} SELECT symbol, date, close, volume, snapshot_date FROM winners"
+CURRENT_PRICES_SQL = f"""WITH {LANDED_SQL}, {winners_sql()}
+SELECT symbol, date, close, volume, snapshot_date FROM winners"""
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ UPDATED_FEATURES_SQL = """WITH versions AS (
     SELECT date, ticker, rsi_14, momentum_10d, vol_21d, update_id FROM feature_updates
     WHERE date IS NOT NULL AND ticker IS NOT NULL
 )
-SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY date, ticker ORDER BY last_update_id DESC NULLS LAST) = 1"""
+SELECT * FROM versions
+QUALIFY row_number() OVER (PARTITION BY date, ticker ORDER BY last_update_id DESC NULLS LAST) = 1"""
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

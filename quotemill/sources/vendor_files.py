@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 DEFAULT_TICKERS = "SPY,AAPL,MSFT"
 
 
-def single_run(spark: SparkSession, run_date: datetime.date, tickers: str = DEFAULT_TICKERS, run_id: int = 1) -> DataFrame:
+def single_run(
+    spark: SparkSession, run_date: datetime.date, tickers: str = DEFAULT_TICKERS, run_id: int = 1
+) -> DataFrame:
     """A loader run that requests the comma-separated ``tickers`` on ``run_date``."""
     return spark.range(1).select(
         F.lit(run_id).cast("bigint").alias("run_id"),
@@ -26,7 +28,7 @@ def read_vendor_files(spark: SparkSession, folder: str, header_rows: int = 1, ru
     """
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("name"),
-        F.split(F.regexp_replace("value", r"\A﻿|\R+\z", ""), r"\R").alias("lines"),
+        F.split(F.regexp_replace("value", r"\A\x{FEFF}|\R+\z", ""), r"\R").alias("lines"),
     )
     levels = F.transform(F.slice("lines", 1, header_rows), lambda line: F.split(line, ","))
     header = F.transform(F.col("levels")[0], lambda _, index: F.transform("levels", lambda level: F.get(level, index)))

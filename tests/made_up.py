@@ -18,8 +18,9 @@ PLAIN_HEADER = [["Date"], ["Open"], ["High"], ["Low"], ["Close"], ["Volume"]]
 
 ODD_DATES = [None, "", "  ", "date", "2024-10", "14/10/2024", "2024-02-30", "0000-01-01", "2024-1-05", "\t2024-10-01"]
 ODD_DATES += ["2024-10-01T", "2024-10-01 10:00:00", "2024-10-01\n", "+2024-10-01", "２０２４-10-01"]
-ODD_NUMBERS = [None, "", " ", "nan", " NaN ", "-nan", "inf", "Infinity", "null", "N/A", "—", ".", "-", "e5", "1e", "1e999"]
-ODD_NUMBERS += ["41.2d", "7f", "0x1p3", "1,204.50", '"7.10', "12.3.4", "12 000", "1_000", "\t5", "5\n", "١٢", "a\\", "#"]
+ODD_NUMBERS = [None, "", " ", "nan", " NaN ", "-nan", "inf", "Infinity", "null", "N/A", "—", ".", "-", "e5", "1e"]
+ODD_NUMBERS += ["1e999", "41.2d", "7f", "0x1p3", "1,204.50", '"7.10', "12.3.4", "12 000", "1_000", "\t5", "5\n"]
+ODD_NUMBERS += ["١٢", "a\\", "#"]
 ODD_NUMBERS += [" 12.5 ", "+3", "-3.5", "-0", "0", ".5", "5.", "007", "1.2000e+03", "1E-3", "1200.5", "1201.5", "2.5e0"]
 ODD_NUMBERS += ["9007199254740993", "9223372036854775807", "9223372036854775807.5", "-9223372036854775808.5", "9" * 20]
 
@@ -77,7 +78,13 @@ def _awkward_prices(rng: random.Random) -> list[tuple]:
 
     fund = walk(1, 0)
     closes = {
-        "MKTALL": spoiled(fund * 3, 0.2, [None, 0.0, 49.5, NAN]) + fund + [fund[-1]] * 300 + [(None, 50.0), (None, 0.0)],
+        "MKTALL": [
+            *spoiled(fund * 3, 0.2, [None, 0.0, 49.5, NAN]),
+            *fund,
+            *[fund[-1]] * 300,
+            (None, 50.0),
+            (None, 0.0),
+        ],
         "TWIN": walk(1, 0.003),
         "TWIN ": walk(1.2, 0.004)[20:],
         "HOLES": spoiled(walk(1, 0.02), 0.06, [None, NAN, INF, -INF]),
@@ -85,7 +92,7 @@ def _awkward_prices(rng: random.Random) -> list[tuple]:
         "ZEROS": spoiled(walk(0.5, 0.02), 0.05, [0.0, -0.0, -12.5, 5000.0]),
         "THIN": rng.sample(walk(-1, 0.01), 70),
         "FLAT": [(date, 7.0) for date in days],
-        "FROZEN": [(date, None if row == 50 else 9.0 if 30 < row < 70 else close) for row, (date, close) in enumerate(fund)],
+        "FROZEN": [*fund[:31], *[(date, None if date == days[50] else 9.0) for date in days[31:70]], *fund[70:]],
         "DOUBLING": [(date, 2.0**row) for row, date in enumerate(days[:130])],
         "FALLING": [(date, 300.0 - row) for row, date in enumerate(days)],
         "EVERY_DAY": [(day("2024-09-01", row), rng.uniform(9, 11)) for row in range(90) if rng.random() < 0.7],
@@ -102,8 +109,9 @@ def _awkward_prices(rng: random.Random) -> list[tuple]:
     def near(close, factor):
         return rng.choice([None, NAN, -1.0, 999.0]) if close is None or rng.random() < 0.03 else close * factor
 
+    volumes = [None, -1, 0, 500, 2**40]
     bars = [
-        (date, near(close, 1.001), near(close, 1.01), near(close, 0.99), close, rng.choice([None, -1, 0, 500, 2**40]), symbol)
+        (date, near(close, 1.001), near(close, 1.01), near(close, 0.99), close, rng.choice(volumes), symbol)
         for symbol, column in closes.items()
         for date, close in column
     ]
@@ -114,7 +122,7 @@ def _awkward_prices(rng: random.Random) -> list[tuple]:
 def _awkward_snapshots(rng: random.Random, prices: list[tuple]) -> list[tuple]:
     stored = {(row[7], row[1]): row[5] for row in sorted(prices)}
     line_ids, lines = itertools.count(-70), []
-    scales = {"TWIN": [1, 0.5, 0.5, 0.49], "mktall": [1, 1, 1, 1], "HOLES": [0.99, None, 0.33, 0.33], "néw ": [1, 2, 2, 1]}
+    scales = {"TWIN": [1, 0.5, 0.5, 0.49], "mktall": [1] * 4, "HOLES": [0.99, None, 0.33, 0.33], "néw ": [1, 2, 2, 1]}
     for age, list_id in itertools.product(range(4), (1, 2)):
         snapshot_date = day("2024-12-02", 5 * age)
         landed_at = datetime.datetime(2024, 12, 2 + 5 * age, 23, 59, 59) + datetime.timedelta(days=6 * (age == list_id))
@@ -143,7 +151,8 @@ def _awkward_runs_and_feeds(rng: random.Random) -> tuple[list[tuple], list[tuple
     names = ["Close", "High", "Low", "Open", "Volume"]
     waits = [datetime.timedelta(microseconds=wait) for wait in (-1, 0, 3_600_000_000, 3_600_000_001)]
     feeds = [(5, ticker, start + wait, PLAIN_HEADER, [None]) for ticker, wait in zip(runs[4][4].split(","), waits)]
-    for run_id, ticker in [(1, "FLAT"), (2, " mktall"), (2, "Twin"), (2, "a b"), (3, "MKTALL"), (3, "EXTRA"), (9, "TWIN")]:
+    answered = [(1, "FLAT"), (2, " mktall"), (2, "Twin"), (2, "a b"), (3, "MKTALL"), (3, "EXTRA"), (9, "TWIN")]
+    for run_id, ticker in answered:
         headers = [
             PLAIN_HEADER,
             [["Date", ""], *[[name, ticker.strip()] for name in names]],
@@ -182,7 +191,8 @@ def _awkward_features(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     batches[8] += [batches[8][0]]
     batches[7] += [(None, "TWIN")]
     batches[2] += [(days[0], None)]
-    staged = [(batch, datetime.datetime(2024, 12, 1), *key, *values()) for batch, rows in batches.items() for key in rows]
+    staged_at = datetime.datetime(2024, 12, 1)
+    staged = [(batch, staged_at, *key, *values()) for batch, rows in batches.items() for key in rows]
     return stored, [(update_id - 10, *row) for update_id, row in enumerate(staged)]
 
 

@@ -13,7 +13,8 @@ def save_downloads(folder, days):
     (folder / "spy.csv").write_bytes("\r\n".join([*two_levels, *bars, ""]).encode("utf-8-sig"))
     (folder / "^A+B.csv").write_text("\n".join(["Date,Close,High,Low,Open,Volume", "", *bars]))
     (folder / "EMPTY.csv").write_text("\n".join(two_levels))
-    return ["--vendor-files", str(folder), "--header-rows", "2", "--run-date", str(days[-1]), "--tickers", "SPY,^a+b,EMPTY"]
+    run = ["--run-date", str(days[-1]), "--tickers", "SPY,^a+b,EMPTY"]
+    return ["--vendor-files", str(folder), "--header-rows", "2", *run]
 
 
 def test_stage_by_stage_and_then_the_next_day_at_once(spark, tmp_path, capsys):

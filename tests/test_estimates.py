@@ -55,7 +55,8 @@ def test_return_quantiles_are_within_their_rank_error(spark, data_dir):
 
 def test_snapshot_cardinalities_are_within_five_percent(spark, data_dir):
     counts = "count(*), count(DISTINCT symbol), count(DISTINCT (symbol, date))"
-    sql = f"WITH {LANDED_SQL} SELECT coalesce(snapshot_date::TEXT, 'all'), {counts} FROM landed GROUP BY ROLLUP (snapshot_date)"
+    scope = "coalesce(snapshot_date::TEXT, 'all')"
+    sql = f"WITH {LANDED_SQL} SELECT {scope}, {counts} FROM landed GROUP BY ROLLUP (snapshot_date)"
     exact = sorted(tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist())
     estimates = sorted(ingest.approx_snapshot_cardinality(spark, data_dir).collect())
     for estimate, truth in zip(estimates, exact, strict=True):

@@ -27,7 +27,13 @@ def features(spark):
     hole = zigzag()
     hole[19] = None
     bars = series(
-        spark, zigzag=zigzag(), hole=hole, short=zigzag(10), flat=[100] * 30, rising=range(101, 131), falling=range(199, 169, -1)
+        spark,
+        zigzag=zigzag(),
+        hole=hole,
+        short=zigzag(10),
+        flat=[100] * 30,
+        rising=range(101, 131),
+        falling=range(199, 169, -1),
     )
     return columns_by_ticker(indicators.with_features(with_returns(bars)))
 
@@ -35,7 +41,7 @@ def features(spark):
 def test_warm_up_lengths(features):
     nulls = {name: null_rows(features["zigzag"][name]) for name in ("ret_1d", "momentum_10d", "rsi_14", "vol_21d")}
     assert [max(rows) for rows in nulls.values()] == [len(rows) for rows in nulls.values()] == [1, 10, 14, 21]
-    assert features["short"]["momentum_10d"] == features["short"]["rsi_14"] == features["short"]["vol_21d"] == [None] * 10
+    assert [features["short"][name] for name in ("momentum_10d", "rsi_14", "vol_21d")] == [[None] * 10] * 3
 
 
 def test_rsi_rests_on_plain_means(features):

@@ -38,7 +38,8 @@ def rsi_rows(spark, *rows):
 
 
 def fact_table(spark, **closes):
-    return with_returns(series(spark, **closes)).selectExpr("ticker AS symbol", "date", "close", "10L AS volume", "ret_1d")
+    bars = with_returns(series(spark, **closes))
+    return bars.selectExpr("ticker AS symbol", "date", "close", "10L AS volume", "ret_1d")
 
 
 def column(rows, name, *order):
@@ -53,7 +54,8 @@ class TestIngest:
             (3, 1, "BAD", NOON, PLAIN_HEADER[:-1], ["2024-01-04,1,2,3,4"]),
         ]
         spark = warehouse.spark
-        return ingest_snapshots(warehouse, single_run(spark, FRIDAY, tickers), frame(spark, feeds, "vendor_feeds"), landing)
+        run = single_run(spark, FRIDAY, tickers)
+        return ingest_snapshots(warehouse, run, frame(spark, feeds, "vendor_feeds"), landing)
 
     def test_bad_feeds_are_reported_and_a_rerun_replaces_the_day(self, spark, warehouse, tmp_path):
         report = self.ingest(warehouse, tmp_path, "AAA, bad,SILENT")
@@ -99,7 +101,8 @@ class TestPriceTables:
 
     def test_the_fact_table_is_preferred_and_its_returns_are_trusted(self, spark, warehouse):
         bars = series(spark, A=[100, None, 110])
-        warehouse.replace(RAW_PRICES, bars.selectExpr("to_timestamp_ntz(date) AS date", "7 AS SYMBOL", "close AS Close"))
+        foreign = bars.selectExpr("to_timestamp_ntz(date) AS date", "7 AS SYMBOL", "close AS Close")
+        warehouse.replace(RAW_PRICES, foreign)
         assert prices.load_prices(warehouse).orderBy("date").collect()[1] == (day("2024-01-02"), "7", None, 0)
         warehouse.replace(FACT_PRICES, bars.selectExpr("*", "'other' AS symbol", "0.5D AS ret_1d"))
         assert set(prices.load_prices(warehouse).select("ticker", "ret_1d").collect()) == {("A", 0.5)}
@@ -231,7 +234,7 @@ class TestDashboard:
                 Dashboard(warehouse)
 
 
-def test_a_day_that_stops_in_every_stage_ends_like_an_undisturbed_one(spark, awkward_dir, tmp_path, stop_before_publishing):
+def test_a_day_that_stops_in_every_stage_ends_the_same(spark, awkward_dir, tmp_path, stop_before_publishing):
     inputs = read_table(spark, awkward_dir, "loader_runs"), read_table(spark, awkward_dir, "vendor_feeds")
     calm, troubled = (Warehouse(spark, tmp_path / name, catalog_prefix=None) for name in ("calm", "troubled"))
     expected = run_daily(calm, *inputs, tmp_path / "calm-landing")

@@ -140,7 +140,7 @@ def assert_best_garch(returns, alpha, beta, *reported):
 
 def test_no_grid_point_beats_the_garch_fit(spark, data_dir):
     returns = exact_features(data_dir).dropna(subset="ret_1d").groupby("ticker").ret_1d
-    eligible = {ticker: rows.clip(-0.25, 0.25).to_numpy() for ticker, rows in returns if len(rows) >= 250 and rows.any()}
+    eligible = {name: rows.clip(-0.25, 0.25).to_numpy() for name, rows in returns if len(rows) >= 250 and rows.any()}
     fits = models.ticker_garch_models(spark, data_dir).collect()
     assert {fit.ticker: fit.n_returns for fit in fits} == {ticker: len(rows) for ticker, rows in eligible.items()}
     for fit in fits:
@@ -166,9 +166,16 @@ def test_every_ticker_is_nearest_to_its_own_cluster(spark, sample_dir):
     np.testing.assert_allclose(distances.min(axis=1), found.distance, atol=1e-12)
 
 
-@pytest.mark.parametrize(("levels", "clusters"), [([], []), ([7, 3, 7, 3], [0, 1, 0, 1]), ([1, 1, 2, 9, 30, 60, 90], [0, 0, 0, 1, 2, 3, 4])])
+@pytest.mark.parametrize(
+    ("levels", "clusters"),
+    [([], []), ([7, 3, 7, 3], [0, 1, 0, 1]), ([1, 1, 2, 9, 30, 60, 90], [0, 0, 0, 1, 2, 3, 4])],
+)
 def test_clusters_of_few_distinct_profiles(spark, levels, clusters):
-    rows = [(date, f"T{n}", float(level), 0.1, 0.3) for n, level in enumerate(levels) for date in weekdays("2024-01-01", 60 + n)]
+    rows = [
+        (date, f"T{n}", float(level), 0.1, 0.3)
+        for n, level in enumerate(levels)
+        for date in weekdays("2024-01-01", 60 + n)
+    ]
     found = segments.behaviour_clusters(segments.behaviour_profiles(frame(spark, rows, FEATURE_SCHEMA)))
     assert list(result_of(found, "ticker").cluster_id) == clusters
 
@@ -189,7 +196,7 @@ def test_planted_vendor_errors_are_flagged_and_a_market_crash_is_not(spark):
         for ticker in range(20)
         for bar, date in enumerate(weekdays("2024-01-01", 200))
     ]
-    schema = "bar_id bigint, ticker string, date date, open double, high double, low double, close double, volume bigint"
+    schema = "bar_id long, ticker string, date date, open double, high double, low double, close double, volume long"
     flagged = anomalies.score_bars(frame(spark, rows, schema)).where("is_anomaly").collect()
     assert {divmod(row.bar_id, 200) for row in flagged} == planted.keys()
     assert {row.ticker: row.main_signal for row in flagged}["T2"] == "close"
@@ -210,6 +217,7 @@ def test_hidden_regimes_are_recovered_whatever_a_tickers_own_scale(spark):
     [(models.learned_bar_anomalies, "score", 1e6), (models.market_regimes, "p_turbulent", 1)],
 )
 def test_unsupervised_models_give_every_clean_bar_a_number(spark, data_dir, query, column, highest):
-    found, bars = result_of(query(spark, data_dir), "ticker", "date"), result_of(read_bars(spark, data_dir), "ticker", "date")
+    found = result_of(query(spark, data_dir), "ticker", "date")
+    bars = result_of(read_bars(spark, data_dir), "ticker", "date")
     np.testing.assert_array_equal(found[["ticker", "date"]], bars[["ticker", "date"]])
     assert found[column].between(0, highest).all()

@@ -31,7 +31,8 @@ def test_every_cell_survives_the_trip_through_csv(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "snapshot_rows")
     publish_snapshots(lines, landing)
     cells = [F.nullif(F.col(name), F.lit("")).alias(name) for name in SNAPSHOT_COLUMNS]
-    assert_same_rows(read_snapshots(spark, landing).select(*cells, "snapshot_date"), lines.select(*cells, "snapshot_date"))
+    cells.append("snapshot_date")
+    assert_same_rows(read_snapshots(spark, landing).select(cells), lines.select(cells))
 
 
 def test_a_snapshot_is_sorted_across_its_files_and_each_has_the_header(spark, tmp_path):
@@ -61,7 +62,8 @@ def test_single_file_snapshots_load_and_their_broken_lines_are_marked(spark, tmp
 
 
 def test_reordered_columns_fail_the_read_instead_of_swapping(spark, tmp_path):
-    (tmp_path / "equity_prices_20240105.csv").write_text("date,close,high,low,open,volume,symbol\n2024-01-02,1,2,3,4,5,A")
+    swapped = "date,close,high,low,open,volume,symbol"
+    (tmp_path / "equity_prices_20240105.csv").write_text(f"{swapped}\n2024-01-02,1,2,3,4,5,A")
     with pytest.raises(Exception, match="header does not conform"):
         read_snapshots(spark, tmp_path).collect()
 
@@ -91,8 +93,8 @@ def test_a_stop_leaves_the_old_table_and_readers_keep_their_version(spark, wareh
     warehouse.replace(TABLE, values(spark, ("2024-01-05", "A", 1)))
     reader, update = warehouse.read(TABLE), values(spark, ("2024-01-05", "A", 2))
 
-    with pytest.raises(Exception, match="executor trouble"):
-        warehouse.merge(TABLE, update.repartition(2).withColumn("value", F.raise_error("executor trouble").cast("int")), KEY)
+    with pytest.raises(Exception, match="trouble"):
+        warehouse.merge(TABLE, update.repartition(2).withColumn("value", F.expr("int(raise_error('trouble'))")), KEY)
     stop_before_publishing(TABLE)
     with pytest.raises(Stop):
         warehouse.merge(TABLE, update, KEY)
@@ -114,7 +116,8 @@ def test_tables_can_be_queried_in_sql_as_they_change(spark, tmp_path):
     assert spark.table("views_core.values").dtypes == [("date", "date"), ("ticker", "string"), ("value", "int")]
 
     warehouse.merge(TABLE, values(spark, ("2024-01-05", "A", 1)), KEY)
-    warehouse.merge(TABLE, values(spark, ("2024-02-05", "A", "new"), schema="date date, ticker string, note string"), KEY)
+    wider = values(spark, ("2024-02-05", "A", "new"), schema="date date, ticker string, note string")
+    warehouse.merge(TABLE, wider, KEY)
     warehouse.merge(TABLE, values(spark, ("2024-03-05", "A", 3)), KEY)
     rows = spark.sql("SELECT value, note FROM views_core.values ORDER BY date").collect()
     assert rows == [(1, None), (None, "new"), (3, None)]

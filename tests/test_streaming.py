@@ -50,7 +50,8 @@ def assert_table_matches(table, sql, data_dir):
 
 
 def test_feed_ingest(spark, warehouse, awkward_dir, run_disturbed):
-    run_disturbed(feeds.start_feed_ingest, ["vendor_feeds"], feeds.FEED_LOG, read_table(spark, awkward_dir, "loader_runs"))
+    runs = read_table(spark, awkward_dir, "loader_runs")
+    run_disturbed(feeds.start_feed_ingest, ["vendor_feeds"], feeds.FEED_LOG, runs)
     assert_table_matches(warehouse.read(feeds.FEED_BARS), ingest.CONFORMED_BARS_SQL, awkward_dir)
     rejected = f"FROM ({ingest.REJECTED_FEEDS_SQL}) WHERE feed_id IS NOT NULL"
     assert_table_matches(warehouse.read(feeds.FEED_LOG).where("reason IS NOT NULL"), rejected, awkward_dir)
