@@ -103,9 +103,8 @@ def rejected_feeds(runs: DataFrame, feeds: DataFrame) -> DataFrame:
 def requested_feeds(runs: DataFrame, feeds: DataFrame) -> DataFrame:
     """Each feed that one of ``runs`` asked for, once, with its ``symbol`` and ``run_date``."""
     requests = requests_of(runs).select("run_id", "symbol", "run_date")
-    answers = feeds.select("feed_id", "run_id", "ticker", "header_levels", "bar_lines")
-    answers = answers.withColumn("symbol", symbol_of("ticker"))
-    return answers.join(requests, ["run_id", "symbol"]).dropDuplicates(["feed_id"])
+    answers = feeds.select("feed_id", "run_id", "ticker", "header_levels", "bar_lines").dropDuplicates(["feed_id"])
+    return answers.withColumn("symbol", symbol_of("ticker")).join(requests, ["run_id", "symbol"])
 
 
 def conform_bars(requested: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -11,6 +11,7 @@ from quotemill.plans.features import build_features
 from quotemill.plans.ingest import IngestReport, ingest_snapshots
 from quotemill.plans.prices import WarehouseReport, build_warehouse
 from quotemill.plans.quality import QualityReport, run_quality_gate
+from quotemill.sources.files import Folder
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -24,7 +25,7 @@ class DailyReport:
 
 
 def run_daily(
-    warehouse: Warehouse, runs: DataFrame, feeds: DataFrame, landing_dir, as_of: datetime.date | None = None
+    warehouse: Warehouse, runs: DataFrame, feeds: DataFrame, landing_dir: Folder, as_of: datetime.date | None = None
 ) -> DailyReport:
     """Ingest feeds, rebuild the price tables, upsert features, check quality and serve the latest day.
 

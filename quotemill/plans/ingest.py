@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from quotemill.operators.feeds import LOOKBACK_DAYS, conform_bars, latest_runs, rejected_feeds, requested_feeds
 from quotemill.schemas import REJECTED_FEEDS
+from quotemill.session import cached
+from quotemill.sources.files import Folder
 from quotemill.sources.snapshots import write_snapshots
 from quotemill.sources.warehouse import Warehouse
 
@@ -22,7 +24,7 @@ class IngestReport:
 
 
 def ingest_snapshots(
-    warehouse: Warehouse, runs: DataFrame, feeds: DataFrame, landing_dir, lookback_days: int = LOOKBACK_DAYS
+    warehouse: Warehouse, runs: DataFrame, feeds: DataFrame, landing_dir: Folder, lookback_days: int = LOOKBACK_DAYS
 ) -> IngestReport:
     """Write one snapshot per run day with the bars that the runs' ticker lists asked for.
 
@@ -34,7 +36,9 @@ def ingest_snapshots(
     skipped = warehouse.read(REJECTED_FEEDS)
 
     bars = conform_bars(requested_feeds(runs, feeds), lookback_days).withColumnRenamed("run_date", "snapshot_date")
-    days, rows_saved = write_snapshots(bars, landing_dir)
+    # Sorting reads its input twice, first to find the ranges, and parsing is the costly part.
+    with cached(bars):
+        days, rows_saved = write_snapshots(bars, landing_dir)
     if days:
         log.info("saved %d rows in %d snapshots; skipped feeds are in %s", rows_saved, len(days), REJECTED_FEEDS)
     else:

@@ -13,6 +13,7 @@ from quotemill.operators.restatements import merge_bars, newest_lines
 from quotemill.operators.returns import with_returns, with_row_returns
 from quotemill.operators.serving import preview_prices, warehouse_summary
 from quotemill.schemas import FACT_PRICES, RAW_PRICES, REJECTED_ROWS, SNAPSHOT_COLUMNS
+from quotemill.sources.files import Folder
 from quotemill.sources.snapshots import read_snapshots
 from quotemill.sources.warehouse import Warehouse
 
@@ -74,7 +75,7 @@ def build_fact_prices(warehouse: Warehouse, unique_keys: bool = False) -> None:
 
 
 def build_warehouse(
-    warehouse: Warehouse, landing_dir, strict: bool = False, newest_wins: bool = False
+    warehouse: Warehouse, landing_dir: Folder, strict: bool = False, newest_wins: bool = False
 ) -> WarehouseReport:
     """Rebuild the raw and fact tables from all snapshots in ``landing_dir``.
 

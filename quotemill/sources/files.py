@@ -1,5 +1,7 @@
 """Folders and small files on any storage that Spark can reach."""
 
+import copy
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -8,9 +10,9 @@ from pyspark.sql import SparkSession
 class Location:
     """A path on a Hadoop-compatible file system, opened with the session's credentials."""
 
-    def __init__(self, spark: SparkSession, path):
-        self.spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    def __init__(self, spark: SparkSession, path: "Folder"):
+        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        unqualified = self._make_path(str(path))
         self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(unqualified)
 
@@ -18,7 +20,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._make_path(self._path, name)
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -39,15 +43,15 @@ class Location:
         finally:
             stream.close()
 
-    def add_file(self, name: str, text: str) -> None:
-        """Add a file to this folder. It appears under its name only once it is complete."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
+    def write_new(self, text: str) -> None:
+        """Create this file, which must not exist. It appears under its name only once it is complete."""
+        draft = self / f"../_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        draft.move_to(self / name)
+        draft.move_to(self)
 
     def move_to(self, target: "Location") -> None:
         """Rename to a name that is still free."""
@@ -65,3 +69,6 @@ class Location:
         self._fs.mkdirs(child._path)
         self._fs.deleteOnExit(child._path)
         return child
+
+
+Folder = str | os.PathLike | Location

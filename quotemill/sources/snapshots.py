@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotemill.errors import MissingInput
 from quotemill.schemas import SNAPSHOT_COLUMNS
-from quotemill.sources.files import Location
+from quotemill.sources.files import Folder, Location
 
 PREFIX = "equity_prices_"
 
@@ -31,7 +31,7 @@ def _revisions(snapshot: Location) -> list[str]:
     return [name for name in snapshot.names() if name.startswith(_REVISION)]
 
 
-def publish_snapshots(rows: DataFrame, landing_dir, suffix: str = "") -> list[datetime.date]:
+def publish_snapshots(rows: DataFrame, landing_dir: Folder, suffix: str = "") -> list[datetime.date]:
     """Write one snapshot per ``snapshot_date`` in a single job, and return the days written."""
     landing = Location(rows.sparkSession, landing_dir)
     draft = landing / f"_drafts/{uuid.uuid4().hex}"
@@ -44,7 +44,7 @@ def publish_snapshots(rows: DataFrame, landing_dir, suffix: str = "") -> list[da
     return days
 
 
-def write_snapshots(bars: DataFrame, landing_dir, suffix: str = "") -> tuple[list[datetime.date], int]:
+def write_snapshots(bars: DataFrame, landing_dir: Folder, suffix: str = "") -> tuple[list[datetime.date], int]:
     """Publish typed bars sorted by symbol and date. Returns the days written and the number of rows.
 
     Further columns of ``bars`` are not written, but let Spark split one bar's repeats between tasks.
@@ -57,7 +57,7 @@ def write_snapshots(bars: DataFrame, landing_dir, suffix: str = "") -> tuple[lis
     return days, saved.get["rows"] if days else 0
 
 
-def snapshot_paths(spark: SparkSession, landing_dir) -> list[str]:
+def snapshot_paths(spark: SparkSession, landing_dir: Folder) -> list[str]:
     """The current file or revision of every snapshot. Revisions supersede a file of the same name."""
     landing = Location(spark, landing_dir)
     names = [name for name in landing.names() if name.startswith(PREFIX)]
@@ -68,7 +68,7 @@ def snapshot_paths(spark: SparkSession, landing_dir) -> list[str]:
     return [f"{landing}/{name}" for name in current.values()]
 
 
-def read_snapshots(spark: SparkSession, landing_dir) -> DataFrame:
+def read_snapshots(spark: SparkSession, landing_dir: Folder) -> DataFrame:
     """The text cells of all snapshots, with the ``snapshot_date`` that their names give.
 
     A file with another header fails the read. A line with too few or too many cells is kept whole in

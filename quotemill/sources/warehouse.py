@@ -15,7 +15,8 @@ import math
 import os
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,12 @@ from pyspark.sql.types import StructType
 from quotemill.errors import MissingInput
 from quotemill.operators.keys import latest_per_key
 from quotemill.session import scratch_folder, task_count
-from quotemill.sources.files import Location
+from quotemill.sources.files import Folder, Location
 from quotemill.sources.tables import empty_table
 
+# After this many appends, their folders are rewritten as one.
+APPENDS_PER_FOLDER = 64
+
 _MONTH = "stored_month"
 _ROWS_PER_FILE = 4_000_000
 
@@ -56,6 +60,16 @@ def _in_file_groups(rows: DataFrame, key: Sequence[str], date: str, sizes: Count
     return rows.withColumn(_MONTH, month_of(date)).withColumn("_file", file).repartition(_MONTH, "_file")
 
 
+@dataclass(frozen=True)
+class _Version:
+    """What a pointer file says. Number 0 stands for a table that does not exist."""
+
+    number: int
+    folders: list[str]
+    schema: StructType
+    token: str | None = None
+
+
 class Warehouse:
     """The tables under ``root``, named ``namespace.table``.
 
@@ -64,11 +78,14 @@ class Warehouse:
     ``None`` leaves the catalog alone. A merged table is split by month once it has ``split_from_rows`` rows.
     """
 
-    def __init__(self, spark: SparkSession, root, catalog_prefix: str | None = "", split_from_rows: int = 1_000_000):
+    def __init__(
+        self, spark: SparkSession, root: Folder, catalog_prefix: str | None = "", split_from_rows: int = 1_000_000
+    ):
         self.spark = spark
         self.root = Location(spark, root)
         self.catalog_prefix = catalog_prefix
         self.split_from_rows = split_from_rows
+        self._last_seen: dict[str, int] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -76,7 +93,12 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), catalog_prefix=None)
 
     def exists(self, name: str) -> bool:
-        return self._current(name) is not None
+        return self._current(name).number > 0
+
+    def table_names(self) -> list[str]:
+        spaces = [space for space in self.root.names() if (self.root / space).is_folder()]
+        candidates = [f"{space}.{table}" for space in spaces for table in (self.root / space).names()]
+        return [name for name in candidates if self.exists(name)]
 
     def read(self, name: str, row_ids: bool = False, months: Collection[int] | None = None) -> DataFrame:
         """The table as published now.
@@ -84,10 +106,10 @@ class Warehouse:
         ``row_ids`` adds ``row_id``, a row's place in its file. ``months`` skips the folders of other months.
         """
         current = self._current(name)
-        if current is None:
+        if not current.number:
             raise MissingInput(f"table {name} does not exist in {self.root}")
-        folders = [folder for folder in current["folders"] if months is None or _may_hold(folder, months)]
-        rows = self._scan(folders, StructType.fromJson(current["schema"]))
+        folders = [folder for folder in current.folders if months is None or _may_hold(folder, months)]
+        rows = self._scan(folders, current.schema)
         return rows.withColumn("row_id", F.col("_metadata.row_index")) if row_ids and folders else rows
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
@@ -96,16 +118,10 @@ class Warehouse:
         rows.write.partitionBy(*partition_by).parquet(str(folder))
         return folder
 
-    def publish(self, name: str, folders: Sequence, schema: StructType, token: str | None = None) -> None:
+    def publish(self, name: str, folders: Iterable[Folder], schema: StructType, token: str | None = None) -> None:
         """Make existing Parquet files or folders the table's content. They are only ever read."""
-        current = self._current(name)
-        pointer = {
-            "version": current["version"] + 1 if current else 1,
-            "folders": [str(folder) for folder in folders],
-            "schema": schema.jsonValue(),
-            "token": token,
-        }
-        (self._home(name) / "versions").add_file(f"{pointer['version']:09d}.json", json.dumps(pointer))
+        pointer = {"folders": [str(folder) for folder in folders], "schema": schema.jsonValue(), "token": token}
+        self._pointer(name, self._current(name).number + 1).write_new(json.dumps(pointer))
         self.register(name)
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -113,9 +129,14 @@ class Warehouse:
 
     def append_once(self, name: str, rows: DataFrame, token: str) -> None:
         """Add rows, unless the table's last change carried the same token and so was the same append."""
-        current = self._current(name) or {"folders": [], "token": None}
-        if current["token"] != token:
-            self.publish(name, [*current["folders"], self.stage(name, rows)], rows.schema, token)
+        current = self._current(name)
+        if current.token == token:
+            return
+        kept = current.folders
+        if (current.number + 1) % APPENDS_PER_FOLDER == 0:
+            kept, recent = kept[: 1 - APPENDS_PER_FOLDER], kept[1 - APPENDS_PER_FOLDER :]
+            rows = rows.unionByName(self._scan(recent, current.schema))
+        self.publish(name, [*kept, self.stage(name, rows)], rows.schema, token)
 
     def merge(
         self,
@@ -132,59 +153,66 @@ class Warehouse:
         the stored row, unless ``resolve(rows, key)`` is given to reduce the two to one. Only the months that
         updates fall in are read and rewritten; pass their :func:`rows_by_month` if it is known already.
         """
-        if update_months is None:
-            update_months = rows_by_month(updates, date)
-        current = self._current(name) or {"folders": [], "schema": updates.schema.jsonValue()}
-        schema = StructType.fromJson(current["schema"])
-        widens = not set(updates.columns) <= set(schema.names)
-        touched = [folder for folder in current["folders"] if widens or _may_hold(folder, update_months)]
-        folders = [folder for folder in current["folders"] if folder not in touched]
-        stored = self._scan(touched, schema)
-        sizes = update_months + rows_by_month(stored, date) if touched else update_months
-
-        merged_schema = stored.unionByName(updates, allowMissingColumns=True).schema
+        sizes = rows_by_month(updates, date) if update_months is None else update_months
+        current = self._current(name)
+        # A new column has to reach every folder, or SQL readers would not find it.
+        adds_column = not set(updates.columns) <= set(current.schema.names)
+        touched = [folder for folder in current.folders if adds_column or _may_hold(folder, sizes)]
+        kept = [folder for folder in current.folders if folder not in touched]
+        stored = self._scan(touched, current.schema)
+        if touched:
+            sizes = sizes + rows_by_month(stored, date)
+
         rows = stored.unionByName(updates.withColumn("_update", F.lit(1)), allowMissingColumns=True)
-        by_month = bool(folders) or sizes.total() >= self.split_from_rows
+        schema = rows.drop("_update").schema
+        by_month = bool(kept) or sizes.total() >= self.split_from_rows
         if by_month:
             rows, key = _in_file_groups(rows, key, date, sizes), [_MONTH, "_file", *key]
         if touched:
             rows = resolve(rows, key) if resolve else latest_per_key(rows, key, "_update")
 
         if by_month:
-            staged = self.stage(name, rows.select(*merged_schema.names, _MONTH), [_MONTH])
-            folders += [staged / child for child in staged.names() if child.startswith(_MONTH)]
+            staged = self.stage(name, rows.select(*schema.names, _MONTH), [_MONTH])
+            written = [staged / child for child in staged.names() if child.startswith(_MONTH)]
         else:
-            folders.append(self.stage(name, rows.select(merged_schema.names)))
-        self.publish(name, folders, merged_schema)
+            written = [self.stage(name, rows.select(schema.names))]
+        self.publish(name, kept + written, schema)
 
     def register(self, name: str) -> None:
         """Point the catalog's view at the table as published now, creating its namespace if absent."""
-        if self.catalog_prefix is None:
-            return
-        current = self._current(name)
-        fields = StructType.fromJson(current["schema"]).fields
-        if current["folders"]:
-            shared = os.path.commonprefix(current["folders"]).rpartition("/")[0] + "/"
-            pattern = shared + "{" + ",".join(folder.removeprefix(shared) for folder in current["folders"]) + "}"
-            query = f"SELECT {', '.join(f'`{field.name}`' for field in fields)} FROM parquet.`{pattern}`"
-        else:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields]
-            query = f"SELECT {', '.join(nulls)} LIMIT 0"
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.catalog_prefix}{name.partition('.')[0]}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_prefix}{name} AS {query}")
-
-    def table_names(self) -> list[str]:
-        spaces = [space for space in self.root.names() if (self.root / space).is_folder()]
-        candidates = [f"{space}.{table}" for space in spaces for table in (self.root / space).names()]
-        return [name for name in candidates if self.exists(name)]
+        if self.catalog_prefix is not None:
+            view = f"{self.catalog_prefix}{name}"
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {view.partition('.')[0]}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_text(self._current(name))}")
 
     def _home(self, name: str) -> Location:
         return self.root / name.replace(".", "/")
 
-    def _current(self, name: str) -> dict | None:
-        versions = self._home(name) / "versions"
-        pointers = [child for child in versions.names() if child.endswith(".json")]
-        return json.loads((versions / pointers[-1]).read_text()) if pointers else None
+    def _pointer(self, name: str, number: int) -> Location:
+        return self._home(name) / f"versions/{number:09d}.json"
+
+    def _current(self, name: str) -> _Version:
+        """Streams publish thousands of versions, so they are listed once and probed for from then on."""
+        if name not in self._last_seen:
+            pointers = [child for child in (self._home(name) / "versions").names() if child.endswith(".json")]
+            self._last_seen[name] = int(pointers[-1].removesuffix(".json")) if pointers else 0
+        number = self._last_seen[name]
+        while self._pointer(name, number + 1).exists():
+            number += 1
+        self._last_seen[name] = number
+        if not number:
+            return _Version(0, [], StructType())
+        pointer = json.loads(self._pointer(name, number).read_text())
+        return _Version(number, pointer["folders"], StructType.fromJson(pointer["schema"]), pointer["token"])
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+
+
+def _view_text(version: _Version) -> str:
+    if not version.folders:
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in version.schema]
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
+    shared = os.path.commonprefix(version.folders).rpartition("/")[0] + "/"
+    pattern = shared + "{" + ",".join(folder.removeprefix(shared) for folder in version.folders) + "}"
+    return f"SELECT {', '.join(f'`{name}`' for name in version.schema.names)} FROM parquet.`{pattern}`"

@@ -143,7 +143,7 @@ def _awkward_runs_and_feeds(rng: random.Random) -> tuple[list[tuple], list[tuple
     start = datetime.datetime(2024, 12, 23, 17, 30)
     runs = [
         (1, 1, day("2024-12-23"), start, "MKTALL,FLAT,gone"),
-        (2, 1, day("2024-12-23"), start, "\tmktall , TWIN ,,twin,a b,HOLES"),
+        (2, 1, day("2024-12-23"), start, "\tmktall\N{NO-BREAK SPACE}, TWIN ,,twin,a b,HOLES"),
         (3, 2, day("2024-12-24"), start + datetime.timedelta(days=1, minutes=30), "MKTALL,THIN,zeros,a b"),
         (4, 3, day("2024-12-24"), start, " , "),
         (5, 4, day("2024-12-24"), start, "MKTALL,TWIN,FLAT,THIN"),

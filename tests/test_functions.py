@@ -59,7 +59,7 @@ def test_symbols_are_upper_cased_but_never_trimmed(spark):
 
 
 def test_watch_lists_lose_padding_repeats_and_empty_entries(spark):
-    lists = frame(spark, [("\tspy, aapl ,, SPY ,brk b,",), ("",)], "tickers string")
+    lists = frame(spark, [("\tspy,\N{NO-BREAK SPACE}aapl\N{EM SPACE},, SPY ,brk b,",), ("",)], "tickers string")
     assert [row[0] for row in lists.select(listed_symbols("tickers")).collect()] == [["SPY", "AAPL", "BRK B"], []]
 
 

@@ -104,10 +104,12 @@ def test_a_stop_leaves_the_old_table_and_readers_keep_their_version(spark, wareh
     assert (reader.first().value, warehouse.read(TABLE).first().value) == (1, 2)
 
 
-def test_a_repeated_append_adds_nothing(spark, warehouse):
-    for token in ("first", "second", "second"):
+def test_appends_count_once_and_are_gathered_into_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("quotemill.sources.warehouse.APPENDS_PER_FOLDER", 3)
+    for token in "abbccdefg":
         warehouse.append_once(TABLE, values(spark, ("2024-01-05", token, 1)), token)
-    assert warehouse.read(TABLE).count() == 2
+    assert sorted(row.ticker for row in warehouse.read(TABLE).collect()) == list("abcdefg")
+    assert len({Path(path).parent for path in warehouse.read(TABLE).inputFiles()}) == 3
 
 
 def test_tables_can_be_queried_in_sql_as_they_change(spark, tmp_path):
