@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.models.series import clipped, pack
-from quotemill.session import task_count
 
 # Parameters are searched in thousandths: on a coarse grid everywhere, then one by one around its best point.
 _UNIT = 1000
@@ -70,8 +69,4 @@ def garch_models(returns: DataFrame, min_returns: int = 250) -> DataFrame:
         return pd.DataFrame([fit_garch(values) for values in series], columns=_RESULT, dtype=float)
 
     series = pack(clipped(returns), min_days=min_returns).where("array_min(ret_1d) < 0 OR array_max(ret_1d) > 0")
-    return (
-        series.repartition(task_count(returns.sparkSession))
-        .select("ticker", F.col("n_days").alias("n_returns"), fits("ret_1d").alias("fit"))
-        .select("ticker", "n_returns", "fit.*")
-    )
+    return series.withColumn("fit", fits("ret_1d")).selectExpr("ticker", "n_days AS n_returns", "fit.*")

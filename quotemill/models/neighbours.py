@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotemill.models.series import as_matrix, calendar_of
 from quotemill.models.tiles import block_size, score_tiles, strips
-from quotemill.session import materialize, task_count
+from quotemill.session import materialize
 
 
 def hashing_plan(tickers: int, bucket_size: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -89,7 +89,7 @@ def similar_tickers(
         members.join(buckets, "bucket").join(vectors, "ticker"),
         partial(_similar_in_tile, threshold=threshold, peers=peers),
         "ticker string, peer string, similarity double",
-        tasks=max(task_count(vectors.sparkSession), min(tickers * tries // block, 100_000)),
+        tasks=max(vectors.sparkSession.sparkContext.defaultParallelism, min(tickers * tries // block, 100_000)),
     )
     closest_first = Window.partitionBy("ticker").orderBy(F.desc("similarity"), "peer")
     return (

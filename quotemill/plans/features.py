@@ -15,7 +15,7 @@ from quotemill.operators.keys import latest_per_key
 from quotemill.operators.serving import recent_features
 from quotemill.plans.prices import load_prices, merged_prices
 from quotemill.schemas import FACT_PRICES, FEATURE_COLUMNS, FEATURE_KEY, FEATURES, REFUSED_BATCHES
-from quotemill.session import cached
+from quotemill.session import computed_once
 from quotemill.sources.warehouse import Warehouse, month_of
 
 log = logging.getLogger(__name__)
@@ -87,6 +87,6 @@ def apply_feature_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     accepted = staged.join(refused, "batch_id", "left_anti").withColumnRenamed("batch_id", "last_batch_id")
     columns = (*FEATURE_KEY, *FEATURE_COLUMNS, "last_batch_id")
-    with cached(latest_per_key(accepted.select(*columns), FEATURE_KEY, "last_batch_id")) as updates:
+    with computed_once(latest_per_key(accepted.select(*columns), FEATURE_KEY, "last_batch_id")) as updates:
         warehouse.merge(FEATURES, updates, FEATURE_KEY, partial(latest_per_key, version="last_batch_id"))
     return refused

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.operators.feeds import LOOKBACK_DAYS, conform_bars, latest_runs, rejected_feeds, requested_feeds
 from quotemill.schemas import REJECTED_FEEDS
-from quotemill.session import cached
+from quotemill.session import computed_once
 from quotemill.sources.files import Folder
 from quotemill.sources.snapshots import write_snapshots
 from quotemill.sources.warehouse import Warehouse
@@ -37,8 +37,8 @@ def ingest_snapshots(
 
     bars = conform_bars(requested_feeds(runs, feeds), lookback_days).withColumnRenamed("run_date", "snapshot_date")
     # Sorting reads its input twice, first to find the ranges, and parsing is the costly part.
-    with cached(bars):
-        days, rows_saved = write_snapshots(bars, landing_dir)
+    with computed_once(bars) as parsed:
+        days, rows_saved = write_snapshots(parsed, landing_dir)
     if days:
         log.info("saved %d rows in %d snapshots; skipped feeds are in %s", rows_saved, len(days), REJECTED_FEEDS)
     else:

@@ -16,7 +16,7 @@ from quotemill.operators.layouts import standard_columns
 from quotemill.operators.quality import FEATURE_NULL_CHECKS, feature_nulls, null_totals, ticker_profiles
 from quotemill.plans.prices import price_table
 from quotemill.schemas import FEATURES
-from quotemill.session import cached
+from quotemill.session import computed_once
 from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -116,7 +116,7 @@ def check_quality(
     if not is_panel:
         prices = prices.withColumn("ticker", F.lit(None).cast("string"))
 
-    with cached(ticker_profiles(prices)) as profiles:
+    with computed_once(ticker_profiles(prices)) as profiles:
         [totals] = _totals(profiles, is_panel, as_of).collect()
         gaps = worst_gaps(profiles).collect() if is_panel else []
 

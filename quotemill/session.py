@@ -1,14 +1,13 @@
 """The Spark session, and the shared scratch space in which jobs cut their lineage."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.errors import QuotemillError
-from quotemill.sources.files import Location
+from quotemill.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -26,7 +25,7 @@ def session_builder(app_name: str = "quotemill") -> SparkSession.Builder:
     )
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
@@ -34,24 +33,28 @@ def scratch_folder(spark: SparkSession) -> Location:
             raise QuotemillError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotemill-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return Location(spark, shared).make_temporary_child(f"quotemill-{uuid.uuid4().hex}")
+    return TemporaryFolder(spark, shared)
+
+
+def _written_to(folder: Location, rows: DataFrame) -> DataFrame:
+    path = str(folder / "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = str(scratch_folder(spark) / "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_to(scratch_folder(rows.sparkSession), rows)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` at hand for several actions. Lineage is kept, so lost blocks are computed again."""
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the folder made for the rows is removed at the end of the block."""
+    folder = scratch_folder(rows.sparkSession)
     try:
-        yield rows.persist()
+        yield _written_to(folder, rows)
     finally:
-        rows.unpersist()
+        folder.remove()
 
 
 def task_count(spark: SparkSession) -> int:

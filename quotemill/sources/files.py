@@ -61,14 +61,21 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def make_temporary_child(self, name: str) -> "Location":
-        """Make a new subfolder that is removed again when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(str(child))
-        self._fs.mkdirs(child._path)
-        self._fs.deleteOnExit(child._path)
-        return child
-
 
 Folder = str | os.PathLike | Location
+
+
+class TemporaryFolder(Location):
+    """A newly made folder with a random name, and the only kind of path that this package ever removes.
+
+    It goes away when the application ends, if not before.
+    """
+
+    def __init__(self, spark: SparkSession, parent: Folder):
+        super().__init__(spark, f"{parent}/quotemill-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -12,7 +12,7 @@ from quotemill.operators.indicators import with_features
 from quotemill.operators.keys import latest_per_key
 from quotemill.operators.returns import with_returns
 from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY, FEATURES
-from quotemill.session import cached
+from quotemill.session import computed_once
 from quotemill.sources.warehouse import Warehouse, rows_by_month
 from quotemill.streaming.runner import start_job
 
@@ -34,7 +34,7 @@ def start_feature_refresh(warehouse: Warehouse, prices: DataFrame, interval: str
     last_loaded = partial(latest_per_key, version="bar_id")
 
     def apply_batch(batch: DataFrame, _token: str) -> None:
-        with cached(clean_bars(batch, ["close", "bar_id"])) as arrived:
+        with computed_once(clean_bars(batch, ["close", "bar_id"])) as arrived:
             months = rows_by_month(arrived, "date")
             warehouse.merge(CLEAN_BARS, arrived, FEATURE_KEY, last_loaded, update_months=months)
             touched = arrived.groupBy("ticker").agg(F.min("date").alias("first_touched"))

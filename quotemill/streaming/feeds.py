@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.tickers import symbol_of
 from quotemill.operators.feeds import conform_bars, feed_verdicts, has_lines, requested_feeds, requests_of
-from quotemill.session import cached
+from quotemill.session import computed_once
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import start_job
 
@@ -30,9 +30,9 @@ def start_feed_ingest(
         unseen = requested_feeds(runs, batch)
         if warehouse.exists(FEED_LOG):
             unseen = unseen.join(warehouse.read(FEED_LOG), "feed_id", "left_anti")
-        with cached(unseen):
-            warehouse.append_once(FEED_BARS, conform_bars(unseen).drop("run_date"), token)
-            warehouse.append_once(FEED_LOG, feed_verdicts(unseen), token)
+        with computed_once(unseen) as new_feeds:
+            warehouse.append_once(FEED_BARS, conform_bars(new_feeds).drop("run_date"), token)
+            warehouse.append_once(FEED_LOG, feed_verdicts(new_feeds), token)
 
     return start_job("feed_ingest", feeds, apply_batch, warehouse, interval)
 
@@ -77,7 +77,7 @@ def start_request_watch(
             "*", f"started_at + INTERVAL {minutes} MINUTES AS due_at"
         )
         verdicts = timed.selectExpr(*request, f"({in_time}) IS TRUE AS answered")
-        with cached(ever_answered(verdicts, request)) as updates:
+        with computed_once(ever_answered(verdicts, request)) as updates:
             warehouse.merge(REQUESTS, updates, request, ever_answered, date="run_date")
 
     return start_job("request_watch", slots, apply_batch, warehouse, interval)

@@ -12,7 +12,7 @@ from quotemill.operators.keys import greatest_per_key
 from quotemill.operators.lines import REJECTED_COLUMNS
 from quotemill.operators.restatements import BAR_KEY, PRECEDENCE, newest_lines
 from quotemill.schemas import REJECTED_ROWS
-from quotemill.session import cached
+from quotemill.session import computed_once
 from quotemill.sources.warehouse import Warehouse, rows_by_month
 from quotemill.streaming.runner import start_job
 
@@ -29,7 +29,7 @@ def start_snapshot_upsert(warehouse: Warehouse, lines: DataFrame, interval: str
     """
 
     def apply_batch(batch: DataFrame, token: str) -> None:
-        with cached(newest_lines(batch)) as rows:
+        with computed_once(newest_lines(batch)) as rows:
             warehouse.append_once(REJECTED_ROWS, rows.where("defect IS NOT NULL").select(*REJECTED_COLUMNS), token)
             bars = rows.where("defect IS NULL").select(*BAR_KEY, *PRECEDENCE)
             warehouse.merge(CURRENT_PRICES, bars, BAR_KEY, partial(greatest_per_key, precedence=PRECEDENCE))
@@ -58,8 +58,8 @@ def start_landing_monitor(warehouse: Warehouse, lines: DataFrame, interval: str
         .agg(*[count.alias(name) for name, count in counts.items()])
     )
 
-    def apply_batch(changed: DataFrame, _token: str) -> None:
-        with cached(changed):
+    def apply_batch(batch: DataFrame, _token: str) -> None:
+        with computed_once(batch) as changed:
             months = rows_by_month(changed, "landing_date")
             warehouse.merge(LANDING_BLOCKS, changed, [*hour, "block"], date="landing_date", update_months=months)
         touched = warehouse.read(LANDING_BLOCKS, months=months)
