@@ -4,6 +4,8 @@ Spark's own casts are too forgiving to tell these apart: they accept ``2024-10``
 ``41.2d`` or ``inf`` as numbers. A cell must therefore match a format as well.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,9 +67,9 @@ def first_malformed_column() -> Column:
     )
 
 
-def typed_cell(name: str) -> Column:
-    """The value of a cell that is not malformed; null if it is missing.
+def typed_cells(names: Sequence[str]) -> dict[str, Column]:
+    """The values of cells that are not malformed, by column; null where they are missing.
 
     A volume becomes the nearest integer, halves going to the even one. A symbol is upper-cased but not trimmed.
     """
-    return F.expr(_value(name))
+    return {name: F.expr(_value(name)) for name in names}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.errors import NotConverged
 from quotemill.models.series import as_matrix, calendar_of, flattened
 from quotemill.models.tiles import strips
-from quotemill.session import materialize
+from quotemill.session import materialize, task_count
 from quotemill.sources.tables import empty_table
 
 # The basis of days by directions has about this many cells, whatever the number of tickers.
@@ -38,7 +38,8 @@ def _times_gram(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray | No
         yield pa.record_batch({"band": [key[0].as_py()], "cells": [total]})
 
     schema = "band bigint, cells array<double>"
-    bands = vectors.mapInArrow(partial_product, schema).groupBy("band").applyInArrow(add_up, schema).toArrow()
+    parts = vectors.coalesce(task_count(vectors.sparkSession)).mapInArrow(partial_product, schema)
+    bands = parts.groupBy("band").applyInArrow(add_up, schema).toArrow()
     return flattened(bands.sort_by("band"), "cells").reshape(len(calendar), width)
 
 

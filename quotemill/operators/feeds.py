@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.cells import first_malformed_column, typed_cell
+from quotemill.functions.cells import first_malformed_column, typed_cells
 from quotemill.functions.tickers import listed_symbols, symbol_of, unpadded
 from quotemill.operators.keys import latest_per_key
 from quotemill.schemas import BAR_COLUMNS
@@ -107,27 +107,28 @@ def requested_feeds(runs: DataFrame, feeds: DataFrame) -> DataFrame:
     return answers.withColumn("symbol", symbol_of("ticker")).join(requests, ["run_id", "symbol"])
 
 
-def conform_bars(requested: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The typed bars of :func:`requested_feeds`, with ``feed_id``, ``line_no`` and ``run_date``.
+def feed_lines(requested: DataFrame) -> DataFrame:
+    """The text cells of each line of :func:`requested_feeds`, with ``feed_id``, ``line_no`` and ``run_date``.
 
-    Feeds that lack a column yield nothing. Lines with a malformed cell or a date outside the run's
-    look-back are left out; cells past the end of a short line are missing.
+    Feeds that lack a column yield nothing. Cells past the end of a short line are missing.
     """
     # Generators rather than filters pick the feeds and split the lines. Spark would push a filter down
     # by copying into it, for every use, the expressions that resolve the header and split the line.
     complete = " AND ".join(f"{position} IS NOT NULL" for position in POSITION_COLUMNS)
-    lines = with_column_positions(requested).selectExpr(
-        "feed_id",
-        "run_date",
-        "symbol",
-        *POSITION_COLUMNS,
-        f"posexplode(if({complete}, transform(bar_lines, line -> split(line, ',')), NULL)) AS (line_index, cells)",
-    )
+    split_lines = f"if({complete}, transform(bar_lines, line -> split(line, ',')), NULL)"
     picks = ", ".join(f"get(cells, {name}_pos - 1) AS {name}" for name in BAR_COLUMNS)
     return (
-        lines.selectExpr("*", f"inline(array(struct({picks})))")
-        .selectExpr("feed_id", "line_index + 1 AS line_no", "run_date", "symbol", *BAR_COLUMNS)
-        .where(first_malformed_column().isNull())
-        .withColumns({name: typed_cell(name) for name in BAR_COLUMNS})
-        .where(f"datediff(run_date, date) BETWEEN 0 AND {lookback_days}")
+        with_column_positions(requested)
+        .selectExpr("*", f"posexplode({split_lines}) AS (line_index, cells)")
+        .selectExpr("feed_id", "line_index + 1 AS line_no", "run_date", "symbol", f"inline(array(struct({picks})))")
     )
+
+
+def in_lookback(days: int = LOOKBACK_DAYS) -> Column:
+    return F.datediff("run_date", "date").between(0, days)
+
+
+def conform_bars(requested: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The :func:`feed_lines` that have no malformed cell and lie in their run's look-back, typed."""
+    well_formed = feed_lines(requested).where(first_malformed_column().isNull())
+    return well_formed.withColumns(typed_cells(BAR_COLUMNS)).where(in_lookback(lookback_days)).drop("run_date")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.bitsets import distinct_in_word, word_of
-from quotemill.functions.cells import first_malformed_column, is_missing, typed_cell
+from quotemill.functions.cells import first_malformed_column, is_missing, typed_cells
 from quotemill.schemas import BAR_COLUMNS, SNAPSHOT_COLUMNS
 
 MISSING_KEY = "missing_key"
@@ -28,11 +28,10 @@ def classify_lines(lines: DataFrame, require_key: bool = False) -> DataFrame:
         original = F.when(broken, F.array("broken_line")).otherwise(original)
     if require_key:
         defects.append(F.when(is_missing("date") | is_missing("symbol"), MISSING_KEY))
-    return lines.withColumn("defect", F.coalesce(*defects)).select(
-        *[typed_cell(name).alias(name) for name in SNAPSHOT_COLUMNS],
-        "snapshot_date",
-        "defect",
-        F.when(F.col("defect").isNotNull(), original).alias("cells"),
+    return (
+        lines.withColumn("defect", F.coalesce(*defects))
+        .withColumns({"cells": F.when(F.col("defect").isNotNull(), original), **typed_cells(SNAPSHOT_COLUMNS)})
+        .select(*SNAPSHOT_COLUMNS, *REJECTED_COLUMNS)
     )
 
 
@@ -40,8 +39,7 @@ def well_formed_bars(lines: DataFrame) -> DataFrame:
     """The lines without a malformed cell, typed. Repeats, null keys and other columns stay."""
     if "broken_line" in lines.columns:
         lines = lines.where(F.col("broken_line").isNull()).drop("broken_line")
-    typed = {name: typed_cell(name) for name in SNAPSHOT_COLUMNS}
-    return lines.where(first_malformed_column().isNull()).withColumns(typed)
+    return lines.where(first_malformed_column().isNull()).withColumns(typed_cells(SNAPSHOT_COLUMNS))
 
 
 def keyed_bars(lines: DataFrame) -> DataFrame:

@@ -114,8 +114,9 @@ def detect_adjustments(versions: DataFrame, min_shared_days: int = 5, tolerance:
 
 def rebase_history(versions: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Each bar's latest close, scaled by all adjustments that came after the version that supplied it."""
+    recency = F.coalesce(F.unix_date("snapshot_date"), F.lit(-(2**31)))
     latest = versions.groupBy("ticker", "date").agg(
-        F.max_by("close", "version").alias("close"), F.max("snapshot_date").alias("supplied_on")
+        F.max_by("close", recency).alias("close"), F.max("snapshot_date").alias("supplied_on")
     )
     events = adjustments.groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.struct("snapshot_date", "factor"))).alias("events")

@@ -14,7 +14,7 @@ def current_members(runs: DataFrame) -> DataFrame:
     return sized.select("list_id", "n_members", F.explode("members").alias("ticker"))
 
 
-def watchlist_returns(members: DataFrame, returns: DataFrame, lists_per_salt: int = 1000) -> DataFrame:
+def watchlist_returns(members: DataFrame, returns: DataFrame, lists_per_salt: int = 100) -> DataFrame:
     """Each list's mean return on every date on which at least one member has a return.
 
     Nearly every list names the same few funds, so the join is salted: a ticker's returns are copied once

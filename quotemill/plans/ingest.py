@@ -5,9 +5,18 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-
-from quotemill.operators.feeds import LOOKBACK_DAYS, conform_bars, latest_runs, rejected_feeds, requested_feeds
-from quotemill.schemas import REJECTED_FEEDS
+from pyspark.sql import functions as F
+
+from quotemill.functions.cells import first_malformed_column, typed_cells
+from quotemill.operators.feeds import (
+    LOOKBACK_DAYS,
+    feed_lines,
+    in_lookback,
+    latest_runs,
+    rejected_feeds,
+    requested_feeds,
+)
+from quotemill.schemas import BAR_COLUMNS, REJECTED_FEEDS
 from quotemill.session import computed_once
 from quotemill.sources.files import Folder
 from quotemill.sources.snapshots import write_snapshots
@@ -20,6 +29,7 @@ log = logging.getLogger(__name__)
 class IngestReport:
     snapshot_days: list[datetime.date]
     rows_saved: int
+    malformed_lines: int
     skipped_feeds: DataFrame
 
 
@@ -35,12 +45,14 @@ def ingest_snapshots(
     warehouse.replace(REJECTED_FEEDS, rejected_feeds(runs, feeds))
     skipped = warehouse.read(REJECTED_FEEDS)
 
-    bars = conform_bars(requested_feeds(runs, feeds), lookback_days).withColumnRenamed("run_date", "snapshot_date")
+    lines = feed_lines(requested_feeds(runs, feeds))
     # Sorting reads its input twice, first to find the ranges, and parsing is the costly part.
-    with computed_once(bars) as parsed:
-        days, rows_saved = write_snapshots(parsed, landing_dir)
-    if days:
-        log.info("saved %d rows in %d snapshots; skipped feeds are in %s", rows_saved, len(days), REJECTED_FEEDS)
-    else:
-        log.warning("no feed was usable, so no snapshot was written; see %s", REJECTED_FEEDS)
-    return IngestReport(days, rows_saved, skipped)
+    with computed_once(lines.withColumns({"defect": first_malformed_column(), **typed_cells(BAR_COLUMNS)})) as parsed:
+        kept = F.col("defect").isNull() & in_lookback(lookback_days)
+        [(rows_saved, malformed)] = parsed.agg(F.count_if(kept), F.count("defect")).collect()
+        bars = parsed.where(kept).drop("defect").withColumnRenamed("run_date", "snapshot_date")
+        days = write_snapshots(bars, landing_dir) if rows_saved else []
+
+    log.info("left out %d malformed lines, and the feeds listed in %s", malformed, REJECTED_FEEDS)
+    log.log(logging.INFO if days else logging.WARNING, "saved %d rows in %d snapshots", rows_saved, len(days))
+    return IngestReport(days, rows_saved, malformed, skipped)

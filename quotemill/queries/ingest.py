@@ -71,7 +71,7 @@ FROM answers WHERE no_data OR unfound != ''"""
 
 def conform_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars of every requested feed, reruns included, each traceable to its feed and line."""
-    return feeds.conform_bars(feeds.requested_feeds(*_runs_and_feeds(spark, data_dir))).drop("run_date")
+    return feeds.conform_bars(feeds.requested_feeds(*_runs_and_feeds(spark, data_dir)))
 
 
 _FEED_BARS_SQL = f"""{REQUESTS_SQL}, {_LAYOUTS_SQL}, feed_cells AS (

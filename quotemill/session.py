@@ -50,11 +50,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the folder made for the rows is removed at the end of the block."""
-    folder = scratch_folder(rows.sparkSession)
-    try:
+    with scratch_folder(rows.sparkSession) as folder:
         yield _written_to(folder, rows)
-    finally:
-        folder.remove()
 
 
 def task_count(spark: SparkSession) -> int:

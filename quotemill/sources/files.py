@@ -68,7 +68,7 @@ Folder = str | os.PathLike | Location
 class TemporaryFolder(Location):
     """A newly made folder with a random name, and the only kind of path that this package ever removes.
 
-    It goes away when the application ends, if not before.
+    It goes away at the end of its ``with`` block, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession, parent: Folder):
@@ -76,6 +76,9 @@ class TemporaryFolder(Location):
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
-    def remove(self) -> None:
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

@@ -10,18 +10,18 @@ after the day, as in ``equity_prices_20241223_desk``, names a separate snapshot
 """
 
 import datetime
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.errors import MissingInput
 from quotemill.schemas import SNAPSHOT_COLUMNS
-from quotemill.sources.files import Folder, Location
+from quotemill.sources.files import Folder, Location, TemporaryFolder
 
 PREFIX = "equity_prices_"
 
 _REVISION = "revision-"
+_COMPLETE = "_SUCCESS"
 
 # Standard CSV quoting, with white space kept because it is part of a symbol.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -31,41 +31,46 @@ def _revisions(snapshot: Location) -> list[str]:
     return [name for name in snapshot.names() if name.startswith(_REVISION)]
 
 
+def _add_revision(snapshot: Location, files: Location) -> None:
+    last = max((int(name.removeprefix(_REVISION)) for name in _revisions(snapshot)), default=0)
+    revision = snapshot / f"{_REVISION}{last + 1:06d}"
+    files.move_to(revision)
+    # Object stores move a folder file by file, so readers wait for this mark.
+    (revision / _COMPLETE).write_new("")
+
+
 def publish_snapshots(rows: DataFrame, landing_dir: Folder, suffix: str = "") -> list[datetime.date]:
     """Write one snapshot per ``snapshot_date`` in a single job, and return the days written."""
     landing = Location(rows.sparkSession, landing_dir)
-    draft = landing / f"_drafts/{uuid.uuid4().hex}"
-    rows.select(*SNAPSHOT_COLUMNS, "snapshot_date").write.partitionBy("snapshot_date").csv(str(draft), **_CSV)
-    days = [datetime.date.fromisoformat(name.partition("=")[2]) for name in draft.names() if "=" in name]
-    for day in days:
-        snapshot = landing / f"{PREFIX}{day.isoformat().replace('-', '')}{suffix}"
-        last = max((int(name.removeprefix(_REVISION)) for name in _revisions(snapshot)), default=0)
-        (draft / f"snapshot_date={day}").move_to(snapshot / f"{_REVISION}{last + 1:06d}")
+    with TemporaryFolder(rows.sparkSession, landing / "_drafts") as folder:
+        draft = folder / "days"
+        rows.select(*SNAPSHOT_COLUMNS, "snapshot_date").write.partitionBy("snapshot_date").csv(str(draft), **_CSV)
+        days = [datetime.date.fromisoformat(name.partition("=")[2]) for name in draft.names() if "=" in name]
+        for day in days:
+            _add_revision(landing / f"{PREFIX}{day.year:04}{day:%m%d}{suffix}", draft / f"snapshot_date={day}")
     return days
 
 
-def write_snapshots(bars: DataFrame, landing_dir: Folder, suffix: str = "") -> tuple[list[datetime.date], int]:
-    """Publish typed bars sorted by symbol and date. Returns the days written and the number of rows.
+def write_snapshots(bars: DataFrame, landing_dir: Folder, suffix: str = "") -> list[datetime.date]:
+    """Publish typed bars sorted by symbol and date.
 
     Further columns of ``bars`` are not written, but let Spark split one bar's repeats between tasks.
     """
     order = ["snapshot_date", "symbol", "date"]
     spread = [name for name in bars.columns if name not in (*SNAPSHOT_COLUMNS, *order)]
-    saved = Observation()
-    ranged = bars.repartitionByRange(*order, *spread).observe(saved, F.count("*").alias("rows"))
-    days = publish_snapshots(ranged.sortWithinPartitions(*order), landing_dir, suffix)
-    return days, saved.get["rows"] if days else 0
+    return publish_snapshots(bars.repartitionByRange(*order, *spread).sortWithinPartitions(*order), landing_dir, suffix)
 
 
 def snapshot_paths(spark: SparkSession, landing_dir: Folder) -> list[str]:
     """The current file or revision of every snapshot. Revisions supersede a file of the same name."""
     landing = Location(spark, landing_dir)
     names = [name for name in landing.names() if name.startswith(PREFIX)]
-    current = {name.removesuffix(".csv"): name for name in names if name.endswith(".csv")}
-    for name in names:
-        if not name.endswith(".csv") and (revisions := _revisions(landing / name)):
-            current[name] = f"{name}/{revisions[-1]}"
-    return [f"{landing}/{name}" for name in current.values()]
+    current = {name.removesuffix(".csv"): landing / name for name in names if name.endswith(".csv")}
+    for name in (name for name in names if not name.endswith(".csv")):
+        revisions = (landing / name / revision for revision in reversed(_revisions(landing / name)))
+        if last := next((revision for revision in revisions if (revision / _COMPLETE).exists()), None):
+            current[name] = last
+    return [str(path) for path in current.values()]
 
 
 def read_snapshots(spark: SparkSession, landing_dir: Folder) -> DataFrame:

@@ -32,6 +32,7 @@ from quotemill.sources.tables import empty_table
 APPENDS_PER_FOLDER = 64
 
 _MONTH = "stored_month"
+_ROW_ID = "shiftleft(bigint(hash(_metadata.file_name)), 32) | _metadata.row_index"
 _ROWS_PER_FILE = 4_000_000
 
 
@@ -103,14 +104,14 @@ class Warehouse:
     def read(self, name: str, row_ids: bool = False, months: Collection[int] | None = None) -> DataFrame:
         """The table as published now.
 
-        ``row_ids`` adds ``row_id``, a row's place in its file. ``months`` skips the folders of other months.
+        ``row_ids`` adds ``row_id``, which tells copies apart. ``months`` skips the folders of other months.
         """
         current = self._current(name)
         if not current.number:
             raise MissingInput(f"table {name} does not exist in {self.root}")
         folders = [folder for folder in current.folders if months is None or _may_hold(folder, months)]
         rows = self._scan(folders, current.schema)
-        return rows.withColumn("row_id", F.col("_metadata.row_index")) if row_ids and folders else rows
+        return rows.withColumn("row_id", F.expr(_ROW_ID)) if row_ids and folders else rows
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
         """Write rows to a new folder, which no reader sees until it is published."""

@@ -31,7 +31,7 @@ def start_feed_ingest(
         if warehouse.exists(FEED_LOG):
             unseen = unseen.join(warehouse.read(FEED_LOG), "feed_id", "left_anti")
         with computed_once(unseen) as new_feeds:
-            warehouse.append_once(FEED_BARS, conform_bars(new_feeds).drop("run_date"), token)
+            warehouse.append_once(FEED_BARS, conform_bars(new_feeds), token)
             warehouse.append_once(FEED_LOG, feed_verdicts(new_feeds), token)
 
     return start_job("feed_ingest", feeds, apply_batch, warehouse, interval)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -38,21 +39,31 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(INPUT_SCHEMAS, []))
 
 
-@pytest.fixture
-def small_slices(spark):
-    """Make small tables take the paths meant for groups that are too large for one task."""
-    spark.conf.set(SLICE_ROWS, "2")
-    yield
-    spark.conf.unset(SLICE_ROWS)
-
-
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request):
-    if request.param == "awkward":
-        request.getfixturevalue("small_slices")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, awkward_dir):
+    """For each ``query`` that the module's selected tests take, a future of its DataFrame and its rows.
+
+    Small queries mostly wait on Spark's planner, so they run side by side. On the awkward tables slices are
+    made tiny, which sends them down the paths meant for groups that are too large for one task.
+    """
+    session = spark.newSession()
+    if data_dir == awkward_dir:
+        session.conf.set(SLICE_ROWS, "2")
+
+    def run(query):
+        result = query(session, data_dir)
+        return result, result.toArrow()
+
+    selected = {item.callspec.params["query"] for item in request.session.items if item.path == request.path}
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query in selected}
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse", catalog_prefix=None)

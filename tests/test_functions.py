@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quotemill.functions import weekdays
-from quotemill.functions.cells import first_malformed_column, typed_cell
+from quotemill.functions.cells import first_malformed_column, typed_cells
 from quotemill.functions.numbers import clip, snap
 from quotemill.functions.tickers import listed_symbols
 from quotemill.schemas import SNAPSHOT_COLUMNS
@@ -23,7 +23,7 @@ def read_cells(spark, column, cells):
     good = dict(zip(SNAPSHOT_COLUMNS, ["2024-01-02", "1", "1", "1", "1", "1", "X"]))
     lines = frame(spark, [(good | {column: cell}).values() for cell in cells], ", ".join(f"{n} string" for n in good))
     malformed = first_malformed_column()
-    rows = lines.select(malformed, F.when(malformed.isNull(), typed_cell(column))).collect()
+    rows = lines.select(malformed, F.when(malformed.isNull(), typed_cells([column])[column])).collect()
     assert {bad for bad, _ in rows} <= {None, column}
     return [MALFORMED if bad else value for bad, value in rows]
 

@@ -59,7 +59,7 @@ class TestIngest:
 
     def test_bad_feeds_are_reported_and_a_rerun_replaces_the_day(self, spark, warehouse, tmp_path):
         report = self.ingest(warehouse, tmp_path, "AAA, bad,SILENT")
-        assert (report.snapshot_days, report.rows_saved) == ([FRIDAY], 1)
+        assert (report.snapshot_days, report.rows_saved, report.malformed_lines) == ([FRIDAY], 1, 1)
         assert sorted(report.skipped_feeds.select("symbol", "reason", "missing").collect()) == [
             ("BAD", "missing_columns", "volume"),
             ("SILENT", "no_data", None),
@@ -68,8 +68,8 @@ class TestIngest:
         assert column(read_snapshots(spark, tmp_path), "symbol") == ["BBB", "BBB"]
 
     def test_nothing_is_written_if_no_feed_survives(self, warehouse, tmp_path):
-        assert self.ingest(warehouse, tmp_path, "BAD").rows_saved == 0
-        assert not list(tmp_path.glob("equity_prices_*"))
+        assert self.ingest(warehouse, tmp_path / "landing", "BAD").rows_saved == 0
+        assert not (tmp_path / "landing").exists()
 
 
 class TestPriceTables:

@@ -77,7 +77,7 @@ SQL_OF = {
 
 
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query, data_dir):
-    result = query(spark, data_dir)
-    assert_same_rows(result, run_sql(SQL_OF[query], data_dir))
+def test_query_matches_its_sql(query, data_dir, outcomes):
+    result, rows = outcomes[query].result()
+    assert_same_rows(rows, run_sql(SQL_OF[query], data_dir))
     assert_scalable_plan(result)

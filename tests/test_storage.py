@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from quotemill.errors import MissingInput
 from quotemill.operators.lines import classify_lines, well_formed_bars
 from quotemill.schemas import SNAPSHOT_COLUMNS
-from quotemill.session import CHECKPOINT_DIR, materialize
-from quotemill.sources.snapshots import publish_snapshots, read_snapshots, write_snapshots
+from quotemill.session import CHECKPOINT_DIR, computed_once, materialize
+from quotemill.sources.files import Location
+from quotemill.sources.snapshots import publish_snapshots, read_snapshots, snapshot_paths, write_snapshots
 from quotemill.sources.tables import read_table
 from quotemill.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -43,11 +44,12 @@ def test_a_snapshot_is_sorted_across_its_files_and_each_has_the_header(spark, tm
         "id AS volume",
         "if(id % 3 = 0, 'HOT', hex(pmod(hash(-id), 999))) AS symbol",
     )
-    assert write_snapshots(bars, tmp_path) == ([day("2024-12-23")], 150_000)
+    assert write_snapshots(bars, tmp_path) == [day("2024-12-23")]
     files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("equity_prices_20241223/*/*.csv"))]
     assert len(files) > 1
     assert {lines[0] for lines in files} == {HEADER}
     keys = [(cells[6], cells[0]) for lines in files for cells in csv.reader(lines[1:])]
+    assert len(keys) == 150_000
     assert keys == sorted(keys)
 
 
@@ -61,6 +63,16 @@ def test_single_file_snapshots_load_and_their_broken_lines_are_marked(spark, tmp
     assert [row.close for row in well_formed_bars(read_snapshots(spark, tmp_path)).collect()] == [4]
 
 
+def test_the_last_complete_revision_supersedes_a_file_of_the_same_day(spark, awkward_dir, tmp_path):
+    (tmp_path / "equity_prices_20241223.csv").write_text(HEADER)
+    lines = read_table(spark, awkward_dir, "snapshot_rows").where("symbol = 'LANDED'")
+    for _ in range(2):
+        publish_snapshots(lines, tmp_path)
+    (tmp_path / "equity_prices_20241223/revision-000003").mkdir()
+    assert [Path(path).name for path in snapshot_paths(spark, tmp_path)] == ["revision-000002"]
+    assert not list(tmp_path.glob("_drafts/*"))
+
+
 def test_reordered_columns_fail_the_read_instead_of_swapping(spark, tmp_path):
     swapped = "date,close,high,low,open,volume,symbol"
     (tmp_path / "equity_prices_20240105.csv").write_text(f"{swapped}\n2024-01-02,1,2,3,4,5,A")
@@ -131,3 +143,10 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     assert rows.count() == 3
     assert all(shared.removeprefix("file:") in path for path in rows.inputFiles())
+
+
+def test_rows_computed_once_are_cleared_away_after_their_block(spark):
+    with computed_once(spark.range(3)) as rows:
+        files = [Location(spark, path) for path in rows.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
