@@ -106,6 +106,26 @@ def calendar_coverage(prices: DataFrame) -> DataFrame:
     )
 
 
+def missing_trading_days(prices: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Each ticker's gaps with holidays left out, although there is no holiday calendar.
+
+    A trading day is a weekday on which more than ``min_share`` of the expected tickers have a row. A ticker
+    should have all of them from its first to its last.
+    """
+    # There is at most one row per calendar day, which bounds both the unpartitioned window and the broadcast.
+    trading_days = (
+        calendar_coverage(prices)
+        .where(F.col("present_tickers") > min_share * F.col("expected_tickers"))
+        .select(F.col("d").alias("date"), F.row_number().over(Window.orderBy("d")).alias("day_no"))
+    )
+    return (
+        _ticker_days(prices)
+        .join(F.broadcast(trading_days), "date")
+        .groupBy("ticker")
+        .agg(F.count("*").alias("have_days"), F.expr("max(day_no) - min(day_no) + 1 - count(*) AS missing_days"))
+    )
+
+
 def missing_weekday_ranges(prices: DataFrame) -> DataFrame:
     """Each ticker's unbroken runs of missing weekdays, found between its rows without listing the days."""
     series = by_date()

@@ -100,6 +100,24 @@ def rejected_feeds(runs: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
+def dead_tickers(runs: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The requested symbols that no run got a usable feed for: typos and delistings to take off the lists."""
+    answers = feed_verdicts(feeds).groupBy("run_id", "symbol").agg(F.bool_or(F.isnull("reason")).alias("served"))
+    return (
+        requests_of(runs)
+        .join(answers, ["run_id", "symbol"], "left")
+        .groupBy("symbol")
+        .agg(
+            F.count_if("served").alias("n_served"),
+            F.count_distinct("list_id").alias("n_lists"),
+            F.count("*").alias("n_requests"),
+            F.max("run_date").alias("last_requested"),
+        )
+        .where("n_served = 0")
+        .drop("n_served")
+    )
+
+
 def requested_feeds(runs: DataFrame, feeds: DataFrame) -> DataFrame:
     """Each feed that one of ``runs`` asked for, once, with its ``symbol`` and ``run_date``."""
     requests = requests_of(runs).select("run_id", "symbol", "run_date")

@@ -69,6 +69,21 @@ SELECT run_id, symbol, feed_id,
 FROM answers WHERE no_data OR unfound != ''"""
 
 
+def dead_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols that watch lists keep requesting although no usable feed ever comes."""
+    return feeds.dead_tickers(*_runs_and_feeds(spark, data_dir))
+
+
+DEAD_TICKERS_SQL = f"""WITH {REQUESTS_SQL}, {_LAYOUTS_SQL}
+SELECT symbol, count(DISTINCT list_id) AS n_lists, count(*) AS n_requests, max(run_date) AS last_requested
+FROM requests
+WHERE symbol NOT IN (
+    SELECT symbol FROM layouts JOIN requests USING (run_id, symbol)
+    WHERE len(bar_lines) > 0 AND {" + ".join(feeds.POSITION_COLUMNS)} IS NOT NULL
+)
+GROUP BY symbol"""
+
+
 def conform_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars of every requested feed, reruns included, each traceable to its feed and line."""
     return feeds.conform_bars(feeds.requested_feeds(*_runs_and_feeds(spark, data_dir)))

@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import coverage, quality, runs
+from quotemill.operators import coverage, drift, quality, runs
 from quotemill.operators.indicators import compute_features
 from quotemill.operators.layouts import standard_columns
 from quotemill.operators.returns import with_returns
@@ -95,6 +95,21 @@ FROM (SELECT *, day_no - row_number() OVER (PARTITION BY ticker ORDER BY d) AS g
 GROUP BY ticker, gap"""
 
 
+def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's missing days, not counting those on which most of the market was closed."""
+    return coverage.missing_trading_days(_price_rows(spark, data_dir))
+
+
+MISSING_TRADING_DAYS_SQL = f"""WITH trading AS (
+    SELECT d FROM ({CALENDAR_COVERAGE_SQL}) WHERE 2 * present_tickers > expected_tickers
+), spans AS (
+    SELECT symbol AS ticker, count(DISTINCT d) AS have_days, min(d) AS min_d, max(d) AS max_d
+    FROM equity_prices JOIN trading ON d = date WHERE symbol IS NOT NULL GROUP BY symbol
+)
+SELECT ticker, have_days, (SELECT count(*) FROM trading WHERE d BETWEEN min_d AND max_d) - have_days AS missing_days
+FROM spans"""
+
+
 def freshness(spark: SparkSession, data_dir: str, as_of: datetime.date = PRICES_AS_OF) -> DataFrame:
     """Whether the price table as a whole is more than three business days old."""
     return coverage.freshness(_price_rows(spark, data_dir), as_of)
@@ -149,6 +164,26 @@ FEATURE_NULLS_SQL = f"""SELECT count(*) - count({finite_sql("rsi_14")}) AS null_
 FROM feat_equity_daily"""
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored feature's distribution moved from one month to the next."""
+    return drift.feature_drift(read_table(spark, data_dir, "feat_equity_daily"))
+
+
+_BINNED_SQL = " UNION ALL ".join(
+    f"""SELECT date_trunc('month', date)::DATE AS month_start, '{name}' AS feature,
+        if(isfinite({name}), floor(least(greatest({name}, {low}), {high}) * {scale}), 'inf'::DOUBLE) AS bin
+    FROM feat_equity_daily"""
+    for name, (low, high, scale) in drift.BINS.items()
+)
+FEATURE_DRIFT_SQL = f"""WITH shares AS (
+    SELECT *, n / sum(n) OVER (PARTITION BY month_start, feature) AS share
+    FROM (SELECT month_start, feature, bin, count(*) AS n FROM ({_BINNED_SQL}) GROUP BY ALL)
+), earlier AS (SELECT (month_start + INTERVAL 1 MONTH)::DATE AS month_start, feature, bin, share AS was FROM shares)
+SELECT month_start, feature, sum(n)::BIGINT AS n_rows,
+    if(month_start IN (SELECT month_start FROM earlier), 1 - sum(least(share, coalesce(was, 0))), NULL) AS drift
+FROM shares LEFT JOIN earlier USING (month_start, feature, bin) GROUP BY month_start, feature"""
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and tickers that occur more than once, and whether their closes conflict."""
     return quality.duplicate_keys(read_table(spark, data_dir, "equity_prices"))

@@ -9,6 +9,7 @@ SQL_OF = {
     ingest.ingest_daily_snapshots: ingest.INGESTED_SNAPSHOTS_SQL,
     ingest.resolve_feed_columns: ingest.FEED_COLUMNS_SQL,
     ingest.rejected_feeds: ingest.REJECTED_FEEDS_SQL,
+    ingest.dead_tickers: ingest.DEAD_TICKERS_SQL,
     ingest.conform_bars: ingest.CONFORMED_BARS_SQL,
     ingest.build_raw_prices: ingest.RAW_PRICES_SQL,
     ingest.build_fact_prices: ingest.FACT_PRICES_SQL,
@@ -28,12 +29,14 @@ SQL_OF = {
     quality.null_profile: quality.NULL_PROFILE_SQL,
     quality.null_profile_by_ticker: quality.TICKER_NULL_PROFILE_SQL,
     quality.feature_nulls: quality.FEATURE_NULLS_SQL,
+    quality.feature_drift: quality.FEATURE_DRIFT_SQL,
     quality.duplicate_keys: quality.DUPLICATE_KEYS_SQL,
     quality.weekday_calendar: quality.WEEKDAY_CALENDAR_SQL,
     quality.weekday_calendar_coverage: quality.CALENDAR_COVERAGE_SQL,
     quality.ticker_coverage: quality.TICKER_COVERAGE_SQL,
     quality.date_gaps: quality.DATE_GAPS_SQL,
     quality.missing_weekday_ranges: quality.MISSING_RANGES_SQL,
+    quality.missing_trading_days: quality.MISSING_TRADING_DAYS_SQL,
     quality.freshness: quality.FRESHNESS_SQL,
     quality.ticker_freshness: quality.TICKER_FRESHNESS_SQL,
     quality.suspect_bars: quality.SUSPECT_BARS_SQL,
