@@ -7,7 +7,7 @@ Group columns must not be null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.operators.slicing import slice_rows, with_slices
@@ -55,19 +55,19 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], l
     return sliced.join(offsets, [*group, "_slice"]).select(*rows.columns, position.alias("position"), "group_rows")
 
 
+def _mid_rank(value: str, by_value: WindowSpec) -> Column:
+    """The values below this one, plus half of those equal to it."""
+    return F.when(F.col(value).isNotNull(), (F.rank().over(by_value) - 1 + F.count(value).over(by_value)) / 2)
+
+
 def with_percentile(rows: DataFrame, group: Sequence[str], value: str, largest_group: int) -> DataFrame:
     """Replace ``value`` by ``(smaller + equal / 2) / n`` among the group's ``n`` non-null values.
 
     Rows need a ``ticker`` column, along which a large block of ties is spread over several slices.
     """
-
-    def mid_rank(*partition):
-        within = Window.partitionBy(*partition).orderBy(F.asc_nulls_last(value))
-        return F.when(F.col(value).isNotNull(), (F.rank().over(within) - 1 + F.count(value).over(within)) / 2), within
-
     if _fits_one_task(rows, largest_group):
-        rank, within = mid_rank(*group)
-        return rows.withColumn(value, F.try_divide(rank, F.count(value).over(_whole(within))))
+        within = Window.partitionBy(*group).orderBy(F.asc_nulls_last(value))
+        return rows.withColumn(value, F.try_divide(_mid_rank(value, within), F.count(value).over(_whole(within))))
 
     # Only the values at a slice's two ends can tie with other slices, so they get cells of their own.
     # Cells with the same lowest value then make up one block of ties.
@@ -81,6 +81,6 @@ def with_percentile(rows: DataFrame, group: Sequence[str], value: str, largest_g
         .withColumn("_group_values", F.sum("_values").over(Window.partitionBy(*group)))
         .withColumn("_offset", through_block - (in_block + F.col("_values")) / 2)
     )
-    rank, _ = mid_rank(*group, "_cell")
+    rank = _mid_rank(value, Window.partitionBy(*group, "_cell").orderBy(F.asc_nulls_last(value)))
     percentile = F.try_divide(F.col("_offset") + rank, "_group_values")
     return cells.join(offsets, [*group, "_cell"]).withColumn(value, percentile).select(rows.columns)

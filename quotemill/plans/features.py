@@ -14,6 +14,7 @@ from quotemill.operators.indicators import compute_features, with_features
 from quotemill.operators.keys import latest_per_key
 from quotemill.operators.serving import recent_features
 from quotemill.plans.prices import load_prices, merged_prices
+from quotemill.plans.reports import as_text
 from quotemill.schemas import FACT_PRICES, FEATURE_COLUMNS, FEATURE_KEY, FEATURES, REFUSED_BATCHES
 from quotemill.session import computed_once
 from quotemill.sources.warehouse import Warehouse, month_of
@@ -49,7 +50,7 @@ def build_features(warehouse: Warehouse, table: str = FEATURES, **windows: int)
     """
     upsert_features(warehouse, compute_features(load_prices(warehouse), **windows), table)
     recent = recent_features(warehouse.read(table)).collect()
-    log.info("the most recent rows of %s are %s", table, recent)
+    log.info("the most recent rows of %s: %s", table, as_text(recent))
     return recent
 
 

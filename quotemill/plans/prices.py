@@ -12,6 +12,7 @@ from quotemill.operators.lines import MISSING_KEY, REJECTED_COLUMNS, classify_li
 from quotemill.operators.restatements import merge_bars, newest_lines
 from quotemill.operators.returns import with_returns, with_row_returns
 from quotemill.operators.serving import preview_prices, warehouse_summary
+from quotemill.plans.reports import as_text
 from quotemill.schemas import FACT_PRICES, RAW_PRICES, REJECTED_ROWS, SNAPSHOT_COLUMNS
 from quotemill.sources.files import Folder
 from quotemill.sources.snapshots import read_snapshots
@@ -90,7 +91,7 @@ def build_warehouse(
     report = WarehouseReport(
         summary.total_rows, summary.symbols, warehouse.read(REJECTED_ROWS).count(), preview_prices(fact).collect()
     )
-    log.info("loaded %d rows of %d symbols, starting with %s", report.total_rows, report.symbols, report.preview)
+    log.info("loaded %d rows of %d symbols; the first: %s", report.total_rows, report.symbols, as_text(report.preview))
     if report.rows_set_aside:
         log.warning("set %d rows aside in %s", report.rows_set_aside, REJECTED_ROWS)
     return report

@@ -15,6 +15,7 @@ from quotemill.operators.coverage import HAS_WEEKDAYS, MAX_BUSINESS_DAYS, worst_
 from quotemill.operators.layouts import standard_columns
 from quotemill.operators.quality import FEATURE_NULL_CHECKS, feature_nulls, null_totals, ticker_profiles
 from quotemill.plans.prices import price_table
+from quotemill.plans.reports import as_text
 from quotemill.schemas import FEATURES
 from quotemill.session import computed_once
 from quotemill.sources.warehouse import Warehouse
@@ -133,7 +134,8 @@ def run_quality_gate(
     """Check the warehouse's price and feature tables. With ``enforce``, a failed verdict raises."""
     features = warehouse.read(FEATURES) if warehouse.exists(FEATURES) else None
     report = check_quality(price_table(warehouse), features, as_of, max_days)
-    log.info("prices run from %s to %s; the worst gaps are %s", report.first_date, report.last_date, report.worst_gaps)
+    log.info("prices run from %s to %s", report.first_date, report.last_date)
+    log.info("the tickers that lack the most weekdays: %s", as_text(report.worst_gaps))
     for check in (*report.checks, report.verdict):
         log.log(logging.WARNING if check.status == "fail" else logging.INFO, "%s = %s (%s): %s", *check)
     if enforce:

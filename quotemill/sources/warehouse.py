@@ -214,6 +214,8 @@ def _view_text(version: _Version) -> str:
     if not version.folders:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in version.schema]
         return f"SELECT {', '.join(nulls)} LIMIT 0"
-    shared = os.path.commonprefix(version.folders).rpartition("/")[0] + "/"
-    pattern = shared + "{" + ",".join(folder.removeprefix(shared) for folder in version.folders) + "}"
+    pattern = version.folders[0]
+    if len(version.folders) > 1:
+        shared = os.path.commonprefix(version.folders).rpartition("/")[0] + "/"
+        pattern = shared + "{" + ",".join(folder.removeprefix(shared) for folder in version.folders) + "}"
     return f"SELECT {', '.join(f'`{name}`' for name in version.schema.names)} FROM parquet.`{pattern}`"

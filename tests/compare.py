@@ -1,7 +1,5 @@
 """Comparing a Spark result with what DuckDB makes of a SQL statement."""
 
-import contextlib
-import io
 import re
 from pathlib import Path
 
@@ -49,9 +47,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_scalable_plan(rows: DataFrame) -> None:

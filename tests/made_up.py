@@ -196,9 +196,9 @@ def _awkward_features(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     return stored, [(update_id - 10, *row) for update_id, row in enumerate(staged)]
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Small input tables with nulls, repeats, non-finite numbers, boundary cases and one dominant symbol."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     prices = _awkward_prices(rng)
     runs, feeds = _awkward_runs_and_feeds(rng)
     stored, staged = _awkward_features(rng)
