@@ -27,7 +27,7 @@ def _times_gram(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray | No
     def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(calendar), width))
         for batch in batches:
-            for rows, _ in strips(batch.num_rows):
+            for rows in strips(batch.num_rows):
                 block = as_matrix(batch[rows], "value", calendar)
                 total += block.T @ (block if basis is None else block @ basis)
         bands = [band.ravel() for band in np.array_split(total, max(1, total.size // 20_000))]
@@ -79,7 +79,7 @@ def principal_factors(vectors: DataFrame, count: int = 3, basis_cells: int = BAS
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, _ in strips(batch.num_rows):
+            for rows in strips(batch.num_rows):
                 series = batch[rows]
                 for index, loading in enumerate((as_matrix(series, "value", calendar) @ directions).T):
                     factor = np.full(series.num_rows, index + 1, np.int32)

@@ -29,7 +29,7 @@ def hashing_plan(tickers: int, bucket_size: int, threshold: float, miss_rate: fl
 def _buckets(batches: Iterator[pa.RecordBatch], calendar: np.ndarray, planes: int, tries: int, seed: int):
     normals = np.random.default_rng(seed).standard_normal((len(calendar), tries * planes))
     for batch in batches:
-        for rows, _ in strips(batch.num_rows):
+        for rows in strips(batch.num_rows):
             series = batch[rows]
             sides = (as_matrix(series, "value", calendar) @ normals > 0).reshape(-1, tries, planes)
             buckets = sides @ (1 << np.arange(planes)) + (np.arange(tries) << planes)
@@ -46,23 +46,22 @@ def _best_per_row(similarity: np.ndarray, threshold: float, peers: int) -> tuple
     return rows[keep], columns[keep]
 
 
-def _similar_in_tile(left: pa.Table, right: pa.Table, calendar: np.ndarray, threshold: float, peers: int) -> pa.Table:
+def _similar_in_tile(
+    left: pa.Table, right: pa.Table, calendar: np.ndarray, threshold: float, peers: int
+) -> Iterator[pa.Table]:
+    def best_peers(tickers, candidates, similarity):
+        i, j = _best_per_row(similarity, threshold, peers)
+        return pa.table({"ticker": tickers.take(i), "peer": candidates.take(j), "similarity": similarity[i, j]})
+
     x = as_matrix(left, "value", calendar)
     y = x if left is right else as_matrix(right, "value", calendar)
-    # Positions count through the left tickers and on through the right ones.
-    tickers = pa.chunked_array(left["ticker"].chunks + right["ticker"].chunks, left["ticker"].type)
-    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-    for rows, _ in strips(left.num_rows):
+    for rows in strips(left.num_rows):
         similarity = x[rows] @ y.T
         if left is right:
             np.fill_diagonal(similarity[:, rows], -np.inf)
         else:
-            j, i = _best_per_row(similarity.T, threshold, peers)
-            found.append((j + left.num_rows, i + rows.start, similarity[i, j]))
-        i, j = _best_per_row(similarity, threshold, peers)
-        found.append((i + rows.start, j + left.num_rows, similarity[i, j]))
-    own, peer, similarity = map(np.concatenate, zip(*found))
-    return pa.table({"ticker": tickers.take(own), "peer": tickers.take(peer), "similarity": similarity})
+            yield best_peers(right["ticker"], left["ticker"][rows], similarity.T)
+        yield best_peers(left["ticker"][rows], right["ticker"], similarity)
 
 
 def similar_tickers(
