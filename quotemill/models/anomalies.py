@@ -34,7 +34,7 @@ _PRIOR_BARS = 10
 # A day needs this many tickers for their median move to stand for the market.
 _MIN_MARKET_TICKERS = 5
 
-# Standardised signals are cut off at this size while their covariance is learned.
+# The covariance is learned from the bars whose standardised signals all stay within this size.
 _TYPICAL = 4.0
 
 # The standardised size given to a signal whose inputs are missing or contradict each other.

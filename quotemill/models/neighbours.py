@@ -18,12 +18,19 @@ from quotemill.models.series import as_matrix, calendar_of
 from quotemill.models.tiles import block_size, score_tiles, strips
 from quotemill.session import materialize
 
+# A small universe has so few pairs that a single miss shows, and tries cost it next to nothing. It gets up to
+# this many tries, as long as they copy no more than this many vectors in all.
+_CHEAP_TRIES = 10
+_CHEAP_COPIES = 20_000
+
 
 def hashing_plan(tickers: int, bucket_size: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     """Planes per bucket, and independent tries, such that a pair just at ``threshold`` is rarely missed."""
-    planes = max(1, math.ceil(math.log2(max(tickers, 1) / bucket_size)))
+    tickers = max(tickers, 1)
+    planes = max(1, math.ceil(math.log2(tickers / bucket_size)))
     together = (1 - math.acos(threshold) / math.pi) ** planes
-    return planes, math.ceil(math.log(miss_rate) / math.log1p(-together)) if together < 1 else 1
+    needed = math.ceil(math.log(miss_rate) / math.log1p(-together)) if together < 1 else 1
+    return planes, max(needed, min(_CHEAP_TRIES, _CHEAP_COPIES // tickers))
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], calendar: np.ndarray, planes: int, tries: int, seed: int):

@@ -53,6 +53,11 @@ def clean_bars(prices: DataFrame, columns: Sequence[str] = ("close",)) -> DataFr
     )
 
 
+def clean_series(levels: DataFrame) -> DataFrame:
+    """One row per date of a series without tickers or load order: a repeated date keeps its greatest finite close."""
+    return levels.where(F.col("date").isNotNull()).groupBy("date").agg(F.max(finite("close")).alias("close"))
+
+
 def period_bars(bars: DataFrame) -> DataFrame:
     """Roll clean bars up to Monday-to-Sunday weeks and calendar months, ignoring null values."""
     periods = F.create_map(

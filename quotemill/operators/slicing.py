@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Session setting: the usual number of rows in a slice.
+from quotemill.session import task_count
+
+# Session setting: the average number of rows in a slice, until a table runs out of cuts and slices grow.
 SLICE_ROWS = "spark.quotemill.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 
-# A table never gets more cuts than this, which bounds the broadcasts below. Past it, slices grow.
-_SEARCH_STEPS = 16
-MAX_CUTS = 2**_SEARCH_STEPS - 1
+# A few dozen slices per task are enough to even out the load. The overall limit bounds the broadcast of the cuts.
+_CUTS_PER_TASK = 31
+MAX_CUTS = 2**17 - 1
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -40,11 +42,12 @@ def with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     column that tells copies apart.
     """
     rows = rows.withColumns({"_group": F.struct(*group), "_order": nulls_last(order)})
+    most_cuts = min(MAX_CUTS, _CUTS_PER_TASK * task_count(rows.sparkSession))
     cuts = (
         rows.select("_group", "_order", F.xxhash64(*group, *order).bitwiseAND(2**62 - 1).alias("_lottery"))
         .where(F.col("_lottery") < 2**62 // slice_rows(rows.sparkSession))
         .orderBy("_lottery", "_group", "_order")
-        .limit(MAX_CUTS)
+        .limit(most_cuts)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
     )
@@ -52,10 +55,10 @@ def with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 
     # A binary search for the number of cuts below the row, unrolled so that it compiles with its stage.
     below, probes = "0", {}
-    for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
         probes[f"_below_{step}"] = F.expr(f"{below} + if(get(_cuts, {below} + {step - 1}) < _order, {step}, 0)")
         below = f"_below_{step}"
-    # The generator hides the search from the optimizer, which would expand it 2**16-fold to trace a join key.
+    # The generator hides the search from the optimizer, which would expand it exponentially to trace a join key.
     return (
         rows.withColumns(probes)
         .selectExpr("*", f"get(_cuts, {below} - 1) AS _cut_before", f"get(_cuts, {below}) AS _cut_after")

@@ -57,9 +57,9 @@ def build_features(warehouse: Warehouse, table: str = FEATURES, **windows: int)
 def refresh_changed_features(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Merge landed lines into the fact table and upsert only the features that this can affect.
 
-    Those are the rows from each ticker's first changed bar on; their keys are returned. Unchanged tickers are
-    not computed at all. Features are published before prices, so a run that stops in between finds the same
-    changes again when it is restarted.
+    Those are the rows from each ticker's first changed bar on, and they are returned as stored. Unchanged
+    tickers are not computed at all. Features are published before prices, so a run that stops in between finds
+    the same changes again when it is restarted.
     """
     merged = merged_prices(warehouse, lines)
     first_change = F.min(F.when(F.col("change_type") != "unchanged", F.col("date"))).over(per_ticker("symbol"))
@@ -70,7 +70,7 @@ def refresh_changed_features(warehouse: Warehouse, lines: DataFrame) -> DataFram
     affected = with_features(prices.where("first_change IS NOT NULL")).where("date >= first_change")
     upsert_features(warehouse, affected.select(*FEATURE_KEY, *FEATURE_COLUMNS))
     warehouse.publish(FACT_PRICES, [staged], merged.schema)
-    return affected.select(*FEATURE_KEY)
+    return warehouse.read(FEATURES).join(affected, list(FEATURE_KEY), "left_semi")
 
 
 def apply_feature_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

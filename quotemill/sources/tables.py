@@ -20,7 +20,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Follow the same table as a stream, in which every new file is an arrival."""
     # The file source insists on a folder unless its path is a pattern; the braces make it one.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default it would also pass over files that are dated a week before the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(INPUT_SCHEMAS[name]).parquet(pattern)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

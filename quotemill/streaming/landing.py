@@ -11,12 +11,12 @@ from quotemill.functions.cells import first_malformed_column, is_missing
 from quotemill.operators.keys import greatest_per_key
 from quotemill.operators.lines import REJECTED_COLUMNS
 from quotemill.operators.restatements import BAR_KEY, PRECEDENCE, newest_lines
-from quotemill.schemas import REJECTED_ROWS
 from quotemill.session import computed_once
 from quotemill.sources.warehouse import Warehouse, rows_by_month
 from quotemill.streaming.runner import start_job
 
 CURRENT_PRICES = "core.current_prices"
+REJECTED_LINES = "raw.rejected_lines"
 LANDING_BLOCKS = "core.landing_blocks"
 LANDING_COUNTS = "core.landing_counts"
 
@@ -25,12 +25,12 @@ def start_snapshot_upsert(warehouse: Warehouse, lines: DataFrame, interval: str
     """Keep the newest bar of each symbol and date in ``core.current_prices``.
 
     A late, older snapshot never overwrites a newer one but adds the dates that only it has. Lines that are
-    malformed or lack a key are appended to ``raw.rejected_rows``.
+    malformed or lack a key are appended to ``raw.rejected_lines``.
     """
 
     def apply_batch(batch: DataFrame, token: str) -> None:
         with computed_once(newest_lines(batch)) as rows:
-            warehouse.append_once(REJECTED_ROWS, rows.where("defect IS NOT NULL").select(*REJECTED_COLUMNS), token)
+            warehouse.append_once(REJECTED_LINES, rows.where("defect IS NOT NULL").select(*REJECTED_COLUMNS), token)
             bars = rows.where("defect IS NULL").select(*BAR_KEY, *PRECEDENCE)
             warehouse.merge(CURRENT_PRICES, bars, BAR_KEY, partial(greatest_per_key, precedence=PRECEDENCE))
 

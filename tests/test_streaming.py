@@ -1,5 +1,6 @@
 """Every streaming job ends with the batch answer, although its input comes shuffled and it is killed on the way."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -8,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotemill.queries import indicators, ingest, streams
-from quotemill.schemas import FEATURES, REJECTED_ROWS
+from quotemill.schemas import FEATURES
 from quotemill.sources.tables import read_table, stream_table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import features, feeds, landing
+from quotemill.streaming.runner import start_job
 from tests.compare import assert_same_rows, run_sql
 
 ARRIVALS = 3
@@ -24,15 +26,21 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def run_disturbed(spark, warehouse, awkward_dir, tmp_path, stop_before_publishing):
-    """Deliver the tables in random thirds. The job dies in its second batch, just before it publishes ``last``."""
+    """Deliver the tables in random thirds, the final one with a very old file date.
+
+    The job dies in its second batch, just before it publishes the table ``last``.
+    """
 
     def run(start, tables, last, *static):
         for arrival in range(ARRIVALS):
             for name in tables:
                 rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
                 order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
-                (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
-                pq.write_table(rows.take(order[arrival::ARRIVALS]), tmp_path / f"{name}.parquet/{arrival}.parquet")
+                file = tmp_path / f"{name}.parquet/{arrival}.parquet"
+                file.parent.mkdir(exist_ok=True)
+                pq.write_table(rows.take(order[arrival::ARRIVALS]), file)
+                if arrival == ARRIVALS - 1:
+                    os.utime(file, (1, 1))
             inputs = [stream_table(spark, str(tmp_path), name, files_per_batch=1) for name in tables]
             if arrival == 1:
                 stop_before_publishing(last)
@@ -67,7 +75,7 @@ def test_request_watch(warehouse, awkward_dir, run_disturbed):
 def test_snapshot_upsert(warehouse, awkward_dir, run_disturbed):
     run_disturbed(landing.start_snapshot_upsert, ["snapshot_rows"], landing.CURRENT_PRICES)
     assert_table_matches(warehouse.read(landing.CURRENT_PRICES), streams.CURRENT_PRICES_SQL, awkward_dir)
-    assert {"missing_key", "malformed_date"} <= {row.defect for row in warehouse.read(REJECTED_ROWS).collect()}
+    assert {"missing_key", "malformed_date"} <= {row.defect for row in warehouse.read(landing.REJECTED_LINES).collect()}
 
 
 def test_landing_monitor(warehouse, awkward_dir, run_disturbed):
@@ -90,3 +98,11 @@ def test_feature_upserts(spark, warehouse, awkward_dir, run_disturbed):
 def test_quote_board(warehouse, awkward_dir, run_disturbed):
     run_disturbed(features.start_quote_board, ["equity_prices"], features.QUOTE_BOARD)
     assert_table_matches(warehouse.read(features.QUOTE_BOARD), streams.QUOTE_BOARD_SQL, awkward_dir)
+
+
+def test_streams_with_separate_checkpoints_never_share_a_token(spark, warehouse, awkward_dir):
+    tokens = []
+    for name in ("one", "other"):
+        runs = stream_table(spark, awkward_dir, "loader_runs")
+        start_job(name, runs, lambda _, token: tokens.append(token), warehouse, interval=None).awaitTermination()
+    assert len(set(tokens)) == 2
