@@ -7,14 +7,16 @@ corrected, or rescaled after a split or dividend. ``landed`` stands for typed sn
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.bars import by_date
 from quotemill.operators.keys import greatest_per_key
 from quotemill.operators.lines import classify_lines
 from quotemill.operators.returns import with_returns
 
 BAR_KEY = ("symbol", "date")
+UNCHANGED = "unchanged"
 
 # Which sighting of a bar wins. A bar fetched before the close has less volume than the final one.
 PRECEDENCE = ("snapshot_date", "volume", "close")
@@ -59,14 +61,26 @@ def version_history(landed: DataFrame) -> DataFrame:
     )
 
 
-def merge_bars(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    """Lay the newest landed bars over a fact table with unique keys, and repair its returns.
+def _bars_from(stored: DataFrame, since: Column) -> DataFrame:
+    """The stored bars from a date on, and of the older ones only each symbol's last, which the next return needs."""
+    last_before = (
+        stored.where(F.col("date") < since)
+        .groupBy("symbol")
+        .agg(F.max("date").alias("date"), *[F.max_by(name, "date").alias(name) for name in ("close", "volume")])
+    )
+    return stored.where(F.col("date") >= since).select(last_before.columns).union(last_before)
+
+
+def revised_bars(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """The fact rows that must be written to lay :func:`newest_bars` over a fact table with unique keys.
 
-    ``change_type`` tells whether a bar was ``inserted``, ``updated`` or is ``unchanged``.
+    ``change_type`` is ``inserted`` or ``updated``, or ``unchanged`` for a bar that only needs a new return because
+    the one before it changed. History older than the first landed date is scanned but not shuffled.
     """
-    old = stored.select(*BAR_KEY, F.col("close").alias("old_close"), F.col("volume").alias("old_volume"))
-    new = newest_bars(landed).select(*BAR_KEY, "close", "volume", F.lit(True).alias("landed"))
-    sides = old.withColumn("stored", F.lit(True)).unionByName(new, allowMissingColumns=True)
+    old = _bars_from(stored, newest.agg(F.min("date")).scalar())
+    sides = old.selectExpr(*BAR_KEY, "close AS old_close", "volume AS old_volume", "true AS stored").unionByName(
+        newest.selectExpr(*BAR_KEY, "close", "volume", "true AS landed"), allowMissingColumns=True
+    )
     # Both sides are unique per key, so one shuffle by symbol can serve both the match and the returns.
     matched = (
         sides.repartition("symbol")
@@ -80,10 +94,14 @@ def merge_bars(stored: DataFrame, landed: DataFrame) -> DataFrame:
         """CASE
             WHEN stored IS NULL THEN 'inserted'
             WHEN landed AND NOT (close <=> old_close AND volume <=> old_volume) THEN 'updated'
-            ELSE 'unchanged'
-        END AS change_type""",
+        END AS change""",
+    )
+    return (
+        with_returns(merged, "symbol")
+        .withColumn("previous_change", F.lag("change").over(by_date("symbol")))
+        .where("change IS NOT NULL OR previous_change IS NOT NULL")
+        .selectExpr(*BAR_KEY, "close", "volume", "ret_1d", f"ifnull(change, '{UNCHANGED}') AS change_type")
     )
-    return with_returns(merged, "symbol").select(*BAR_KEY, "close", "volume", "ret_1d", "change_type")
 
 
 def price_versions(bars: DataFrame, landed: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from quotemill.errors import BrokenKey
 from quotemill.functions.bitsets import distinct_in_word
-from quotemill.operators.bars import per_ticker
-from quotemill.operators.indicators import compute_features, with_features
+from quotemill.operators.incremental import affected_features, changed_histories, first_changes
+from quotemill.operators.indicators import compute_features
 from quotemill.operators.keys import latest_per_key
 from quotemill.operators.serving import recent_features
-from quotemill.plans.prices import load_prices, merged_prices
+from quotemill.plans.prices import apply_revisions, load_prices, pending_revisions
 from quotemill.plans.reports import as_text
-from quotemill.schemas import FACT_PRICES, FEATURE_COLUMNS, FEATURE_KEY, FEATURES, REFUSED_BATCHES
+from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY, FEATURES, PENDING_CHANGES, REFUSED_BATCHES
 from quotemill.session import computed_once
 from quotemill.sources.warehouse import Warehouse, month_of
 
@@ -55,22 +55,22 @@ def build_features(warehouse: Warehouse, table: str = FEATURES, **windows: int)
 
 
 def refresh_changed_features(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Merge landed lines into the fact table and upsert only the features that this can affect.
+    """Merge landed lines into the fact table, upsert only the features that this can affect, and return those.
 
-    Those are the rows from each ticker's first changed bar on, and they are returned as stored. Unchanged
-    tickers are not computed at all. Features are published before prices, so a run that stops in between finds
-    the same changes again when it is restarted.
+    The changed tickers are noted in ``core.pending_feature_changes`` before any price changes, and stay there
+    until their features are stored. A run that stops in between is thus finished by the next.
     """
-    merged = merged_prices(warehouse, lines)
-    first_change = F.min(F.when(F.col("change_type") != "unchanged", F.col("date"))).over(per_ticker("symbol"))
-    marked = merged.withColumn("first_change", first_change)
-    staged = warehouse.stage(FACT_PRICES, marked)
-
-    prices = warehouse.spark.read.schema(marked.schema).parquet(str(staged)).withColumnRenamed("symbol", "ticker")
-    affected = with_features(prices.where("first_change IS NOT NULL")).where("date >= first_change")
-    upsert_features(warehouse, affected.select(*FEATURE_KEY, *FEATURE_COLUMNS))
-    warehouse.publish(FACT_PRICES, [staged], merged.schema)
-    return warehouse.read(FEATURES).join(affected, list(FEATURE_KEY), "left_semi")
+    revisions = pending_revisions(warehouse, lines)
+    changed = revisions.selectExpr("symbol AS ticker", "date")
+    if warehouse.exists(PENDING_CHANGES):
+        changed = changed.unionByName(warehouse.read(PENDING_CHANGES))
+    warehouse.replace(PENDING_CHANGES, first_changes(changed))
+    apply_revisions(warehouse, revisions)
+
+    updates = affected_features(changed_histories(load_prices(warehouse), warehouse.read(PENDING_CHANGES)))
+    upsert_features(warehouse, updates)
+    warehouse.publish(PENDING_CHANGES, [], changed.schema)
+    return warehouse.read(FEATURES).join(updates, list(FEATURE_KEY), "left_semi")
 
 
 def apply_feature_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

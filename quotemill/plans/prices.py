@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from quotemill.errors import MalformedRows, MissingInput
 from quotemill.operators.layouts import canonical_prices
 from quotemill.operators.lines import MISSING_KEY, REJECTED_COLUMNS, classify_lines, keyed_bars
-from quotemill.operators.restatements import merge_bars, newest_lines
+from quotemill.operators.restatements import BAR_KEY, UNCHANGED, newest_bars, newest_lines, revised_bars
 from quotemill.operators.returns import with_returns, with_row_returns
 from quotemill.operators.serving import preview_prices, warehouse_summary
 from quotemill.plans.reports import as_text
 from quotemill.schemas import FACT_PRICES, RAW_PRICES, REJECTED_ROWS, SNAPSHOT_COLUMNS
+from quotemill.session import computed_once, materialize
 from quotemill.sources.files import Folder
 from quotemill.sources.snapshots import read_snapshots
 from quotemill.sources.warehouse import Warehouse
@@ -97,14 +98,23 @@ def build_warehouse(
     return report
 
 
-def merged_prices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """The fact table, which must have unique keys, as it would be with the landed ``lines`` merged in."""
-    return merge_bars(warehouse.read(FACT_PRICES), keyed_bars(lines))
+def pending_revisions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """What the landed ``lines`` would change in the fact table, which must have unique keys."""
+    stored = warehouse.read(FACT_PRICES)
+    with computed_once(newest_bars(keyed_bars(lines))) as newest:
+        return materialize(revised_bars(stored, newest))
 
 
-def merge_snapshots(warehouse: Warehouse, lines: DataFrame) -> None:
+def apply_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
+    warehouse.merge(FACT_PRICES, revisions.select(*FACT_COLUMNS), BAR_KEY)
+
+
+def merge_snapshots(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Bring the fact table up to date with newly landed lines, without needing the older snapshots.
 
-    The table records in ``change_type`` what the last merge did to each bar.
+    Only months with a revised bar are rewritten. Returns the table with what this merge did in ``change_type``.
     """
-    warehouse.replace(FACT_PRICES, merged_prices(warehouse, lines))
+    revisions = pending_revisions(warehouse, lines)
+    apply_revisions(warehouse, revisions)
+    changes = revisions.select(*BAR_KEY, "change_type")
+    return warehouse.read(FACT_PRICES).join(changes, list(BAR_KEY), "left").fillna({"change_type": UNCHANGED})

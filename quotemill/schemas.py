@@ -5,6 +5,7 @@ REJECTED_ROWS = "raw.rejected_rows"
 REJECTED_FEEDS = "raw.rejected_feeds"
 FACT_PRICES = "core.fct_prices_daily"
 FEATURES = "core.feat_equity_daily"
+PENDING_CHANGES = "core.pending_feature_changes"
 REFUSED_BATCHES = "core.refused_feature_batches"
 
 PRICE_COLUMNS = ("open", "high", "low", "close")

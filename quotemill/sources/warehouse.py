@@ -51,14 +51,19 @@ def _may_hold(folder: str, months: Collection[int]) -> bool:
 
 
 def _in_file_groups(rows: DataFrame, key: Sequence[str], date: str, sizes: Counter[int]) -> DataFrame:
-    """Deal each month's keys into as many files as its size calls for.
+    """Deal each month's keys into as many files as its size calls for, with one task for each file.
 
     This one shuffle both brings equal keys together and lays the rows out for writing.
     """
-    rows_per_file = min(_ROWS_PER_FILE, sizes.total() // (4 * task_count(rows.sparkSession)) + 50_000)
-    files = ", ".join(f"{month}, {math.ceil(size / rows_per_file)}" for month, size in sizes.items())
-    file = F.expr(f"pmod(xxhash64({', '.join(key)}), map({files})[{_MONTH}])") if sizes else F.lit(0)
-    return rows.withColumn(_MONTH, month_of(date)).withColumn("_file", file).repartition(_MONTH, "_file")
+    rows_per_file = min(_ROWS_PER_FILE, sizes.total() // (2 * task_count(rows.sparkSession)) + 50_000)
+    ranges, files = [], 0
+    for month, size in sizes.items():
+        count = math.ceil(size / rows_per_file)
+        ranges.append(f"{month}, struct({files} AS start, {count} AS count)")
+        files += count
+    of_month = f"map({', '.join(ranges)})[{_MONTH}]"
+    file = F.expr(f"{of_month}.start + pmod(hash({', '.join(key)}), {of_month}.count)") if files else F.lit(0)
+    return rows.withColumn(_MONTH, month_of(date)).withColumn("_file", file).repartitionById(max(files, 1), "_file")
 
 
 @dataclass(frozen=True)

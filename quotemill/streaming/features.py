@@ -8,21 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.numbers import relative_change
 from quotemill.operators.bars import clean_bars
-from quotemill.operators.indicators import with_features
+from quotemill.operators.incremental import affected_features, changed_histories, first_changes
 from quotemill.operators.keys import latest_per_key
 from quotemill.operators.returns import with_returns
 from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY, FEATURES
 from quotemill.session import computed_once
-from quotemill.sources.warehouse import Warehouse, rows_by_month
+from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import start_job
 
 CLEAN_BARS = "core.clean_bars"
 KEYLESS_UPDATES = "core.keyless_feature_updates"
 QUOTE_BOARD = "core.quote_board"
 
-# The tickers of a batch this small are broadcast, so that only their part of the history is shuffled.
-_SMALL_BATCH_ROWS = 1_000_000
-
 
 def start_feature_refresh(warehouse: Warehouse, prices: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the feature table equal to a batch computation over all raw bars that have arrived.
@@ -31,17 +28,13 @@ def start_feature_refresh(warehouse: Warehouse, prices: DataFrame, interval: str
     history therefore lives in a table, ``core.clean_bars``, rather than in executor memory. Each micro-batch
     recomputes only the tickers that it touches and rewrites their rows from the earliest touched date on.
     """
-    last_loaded = partial(latest_per_key, version="bar_id")
 
     def apply_batch(batch: DataFrame, _token: str) -> None:
         with computed_once(clean_bars(batch, ["close", "bar_id"])) as arrived:
-            months = rows_by_month(arrived, "date")
-            warehouse.merge(CLEAN_BARS, arrived, FEATURE_KEY, last_loaded, update_months=months)
-            touched = arrived.groupBy("ticker").agg(F.min("date").alias("first_touched"))
-            touched = touched.hint("broadcast" if months.total() <= _SMALL_BATCH_ROWS else "merge")
-            features = with_features(with_returns(warehouse.read(CLEAN_BARS).join(touched, "ticker")))
-            revised = features.where("date >= first_touched").select(*FEATURE_KEY, *FEATURE_COLUMNS)
-            warehouse.merge(FEATURES, revised, FEATURE_KEY)
+            warehouse.merge(CLEAN_BARS, arrived, FEATURE_KEY, partial(latest_per_key, version="bar_id"))
+            with computed_once(first_changes(arrived)) as changes:
+                histories = with_returns(changed_histories(warehouse.read(CLEAN_BARS), changes))
+                warehouse.merge(FEATURES, affected_features(histories), FEATURE_KEY)
 
     return start_job("feature_refresh", prices, apply_batch, warehouse, interval)
 

@@ -121,9 +121,17 @@ class TestPriceTables:
         warehouse.replace(FACT_PRICES, fact_table(spark, A=[10, 20, 40]))
         landed = lines(spark, ("2024-01-05", "A", "2024-01-02", 5), ("2024-01-05", "A", FRIDAY, 60))
         for changes in (["unchanged", "updated", "unchanged", "inserted"], ["unchanged"] * 4):
-            prices.merge_snapshots(warehouse, landed)
+            assert column(prices.merge_snapshots(warehouse, landed), "change_type") == changes
             assert column(warehouse.read(FACT_PRICES), "ret_1d") == [None, -0.5, 7, 0.5]
-            assert column(warehouse.read(FACT_PRICES), "change_type") == changes
+
+    def test_a_merge_leaves_other_months_alone_but_repairs_the_next_return(self, spark, tmp_path):
+        warehouse = Warehouse(spark, tmp_path, catalog_prefix=None, split_from_rows=0)
+        prices.apply_revisions(warehouse, fact_table(spark, A=[10] * 80))
+        before = set(warehouse.read(FACT_PRICES).inputFiles())
+        merged = prices.merge_snapshots(warehouse, lines(spark, ("2024-05-01", "A", "2024-02-29", 20)))
+        assert column(merged.where("ret_1d != 0"), "ret_1d") == [1, -0.5]
+        rewritten = set(warehouse.read(FACT_PRICES).inputFiles()) - before
+        assert {path.split("/")[-2][-6:] for path in rewritten} == {"202402", "202403"}
 
 
 class TestFeatureTable:
@@ -155,11 +163,15 @@ class TestFeatureTable:
         features.apply_feature_batches(warehouse, staged.where("batch_id < 4"))
         assert_same_rows(warehouse.read(FEATURES), first)
 
-    def test_a_refresh_that_stops_halfway_finishes_on_restart(self, spark, warehouse, stop_before_publishing):
+    @pytest.mark.parametrize(("table", "broadcast_limit"), [(FACT_PRICES, 0), (FEATURES, 1000)])
+    def test_a_refresh_that_stops_halfway_finishes_on_restart(
+        self, spark, warehouse, stop_before_publishing, monkeypatch, table, broadcast_limit
+    ):
+        monkeypatch.setattr("quotemill.operators.incremental.MAX_BROADCAST_TICKERS", broadcast_limit)
         warehouse.replace(FACT_PRICES, fact_table(spark, A=zigzag(), B=zigzag()))
         features.build_features(warehouse)
         landed = lines(spark, ("2024-04-01", "A", weekdays("2024-01-01", 41)[-1], "nan"))
-        stop_before_publishing(FACT_PRICES)
+        stop_before_publishing(table)
         with pytest.raises(Stop):
             features.refresh_changed_features(warehouse, landed)
         assert [features.refresh_changed_features(warehouse, landed).count() for _ in range(2)] == [5, 0]
