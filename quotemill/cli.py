@@ -2,10 +2,11 @@
 
 import argparse
 import datetime
+import importlib
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.errors import QuotemillError
 from quotemill.operators.indicators import MOMENTUM_LOOKBACK, RSI_PERIOD, VOLATILITY_WINDOW
@@ -46,72 +47,94 @@ _VIEWS = {
 }
 
 
-def _runs_and_feeds(warehouse: Warehouse, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    spark = warehouse.spark
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse)
+
+
+def _runs_and_feeds(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     if args.data:
         return read_table(spark, args.data, "loader_runs"), read_table(spark, args.data, "vendor_feeds")
     return single_run(spark, args.run_date, args.tickers), read_vendor_files(spark, args.vendor_files, args.header_rows)
 
 
-def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn vendor feeds into dated CSV snapshots."""
-    ingest_snapshots(warehouse, *_runs_and_feeds(warehouse, args), args.landing).skipped_feeds.show(truncate=False)
+    report = ingest_snapshots(_warehouse(spark, args), *_runs_and_feeds(spark, args), args.landing)
+    report.skipped_feeds.show(truncate=False)
 
 
-def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the raw and fact tables from all snapshots."""
-    build_warehouse(warehouse, args.landing, args.strict, args.newest_wins)
+    build_warehouse(_warehouse(spark, args), args.landing, args.strict, args.newest_wins)
 
 
-def _features(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute RSI, momentum and volatility, and upsert them."""
     windows = {name: getattr(args, name) for name in ("rsi_period", "momentum_lookback", "volatility_window")}
-    build_features(warehouse, args.table, **windows)
+    build_features(_warehouse(spark, args), args.table, **windows)
 
 
-def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the quality gate."""
-    run_quality_gate(warehouse, args.as_of, enforce=True)
+    run_quality_gate(_warehouse(spark, args), args.as_of, enforce=True)
 
 
-def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, build, compute features, check, and show the latest day."""
-    report = run_daily(warehouse, *_runs_and_feeds(warehouse, args), args.landing)
+    report = run_daily(_warehouse(spark, args), *_runs_and_feeds(spark, args), args.landing)
     report.latest_day.show(truncate=False)
     report.quality.raise_on_failure()
 
 
-def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new snapshots into the fact table and refresh the features that they affect."""
     job = merge_snapshots if args.prices_only else refresh_changed_features
-    job(warehouse, read_snapshots(warehouse.spark, args.landing))
+    job(_warehouse(spark, args), read_snapshots(spark, args.landing))
 
 
-def _apply_batches(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _apply_batches(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge staged feature batches into the feature table."""
-    apply_feature_batches(warehouse, read_table(warehouse.spark, args.data, "feature_updates")).show()
+    apply_feature_batches(_warehouse(spark, args), read_table(spark, args.data, "feature_updates")).show()
 
 
-def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job."""
     start, followed, static = _STREAMS[args.job]
-    inputs = [stream_table(warehouse.spark, args.data, name) for name in followed]
-    inputs += [read_table(warehouse.spark, args.data, name) for name in static]
-    start(warehouse, *inputs, interval=args.interval).awaitTermination()
+    inputs = [stream_table(spark, args.data, name) for name in followed]
+    inputs += [read_table(spark, args.data, name) for name in static]
+    start(_warehouse(spark, args), *inputs, interval=args.interval).awaitTermination()
 
 
-def _show(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one of the dashboard's tables, or one ticker's history."""
-    dashboard = Dashboard(warehouse)
+    dashboard = Dashboard(_warehouse(spark, args))
     rows = dashboard.ticker_history(args.ticker) if args.ticker else _VIEWS[args.view](dashboard)
     rows.show(args.rows, truncate=False)
 
 
-def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the result of a Spark SQL query over the warehouse's tables."""
+    warehouse = _warehouse(spark, args)
     for name in warehouse.table_names():
         warehouse.register(name)
-    warehouse.spark.sql(args.query).show(args.rows, truncate=False)
+    spark.sql(args.query).show(args.rows, truncate=False)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query over a data folder, and print or save its result."""
+    result = args.query(spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"quotemill.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"quotemill.queries has no {name}") from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -119,10 +142,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     day = {"type": datetime.date.fromisoformat, "default": datetime.date.today(), "metavar": "YYYY-MM-DD"}
 
-    def command(name: str, run: Callable, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *folders: str, home: str = "--warehouse") -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for folder in ("--warehouse", *folders):
+        for folder in (home, *folders):
             subparser.add_argument(folder, required=True, metavar="FOLDER")
         return subparser
 
@@ -157,7 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--ticker")
     sql = command("sql", _sql)
     sql.add_argument("query")
-    for printer in (show, sql):
+    query = command("query", _query, home="--data")
+    query.add_argument("query", type=_query_named, metavar="MODULE.FUNCTION", help="such as quality.date_gaps")
+    query.add_argument("--output", metavar="FOLDER", help="a new folder to write the whole result to, as Parquet")
+    for printer in (show, sql, query):
         printer.add_argument("--rows", type=int, default=20)
     return parser
 
@@ -167,7 +193,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
     try:
-        args.run(Warehouse(session_builder().getOrCreate(), args.warehouse), args)
+        args.run(session_builder().getOrCreate(), args)
     except QuotemillError as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1

@@ -1,5 +1,7 @@
 """A day's work from the command line, starting from made-up vendor files."""
 
+import pytest
+
 from quotemill.cli import main
 from tests.made_up import weekdays, zigzag
 
@@ -43,3 +45,13 @@ def test_jobs_over_a_data_folder(spark, awkward_dir, tmp_path, capsys):
     assert main(["apply-batches", *folders]) == 0
     assert main(["sql", *folders[:2], "SELECT ticker FROM core.quote_board"]) == 0
     assert "WEEKENDS" in capsys.readouterr().out
+
+
+def test_ready_made_queries_are_printed_or_saved(spark, awkward_dir, tmp_path, capsys):
+    command = ["query", "quality.date_gaps", "--data", awkward_dir]
+    assert main(command) == 0
+    assert "THIN" in capsys.readouterr().out
+    assert main([*command, "--output", str(tmp_path / "gaps")]) == 0
+    assert spark.read.parquet(str(tmp_path / "gaps")).count() == 10
+    with pytest.raises(SystemExit):
+        main(["query", "quality.unheard_of", "--data", awkward_dir])

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import ranking, slicing, watchlists
 from quotemill.operators.components import connected_components
+from quotemill.plans.dashboard import Dashboard
 from quotemill.queries.analytics import WATCHLIST_RETURNS_SQL
 from quotemill.queries.inputs import read_returns
+from quotemill.schemas import FEATURE_SCHEMA, FEATURES, RAW_PRICES
 from quotemill.sources.tables import read_table
-from tests.compare import assert_same_rows, run_sql
-from tests.made_up import frame
+from quotemill.sources.warehouse import Warehouse
+from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.made_up import day, frame
 
 ROWS = 30_000
 ORDER = ["date", "close", "row_id"]
@@ -59,6 +62,22 @@ def test_overall_positions_run_on_across_partitions(spark):
     assert placed.where("position != value + 400000").isEmpty()
 
 
+def test_a_hot_key_is_split_in_the_join_to_features(spark, skewed, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for threshold in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{threshold}", "10k")
+    session.conf.set(slicing.SLICE_ROWS, "100")
+    warehouse = Warehouse(session, tmp_path, catalog_prefix=None)
+    warehouse.replace(RAW_PRICES, skewed.where("symbol = 'HOT' OR row_id < 1000"))
+    warehouse.replace(FEATURES, frame(spark, [(day("2024-01-01"), "HOT", 50.0, 0.0, 0.0)], FEATURE_SCHEMA))
+
+    history = Dashboard(warehouse).history()
+    assert sum(row.rsi_14 == 50 for row in history.collect()) == ROWS / 3
+    assert "SortMergeJoin(skew=true)" in plan_of(history)
+
+
 def test_salting_popular_tickers_changes_no_watch_list_return(spark, sample_dir):
     members = watchlists.current_members(read_table(spark, sample_dir, "loader_runs"))
     salted = watchlists.watchlist_returns(members, read_returns(spark, sample_dir), lists_per_salt=2)
