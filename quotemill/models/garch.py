@@ -35,12 +35,13 @@ def _excess(squares: np.ndarray, betas: np.ndarray) -> np.ndarray:
 def _best_on_grid(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> tuple[int, int]:
     """Single precision is ample for ranking the candidates, and twice as fast."""
     costs = np.full((len(betas), len(alphas)), np.inf)
-    weights, targets = (alphas / _UNIT).astype(np.float32)[:, None], squares.astype(np.float32)
-    ones = np.ones_like(targets)
-    for cost, beta, excess in zip(costs, betas, _excess(squares, betas / _UNIT)[:, :-1].astype(np.float32)):
-        variance = weights[alphas + beta <= _MAX_PERSISTENCE] * excess
-        variance += 1
-        cost[: len(variance)] = np.log(variance) @ ones + np.reciprocal(variance, out=variance) @ targets
+    weights = np.column_stack([np.ones(len(alphas)), alphas / _UNIT]).astype(np.float32)
+    targets, terms = squares.astype(np.float32), np.ones((2, len(squares)), np.float32)
+    allowed = np.searchsorted(alphas, _MAX_PERSISTENCE - betas, side="right")
+    for cost, count, excess in zip(costs, allowed, _excess(squares, betas / _UNIT)):
+        terms[1] = excess[:-1]
+        variance = weights[:count] @ terms
+        cost[:count] = np.log(variance) @ terms[0] + (1 / variance) @ targets
     row, column = np.unravel_index(costs.argmin(), costs.shape)
     return alphas[column], betas[row]
 

@@ -112,7 +112,8 @@ def price_versions(bars: DataFrame, landed: DataFrame) -> DataFrame:
     stored = bars.select("ticker", "date", "close")
     seen = _sightings(landed).select(F.col("symbol").alias("ticker"), "date", "close", "snapshot_date")
     version = F.dense_rank().over(Window.partitionBy("ticker").orderBy("snapshot_date"))
-    return stored.unionByName(seen, allowMissingColumns=True).withColumn("version", version)
+    # Everything that follows works within a ticker, and can share this shuffle.
+    return stored.unionByName(seen, allowMissingColumns=True).repartition("ticker").withColumn("version", version)
 
 
 def detect_adjustments(versions: DataFrame, min_shared_days: int = 5, tolerance: float = 0.001) -> DataFrame:

@@ -1,46 +1,33 @@
 """Keeping the feature table, whose key is (date, ticker), up to date."""
 
 import logging
-from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quotemill.errors import BrokenKey
-from quotemill.functions.bitsets import distinct_in_word
 from quotemill.operators.incremental import affected_features, changed_histories, first_changes
 from quotemill.operators.indicators import compute_features
 from quotemill.operators.keys import latest_per_key
 from quotemill.operators.serving import recent_features
 from quotemill.plans.prices import apply_revisions, load_prices, pending_revisions
+from quotemill.plans.primary_keys import key_faults, require_sound_keys
 from quotemill.plans.reports import as_text
 from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY, FEATURES, PENDING_CHANGES, REFUSED_BATCHES
 from quotemill.session import computed_once
-from quotemill.sources.warehouse import Warehouse, month_of
+from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _key_faults(rows: DataFrame, *group: str) -> DataFrame:
-    """Per ``group``, ticker and ``month``: ``n_rows``, and the ``n_faults`` among them that lack or repeat a key."""
-    has_key = F.col("ticker").isNotNull() & F.col("date").isNotNull()
-    return rows.groupBy(*group, "ticker", month_of("date").alias("month")).agg(
-        F.count("*").alias("n_rows"),
-        (F.count("*") - distinct_in_word(F.dayofmonth("date"), has_key)).alias("n_faults"),
-    )
-
-
 def upsert_features(warehouse: Warehouse, updates: DataFrame, table: str = FEATURES) -> None:
     """Overwrite the rows that ``updates`` match, even with nulls, insert the new ones and keep the rest.
 
     Updates with a null or repeated key are refused before anything is written. That check needs only the
     keys, so Spark does not compute the values for it.
     """
-    months = _key_faults(updates).groupBy("month").sum("n_rows", "n_faults").collect()
-    if faults := sum(faults for _, _, faults in months):
-        raise BrokenKey(f"{faults} rows offered to {table} have a null or repeated key")
-    warehouse.merge(table, updates, FEATURE_KEY, update_months=Counter({month: rows for month, rows, _ in months}))
+    months = require_sound_keys(updates, f"the updates to {table}")
+    warehouse.merge(table, updates, FEATURE_KEY, update_months=months)
 
 
 def build_features(warehouse: Warehouse, table: str = FEATURES, **windows: int) -> list[Row]:
@@ -80,7 +67,7 @@ def apply_feature_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     others go in with a single merge, since only the last batch that writes a key leaves a trace. Rows keep
     that batch in ``last_batch_id``, so applying old batches again changes nothing.
     """
-    faults = _key_faults(staged, "batch_id").where("n_faults > 0")
+    faults = key_faults(staged, "batch_id").where("n_faults > 0")
     warehouse.replace(REFUSED_BATCHES, faults.groupBy("batch_id").agg(F.sum("n_faults").alias("n_faults")))
     refused = warehouse.read(REFUSED_BATCHES)
     if count := refused.count():

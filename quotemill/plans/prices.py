@@ -12,6 +12,7 @@ from quotemill.operators.lines import MISSING_KEY, REJECTED_COLUMNS, classify_li
 from quotemill.operators.restatements import BAR_KEY, UNCHANGED, newest_bars, newest_lines, revised_bars
 from quotemill.operators.returns import with_returns, with_row_returns
 from quotemill.operators.serving import preview_prices, warehouse_summary
+from quotemill.plans.primary_keys import require_sound_keys
 from quotemill.plans.reports import as_text
 from quotemill.schemas import FACT_PRICES, RAW_PRICES, REJECTED_ROWS, SNAPSHOT_COLUMNS
 from quotemill.session import computed_once, materialize
@@ -101,6 +102,7 @@ def build_warehouse(
 def pending_revisions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """What the landed ``lines`` would change in the fact table, which must have unique keys."""
     stored = warehouse.read(FACT_PRICES)
+    require_sound_keys(stored, FACT_PRICES, ticker="symbol")
     with computed_once(newest_bars(keyed_bars(lines))) as newest:
         return materialize(revised_bars(stored, newest))
 
@@ -112,7 +114,8 @@ def apply_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
 def merge_snapshots(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Bring the fact table up to date with newly landed lines, without needing the older snapshots.
 
-    Only months with a revised bar are rewritten. Returns the table with what this merge did in ``change_type``.
+    A landed bar always replaces the stored one, and only months with a revised bar are rewritten. Returns the
+    table with what this merge did in ``change_type``.
     """
     revisions = pending_revisions(warehouse, lines)
     apply_revisions(warehouse, revisions)

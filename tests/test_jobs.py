@@ -84,6 +84,8 @@ class TestPriceTables:
         assert [row.ret_1d for row in report.preview] == [None, 1, 0, 0.25, pytest.approx(0.2)]
         with pytest.raises(BrokenKey):
             features.build_features(warehouse)
+        with pytest.raises(BrokenKey):
+            prices.merge_snapshots(warehouse, lines(spark, *newer))
 
         prices.build_warehouse(warehouse, tmp_path / "landing", newest_wins=True)
         assert column(spark.table("built_raw.equity_prices"), "close") == [10, 20, 25, 50]
