@@ -84,10 +84,9 @@ def feature_rank_correlation(bars: DataFrame, min_tickers: int = 5, decimals: in
     Values are compared at ``decimals`` places, so that floating-point noise does not break ties.
     """
     features = with_features(with_next_return(with_returns(bars))).where("next_return IS NOT NULL")
-    values = ", ".join(f"'{name}', {name}" for name in FEATURE_COLUMNS)
     pairs = (
         features.withColumns({name: snap(name, decimals) for name in ("next_return", *FEATURE_COLUMNS)})
-        .selectExpr("date", "ticker", "next_return", f"stack({len(FEATURE_COLUMNS)}, {values}) AS (feature, signal)")
+        .select("date", "ticker", "next_return", F.posexplode(F.array(*FEATURE_COLUMNS)).alias("feature", "signal"))
         .where("signal IS NOT NULL")
     )
     largest_day = _largest_day(bars)
@@ -100,6 +99,7 @@ def feature_rank_correlation(bars: DataFrame, min_tickers: int = 5, decimals: in
         pairs.groupBy("date", "feature")
         .agg(F.count("*").alias("n_tickers"), correlation.alias("rank_correlation"))
         .where(F.col("n_tickers") >= min_tickers)
+        .withColumn("feature", F.lit(list(FEATURE_COLUMNS))[F.col("feature")])
     )
 
 

@@ -1,5 +1,7 @@
 """Risk of single tickers, on their own and against a benchmark."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,15 @@ def rolling_beta(returns: DataFrame, benchmark: str, days: int = 60) -> DataFram
     Both are null if the benchmark's returns are constant. If only the ticker's are, beta is 0.
     """
     pairs = with_benchmark_return(returns, benchmark).withColumnsRenamed({"benchmark_return": "x", "ret_1d": "y"})
-    # Spark evaluates a sliding frame afresh for each row, and plain sums are several times cheaper than covariances.
+    # Spark evaluates a sliding frame afresh for each row. Plain sums are several times cheaper than covariances,
+    # and a long sum is cheaper still when it is put together from the sums of a few equal blocks.
+    block = next(size for size in range(math.isqrt(days), days + 1) if days % size == 0)
+    series = by_date()
     terms = {"sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_xy": "x * y", "sum_yy": "y * y"}
-    sums = {name: F.sum(F.expr(term)).over(trailing(days)) for name, term in terms.items()}
-    moments = pairs.withColumns({"is_full": F.row_number().over(by_date()) >= days, **sums}).selectExpr(
+    blocks = {name: F.sum(F.expr(term)).over(trailing(block)) for name, term in terms.items()}
+    sums = {name: sum(F.lag(name, back).over(series) for back in range(0, days, block)) for name in terms}
+    summed = pairs.withColumns(blocks).withColumns({"is_full": F.row_number().over(series) >= days, **sums})
+    moments = summed.selectExpr(
         "*",
         *[f"sum_{a}{b} - sum_{a} * sum_{b} / {days} AS {a}{b}" for a, b in ("xx", "xy", "yy")],
         f"is_full AND xx > {_NOISE} * sum_xx AS x_varies",
