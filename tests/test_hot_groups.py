@@ -1,9 +1,11 @@
 """Groups that hold a large share of all rows are split, and splitting changes no result."""
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quotemill.models import correlation
 from quotemill.operators import ranking, slicing, watchlists
 from quotemill.operators.components import connected_components
 from quotemill.plans.dashboard import Dashboard
@@ -13,7 +15,7 @@ from quotemill.schemas import FEATURE_SCHEMA, FEATURES, RAW_PRICES
 from quotemill.sources.tables import read_table
 from quotemill.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, plan_of, run_sql
-from tests.made_up import day, frame
+from tests.made_up import day, frame, series
 
 ROWS = 30_000
 ORDER = ["date", "close", "row_id"]
@@ -89,3 +91,14 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     components = connected_components(frame(spark, [*links, ("pair", "pair2")], "a string, b string"))
     sizes = components.groupBy(F.substring("node", 1, 4), "component").count().collect()
     assert sorted((kind, count) for kind, _, count in sizes) == [("chai", 101), ("pair", 2), ("star", 51)]
+
+
+def test_tickers_that_move_as_one_are_clustered_without_listing_their_pairs(spark):
+    rng = np.random.default_rng(6)
+    theme = rng.normal(0, 0.01, 120)
+    columns = {f"T{n:03}": theme * (n < 300) + rng.normal(0, 0.001, 120) for n in range(320)}
+    returns = series(spark, value="ret_1d", **columns)
+    links = correlation.correlated_pairs(returns, links_only=True)
+    assert correlation.correlated_pairs(returns).count() == 300 * 299 / 2 > 15 * links.count()
+    clusters = correlation.correlation_clusters(returns.select("ticker").distinct(), links).collect()
+    assert sorted(clusters) == [(name, "T000", 300) if name < "T300" else (name, name, 1) for name in columns]
