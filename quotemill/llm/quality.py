@@ -50,10 +50,9 @@ def assess_quality(
     The result has ``row_key``, ``doc_id``, the rule statistics, ``base_failed``, ``anomaly_score`` and ``kept``. A
     document is kept if it passes the base rules and its score is not above the calibrated threshold.
 
-    The forest is grown on at most ``sample_size`` of the documents that pass the base rules and are not labelled
-    bad, so that common junk cannot pass for normal; those labelled good come first. The threshold is the one that
-    misjudges the fewest of all labelled documents that pass the base rules. If none of them is bad, the forest
-    rejects nothing.
+    The forest is grown on at most ``sample_size`` documents that pass the base rules and are labelled good, so that
+    common junk cannot pass for normal. The threshold is the one that misjudges the fewest of all labelled documents
+    that pass the base rules. Unless two of them are good and one is bad, the forest rejects nothing.
 
     Null and empty texts have zero counts and so fail the base rules. Null labels are ignored, and a document with
     both labels counts as bad. Repeated rows get the same verdict. Other columns are ignored.
@@ -61,14 +60,12 @@ def assess_quality(
     counted = docs.select(row_key(), "doc_id", rule_statistics("text").alias("counts"))
     measured = materialize(counted.select("row_key", "doc_id", "counts.*").withColumn("base_failed", rules.failed()))
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    candidates = measured.where("NOT base_failed").join(verdicts, "doc_id", "left")
+    labelled = measured.where("NOT base_failed").join(verdicts.where("quality IS NOT NULL"), "doc_id")
 
-    normal = candidates.where("quality IS NULL OR quality != 0")
-    sample = normal.orderBy(F.isnull("quality"), lottery(seed, "doc_id"), "row_key").limit(sample_size)
+    sample = labelled.where("quality != 0").orderBy(lottery(seed, "doc_id"), "row_key").limit(sample_size)
     forest = IsolationForest.fit(_matrix(sample.selectExpr(*FEATURES).toArrow().columns), seed=seed)
-
-    labelled = candidates.where("quality IS NOT NULL")
-    threshold = calibrate_threshold(labelled.select(anomaly_score(forest).alias("score"), "quality"))
+    examples = labelled.select(anomaly_score(forest).alias("score"), "quality")
+    threshold = calibrate_threshold(examples) if forest.trees else math.inf
     scored = measured.withColumn("anomaly_score", anomaly_score(forest))
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= threshold))
 
