@@ -4,13 +4,11 @@ Many sequences are handled as one array of tokens, in which ``starts`` marks eac
 emission is the log-weight of tag 1 against tag 0, and ``transitions[i, j]`` that of tag ``j`` after tag ``i``.
 """
 
-from collections import deque
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-from quotemill.errors import NotConverged
+from quotemill.llm.minimizing import minimize
 
 # Emissions are limited to odds that doubles hold with room to spare.
 _MAX_EMISSION = 50.0
@@ -45,7 +43,7 @@ def fit(examples: Examples, n_features: int, penalty: float = 0.05, max_steps: i
         loss, gradient = negative_log_likelihood(_weights(point), examples)
         return loss + penalty / 2 * point @ point, gradient + penalty * point
 
-    return _weights(_minimize(objective, np.zeros(n_features + 5), max_steps))
+    return _weights(minimize(objective, np.zeros(n_features + 5), max_steps))
 
 
 def negative_log_likelihood(weights: Weights, examples: Examples) -> tuple[float, np.ndarray]:
@@ -101,28 +99,3 @@ def _running_odds(steps: np.ndarray) -> np.ndarray:
     odd, before = steps[:, :, ::2], result[:count:2]
     result[1::2] = (odd[0, 1] + before * odd[1, 1]) / (odd[0, 0] + before * odd[1, 0])
     return result[1:]
-
-
-def _minimize(objective: Callable, point: np.ndarray, max_steps: int, tolerance: float = 1e-5) -> np.ndarray:
-    """Limited-memory BFGS on a strictly convex function, until a step gains less than ``tolerance`` of the loss."""
-    history = deque(maxlen=10)
-    loss, gradient = objective(point)
-    for _ in range(max_steps):
-        direction, scales = -gradient, []
-        for move, change in reversed(history):
-            scales.append(move @ direction / (move @ change))
-            direction = direction - scales[-1] * change
-        if history:
-            move, change = history[-1]
-            direction *= move @ change / (change @ change)
-        for (move, change), scale in zip(history, reversed(scales)):
-            direction += (scale - change @ direction / (move @ change)) * move
-
-        direction /= max(1.0, np.abs(direction).max() / 2)
-        while (trial := objective(point + direction))[0] > loss + 1e-4 * gradient @ direction:
-            direction /= 2
-        if loss - trial[0] <= tolerance * loss:
-            return point + direction
-        history.append((direction, trial[1] - gradient))
-        point, (loss, gradient) = point + direction, trial
-    raise NotConverged(f"the conditional random field did not settle in {max_steps} steps")

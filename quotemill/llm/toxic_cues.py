@@ -27,7 +27,7 @@ _STEM_LENGTHS = range(3, 9)
 _SAME_TEXT_BITS = 14
 
 # A cue is at least this many times as frequent in toxic documents as in clean ones.
-_MIN_ENRICHMENT = 20
+_MIN_ENRICHMENT = 8
 
 _WINDOWS = pa.schema({"words": pa.list_(pa.binary()), "tags": pa.list_(pa.int32()), "has_cue": pa.bool_()})
 _COUNTS = pa.schema({"feature": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
@@ -40,22 +40,34 @@ def word_features(word: bytes) -> list[str]:
     return [bare, *[bare[:length] + " " for length in _STEM_LENGTHS if length < len(bare)]]
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, docs_per_class: int, seed: int = 0) -> DataFrame:
+    """``(text, toxic)`` for a seeded sample of at most ``docs_per_class`` toxic and as many clean documents.
+
+    Near copies are left out, since they would turn every rare word of their text into a cue. Null labels are
+    ignored, and a document with both labels is toxic.
+    """
+    verdicts = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
+    toxic, clean = (
+        verdicts.where(kind).orderBy(lottery(seed, "doc_id")).limit(docs_per_class) for kind in ("toxic", "NOT toxic")
+    )
+    texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+    sample = materialize(texts.select(utf8("text").alias("text"), "toxic", simhash("text").alias("fingerprint")))
+
+    found = sample.select("fingerprint").distinct().orderBy("fingerprint").limit(2 * docs_per_class)
+    prints = found.toArrow()["fingerprint"].to_numpy().view(np.uint64)
+    novel = [np.bitwise_count(prints[:at] ^ one).min(initial=64) > _SAME_TEXT_BITS for at, one in enumerate(prints)]
+    chosen = docs.sparkSession.createDataFrame(pa.table({"fingerprint": prints[novel].view(np.int64)}))
+    distinct = sample.join(F.broadcast(chosen), "fingerprint").groupBy("fingerprint", "toxic")
+    return materialize(distinct.agg(F.min("text").alias("text")).select("text", "toxic"))
+
+
 def labelled_windows(
-    docs: DataFrame,
-    labels: DataFrame,
-    docs_per_class: int = 5000,
-    max_windows: int = 16_000,
-    window_words: int = 16,
-    max_cues: int = 100_000,
-    seed: int = 0,
+    sample: DataFrame, max_windows: int, window_words: int = 16, max_cues: int = 100_000, seed: int = 0
 ) -> DataFrame:
-    """At most ``max_windows`` rows of ``(words, tags)`` from ``(doc_id, text)`` and labels ``(doc_id, toxic)``.
+    """At most ``max_windows`` rows of ``(words, tags)``, tagged by the sample's best ``max_cues`` cues.
 
-    They come from a seeded sample of at most ``docs_per_class`` toxic and as many clean documents, of which the
-    best ``max_cues`` cues are kept. Half of the windows are those with a cue, so that a tagger also sees where cues
-    are harmless. Null labels are ignored, and a document with both labels is toxic.
+    Half of the windows are those with a cue, so that a tagger also sees where cues are harmless.
     """
-    sample = _sample(docs, labels, docs_per_class, seed)
     cues, certain = _cues(sample, max_cues)
 
     def windows(words: list[bytes], toxic: bool) -> Iterator[dict]:
@@ -84,23 +96,6 @@ def labelled_windows(
     return with_cue.union(plain).select("words", "tags")
 
 
-def _sample(docs: DataFrame, labels: DataFrame, docs_per_class: int, seed: int) -> DataFrame:
-    """``(text, toxic)`` without near copies, which would turn every rare word of their text into a cue."""
-    verdicts = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
-    toxic, clean = (
-        verdicts.where(kind).orderBy(lottery(seed, "doc_id")).limit(docs_per_class) for kind in ("toxic", "NOT toxic")
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
-    sample = materialize(texts.select(utf8("text").alias("text"), "toxic", simhash("text").alias("fingerprint")))
-
-    found = sample.select("fingerprint").distinct().orderBy("fingerprint").limit(2 * docs_per_class)
-    prints = found.toArrow()["fingerprint"].to_numpy().view(np.uint64)
-    novel = [np.bitwise_count(prints[:at] ^ one).min(initial=64) > _SAME_TEXT_BITS for at, one in enumerate(prints)]
-    chosen = docs.sparkSession.createDataFrame(pa.table({"fingerprint": prints[novel].view(np.int64)}))
-    distinct = sample.join(F.broadcast(chosen), "fingerprint").groupBy("fingerprint", "toxic")
-    return materialize(distinct.agg(F.min("text").alias("text")).select("text", "toxic"))
-
-
 def _cues(sample: DataFrame, max_cues: int) -> tuple[dict[str, float], float]:
     """The evidence for each cue, a log-likelihood ratio, and the level that chance is unlikely to reach at all."""
 

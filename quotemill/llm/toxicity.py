@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from quotemill.llm import crf
+from quotemill.llm.minimizing import minimize
 from quotemill.llm.text import WORD, batched, utf8, values
-from quotemill.llm.toxic_cues import labelled_windows, word_features
+from quotemill.llm.toxic_cues import labelled_sample, labelled_windows, word_features
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
-_VERDICT = pa.struct({"score": pa.float64(), "spans": pa.list_(_SPAN)})
+_VERDICT = pa.struct({"score": pa.float64(), "toxic_words": pa.float64(), "spans": pa.list_(_SPAN)})
 
 # A word belongs to a toxic span from this probability on.
-_SPAN_PROBABILITY = 0.1
+_SPAN_PROBABILITY = 0.3
+
+# This keeps the curve's slope finite when the marginals separate the sample's labels completely.
+_CURVE_PENALTY = 0.01
 
 # Text that is tagged in one go, unless a single document is longer.
 _BATCH_BYTES = 2**21
@@ -57,23 +61,60 @@ class Tagger(NamedTuple):
         return np.split(probabilities, np.cumsum([len(some) for some in words[:-1]], dtype=np.int64))
 
 
-def train_tagger(docs: DataFrame, labels: DataFrame, docs_per_class: int = 5000, max_windows: int = 16_000) -> Tagger:
-    """Fit a tagger to ``(doc_id, text)`` with labels ``(doc_id, toxic)``, sampled by :func:`labelled_windows`."""
-    windows = labelled_windows(docs, labels, docs_per_class, max_windows).toArrow()
-    return Tagger.fit(windows["words"].to_pylist(), windows["tags"].to_pylist())
+class ToxicityModel(NamedTuple):
+    """A tagger, and the logistic curve that turns the sum of a text's marginals into the chance that it is toxic."""
+
+    tagger: Tagger
+    intercept: float
+    slope: float
+
+    def verdict(self, data: bytes, marginals: np.ndarray) -> dict:
+        in_span = marginals >= _SPAN_PROBABILITY
+        runs = np.flatnonzero(np.diff(in_span, prepend=False, append=False)).reshape(-1, 2)
+        places = [word.span() for word in re.finditer(WORD, data.decode(errors="replace"))] if len(runs) else []
+        return {
+            "score": _logistic(self.intercept + self.slope * np.log1p(marginals.sum())),
+            "toxic_words": marginals.sum(),
+            "spans": [(places[first][0], places[end - 1][1], marginals[first:end].max()) for first, end in runs],
+        }
+
+
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, docs_per_class: int = 5000, max_windows: int = 16_000
+) -> ToxicityModel:
+    """Learn from ``(doc_id, text)`` with labels ``(doc_id, toxic)``. Without both kinds of label, nothing is toxic.
+
+    The sample has at most ``docs_per_class`` documents of each kind. The tagger is fitted on at most ``max_windows``
+    short windows of them, and the curve on one number for each.
+    """
+    sample = labelled_sample(docs, labels, docs_per_class)
+    windows = labelled_windows(sample, max_windows).toArrow()
+    model = ToxicityModel(Tagger.fit(windows["words"].to_pylist(), windows["tags"].to_pylist()), -np.inf, 0.0)
+    if not model.tagger.weights:
+        return model
+
+    tagged = sample.select(F.lit(1.0), F.log1p(toxicity(model, "text")["toxic_words"]), F.col("toxic").cast("double"))
+    inputs, toxic = np.split(np.array(sorted(tagged.collect())), [2], axis=1)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        odds = inputs @ point
+        loss = np.logaddexp(0, odds).sum() - odds @ toxic[:, 0] + _CURVE_PENALTY / 2 * point @ point
+        return loss, (_logistic(odds) - toxic[:, 0]) @ inputs + _CURVE_PENALTY * point
+
+    return ToxicityModel(model.tagger, *minimize(objective, np.zeros(2)))
 
 
-def toxicity(tagger: Tagger, text: Column | str) -> Column:
-    """A struct of ``score`` and ``spans`` for the whole text. Nothing else about the document is used.
+def toxicity(model: ToxicityModel, text: Column | str) -> Column:
+    """A struct of ``score``, ``toxic_words`` and ``spans`` for the whole text. Nothing else of a document is used.
 
-    A span is a run of words that are likely toxic, given as code points from ``start`` up to ``end`` with its
-    highest marginal ``probability``. The score is the chance that at least one span is real. Without spans it is the
-    highest marginal, so that a long text does not add up the doubts of its clean words. Null and empty texts get 0.
+    ``toxic_words`` is their expected number, the sum of all marginals, and the score follows from it. A span is a
+    run of words that are likely toxic, given as code points from ``start`` up to ``end``, with its highest marginal
+    ``probability``. A null or empty text has no spans and the lowest score.
     """
 
     def verdicts(texts: pa.Array) -> Iterator[dict]:
         for some in batched(values(texts), len, _BATCH_BYTES):
-            yield from map(_verdict, some, tagger.marginals([data.split() for data in some]))
+            yield from map(model.verdict, some, model.tagger.marginals([data.split() for data in some]))
 
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def tag(texts: pa.Array) -> pa.Array:
@@ -82,14 +123,14 @@ def toxicity(tagger: Tagger, text: Column | str) -> Column:
     return tag(utf8(text))
 
 
-def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """``(doc_id, score, spans)`` for every row, repeated or without an id alike. Other columns are ignored."""
-    return docs.select("doc_id", toxicity(tagger, "text").alias("verdict")).select("doc_id", "verdict.*")
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id`` and the :func:`toxicity` of every row, repeated or without an id alike. Other columns are ignored."""
+    return docs.select("doc_id", toxicity(model, "text").alias("verdict")).select("doc_id", "verdict.*")
 
 
-def drop_toxic(docs: DataFrame, tagger: Tagger, threshold: float) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, with all their columns, that score below the threshold. This needs no shuffle."""
-    return docs.where(toxicity(tagger, "text")["score"] < threshold)
+    return docs.where(toxicity(model, "text")["score"] < threshold)
 
 
 def _starts(sequences: Sequence[Sequence]) -> np.ndarray:
@@ -99,11 +140,5 @@ def _starts(sequences: Sequence[Sequence]) -> np.ndarray:
     return starts
 
 
-def _verdict(data: bytes, probabilities: np.ndarray) -> dict:
-    highest = probabilities.max(initial=0.0)
-    if highest < _SPAN_PROBABILITY:
-        return {"score": highest, "spans": []}
-    places = [word.span() for word in re.finditer(WORD, data.decode(errors="replace"))]
-    runs = np.flatnonzero(np.diff(probabilities >= _SPAN_PROBABILITY, prepend=False, append=False)).reshape(-1, 2)
-    spans = [(places[first][0], places[end - 1][1], probabilities[first:end].max()) for first, end in runs]
-    return {"score": 1 - np.prod([1 - probability for _, _, probability in spans]), "spans": spans}
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
