@@ -18,8 +18,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a tagger finds toxic after learning from these documents' labels. Null texts stay."""
-    tagger = toxicity.train_tagger(docs, read_corpus_table(spark, data_dir, "labels"))
-    return toxicity.drop_toxic(docs, tagger, queries.TOXIC_SCORE)
+    model = toxicity.train_toxicity(docs, read_corpus_table(spark, data_dir, "labels"))
+    return toxicity.drop_toxic(docs, model, queries.TOXIC_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
