@@ -31,9 +31,6 @@ _NO_TRADES = -3.0
 # The assumed sizes weigh as much as this many bars of a ticker's own.
 _PRIOR_BARS = 10
 
-# A day needs this many tickers for their median move to stand for the market.
-_MIN_MARKET_TICKERS = 5
-
 # The covariance is learned from the bars whose standardised signals all stay within this size.
 _TYPICAL = 4.0
 
@@ -45,9 +42,9 @@ def _move() -> Column:
     return clip(F.col("level") - F.lag("level").over(by_date()), -RETURN_LIMIT, RETURN_LIMIT)
 
 
-def _with_market_level(levels: DataFrame) -> DataFrame:
+def _with_market_level(levels: DataFrame, min_tickers: int) -> DataFrame:
     """Add ``market_level``, the log price of a ticker that makes the median move every day."""
-    median_move = F.expr(f"if(count(move) >= {_MIN_MARKET_TICKERS}, percentile_approx(move, 0.5, 200), 0)")
+    median_move = F.expr(f"if(count(move) >= {min_tickers}, percentile_approx(move, 0.5, 200), 0)")
     # One row per calendar day is left, which bounds both the unpartitioned window and the broadcast.
     market_level = F.sum(median_move).over(Window.orderBy("date")).alias("market_level")
     return levels.join(F.broadcast(levels.withColumn("move", _move()).groupBy("date").agg(market_level)), "date")
@@ -63,12 +60,12 @@ def _surprise(name: str) -> Column:
     return F.col(name) - F.coalesce(F.get(F.sort_array(around), 1), name)
 
 
-def standardised_signals(bars: DataFrame) -> DataFrame:
+def standardised_signals(bars: DataFrame, min_market_tickers: int) -> DataFrame:
     """The ``SIGNALS`` of each clean bar, in units of what is usual for its ticker."""
     market_move = F.col("market_level") - F.lag("market_level").over(by_date())
     beta = F.coalesce(clip(F.regr_slope("move", "market_move").over(per_ticker()), -3.0, 3.0), F.lit(1.0))
     rows = (
-        _with_market_level(bars.withColumn("level", F.log("close")))
+        _with_market_level(bars.withColumn("level", F.log("close")), min_market_tickers)
         .withColumns({"move": _move(), "market_move": market_move})
         .withColumns({"own_level": F.col("level") - beta * F.col("market_level"), "activity": F.log("volume")})
     )
@@ -93,12 +90,14 @@ def standardised_signals(bars: DataFrame) -> DataFrame:
     return signals.withColumns({name: standardised(name, *sizes) for name, sizes in SIGNALS.items()})
 
 
-def score_bars(bars: DataFrame, threshold: float = 12.0) -> DataFrame:
+def score_bars(bars: DataFrame, threshold: float = 12.0, min_market_tickers: int = 5) -> DataFrame:
     """One row per clean bar: its ``score``, the ``main_signal`` behind it, and whether it passes ``threshold``.
 
     Normal bars score around 2. A wrong close also distorts the signals measured against it, so it is named first.
+    The market's move is the day's median, in which an error of one among very few tickers would explain itself
+    away. On a day with fewer than ``min_market_tickers`` the market therefore counts as unchanged.
     """
-    signals = materialize(standardised_signals(bars))
+    signals = materialize(standardised_signals(bars, min_market_tickers))
     typical = signals.where(" AND ".join(f"abs({name}) <= {_TYPICAL}" for name in SIGNALS))
     [products] = typical.selectExpr(*[f"ifnull(avg({a} * {b}), 0)" for a in SIGNALS for b in SIGNALS]).collect()
     # A share of the identity keeps the covariance invertible when signals are constant or copies of each other.

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quotemill.errors import NotConverged
 from quotemill.models.series import flattened, pack
 from quotemill.operators.returns import with_returns
 from quotemill.session import materialize
@@ -115,7 +116,7 @@ def _most_likely(counts: dict[str, float]) -> RegimeModel:
     return RegimeModel(*zip(*states))
 
 
-def fit_regimes(series: DataFrame, tolerance: float = 1e-4, max_updates: int = 50) -> RegimeModel:
+def fit_regimes(series: DataFrame, tolerance: float = 1e-4, max_updates: int = 500) -> RegimeModel:
     """Update the model until the log-likelihood per return gains less than ``tolerance``."""
     model, previous = RegimeModel(), -np.inf
     for _ in range(max_updates):
@@ -128,6 +129,8 @@ def fit_regimes(series: DataFrame, tolerance: float = 1e-4, max_updates: int = 5
         if counts["log_likelihood"] - previous < tolerance * counts["returns"]:
             break
         previous = counts["log_likelihood"]
+    else:
+        raise NotConverged(f"the regime model did not settle in {max_updates} updates")
     log.info("fitted %s", model)
     return model
 

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.errors import NotConverged
 from quotemill.functions.numbers import clip
 from quotemill.models.series import RETURN_LIMIT
 from quotemill.operators.bars import by_date
@@ -34,7 +35,6 @@ VOLATILITY_LIMIT = 0.2
 # A volatility at or below this is a frozen feed rather than a measurement.
 MIN_VOLATILITY = 1e-6
 
-_MAX_NEWTON_STEPS = 25
 _SINGULAR = 1e-12
 
 
@@ -52,21 +52,30 @@ def model_inputs(bars: DataFrame) -> DataFrame:
     )
 
 
+def _score(inputs: Sequence[str], weights: np.ndarray) -> str:
+    return " + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights, ("1", *inputs)))
+
+
 def _with_probability(rows: DataFrame, inputs: Sequence[str], weights: np.ndarray) -> DataFrame:
-    score = " + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights, ("1", *inputs)))
-    return rows.withColumn("p_up", F.expr(f"1 / (1 + exp(-({score})))"))
+    return rows.withColumn("p_up", F.expr(f"1 / (1 + exp(-({_score(inputs, weights)})))"))
+
+
+def _separates(rows: DataFrame, inputs: Sequence[str], direction: np.ndarray) -> bool:
+    """Whether no label gets less likely along this direction of the weights, so that no fit can be the best."""
+    return rows.where(f"(2 * label - 1) * ({_score(inputs, direction / np.abs(direction).max())}) < -1e-9").isEmpty()
 
 
-def fit_logistic(rows: DataFrame, inputs: Sequence[str]) -> np.ndarray | None:
+def fit_logistic(rows: DataFrame, inputs: Sequence[str], max_steps: int = 30) -> np.ndarray | None:
     """The intercept and weights that make ``label`` most likely, by Newton's method with one scan per step.
 
     There are none if the inputs are collinear, or if they separate the labels so that the weights run away.
+    Running out of steps for any other reason is an error.
     """
     terms = ("1", *inputs)
     sums = [f"sum((label - p_up) * {term})" for term in terms]
     sums += [f"sum(p_up * (1 - p_up) * {a} * {b})" for a, b in combinations_with_replacement(terms, 2)]
     weights, upper = np.zeros(len(terms)), np.triu_indices(len(terms))
-    for _ in range(_MAX_NEWTON_STEPS):
+    for _ in range(max_steps):
         totals = np.array(_with_probability(rows, inputs, weights).selectExpr(*sums).collect()[0], dtype=float)
         hessian = np.zeros((len(terms), len(terms)))
         hessian[upper] = hessian.T[upper] = totals[len(terms) :]
@@ -78,7 +87,9 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[str]) -> np.ndarray | None:
         # Convergence is quadratic, so what is left after a step this small is below floating-point noise.
         if np.abs(step).max() < 1e-5:
             return weights
-    return None
+    if _separates(rows, inputs, weights) or _separates(rows, inputs, step):
+        return None
+    raise NotConverged(f"the logistic regression did not settle in {max_steps} steps")
 
 
 def next_day_direction(bars: DataFrame, cutoff: datetime.date) -> DataFrame:

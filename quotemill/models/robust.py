@@ -5,11 +5,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.errors import NotConverged
 from quotemill.models.series import pack
 from quotemill.operators.risk import with_benchmark_return
 
-_MAX_STEPS = 200
-
 
 def _best_step(residuals: np.ndarray, shift: np.ndarray, delta: float) -> float:
     """The ``t`` for which ``residuals - t * shift`` has the least Huber loss.
@@ -26,21 +25,24 @@ def _best_step(residuals: np.ndarray, shift: np.ndarray, delta: float) -> float:
     return np.interp(delta * np.abs(shift).sum(), rise, kinks[order])
 
 
-def huber_slope(x: np.ndarray, y: np.ndarray, delta: float) -> float:
+def huber_slope(x: np.ndarray, y: np.ndarray, delta: float, max_steps: int = 200) -> float:
     """The slope of the line with the least Huber loss, by Newton steps with an exact line search."""
     scale = x.std()
     design = np.column_stack([np.ones(len(x)), (x - np.median(x)) / scale])
     line = np.array([np.median(y), 0.0])
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         residuals = y - design @ line
         pull = design.T @ np.clip(residuals, -delta, delta)
-        if np.abs(pull).max() <= 1e-12 * delta * len(x):
-            break
+        # No step can undo the rounding error of a residual, which grows with the terms that cancel in it.
+        rounding = np.finfo(float).eps * (np.abs(y) + np.abs(design) @ np.abs(line))
+        noise = np.abs(design).T @ np.where(np.abs(residuals) <= delta + rounding, rounding, 0)
+        if np.all(np.abs(pull) <= 1e-12 * delta * len(x) + 4 * noise):
+            return line[1] / scale
         # Only small residuals have curvature. A trace of the others keeps the system solvable without them.
         weights = np.where(np.abs(residuals) <= delta, 1.0, 1e-9)
         direction = np.linalg.solve((design.T * weights) @ design, pull)
         line += _best_step(residuals, design @ direction, delta) * direction
-    return line[1] / scale
+    raise NotConverged(f"a Huber regression did not settle in {max_steps} steps")
 
 
 def robust_beta(returns: DataFrame, benchmark: str, delta: float = 0.02, min_days: int = 60) -> DataFrame:

@@ -1,7 +1,7 @@
 """Comparisons among all tickers of the same day.
 
-A day grows with the universe, so none of these holds a day in memory, and they sort a day in one task
-only after counting the tickers (see :mod:`quotemill.operators.ranking`).
+A day grows with the universe, so none of these holds a day in memory or sorts it in one task
+(see :mod:`quotemill.operators.ranking`).
 """
 
 from collections.abc import Sequence
@@ -19,11 +19,6 @@ from quotemill.schemas import FEATURE_COLUMNS
 _PERCENTILE_NAMES = {"rsi_14": "rsi_pct", "momentum_10d": "momentum_pct", "vol_21d": "vol_pct"}
 
 
-def _largest_day(panel: DataFrame) -> int:
-    """A panel has one row per ticker and day, so no day has more rows than there are tickers."""
-    return panel.select("ticker").distinct().count()
-
-
 def momentum_leaders(features: DataFrame, places: int = 10) -> DataFrame:
     """Each day's tickers with the highest and the lowest momentum.
 
@@ -41,16 +36,15 @@ def momentum_leaders(features: DataFrame, places: int = 10) -> DataFrame:
 
 def feature_percentiles(features: DataFrame) -> DataFrame:
     """Each feature as a percentile among the day's finite values, so that days and features compare."""
-    largest_day = _largest_day(features)
     rows = features.select("date", "ticker", *[finite(name).alias(pct) for name, pct in _PERCENTILE_NAMES.items()])
     for name in _PERCENTILE_NAMES.values():
-        rows = with_percentile(rows, ["date"], name, largest_day)
+        rows = with_percentile(rows, ["date"], name)
     return rows
 
 
 def market_breadth(bars: DataFrame) -> DataFrame:
     """Each day's risers and fallers, its exact median return, and the running advance-decline line."""
-    ranked = with_position(known_returns(bars), ["date"], ["ret_1d", "ticker"], _largest_day(bars))
+    ranked = with_position(known_returns(bars), ["date"], ["ret_1d", "ticker"])
     days = ranked.groupBy("date").agg(
         F.expr("count_if(ret_1d > 0) AS advancers"),
         F.expr("count_if(ret_1d < 0) AS decliners"),
@@ -66,7 +60,7 @@ def momentum_quintile_returns(bars: DataFrame, lookback: int = MOMENTUM_LOOKBACK
     """Sort each day's tickers into fifths by momentum and average their return over the next ``horizon`` bars."""
     forward = relative_change(F.lead("close", horizon).over(by_date()), "close")
     signals = bars.select("date", "ticker", momentum(lookback).alias("momentum"), forward.alias("forward"))
-    ranked = with_position(signals.where("momentum IS NOT NULL"), ["date"], ["momentum", "ticker"], _largest_day(bars))
+    ranked = with_position(signals.where("momentum IS NOT NULL"), ["date"], ["momentum", "ticker"])
     return (
         ranked.where("group_rows >= 5")
         .groupBy("date", F.expr("int(5 * (position - 1) DIV group_rows) + 1").alias("quintile"))
@@ -89,9 +83,8 @@ def feature_rank_correlation(bars: DataFrame, min_tickers: int = 5, decimals: in
         .select("date", "ticker", "next_return", F.posexplode(F.array(*FEATURE_COLUMNS)).alias("feature", "signal"))
         .where("signal IS NOT NULL")
     )
-    largest_day = _largest_day(bars)
     for name in ("signal", "next_return"):
-        pairs = with_percentile(pairs, ["date", "feature"], name, largest_day)
+        pairs = with_percentile(pairs, ["date", "feature"], name)
     # Percentiles average one half, and are exactly one half if all values tie.
     x, y = "(signal - 0.5)", "(next_return - 0.5)"
     correlation = F.expr(f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x}) * sum({y} * {y})))")

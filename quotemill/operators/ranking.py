@@ -1,7 +1,6 @@
 """Exact positions and percentiles within groups of any size.
 
-Callers pass an upper bound on the size of a group. Small groups take a plain window. Large ones are
-ranked slice by slice, and a table with one row per slice supplies the number of rows that come before.
+Groups are ranked slice by slice, and a table with one row per slice supplies the number of rows that come before.
 Group columns must not be null.
 """
 
@@ -10,16 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.operators.slicing import slice_rows, with_slices
+from quotemill.operators.slicing import with_slices
 from quotemill.session import materialize
 
-# Slices vary in size, so there is no point in cutting a group of only a few of them.
-_WHOLE_GROUP_SLICES = 4
-
-
-def _fits_one_task(rows: DataFrame, largest_group: int) -> bool:
-    return largest_group <= _WHOLE_GROUP_SLICES * slice_rows(rows.sparkSession)
-
 
 def _whole(ordered: WindowSpec) -> WindowSpec:
     """The whole partition. Keeping the order lets it share a pass with the other windows of that order."""
@@ -36,15 +28,9 @@ def with_overall_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return numbered.join(F.broadcast(shifts), "_part").selectExpr(*rows.columns, "_id + _shift AS position")
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], largest_group: int) -> DataFrame:
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``position``, from 1, along ``order`` within the group, and the group's size ``group_rows``."""
     ascending = [F.asc_nulls_last(name) for name in order]
-    if _fits_one_task(rows, largest_group):
-        within = Window.partitionBy(*group).orderBy(*ascending)
-        return rows.withColumns(
-            {"position": F.row_number().over(within).cast("bigint"), "group_rows": F.count("*").over(_whole(within))}
-        )
-
     sliced = with_slices(materialize(rows), group, order)
     slices = Window.partitionBy(*group).orderBy("_slice")
     offsets = sliced.groupBy(*group, "_slice").agg(
@@ -60,15 +46,11 @@ def _mid_rank(value: str, by_value: WindowSpec) -> Column:
     return F.when(F.col(value).isNotNull(), (F.rank().over(by_value) - 1 + F.count(value).over(by_value)) / 2)
 
 
-def with_percentile(rows: DataFrame, group: Sequence[str], value: str, largest_group: int) -> DataFrame:
+def with_percentile(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Replace ``value`` by ``(smaller + equal / 2) / n`` among the group's ``n`` non-null values.
 
     Rows need a ``ticker`` column, along which a large block of ties is spread over several slices.
     """
-    if _fits_one_task(rows, largest_group):
-        within = Window.partitionBy(*group).orderBy(F.asc_nulls_last(value))
-        return rows.withColumn(value, F.try_divide(_mid_rank(value, within), F.count(value).over(_whole(within))))
-
     # Only the values at a slice's two ends can tie with other slices, so they get cells of their own.
     # Cells with the same lowest value then make up one block of ties.
     end = f"CASE WHEN {value} <=> _cut_before.{value} THEN 0 WHEN {value} <=> _cut_after.{value} THEN 2 ELSE 1 END"

@@ -53,8 +53,16 @@ def test_previous_rows_are_found_across_slices(skewed, monkeypatch, max_cuts):
 
 def test_sliced_ranks_equal_whole_group_ranks(skewed):
     rows = skewed.selectExpr("symbol IS NULL AS side", "string(row_id) AS ticker", "close")
-    for rank, by in ((ranking.with_percentile, "close"), (ranking.with_position, ["close", "ticker"])):
-        assert_same_rows(rank(rows, ["side"], by, largest_group=ROWS), rank(rows, ["side"], by, largest_group=1))
+    side = Window.partitionBy("side")
+    position = F.row_number().over(side.orderBy(F.asc_nulls_last("close"), "ticker")).cast("bigint")
+    assert_same_rows(
+        ranking.with_position(rows, ["side"], ["close", "ticker"]),
+        rows.withColumns({"position": position, "group_rows": F.count("*").over(side)}),
+    )
+    smaller = F.rank().over(side.orderBy(F.asc_nulls_last("close"))) - 1
+    equal = F.count("close").over(Window.partitionBy("side", "close"))
+    percentile = F.when(F.col("close").isNotNull(), (smaller + equal / 2) / F.count("close").over(side))
+    assert_same_rows(ranking.with_percentile(rows, ["side"], "close"), rows.withColumn("close", percentile))
 
 
 def test_overall_positions_run_on_across_partitions(spark):
