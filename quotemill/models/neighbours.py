@@ -2,12 +2,14 @@
 
 Similar return vectors tend to fall on the same side of a random hyperplane. Several planes make a bucket,
 and only tickers that share a bucket are compared. The more tickers there are, the more planes are used, so
-buckets stay small and the work grows much more slowly than the number of pairs.
+buckets stay small and the work grows much more slowly than the number of pairs. Buckets are first screened on
+the tickers' signatures, a bit per plane. A vector then travels only to the tiles in which it has a candidate.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +17,65 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.models.series import as_matrix, calendar_of
-from quotemill.models.tiles import block_size, score_tiles, strips
-from quotemill.session import materialize
+from quotemill.models.tiles import block_size, in_tiles, score_tiles, shared_calendar, strips
+from quotemill.session import materialize, task_count
 
-# A small universe has so few pairs that a single miss shows, and tries cost it next to nothing. It gets up to
-# this many tries, as long as they copy no more than this many vectors in all.
-_CHEAP_TRIES = 10
-_CHEAP_COPIES = 20_000
+_MIN_SIGNATURE_BITS = 1024
 
 
-def hashing_plan(tickers: int, bucket_size: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """Planes per bucket, and independent tries, such that a pair just at ``threshold`` is rarely missed."""
-    tickers = max(tickers, 1)
-    planes = max(1, math.ceil(math.log2(tickers / bucket_size)))
-    together = (1 - math.acos(threshold) / math.pi) ** planes
-    needed = math.ceil(math.log(miss_rate) / math.log1p(-together)) if together < 1 else 1
-    return planes, max(needed, min(_CHEAP_TRIES, _CHEAP_COPIES // tickers))
+class HashingPlan(NamedTuple):
+    """Each try has its own ``planes`` of a signature's ``bits``. Candidates differ in at most ``max_differing``."""
 
+    planes: int
+    tries: int
+    bits: int
+    max_differing: int
 
-def _buckets(batches: Iterator[pa.RecordBatch], calendar: np.ndarray, planes: int, tries: int, seed: int):
-    normals = np.random.default_rng(seed).standard_normal((len(calendar), tries * planes))
+    def buckets(self, sides: np.ndarray) -> np.ndarray:
+        """A row per ticker and a column per try."""
+        own = sides[:, : self.tries * self.planes].reshape(-1, self.tries, self.planes)
+        return own @ (1 << np.arange(self.planes)) + (np.arange(self.tries) << self.planes)
+
+
+def hashing_plan(tickers: int, bucket_size: int, threshold: float, miss_rate: float) -> HashingPlan:
+    """A plan that misses a pair just at ``threshold`` at ``miss_rate``: half by hashing and half by screening."""
+    planes, apart = max(1, math.ceil(math.log2(max(tickers, 1) / bucket_size))), math.acos(threshold) / math.pi
+    together = (1 - apart) ** planes
+    tries = math.ceil(math.log(miss_rate / 2) / math.log1p(-together)) if together < 1 else 1
+    bits = max(_MIN_SIGNATURE_BITS, 8 * math.ceil(planes * tries / 8))
+    # Hoeffding's inequality bounds how many more bits than expected can differ.
+    return HashingPlan(planes, tries, bits, math.ceil(bits * apart + math.sqrt(-bits * math.log(miss_rate / 2) / 2)))
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], calendar: np.ndarray, plan: HashingPlan, seed: int):
+    normals = np.random.default_rng(seed).standard_normal((len(calendar), plan.bits))
     for batch in batches:
         for rows in strips(batch.num_rows):
-            series = batch[rows]
-            sides = (as_matrix(series, "value", calendar) @ normals > 0).reshape(-1, tries, planes)
-            buckets = sides @ (1 << np.arange(planes)) + (np.arange(tries) << planes)
-            tickers = series["ticker"].take(np.repeat(np.arange(series.num_rows), tries))
-            yield pa.record_batch({"ticker": tickers, "bucket": buckets.ravel()})
+            sides = as_matrix(batch[rows], "value", calendar) @ normals > 0
+            signatures, buckets = list(map(bytes, np.packbits(sides, axis=1))), list(plan.buckets(sides))
+            yield pa.record_batch({"ticker": batch["ticker"][rows], "signature": signatures, "buckets": buckets})
+
+
+def _with_candidates(left: pa.Table, right: pa.Table, plan: HashingPlan) -> Iterator[pa.Table]:
+    """The rows of a tile that are in a pair whose signatures are close and did not meet in an earlier try."""
+    sides = [
+        np.unpackbits(np.frombuffer(b"".join(side["signature"].to_pylist()), np.uint8)).reshape(-1, plan.bits)
+        for side in (left, right)
+    ]
+    x, y = (2 * own.astype(np.float32) - 1 for own in sides)
+    earlier_x, earlier_y = (plan.buckets(own).T[: left["bucket"][0].as_py() >> plan.planes] for own in sides)
+    wanted_x = np.zeros(left.num_rows, bool)
+    wanted_y = wanted_x if left is right else np.zeros(right.num_rows, bool)
+    for rows in strips(left.num_rows):
+        close = x[rows] @ y.T >= plan.bits - 2 * plan.max_differing
+        i, j = (np.argwhere(np.triu(close, rows.start + 1) if left is right else close) + (rows.start, 0)).T
+        for of_x, of_y in zip(earlier_x, earlier_y):
+            unmet = of_x[i] != of_y[j]
+            i, j = i[unmet], j[unmet]
+        wanted_x[i] = wanted_y[j] = True
+    yield left.filter(wanted_x)
+    if left is not right:
+        yield right.filter(wanted_y)
 
 
 def _best_per_row(similarity: np.ndarray, threshold: float, peers: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,13 +87,12 @@ def _best_per_row(similarity: np.ndarray, threshold: float, peers: int) -> tuple
     return rows[keep], columns[keep]
 
 
-def _similar_in_tile(
-    left: pa.Table, right: pa.Table, calendar: np.ndarray, threshold: float, peers: int
-) -> Iterator[pa.Table]:
+def _similar_in_tile(left: pa.Table, right: pa.Table, threshold: float, peers: int) -> Iterator[pa.Table]:
     def best_peers(tickers, candidates, similarity):
         i, j = _best_per_row(similarity, threshold, peers)
         return pa.table({"ticker": tickers.take(i), "peer": candidates.take(j), "similarity": similarity[i, j]})
 
+    calendar = shared_calendar(left, right)
     x = as_matrix(left, "value", calendar)
     y = x if left is right else as_matrix(right, "value", calendar)
     for rows in strips(left.num_rows):
@@ -71,11 +104,24 @@ def _similar_in_tile(
         yield best_peers(left["ticker"][rows], right["ticker"], similarity)
 
 
+def candidate_tiles(vectors: DataFrame, plan: HashingPlan, seed: int = 0) -> DataFrame:
+    """A row for each ticker and tile in which its vector is needed."""
+    calendar = calendar_of(vectors)
+    hashing = partial(_signatures, calendar=calendar, plan=plan, seed=seed)
+    signed = materialize(vectors.mapInArrow(hashing, "ticker string, signature binary, buckets array<bigint>"))
+    members = signed.select("ticker", "signature", F.explode("buckets").alias("bucket"))
+    block = block_size(max(len(calendar), plan.bits))
+    buckets = members.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    tiled = in_tiles(members.join(buckets, "bucket"))
+    screened = score_tiles(tiled, partial(_with_candidates, plan=plan), tiled.schema, task_count(vectors.sparkSession))
+    return screened.drop("signature")
+
+
 def similar_tickers(
     vectors: DataFrame,
     peers: int = 5,
     threshold: float = 0.7,
-    miss_rate: float = 0.02,
+    miss_rate: float = 0.005,
     bucket_size: int = 2500,
     seed: int = 0,
 ) -> DataFrame:
@@ -84,18 +130,12 @@ def similar_tickers(
     A pair at ``threshold`` is missed with a probability of at most ``miss_rate``; closer pairs more rarely still.
     """
     vectors = materialize(vectors)
-    calendar, tickers = calendar_of(vectors), vectors.count()
-    planes, tries = hashing_plan(tickers, bucket_size, threshold, miss_rate)
-    hashing = partial(_buckets, calendar=calendar, planes=planes, tries=tries, seed=seed)
-    members = materialize(vectors.mapInArrow(hashing, "ticker string, bucket bigint"))
-
-    block = block_size(len(calendar))
-    buckets = members.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    plan = hashing_plan(vectors.count(), bucket_size, threshold, miss_rate)
     candidates = score_tiles(
-        members.join(buckets, "bucket").join(vectors, "ticker"),
+        candidate_tiles(vectors, plan, seed).join(vectors, "ticker"),
         partial(_similar_in_tile, threshold=threshold, peers=peers),
         "ticker string, peer string, similarity double",
-        tasks=max(vectors.sparkSession.sparkContext.defaultParallelism, min(tickers * tries // block, 100_000)),
+        task_count(vectors.sparkSession),
     )
     closest_first = Window.partitionBy("ticker").orderBy(F.desc("similarity"), "peer")
     return (

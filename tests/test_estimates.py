@@ -79,8 +79,29 @@ def test_similar_tickers_with_many_buckets_of_which_some_are_crowded(spark, monk
 
 
 def test_hashing_work_grows_much_more_slowly_than_the_pairs():
-    _, tries = neighbours.hashing_plan(10**7, bucket_size=2500, threshold=0.7, miss_rate=0.02)
-    assert tries * 2500 < 10**7 / 25
+    plan = neighbours.hashing_plan(10**7, bucket_size=2500, threshold=0.7, miss_rate=0.02)
+    assert plan.tries * 2500 < 10**7 / 25
+
+
+@pytest.mark.parametrize("tickers", [10, 2000, 8000, 10**7])
+def test_every_universe_gets_just_the_tries_that_the_miss_rate_needs(tickers):
+    plan = neighbours.hashing_plan(tickers, bucket_size=2500, threshold=0.7, miss_rate=0.02)
+    missed_once = 1 - (1 - np.arccos(0.7) / np.pi) ** plan.planes
+    assert missed_once**plan.tries <= 0.01 < missed_once ** (plan.tries - 1)
+
+
+def test_a_vector_is_fetched_once_for_a_peer_and_never_without_one(spark):
+    themes = np.random.default_rng(8).normal(0, 0.01, (100, 200))
+    columns = {f"T{n:03}": theme for n, theme in enumerate(themes)} | {"TWIN": themes[7] + themes[8] / 9}
+    plan = neighbours.hashing_plan(len(columns), bucket_size=20, threshold=0.7, miss_rate=0.02)
+    fetched = neighbours.candidate_tiles(unit_vectors(series(spark, value="ret_1d", **columns)), plan)
+    assert plan.tries > 5 and sorted(row.ticker for row in fetched.collect()) == ["T007", "TWIN"]
+
+
+def test_a_stray_date_does_not_shrink_the_blocks(spark):
+    packed = spark.range(2000).selectExpr("sequence(19000, 19500) AS day")
+    stray = packed.union(spark.sql("SELECT array(19000, 385000)"))
+    assert correlation.block_count(stray) == correlation.block_count(packed)
 
 
 def test_correlated_pairs_are_the_same_across_many_tiles(spark, sample_dir, monkeypatch):
