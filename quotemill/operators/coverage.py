@@ -110,19 +110,24 @@ def missing_trading_days(prices: DataFrame, min_share: float = 0.5) -> DataFrame
     """Each ticker's gaps with holidays left out, although there is no holiday calendar.
 
     A trading day is a weekday on which more than ``min_share`` of the expected tickers have a row. A ticker
-    should have all of them from its first to its last.
+    should have all of them from its first date through its last, whichever days of the week those are.
     """
-    # There is at most one row per calendar day, which bounds both the unpartitioned window and the broadcast.
-    trading_days = (
-        calendar_coverage(prices)
-        .where(F.col("present_tickers") > min_share * F.col("expected_tickers"))
-        .select(F.col("d").alias("date"), F.row_number().over(Window.orderBy("d")).alias("day_no"))
-    )
+    # There is at most one row per calendar day, which bounds both the unpartitioned window and the broadcasts.
+    is_open = F.col("present_tickers") > min_share * F.col("expected_tickers")
+    trading_days = calendar_coverage(prices).select(F.col("d").alias("date"), is_open.alias("is_open"))
+    dates = prices.select("date").distinct().join(trading_days, "date", "full").fillna(False)
+    through = F.count_if("is_open").over(Window.orderBy("date"))
+    counts = dates.where("date IS NOT NULL").withColumn("through", through)
     return (
-        _ticker_days(prices)
-        .join(F.broadcast(trading_days), "date")
+        prices.select("ticker", "date")
+        .where("ticker IS NOT NULL")
+        .distinct()
+        .join(F.broadcast(counts), "date", "left")
         .groupBy("ticker")
-        .agg(F.count("*").alias("have_days"), F.expr("max(day_no) - min(day_no) + 1 - count(*) AS missing_days"))
+        .agg(
+            F.count_if("is_open").alias("have_days"),
+            F.expr("ifnull(max(through) - min(through - int(is_open)) - count_if(is_open), 0) AS missing_days"),
+        )
     )
 
 

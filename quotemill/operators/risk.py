@@ -5,13 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import relative_change
-from quotemill.operators.bars import by_date, so_far, trailing
+from quotemill.functions.numbers import clip, relative_change
+from quotemill.operators.bars import so_far
 from quotemill.operators.returns import with_returns
 
-# A spread this small beside the sum of squares is what floating-point arithmetic leaves of equal values.
-_NOISE = 1e-13
-
 
 def with_benchmark_return(returns: DataFrame, benchmark: str) -> DataFrame:
     """Keep the returns on dates when the benchmark has one too, and add it as ``benchmark_return``."""
@@ -26,25 +23,44 @@ def rolling_beta(returns: DataFrame, benchmark: str, days: int = 60) -> DataFram
     Both are null if the benchmark's returns are constant. If only the ticker's are, beta is 0.
     """
     pairs = with_benchmark_return(returns, benchmark).withColumnsRenamed({"benchmark_return": "x", "ret_1d": "y"})
-    # Spark evaluates a sliding frame afresh for each row. Plain sums are several times cheaper than covariances,
-    # and a long sum is cheaper still when it is put together from the sums of a few equal blocks.
+    # Spark evaluates a sliding frame afresh for each row, so the window is put together from a few equal blocks.
     block = next(size for size in range(math.isqrt(days), days + 1) if days % size == 0)
-    series = by_date()
-    terms = {"sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_xy": "x * y", "sum_yy": "y * y"}
-    blocks = {name: F.sum(F.expr(term)).over(trailing(block)) for name, term in terms.items()}
-    sums = {name: sum(F.lag(name, back).over(series) for back in range(0, days, block)) for name in terms}
-    summed = pairs.withColumns(blocks).withColumns({"is_full": F.row_number().over(series) >= days, **sums})
-    moments = summed.selectExpr(
-        "*",
-        *[f"sum_{a}{b} - sum_{a} * sum_{b} / {days} AS {a}{b}" for a, b in ("xx", "xy", "yy")],
-        f"is_full AND xx > {_NOISE} * sum_xx AS x_varies",
-        f"yy > {_NOISE} * sum_yy AS y_varies",
+    series = "OVER (PARTITION BY ticker ORDER BY date NULLS LAST"
+    in_block, running = (f"{series} ROWS {start} PRECEDING)" for start in (block - 1, "UNBOUNDED"))
+    products = ("xx", "xy", "yy")
+    blocks = pairs.selectExpr(
+        "ticker",
+        "date",
+        f"row_number() {series}) AS row_no",
+        *[f"{a} != lag({a}) {series}) AS {a}_moved" for a in "xy"],
+        *[f"avg({a}) {in_block} AS mean_{a}" for a in "xy"],
+        *[f"covar_pop({a}, {b}) {in_block} AS {a}{b}" for a, b in products],
+    )
+
+    def earlier(name: str) -> list[str]:
+        return [f"lag({name}, {back}) {series})" for back in range(block, days, block)]
+
+    def centred(a: str, b: str) -> str:
+        """The covariances within the blocks plus those between their means, measured from the last block's."""
+        shifts_a, shifts_b = (["0", *[f"({mean} - mean_{c})" for mean in earlier(f"mean_{c}")]] for c in (a, b))
+        terms = [a + b, *earlier(a + b), *map(" * ".join, zip(shifts_a, shifts_b))]
+        return f"{' + '.join(terms)} - ({' + '.join(shifts_a)}) * ({' + '.join(shifts_b)}) / {days // block}"
+
+    moments = blocks.selectExpr(
+        "ticker",
+        "date",
+        *[f"{centred(a, b)} AS {a}{b}" for a, b in products],
+        *[
+            f"row_no >= {days} AND max(if({a}_moved, row_no, 0)) {running} > row_no - {days - 1} AS {a}_varies"
+            for a in "xy"
+        ],
     )
-    return moments.selectExpr(
+    correlation = clip(F.expr("try_divide(xy, sqrt(xx) * sqrt(yy))"), -1.0, 1.0)
+    return moments.select(
         "ticker",
         "date",
-        "CASE WHEN x_varies THEN if(y_varies, try_divide(xy, xx), 0) END AS beta",
-        "CASE WHEN x_varies AND y_varies THEN try_divide(xy, sqrt(xx * yy)) END AS correlation",
+        F.expr("CASE WHEN x_varies THEN if(y_varies, try_divide(xy, xx), 0) END AS beta"),
+        F.when(F.expr("x_varies AND y_varies"), correlation).alias("correlation"),
     )
 
 

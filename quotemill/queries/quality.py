@@ -103,8 +103,8 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_TRADING_DAYS_SQL = f"""WITH trading AS (
     SELECT d FROM ({CALENDAR_COVERAGE_SQL}) WHERE 2 * present_tickers > expected_tickers
 ), spans AS (
-    SELECT symbol AS ticker, count(DISTINCT d) AS have_days, min(d) AS min_d, max(d) AS max_d
-    FROM equity_prices JOIN trading ON d = date WHERE symbol IS NOT NULL GROUP BY symbol
+    SELECT symbol AS ticker, count(DISTINCT d) AS have_days, min(date) AS min_d, max(date) AS max_d
+    FROM equity_prices LEFT JOIN trading ON d = date WHERE symbol IS NOT NULL GROUP BY symbol
 )
 SELECT ticker, have_days, (SELECT count(*) FROM trading WHERE d BETWEEN min_d AND max_d) - have_days AS missing_days
 FROM spans"""

@@ -44,6 +44,8 @@ def test_numbers_are_read_like_exact_decimal_arithmetic_reads_them(spark):
     rng = random.Random(1)
     cells = ODD_NUMBERS + ["9" * 400, "0" * 400 + "2.5", "0.000000000001e-999999999", "1e999999999", "0e999999999"]
     cells += ["4503599627370496.5", "4503599627370497.5", "-2.5", "0.5000000000000000001", "922337203685477580.7e1"]
+    cells += ["1200.50000000000000000001", "1201.49999999999999999999", "-1200.5" + "0" * 40 + "1", "1200.5" + "0" * 40]
+    cells += ["0.4" + "9" * 30, "-0.5" + "0" * 30 + "1", " 1.20149999999999999999999e3 ", f"{2**63 - 1}.4{'9' * 30}"]
     cells += ["".join(rng.choices("0123456789.5e+- dNa", k=rng.randrange(8))) for _ in range(2000)]
     assert read_cells(spark, "close", cells) == [plain_number(cell, whole=False) for cell in cells]
     assert read_cells(spark, "volume", cells) == [plain_number(cell, whole=True) for cell in cells]
