@@ -17,6 +17,18 @@ class BrokenKey(QuotemillError):
     """Rows offered to a keyed table have a null or repeated key."""
 
 
+class ColumnMismatch(QuotemillError):
+    """Rows offered to a table have other columns than it has."""
+
+
+class OverlappingWrite(QuotemillError):
+    """Another job changed a table after this one had read it. Nothing was published; run the job again."""
+
+
+class RowsDiffer(QuotemillError):
+    """What a job wrote is not what it meant to write."""
+
+
 class QualityGateFailed(QuotemillError):
     """At least one hard quality check failed."""
 

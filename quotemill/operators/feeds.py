@@ -18,6 +18,7 @@ from quotemill.schemas import BAR_COLUMNS
 # A run keeps the bars from this many days before its run day through the run day.
 LOOKBACK_DAYS = 120
 
+FEED_COLUMNS = ("feed_id", "run_id", "ticker", "header_levels", "bar_lines")
 POSITION_COLUMNS = tuple(f"{name}_pos" for name in BAR_COLUMNS)
 
 _COLUMN_NAMES = """transform(
@@ -69,13 +70,17 @@ def feed_layouts(feeds: DataFrame) -> DataFrame:
     )
 
 
+def _line_count() -> Column:
+    return F.expr("ifnull(array_size(bar_lines), 0)")
+
+
 def has_lines() -> Column:
-    return F.expr("ifnull(array_size(bar_lines), 0) > 0")
+    return _line_count() > 0
 
 
 def feed_verdicts(feeds: DataFrame) -> DataFrame:
-    """One row per feed. ``reason`` says why it cannot be used, if so; ``missing`` lists the columns it lacks."""
-    headers = feeds.select("feed_id", "run_id", "ticker", "header_levels", has_lines().alias("has_lines")).distinct()
+    """One row per feed: the ``reason`` if it cannot be used, the columns ``missing``, and its ``column_names``."""
+    headers = feeds.select("feed_id", "run_id", "ticker", "header_levels", _line_count().alias("n_lines")).distinct()
     unfound = ", ".join(f"if({name}_pos IS NULL, '{name}', NULL)" for name in BAR_COLUMNS)
     return (
         with_column_positions(headers)
@@ -84,8 +89,10 @@ def feed_verdicts(feeds: DataFrame) -> DataFrame:
             "run_id",
             "symbol",
             "feed_id",
-            "CASE WHEN NOT has_lines THEN 'no_data' WHEN unfound != '' THEN 'missing_columns' END AS reason",
-            "CASE WHEN has_lines AND unfound != '' THEN unfound END AS missing",
+            "CASE WHEN n_lines = 0 THEN 'no_data' WHEN unfound != '' THEN 'missing_columns' END AS reason",
+            "CASE WHEN n_lines > 0 AND unfound != '' THEN unfound END AS missing",
+            "concat_ws(',', column_names) AS column_names",
+            "n_lines",
         )
     )
 
@@ -96,7 +103,7 @@ def rejected_feeds(runs: DataFrame, feeds: DataFrame) -> DataFrame:
         requests_of(runs)
         .join(feed_verdicts(feeds), ["run_id", "symbol"], "left")
         .where("feed_id IS NULL OR reason IS NOT NULL")
-        .selectExpr("run_id", "symbol", "feed_id", "ifnull(reason, 'no_data') AS reason", "missing")
+        .selectExpr("run_id", "symbol", "feed_id", "ifnull(reason, 'no_data') AS reason", "missing", "column_names")
     )
 
 
@@ -121,8 +128,9 @@ def dead_tickers(runs: DataFrame, feeds: DataFrame) -> DataFrame:
 def requested_feeds(runs: DataFrame, feeds: DataFrame) -> DataFrame:
     """Each feed that one of ``runs`` asked for, once, with its ``symbol`` and ``run_date``."""
     requests = requests_of(runs).select("run_id", "symbol", "run_date")
-    answers = feeds.select("feed_id", "run_id", "ticker", "header_levels", "bar_lines").dropDuplicates(["feed_id"])
-    return answers.withColumn("symbol", symbol_of("ticker")).join(requests, ["run_id", "symbol"])
+    answers = feeds.select(*FEED_COLUMNS).withColumn("symbol", symbol_of("ticker"))
+    # Deliveries of a feed agree on the join's key, so they meet without a second shuffle of their lines.
+    return answers.join(requests, ["run_id", "symbol"]).dropDuplicates(["run_id", "symbol", "feed_id"])
 
 
 def feed_lines(requested: DataFrame) -> DataFrame:
@@ -150,3 +158,28 @@ def conform_bars(requested: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Da
     """The :func:`feed_lines` that have no malformed cell and lie in their run's look-back, typed."""
     well_formed = feed_lines(requested).where(first_malformed_column().isNull())
     return well_formed.withColumns(typed_cells(BAR_COLUMNS)).where(in_lookback(lookback_days)).drop("run_date")
+
+
+def line_accounts(runs: DataFrame, feeds: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """For each request, its feeds' lines and how many were skipped with their feed, malformed, outside or saved.
+
+    ``skipped_header`` holds the column names of its first skipped feed.
+    """
+    malformed = first_malformed_column().isNotNull()
+    judged = feed_lines(requested_feeds(runs, feeds)).withColumns({"malformed": malformed, **typed_cells(["date"])})
+    outcomes = judged.groupBy("feed_id").agg(
+        F.count_if("malformed").alias("n_malformed"),
+        F.count_if(~F.col("malformed") & in_lookback(lookback_days)).alias("n_saved"),
+    )
+    counts = ["n_lines", "n_skipped", "n_malformed", "n_outside", "n_saved"]
+    answered = (
+        feed_verdicts(feeds)
+        .join(outcomes, "feed_id", "left")
+        .selectExpr("*", "if(missing IS NULL, 0, n_lines) AS n_skipped", "n_lines - n_malformed - n_saved AS n_outside")
+        .groupBy("run_id", "symbol")
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.expr("min_by(column_names, feed_id) FILTER (WHERE n_skipped > 0) AS skipped_header"),
+        )
+    )
+    return requests_of(runs).select("run_id", "symbol").join(answered, ["run_id", "symbol"], "left").fillna(0, counts)

@@ -1,4 +1,4 @@
-"""Ways to end up with one row per key."""
+"""Ways to end up with one row per key, or with rows in the order of their key."""
 
 from collections.abc import Sequence
 
@@ -20,3 +20,10 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
     order = F.coalesce(version, F.lit(-(2**63)))
     values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in (*key, version)]
     return rows.groupBy(*key).agg(F.max(version).alias(version), *values).select(rows.columns)
+
+
+def in_key_order(rows: DataFrame, key: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Sort the whole table with nulls last. A ``row_id`` lets one key's repeats span tasks, and is dropped."""
+    order = [F.asc_nulls_last(name) for name in (*key, "row_id") if name in rows.columns]
+    ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order) if parts else rows.orderBy(*order)
+    return ordered.drop("row_id")

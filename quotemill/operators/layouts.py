@@ -23,17 +23,20 @@ def require_columns(table: DataFrame, *names: str) -> None:
         raise MissingInput(f"the price table has no {' or '.join(absent)} column; it has {table.columns}")
 
 
-def _first_present(table: DataFrame, names: Sequence[str]) -> str | None:
-    return next((name for name in names if name in table.columns), None)
+def chosen_columns(table: DataFrame) -> dict[str, str]:
+    """The table's own name for those of ``date``, ``ticker``, ``close`` and ``ret_1d`` that it has."""
+    accepted = {"date": ["date"], "ticker": TICKER_NAMES, "close": CLOSE_NAMES, "ret_1d": ["ret_1d"]}
+    present = {role: [name for name in names if name in table.columns] for role, names in accepted.items()}
+    return {role: names[0] for role, names in present.items() if names}
 
 
 def standard_columns(table: DataFrame) -> DataFrame:
     """``date``, and those of ``ticker``, ``close``, ``ret_1d`` and ``row_id`` that the table has under some name."""
     require_columns(table, "date")
-    columns = {"date": F.col("date").cast("date")}
-    if ticker := _first_present(table, TICKER_NAMES):
+    chosen, columns = chosen_columns(table), {"date": F.col("date").cast("date")}
+    if ticker := chosen.get("ticker"):
         columns["ticker"] = F.col(ticker).cast("string")
-    if close := _first_present(table, CLOSE_NAMES):
+    if close := chosen.get("close"):
         columns["close"] = finite(F.col(close).cast("double"))
     if "ret_1d" in table.columns:
         columns["ret_1d"] = finite(F.col("ret_1d").cast("double"))

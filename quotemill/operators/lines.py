@@ -8,37 +8,39 @@ from quotemill.functions.cells import first_malformed_column, is_missing, typed_
 from quotemill.schemas import BAR_COLUMNS, SNAPSHOT_COLUMNS
 
 MISSING_KEY = "missing_key"
-REJECTED_COLUMNS = ("snapshot_date", "defect", "cells")
+BROKEN_LINE = "malformed_line"
+REJECTED_COLUMNS = ("snapshot_date", "defect", "file", "raw_line")
 
 # 2**14 registers give the distinct-count sketches a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
 def classify_lines(lines: DataFrame, require_key: bool = False) -> DataFrame:
-    """Type every line, and give those that cannot be loaded a ``defect`` and their original ``cells``.
+    """Type every line, and give those that cannot be loaded a ``defect``, their ``file`` and their ``raw_line``.
 
-    The defect is ``malformed_<column>``; ``malformed_line`` if the reader left text in ``broken_line``;
-    or, with ``require_key``, ``missing_key``.
+    The defect is ``malformed_<column>``; ``malformed_line`` if the reader found the line broken; or, with
+    ``require_key``, ``missing_key``. Lines that come from a table have no file, and their cells joined as text.
     """
     defects = [F.concat(F.lit("malformed_"), first_malformed_column())]
-    original = F.array(*SNAPSHOT_COLUMNS)
-    if "broken_line" in lines.columns:
-        broken = F.col("broken_line").isNotNull()
-        defects.insert(0, F.when(broken, "malformed_line"))
-        original = F.when(broken, F.array("broken_line")).otherwise(original)
+    if "is_broken" in lines.columns:
+        defects.insert(0, F.when(F.col("is_broken"), BROKEN_LINE))
+        origin = {"file": F.col("file"), "raw_line": F.col("raw_line")}
+    else:
+        origin = {"file": F.lit(None).cast("string"), "raw_line": F.array_join(F.array(*SNAPSHOT_COLUMNS), ",", "")}
     if require_key:
         defects.append(F.when(is_missing("date") | is_missing("symbol"), MISSING_KEY))
+    evidence = {name: F.when(F.col("defect").isNotNull(), value) for name, value in origin.items()}
     return (
         lines.withColumn("defect", F.coalesce(*defects))
-        .withColumns({"cells": F.when(F.col("defect").isNotNull(), original), **typed_cells(SNAPSHOT_COLUMNS)})
+        .withColumns(evidence | typed_cells(SNAPSHOT_COLUMNS))
         .select(*SNAPSHOT_COLUMNS, *REJECTED_COLUMNS)
     )
 
 
 def well_formed_bars(lines: DataFrame) -> DataFrame:
     """The lines without a malformed cell, typed. Repeats, null keys and other columns stay."""
-    if "broken_line" in lines.columns:
-        lines = lines.where(F.col("broken_line").isNull()).drop("broken_line")
+    if "is_broken" in lines.columns:
+        lines = lines.where("NOT is_broken").drop("is_broken", "raw_line", "file")
     return lines.where(first_malformed_column().isNull()).withColumns(typed_cells(SNAPSHOT_COLUMNS))
 
 

@@ -30,7 +30,7 @@ def newest_bars(landed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 def newest_lines(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The :func:`newest_bars` of text lines and, from the same pass, the distinct lines that have a ``defect``."""
     rows = classify_lines(lines, require_key=True)
-    return greatest_per_key(rows, [*BAR_KEY, "defect", "cells"], [*PRECEDENCE, *also])
+    return greatest_per_key(rows, [*BAR_KEY, "defect", "file", "raw_line"], [*PRECEDENCE, *also])
 
 
 def _sightings(landed: DataFrame) -> DataFrame:

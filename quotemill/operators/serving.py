@@ -1,13 +1,15 @@
 """Summaries, latest cross-sections and histories for people who read the warehouse."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite, relative_change
+from quotemill.operators.keys import in_key_order
 from quotemill.operators.ranking import with_overall_position
 from quotemill.operators.returns import with_row_returns
 from quotemill.operators.slicing import nulls_last
 from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY
+from quotemill.session import materialize
 
 HISTORY_COLUMNS = ("date", "ticker", "close", "ret_1d", *FEATURE_COLUMNS)
 
@@ -36,9 +38,15 @@ def latest_date(table: DataFrame) -> DataFrame:
     return table.agg(F.max("date").alias("max_date"))
 
 
+def last_day(table: DataFrame) -> Column:
+    """The table's last date as a literal, which a filter can hand to the scan."""
+    [(day,)] = latest_date(table).select(F.unix_date("max_date")).collect()
+    return F.date_from_unix_date(F.lit(day))
+
+
 def on_latest_date(table: DataFrame) -> DataFrame:
     """The rows on the last date of the whole table; tickers that end earlier do not appear."""
-    return table.where(F.col("date") == latest_date(table).scalar())
+    return table.where(F.col("date") == last_day(table))
 
 
 def with_served_returns(prices: DataFrame) -> DataFrame:
@@ -50,20 +58,21 @@ def latest_prices(prices: DataFrame) -> DataFrame:
     """Close and return on the table's last date.
 
     Without stored returns, all that matters of a ticker's history is its last row before that date, which
-    an aggregate finds without shuffling the history.
+    one aggregate finds along with the latest rows, without shuffling the history.
     """
     if "ret_1d" in prices.columns:
         return on_latest_date(prices)
-    last_date = latest_date(prices).scalar()
-    predecessors = (
-        prices.where(F.col("date") < last_date)
-        .groupBy("ticker")
-        .agg(F.max(nulls_last(["date", "close"])).alias("last_row"))
-        .select("ticker", "last_row.date", "last_row.close")
+    is_latest = F.col("date") == last_day(prices)
+    row_id = F.col("row_id") if "row_id" in prices.columns else F.lit(0)
+    # A ticker's earlier rows form one group, and each of its latest rows forms its own.
+    needed = materialize(
+        prices.where("date IS NOT NULL")
+        .groupBy("ticker", F.when(is_latest, row_id).alias("row_id"), F.when(is_latest, F.col("close")))
+        .agg(F.max(nulls_last(["date", "close"])).alias("last_row"), F.count_if(is_latest).alias("copies"))
+        .selectExpr("last_row.date", "ticker", "last_row.close", "row_id", "explode(sequence(1, greatest(copies, 1)))")
+        .drop("col")
     )
-    latest = prices.where(F.col("date") == last_date).withColumn("is_latest", F.lit(True))
-    both = latest.unionByName(predecessors, allowMissingColumns=True)
-    return with_row_returns(both, "ticker").where("is_latest").drop("is_latest")
+    return with_row_returns(needed, "ticker").where("row_id IS NOT NULL")
 
 
 def price_feature_history(prices: DataFrame, features: DataFrame) -> DataFrame:
@@ -73,8 +82,7 @@ def price_feature_history(prices: DataFrame, features: DataFrame) -> DataFrame:
 
 def in_display_order(rows: DataFrame) -> DataFrame:
     """Sort by ticker and date. The further keys let Spark split one key's repeats between tasks."""
-    order = [F.asc_nulls_last(name) for name in ("ticker", "date", "close", "row_id") if name in rows.columns]
-    return rows.orderBy(*order).drop("row_id")
+    return in_key_order(rows, ["ticker", "date", "close"])
 
 
 def list_tickers(prices: DataFrame) -> DataFrame:

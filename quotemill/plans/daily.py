@@ -24,6 +24,10 @@ class DailyReport:
     latest_day: DataFrame
 
 
+def last_run_day(runs: DataFrame) -> datetime.date:
+    return runs.agg(F.max("run_date")).first()[0] or datetime.date.today()
+
+
 def run_daily(
     warehouse: Warehouse, runs: DataFrame, feeds: DataFrame, landing_dir: Folder, as_of: datetime.date | None = None
 ) -> DailyReport:
@@ -36,5 +40,5 @@ def run_daily(
     ingest = ingest_snapshots(warehouse, runs, feeds, landing_dir)
     prices = build_warehouse(warehouse, landing_dir, newest_wins=True)
     recent_features = build_features(warehouse)
-    quality = run_quality_gate(warehouse, as_of or runs.agg(F.max("run_date")).first()[0] or datetime.date.today())
+    quality = run_quality_gate(warehouse, as_of or last_run_day(runs))
     return DailyReport(ingest, prices, recent_features, quality, Dashboard(warehouse).latest_day())

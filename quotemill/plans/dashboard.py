@@ -41,7 +41,7 @@ class Dashboard:
 
     def latest_day(self) -> DataFrame:
         """The latest prices together with the features stored for that same date."""
-        features = self._features.where(F.col("date") == self.latest_date().scalar())
+        features = self._features.where(F.col("date") == serving.last_day(self._prices))
         return self._with_features(serving.latest_prices(self._prices), features)
 
     def history(self) -> DataFrame:

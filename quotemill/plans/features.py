@@ -6,26 +6,41 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from quotemill.errors import ColumnMismatch
 from quotemill.operators.incremental import affected_features, changed_histories, first_changes
-from quotemill.operators.indicators import compute_features
+from quotemill.operators.indicators import compute_features, momentum
 from quotemill.operators.keys import latest_per_key
 from quotemill.operators.serving import recent_features
 from quotemill.plans.prices import apply_revisions, load_prices, pending_revisions
 from quotemill.plans.primary_keys import key_faults, require_sound_keys
 from quotemill.plans.reports import as_text
-from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY, FEATURES, PENDING_CHANGES, REFUSED_BATCHES
+from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY, FEATURES, PENDING_CHANGES, REFUSED_BATCHES, WIDE_FEATURES
 from quotemill.session import computed_once
 from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Columns in which jobs note where a feature row came from.
+_BOOKKEEPING = ("last_batch_id", "last_update_id")
+
+
+def feature_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in (*FEATURE_KEY, *_BOOKKEEPING)]
+
 
 def upsert_features(warehouse: Warehouse, updates: DataFrame, table: str = FEATURES) -> None:
     """Overwrite the rows that ``updates`` match, even with nulls, insert the new ones and keep the rest.
 
-    Updates with a null or repeated key are refused before anything is written. That check needs only the
-    keys, so Spark does not compute the values for it.
+    Updates are refused before anything is written if their feature columns differ from the table's, or if they
+    have a null or repeated key. That check needs only the keys, so Spark does not compute the values for it.
     """
+    offered = feature_columns(updates)
+    if warehouse.exists(table):
+        stored = feature_columns(warehouse.read(table, months=()))
+    else:
+        stored = FEATURE_COLUMNS if table == FEATURES else offered
+    if set(offered) != set(stored):
+        raise ColumnMismatch(f"{table} holds {', '.join(stored)}, but the updates have {', '.join(offered)}")
     months = require_sound_keys(updates, f"the updates to {table}")
     warehouse.merge(table, updates, FEATURE_KEY, update_months=months)
 
@@ -41,6 +56,22 @@ def build_features(warehouse: Warehouse, table: str = FEATURES, **windows: int)
     return recent
 
 
+def backfill_momentum(warehouse: Warehouse, lookback: int, table: str = WIDE_FEATURES) -> DataFrame:
+    """Publish, and return, the stored features with one more column, ``momentum_<lookback>d``, as a wider ``table``.
+
+    It has exactly the feature table's keys and values, and that table stays as it is. Bars without a stored row
+    still count in the look-back.
+    """
+    stored, prices, name = warehouse.read(FEATURES), load_prices(warehouse), f"momentum_{lookback}d"
+    if table == FEATURES or name in stored.columns:
+        raise ColumnMismatch(f"{name} must be new, and go to another table than {FEATURES}")
+    require_sound_keys(prices, "the price table")
+    added = prices.select(*FEATURE_KEY, momentum(lookback).alias(name))
+    wider = stored.select(*FEATURE_KEY, *feature_columns(stored)).join(added, list(FEATURE_KEY), "left")
+    warehouse.replace(table, wider.sortWithinPartitions("ticker", "date"))
+    return warehouse.read(table)
+
+
 def refresh_changed_features(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Merge landed lines into the fact table, upsert only the features that this can affect, and return those.
 

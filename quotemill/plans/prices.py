@@ -1,12 +1,14 @@
 """Building, updating and finding the raw and fact price tables."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.errors import MalformedRows, MissingInput
+from quotemill.operators.keys import in_key_order
 from quotemill.operators.layouts import canonical_prices
 from quotemill.operators.lines import MISSING_KEY, REJECTED_COLUMNS, classify_lines, keyed_bars
 from quotemill.operators.restatements import BAR_KEY, UNCHANGED, newest_bars, newest_lines, revised_bars
@@ -18,13 +20,20 @@ from quotemill.schemas import FACT_PRICES, RAW_PRICES, REJECTED_ROWS, SNAPSHOT_C
 from quotemill.session import computed_once, materialize
 from quotemill.sources.files import Folder
 from quotemill.sources.snapshots import read_snapshots
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import Warehouse, with_row_ids
 
 log = logging.getLogger(__name__)
 
 FACT_COLUMNS = ("symbol", "date", "close", "volume", "ret_1d")
 
 
+@dataclass(frozen=True)
+class LoadReport:
+    lines: int
+    loaded: int
+    set_aside: int
+
+
 @dataclass(frozen=True)
 class WarehouseReport:
     total_rows: int
@@ -33,36 +42,46 @@ class WarehouseReport:
     preview: list[Row]
 
 
-def price_table(warehouse: Warehouse, row_ids: bool = False) -> DataFrame:
+def price_table_name(warehouse: Warehouse) -> str:
     """The fact table, or else the raw table."""
     for name in (FACT_PRICES, RAW_PRICES):
         if warehouse.exists(name):
-            return warehouse.read(name, row_ids)
+            return name
     raise MissingInput(f"the warehouse has neither {FACT_PRICES} nor {RAW_PRICES}; build it first")
 
 
+def price_table(warehouse: Warehouse, row_ids: bool = False) -> DataFrame:
+    return warehouse.read(price_table_name(warehouse), row_ids)
+
+
 def load_prices(warehouse: Warehouse) -> DataFrame:
     """``(date, ticker, close, ret_1d)``, whichever price table and column names the warehouse has."""
     return canonical_prices(price_table(warehouse))
 
 
-def build_raw_prices(warehouse: Warehouse, lines: DataFrame, strict: bool = False, newest_wins: bool = False) -> None:
+def build_raw_prices(
+    warehouse: Warehouse, lines: DataFrame, strict: bool = False, newest_wins: bool = False
+) -> LoadReport:
     """Replace the raw table with the typed ``lines``, and ``raw.rejected_rows`` with those set aside.
 
-    With ``strict``, a malformed line fails the load and both tables stay as they were. With ``newest_wins``,
-    each symbol and date keeps only its newest bar, and lines without a key are set aside too.
+    The raw table is stored in the order of symbol and date. With ``strict``, a malformed line fails the load and
+    both tables stay as they were. With ``newest_wins``, each symbol and date keeps only its newest bar, lines
+    without a key are set aside too, and the report counts what is left after that.
     """
     rows = newest_lines(lines, also=["open", "high", "low"]) if newest_wins else classify_lines(lines)
-    # One pass over the text fills the folders of both tables.
-    staged = warehouse.stage(RAW_PRICES, rows.withColumn("set_aside", F.col("defect").isNotNull()), ["set_aside"])
-    loaded, set_aside = staged / "set_aside=false", staged / "set_aside=true"
-
-    if strict and set_aside.exists():
-        malformed = warehouse.spark.read.parquet(str(set_aside)).where(F.col("defect") != MISSING_KEY).count()
-        if malformed:
+    # Sorting reads its input twice, first to find the ranges, and parsing is the costly part.
+    with computed_once(rows) as parsed:
+        counts = Counter(dict(parsed.groupBy("defect").count().collect()))
+        report = LoadReport(counts.total(), counts[None], counts.total() - counts[None])
+        rejected = parsed.where("defect IS NOT NULL").select(*REJECTED_COLUMNS)
+        set_aside = warehouse.stage(REJECTED_ROWS, rejected)
+        if strict and (malformed := report.set_aside - counts[MISSING_KEY]):
             raise MalformedRows(f"{malformed} lines are malformed; they are listed in {set_aside}")
-    for name, folder, columns in ((REJECTED_ROWS, set_aside, REJECTED_COLUMNS), (RAW_PRICES, loaded, SNAPSHOT_COLUMNS)):
-        warehouse.publish(name, [folder] if folder.exists() else [], rows.select(*columns).schema)
+        warehouse.publish(REJECTED_ROWS, [set_aside], rejected.schema)
+        loaded = with_row_ids(parsed).where("defect IS NULL").select(*SNAPSHOT_COLUMNS, "row_id")
+        warehouse.replace(RAW_PRICES, in_key_order(loaded, BAR_KEY))
+    log.info("read %d lines: %d loaded, %d set aside", report.lines, report.loaded, report.set_aside)
+    return report
 
 
 def build_fact_prices(warehouse: Warehouse, unique_keys: bool = False) -> None:
@@ -85,14 +104,12 @@ def build_warehouse(
     Snapshots overlap. By default every copy of a bar is kept, so that the quality gate sees what was
     delivered; the feature job needs ``newest_wins``. Prices are not rescaled between snapshots.
     """
-    build_raw_prices(warehouse, read_snapshots(warehouse.spark, landing_dir), strict, newest_wins)
+    load = build_raw_prices(warehouse, read_snapshots(warehouse.spark, landing_dir), strict, newest_wins)
     build_fact_prices(warehouse, unique_keys=newest_wins)
 
     fact = warehouse.read(FACT_PRICES)
     [summary] = warehouse_summary(fact).collect()
-    report = WarehouseReport(
-        summary.total_rows, summary.symbols, warehouse.read(REJECTED_ROWS).count(), preview_prices(fact).collect()
-    )
+    report = WarehouseReport(summary.total_rows, summary.symbols, load.set_aside, preview_prices(fact).collect())
     log.info("loaded %d rows of %d symbols; the first: %s", report.total_rows, report.symbols, as_text(report.preview))
     if report.rows_set_aside:
         log.warning("set %d rows aside in %s", report.rows_set_aside, REJECTED_ROWS)

@@ -2,7 +2,7 @@
 
 import datetime
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from quotemill.errors import QualityGateFailed
 from quotemill.functions.weekdays import business_days_between
 from quotemill.operators.coverage import HAS_WEEKDAYS, MAX_BUSINESS_DAYS, worst_gaps
-from quotemill.operators.layouts import standard_columns
+from quotemill.operators.layouts import chosen_columns, standard_columns
 from quotemill.operators.quality import FEATURE_NULL_CHECKS, feature_nulls, null_totals, ticker_profiles
-from quotemill.plans.prices import price_table
+from quotemill.plans.prices import price_table_name
 from quotemill.plans.reports import as_text
 from quotemill.schemas import FEATURES
 from quotemill.session import computed_once
@@ -40,10 +40,14 @@ class Check(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityReport:
+    """``table`` is the warehouse table that was checked, and ``columns`` says which column stood for what."""
+
     checks: list[Check]
     first_date: datetime.date | None
     last_date: datetime.date | None
     worst_gaps: list[Row]
+    columns: dict[str, str]
+    table: str | None = None
 
     @property
     def failures(self) -> list[Check]:
@@ -125,7 +129,7 @@ def check_quality(
     if features is not None and FEATURE_NULL_CHECKS.keys() & set(features.columns):
         values |= feature_nulls(features).collect()[0].asDict()
     checks = (_panel_checks if is_panel else _series_checks)(values) + [_hard(FRESHNESS, values, max_days)]
-    return QualityReport(checks, totals.first_date, totals.last_date, gaps)
+    return QualityReport(checks, totals.first_date, totals.last_date, gaps, chosen_columns(table))
 
 
 def run_quality_gate(
@@ -133,7 +137,9 @@ def run_quality_gate(
 ) -> QualityReport:
     """Check the warehouse's price and feature tables. With ``enforce``, a failed verdict raises."""
     features = warehouse.read(FEATURES) if warehouse.exists(FEATURES) else None
-    report = check_quality(price_table(warehouse), features, as_of, max_days)
+    table = price_table_name(warehouse)
+    report = replace(check_quality(warehouse.read(table), features, as_of, max_days), table=table)
+    log.info("checked %s with the columns %s", table, report.columns)
     log.info("prices run from %s to %s", report.first_date, report.last_date)
     log.info("the tickers that lack the most weekdays: %s", as_text(report.worst_gaps))
     for check in (*report.checks, report.verdict):

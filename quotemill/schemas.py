@@ -7,6 +7,11 @@ FACT_PRICES = "core.fct_prices_daily"
 FEATURES = "core.feat_equity_daily"
 PENDING_CHANGES = "core.pending_feature_changes"
 REFUSED_BATCHES = "core.refused_feature_batches"
+WIDE_FEATURES = "core.feat_equity_wide"
+LOAD_AUDIT = "core.load_audit"
+REPLAYED_RUNS = "core.replayed_runs"
+PORTFOLIO_HOLDINGS = "core.portfolio_holdings"
+PORTFOLIO_HISTORY = "core.portfolio_history"
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 BAR_COLUMNS = ("date", *PRICE_COLUMNS, "volume")

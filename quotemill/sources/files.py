@@ -1,11 +1,14 @@
 """Folders and small files on any storage that Spark can reach."""
 
+import codecs
 import copy
 import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+_LINE_BYTES = 4096
+
 
 class Location:
     """A path on a Hadoop-compatible file system, opened with the session's credentials."""
@@ -36,6 +39,24 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def data_files(self) -> list["Location"]:
+        """This file, or the files in this folder that Spark's readers do not pass over."""
+        return [self / name for name in self.names() if name[0] not in "._"] if self.is_folder() else [self]
+
+    def size(self) -> int:
+        """The bytes in this file, or in and below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def first_line(self) -> str | None:
+        """The first line that is not blank, without a byte order mark."""
+        stream, start = self._fs.open(self._path), b""
+        try:
+            while len(start.splitlines()) < 2 and (more := stream.readNBytes(_LINE_BYTES)):
+                start = (start + more).removeprefix(codecs.BOM_UTF8).lstrip()
+        finally:
+            stream.close()
+        return start.splitlines()[0].decode(errors="replace") if start else None
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -51,7 +72,14 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        draft.move_to(self)
+        if self._fs.getScheme() != "file":
+            draft.move_to(self)
+            return
+        # A local rename would overwrite a file that another job has just made, whereas a link fails.
+        try:
+            os.link(draft._path.toUri().getPath(), self._path.toUri().getPath())
+        finally:
+            self._fs.delete(draft._path, False)
 
     def move_to(self, target: "Location") -> None:
         """Rename to a name that is still free."""
@@ -66,7 +94,7 @@ Folder = str | os.PathLike | Location
 
 
 class TemporaryFolder(Location):
-    """A newly made folder with a random name, and the only kind of path that this package ever removes.
+    """A newly made folder with a random name, and the only kind of folder that this package ever removes.
 
     It goes away at the end of its ``with`` block, or else when the application ends.
     """

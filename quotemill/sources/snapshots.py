@@ -1,21 +1,27 @@
 """The landing area of dated CSV snapshots.
 
-A snapshot is either one file or a folder of numbered revisions, of which only the last counts::
+A snapshot that another tool landed is one file, or a folder of files, whose name ends in ``.csv``. One that this
+package wrote is a folder of numbered revisions, of which only the last counts::
 
-    equity_prices_20241220.csv
+    equity_prices_20241223.csv
     equity_prices_20241223/revision-000002/part-*.csv
 
-A rerun replaces a snapshot by adding a revision, which appears all at once and deletes nothing. Text
-after the day, as in ``equity_prices_20241223_desk``, names a separate snapshot of the same day.
+These two are separate snapshots of the same day, as is ``equity_prices_20241223_desk``. A rerun replaces its own
+snapshot by adding a revision, which appears all at once and deletes nothing. Every row is one line, so in revisions
+the line breaks and percent signs within cells are percent-encoded.
 """
 
 import datetime
+import itertools
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.errors import MissingInput
 from quotemill.schemas import SNAPSHOT_COLUMNS
+from quotemill.sources.csv_lines import read_csv_lines
 from quotemill.sources.files import Folder, Location, TemporaryFolder
 
 PREFIX = "equity_prices_"
@@ -26,6 +32,8 @@ _COMPLETE = "_SUCCESS"
 # Standard CSV quoting, with white space kept because it is part of a symbol.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_ENCODING = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+
 
 def _revisions(snapshot: Location) -> list[str]:
     return [name for name in snapshot.names() if name.startswith(_REVISION)]
@@ -42,6 +50,8 @@ def _add_revision(snapshot: Location, files: Location) -> None:
 def publish_snapshots(rows: DataFrame, landing_dir: Folder, suffix: str = "") -> list[datetime.date]:
     """Write one snapshot per ``snapshot_date`` in a single job, and return the days written."""
     landing = Location(rows.sparkSession, landing_dir)
+    types = dict(rows.dtypes)
+    rows = rows.withColumns({name: cell for name, cell in _replaced(_ENCODING).items() if types[name] == "string"})
     with TemporaryFolder(rows.sparkSession, landing / "_drafts") as folder:
         draft = folder / "days"
         rows.select(*SNAPSHOT_COLUMNS, "snapshot_date").write.partitionBy("snapshot_date").csv(str(draft), **_CSV)
@@ -61,31 +71,47 @@ def write_snapshots(bars: DataFrame, landing_dir: Folder, suffix: str = "") -> l
     return publish_snapshots(bars.repartitionByRange(*order, *spread).sortWithinPartitions(*order), landing_dir, suffix)
 
 
-def snapshot_paths(spark: SparkSession, landing_dir: Folder) -> list[str]:
-    """The current file or revision of every snapshot. Revisions supersede a file of the same name."""
-    landing = Location(spark, landing_dir)
-    names = [name for name in landing.names() if name.startswith(PREFIX)]
-    current = {name.removesuffix(".csv"): landing / name for name in names if name.endswith(".csv")}
-    for name in (name for name in names if not name.endswith(".csv")):
+def current_snapshots(spark: SparkSession, landing_dir: Folder) -> tuple[list[Location], list[Location]]:
+    """The snapshots that other tools landed, and the last complete revision of each that this package wrote."""
+    landing, landed, written = Location(spark, landing_dir), [], []
+    for name in (name for name in landing.names() if name.startswith(PREFIX)):
+        if name.endswith(".csv"):
+            landed.append(landing / name)
+            continue
         revisions = (landing / name / revision for revision in reversed(_revisions(landing / name)))
-        if last := next((revision for revision in revisions if (revision / _COMPLETE).exists()), None):
-            current[name] = last
-    return [str(path) for path in current.values()]
+        written += itertools.islice((revision for revision in revisions if (revision / _COMPLETE).exists()), 1)
+    return landed, written
 
 
 def read_snapshots(spark: SparkSession, landing_dir: Folder) -> DataFrame:
-    """The text cells of all snapshots, with the ``snapshot_date`` that their names give.
-
-    A file with another header fails the read. A line with too few or too many cells is kept whole in
-    ``broken_line``.
-    """
-    paths = snapshot_paths(spark, landing_dir)
-    if not paths:
+    """The lines of all snapshots as :func:`read_csv_lines` gives them, with the ``snapshot_date`` of their names."""
+    landed, written = current_snapshots(spark, landing_dir)
+    if not landed and not written:
         raise MissingInput(f"there is no {PREFIX}* snapshot in {landing_dir}; ingest some feeds first")
-    schema = ", ".join(f"{name} string" for name in (*SNAPSHOT_COLUMNS, "broken_line"))
-    lines = spark.read.csv(
-        paths, schema, enforceSchema=False, multiLine=True, columnNameOfCorruptRecord="broken_line", **_CSV
-    )
-    digits = f"left(substring_index(_metadata.file_path, '/{PREFIX}', -1), 8)"
+
+    def read(snapshots: list[Location]) -> DataFrame:
+        return read_csv_lines(spark, [file for one in snapshots for file in one.data_files()], SNAPSHOT_COLUMNS)
+
+    kinds = [read(landed)] if landed else []
+    if written:
+        decoding = [(code, character) for character, code in reversed(_ENCODING)]
+        kinds.append(read(written).withColumns(_replaced(decoding, only_if="contains(raw_line, '%')")))
+    digits = f"left(substring_index(file, '/{PREFIX}', -1), 8)"
     dashed = f"overlay(overlay({digits}, '-', 7, 0), '-', 5, 0)"
-    return lines.withColumn("snapshot_date", F.expr(f"try_cast({dashed} AS date)"))
+    return reduce(DataFrame.union, kinds).withColumn("snapshot_date", F.expr(f"try_cast({dashed} AS date)"))
+
+
+def written_for(days: Sequence[datetime.date]) -> Column:
+    """Whether a line of :func:`read_snapshots` is in the snapshot, without a suffix, that was written for a day."""
+    return F.regexp_extract("file", rf"/([^/]*)/{_REVISION}\d+/[^/]*$", 1).isin([_name(day) for day in days])
+
+
+def _name(day: datetime.date) -> str:
+    return f"{PREFIX}{day.year:04}{day:%m%d}"
+
+
+def _replaced(steps: Sequence[tuple[str, str]], only_if: str = "true") -> dict[str, Column]:
+    def replaced(name: str) -> str:
+        return reduce(lambda text, step: f"replace({text}, {step[0]!r}, {step[1]!r})", steps, name)
+
+    return {name: F.expr(f"if({only_if}, {replaced(name)}, {name})") for name in SNAPSHOT_COLUMNS}

@@ -7,9 +7,11 @@ write new folders, and then publish a small pointer file that lists the folders
     <root>/core/feat_equity_daily/versions/000000007.json
 
 Readers follow the highest pointer and see the old table or the new one, never a mix. Nothing is changed
-in place and nothing is deleted. A table must have only one writer at a time.
+in place and nothing is deleted. A change that builds on a version publishes the very next number, so of two
+that overlap, one fails instead of undoing the other.
 """
 
+import datetime
 import json
 import math
 import os
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.errors import MissingInput
+from quotemill.errors import MissingInput, OverlappingWrite
 from quotemill.operators.keys import latest_per_key
 from quotemill.session import scratch_folder, task_count
 from quotemill.sources.files import Folder, Location
@@ -31,7 +33,10 @@ from quotemill.sources.tables import empty_table
 # After this many appends, their folders are rewritten as one.
 APPENDS_PER_FOLDER = 64
 
-_MONTH = "stored_month"
+# Merged tables have a folder for each value of this column.
+MONTH = "stored_month"
+
+_DAY = "stored_day"
 _ROW_ID = "shiftleft(bigint(hash(_metadata.file_name)), 32) | _metadata.row_index"
 _ROWS_PER_FILE = 4_000_000
 
@@ -45,9 +50,18 @@ def rows_by_month(rows: DataFrame, date: str) -> Counter[int]:
     return Counter(dict(rows.groupBy(month_of(date)).count().collect()))
 
 
+def with_row_ids(stored: DataFrame) -> DataFrame:
+    """Add ``row_id``, which tells copies apart, to rows that come straight from Parquet files."""
+    return stored.withColumn("row_id", F.expr(_ROW_ID))
+
+
 def _may_hold(folder: str, months: Collection[int]) -> bool:
     label, _, month = folder.rpartition("/")[2].partition("=")
-    return label != _MONTH or int(month) in months
+    return label != MONTH or int(month) in months
+
+
+def _partitions(staged: Location) -> list[Location]:
+    return [staged / child for child in staged.names() if "=" in child]
 
 
 def _in_file_groups(rows: DataFrame, key: Sequence[str], date: str, sizes: Counter[int]) -> DataFrame:
@@ -61,9 +75,9 @@ def _in_file_groups(rows: DataFrame, key: Sequence[str], date: str, sizes: Count
         count = math.ceil(size / rows_per_file)
         ranges.append(f"{month}, struct({files} AS start, {count} AS count)")
         files += count
-    of_month = f"map({', '.join(ranges)})[{_MONTH}]"
+    of_month = f"map({', '.join(ranges)})[{MONTH}]"
     file = F.expr(f"{of_month}.start + pmod(hash({', '.join(key)}), {of_month}.count)") if files else F.lit(0)
-    return rows.withColumn(_MONTH, month_of(date)).withColumn("_file", file).repartitionById(max(files, 1), "_file")
+    return rows.withColumn(MONTH, month_of(date)).withColumn("_file", file).repartitionById(max(files, 1), "_file")
 
 
 @dataclass(frozen=True)
@@ -81,16 +95,13 @@ class Warehouse:
 
     Publishing a table also points a view in the session's catalog at it, so that it can be queried in SQL.
     ``catalog_prefix`` goes before the namespaces there and keeps warehouses that share a catalog apart;
-    ``None`` leaves the catalog alone. A merged table is split by month once it has ``split_from_rows`` rows.
+    ``None`` leaves the catalog alone.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: Folder, catalog_prefix: str | None = "", split_from_rows: int = 1_000_000
-    ):
+    def __init__(self, spark: SparkSession, root: Folder, catalog_prefix: str | None = ""):
         self.spark = spark
         self.root = Location(spark, root)
         self.catalog_prefix = catalog_prefix
-        self.split_from_rows = split_from_rows
         self._last_seen: dict[str, int] = {}
 
     @classmethod
@@ -99,7 +110,14 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), catalog_prefix=None)
 
     def exists(self, name: str) -> bool:
-        return self._current(name).number > 0
+        return self.version(name) > 0
+
+    def version(self, name: str) -> int:
+        """How often the table has been published."""
+        return self._current(name).number
+
+    def folders(self, name: str) -> list[str]:
+        return self._current(name).folders
 
     def table_names(self) -> list[str]:
         spaces = [space for space in self.root.names() if (self.root / space).is_folder()]
@@ -116,7 +134,7 @@ class Warehouse:
             raise MissingInput(f"table {name} does not exist in {self.root}")
         folders = [folder for folder in current.folders if months is None or _may_hold(folder, months)]
         rows = self._scan(folders, current.schema)
-        return rows.withColumn("row_id", F.expr(_ROW_ID)) if row_ids and folders else rows
+        return with_row_ids(rows) if row_ids and folders else rows
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
         """Write rows to a new folder, which no reader sees until it is published."""
@@ -124,15 +142,40 @@ class Warehouse:
         rows.write.partitionBy(*partition_by).parquet(str(folder))
         return folder
 
-    def publish(self, name: str, folders: Iterable[Folder], schema: StructType, token: str | None = None) -> None:
-        """Make existing Parquet files or folders the table's content. They are only ever read."""
+    def stage_by_month(self, name: str, rows: DataFrame) -> list[Location]:
+        """Like :meth:`stage`, with a folder for each value of the column ``stored_month``."""
+        return _partitions(self.stage(name, rows, [MONTH]))
+
+    def publish(
+        self,
+        name: str,
+        folders: Iterable[Folder],
+        schema: StructType,
+        based_on: int | None = None,
+        token: str | None = None,
+    ) -> None:
+        """Make existing Parquet files or folders the table's content. They are only ever read.
+
+        If they were made from the table itself, give the :meth:`version` that they are ``based_on``.
+        """
         pointer = {"folders": [str(folder) for folder in folders], "schema": schema.jsonValue(), "token": token}
-        self._pointer(name, self._current(name).number + 1).write_new(json.dumps(pointer))
+        number = (self.version(name) if based_on is None else based_on) + 1
+        try:
+            self._pointer(name, number).write_new(json.dumps(pointer))
+        except FileExistsError:
+            raise OverlappingWrite(f"another job published version {number} of {name} meanwhile") from None
         self.register(name)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self.publish(name, [self.stage(name, rows)], rows.schema)
 
+    def replace_days(self, name: str, rows: DataFrame, day: str, days: Collection[datetime.date]) -> None:
+        """Replace the rows whose column ``day`` is among ``days``, in a table with a folder for each day."""
+        current, replaced = self._current(name), tuple(f"/{_DAY}={each}" for each in days)
+        staged = self.stage(name, rows.withColumn(_DAY, F.col(day)).hint("rebalance", _DAY), [_DAY])
+        kept = [folder for folder in current.folders if not folder.endswith(replaced)]
+        self.publish(name, kept + _partitions(staged), rows.schema, current.number)
+
     def append_once(self, name: str, rows: DataFrame, token: str) -> None:
         """Add rows, unless the table's last change carried the same token and so was the same append."""
         current = self._current(name)
@@ -142,7 +185,7 @@ class Warehouse:
         if (current.number + 1) % APPENDS_PER_FOLDER == 0:
             kept, recent = kept[: 1 - APPENDS_PER_FOLDER], kept[1 - APPENDS_PER_FOLDER :]
             rows = rows.unionByName(self._scan(recent, current.schema))
-        self.publish(name, [*kept, self.stage(name, rows)], rows.schema, token)
+        self.publish(name, [*kept, self.stage(name, rows)], rows.schema, current.number, token)
 
     def merge(
         self,
@@ -157,7 +200,8 @@ class Warehouse:
 
         ``updates`` must be unique by ``key``, which includes the non-null column ``date``. An update replaces
         the stored row, unless ``resolve(rows, key)`` is given to reduce the two to one. Only the months that
-        updates fall in are read and rewritten; pass their :func:`rows_by_month` if it is known already.
+        updates fall in are read and rewritten; pass their :func:`rows_by_month` if it is known already. Each
+        file is sorted by the rest of the key and then by ``date``.
         """
         sizes = rows_by_month(updates, date) if update_months is None else update_months
         current = self._current(name)
@@ -171,18 +215,12 @@ class Warehouse:
 
         rows = stored.unionByName(updates.withColumn("_update", F.lit(1)), allowMissingColumns=True)
         schema = rows.drop("_update").schema
-        by_month = bool(kept) or sizes.total() >= self.split_from_rows
-        if by_month:
-            rows, key = _in_file_groups(rows, key, date, sizes), [_MONTH, "_file", *key]
+        rows, file = _in_file_groups(rows, key, date, sizes), [MONTH, "_file"]
+        order = [*file, *[column for column in key if column != date], date]
         if touched:
-            rows = resolve(rows, key) if resolve else latest_per_key(rows, key, "_update")
-
-        if by_month:
-            staged = self.stage(name, rows.select(*schema.names, _MONTH), [_MONTH])
-            written = [staged / child for child in staged.names() if child.startswith(_MONTH)]
-        else:
-            written = [self.stage(name, rows.select(schema.names))]
-        self.publish(name, kept + written, schema)
+            rows = resolve(rows, order) if resolve else latest_per_key(rows, order, "_update")
+        written = self.stage_by_month(name, rows.sortWithinPartitions(*order).select(*schema.names, MONTH))
+        self.publish(name, kept + written, schema, current.number)
 
     def register(self, name: str) -> None:
         """Point the catalog's view at the table as published now, creating its namespace if absent."""

@@ -127,7 +127,7 @@ class TestPriceTables:
             assert column(warehouse.read(FACT_PRICES), "ret_1d") == [None, -0.5, 7, 0.5]
 
     def test_a_merge_leaves_other_months_alone_but_repairs_the_next_return(self, spark, tmp_path):
-        warehouse = Warehouse(spark, tmp_path, catalog_prefix=None, split_from_rows=0)
+        warehouse = Warehouse(spark, tmp_path, catalog_prefix=None)
         prices.apply_revisions(warehouse, fact_table(spark, A=[10] * 80))
         before = set(warehouse.read(FACT_PRICES).inputFiles())
         merged = prices.merge_snapshots(warehouse, lines(spark, ("2024-05-01", "A", "2024-02-29", 20)))

@@ -3,15 +3,18 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.errors import MissingInput
+from quotemill.errors import MissingInput, OverlappingWrite
 from quotemill.operators.lines import classify_lines, well_formed_bars
-from quotemill.schemas import SNAPSHOT_COLUMNS
+from quotemill.plans.features import build_features
+from quotemill.plans.prices import LoadReport, build_fact_prices, build_raw_prices
+from quotemill.schemas import FACT_PRICES, FEATURES, RAW_PRICES, REJECTED_ROWS, SNAPSHOT_COLUMNS
 from quotemill.session import CHECKPOINT_DIR, computed_once, materialize
 from quotemill.sources.files import Location
-from quotemill.sources.snapshots import publish_snapshots, read_snapshots, snapshot_paths, write_snapshots
+from quotemill.sources.snapshots import current_snapshots, publish_snapshots, read_snapshots, write_snapshots
 from quotemill.sources.tables import read_table
 from quotemill.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
@@ -63,21 +66,80 @@ def test_single_file_snapshots_load_and_their_broken_lines_are_marked(spark, tmp
     assert [row.close for row in well_formed_bars(read_snapshots(spark, tmp_path)).collect()] == [4]
 
 
-def test_the_last_complete_revision_supersedes_a_file_of_the_same_day(spark, awkward_dir, tmp_path):
-    (tmp_path / "equity_prices_20241223.csv").write_text(HEADER)
+def test_a_stray_quote_costs_only_its_own_line(spark, warehouse, tmp_path):
+    lines = [f"2024-01-02,1,2,3,4,5,T{n}" for n in range(1000)]
+    lines[10] = '2024-01-02,1,2,3,"4,5,T10'
+    (tmp_path / "equity_prices_20240105.csv").write_text("\n".join([HEADER, *lines]))
+    assert build_raw_prices(warehouse, read_snapshots(spark, tmp_path)) == LoadReport(1000, 999, 1)
+    [rejected] = warehouse.read(REJECTED_ROWS).collect()
+    assert (Path(rejected.file).name, rejected.raw_line) == ("equity_prices_20240105.csv", lines[10])
+
+
+def test_only_wholly_quoted_cells_are_unquoted(spark, tmp_path):
+    symbols = {'"a,b"': "a,b", '"a""b"': 'a"b', '""': None, '""""': '"', " #%0A\\ ": " #%0A\\ ", "\0": "\0"}
+    broken = ['a"b', '"a"b', ' "a"', '"a""', '"a","b"']
+    lines = [HEADER, *[f",,,,,,{cell}" for cell in (*symbols, *broken)], HEADER, '"2024-01-02,,,,,,a', "#,,,,,,b"]
+    (tmp_path / "equity_prices_20240105.csv").write_text("\n".join(lines))
+    rows = read_snapshots(spark, tmp_path).collect()
+    assert [row.raw_line for row in rows] == lines[1:]
+    assert [row.symbol for row in rows if not row.is_broken] == [*symbols.values(), "symbol", "b"]
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    lines = [f'2024-01-02,1,2,3,4,{n},"T,{n}"' for n in range(3000)]
+    (tmp_path / "equity_prices_20240105.csv").write_text("\n".join([HEADER, *lines]))
+    rows = read_snapshots(session, tmp_path).select("raw_line", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.raw_line for row in rows) == sorted(lines) and len({row.task for row in rows}) > 3
+
+
+def test_a_revision_supersedes_earlier_revisions_but_no_landed_file(spark, awkward_dir, tmp_path):
+    (tmp_path / "equity_prices_20241223.csv").write_text(f"{HEADER}\n2024-01-02,1,2,3,4,5,FOREIGN")
     lines = read_table(spark, awkward_dir, "snapshot_rows").where("symbol = 'LANDED'")
     for _ in range(2):
         publish_snapshots(lines, tmp_path)
     (tmp_path / "equity_prices_20241223/revision-000003").mkdir()
-    assert [Path(path).name for path in snapshot_paths(spark, tmp_path)] == ["revision-000002"]
+    assert [Path(str(path)).name for path in current_snapshots(spark, tmp_path)[1]] == ["revision-000002"]
+    symbols = read_snapshots(spark, tmp_path).groupBy("symbol").count()
+    assert dict(symbols.collect()) == {"FOREIGN": 1, "LANDED": lines.count()}
     assert not list(tmp_path.glob("_drafts/*"))
 
 
-def test_reordered_columns_fail_the_read_instead_of_swapping(spark, tmp_path):
-    swapped = "date,close,high,low,open,volume,symbol"
-    (tmp_path / "equity_prices_20240105.csv").write_text(f"{swapped}\n2024-01-02,1,2,3,4,5,A")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_snapshots(spark, tmp_path).collect()
+def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
+    (tmp_path / "equity_prices_20240103.csv").write_text("")
+    (tmp_path / "equity_prices_20240104.csv").write_text(f"{HEADER}\n2024-01-02,1,2,3,4,5,A")
+    swapped = '\ufeffSymbol,note,"Date",CLOSE,high,low,open,volume'
+    (tmp_path / "equity_prices_20240105.csv").write_text(f"{swapped}\nA,x,2024-01-02,4,2,3,1,5")
+    rows = read_snapshots(spark, tmp_path).select(*SNAPSHOT_COLUMNS).collect()
+    assert rows == 2 * [("2024-01-02", "1", "2", "3", "4", "5", "A")]
+    (tmp_path / "equity_prices_20240106.csv").write_text("date,open,high,low,volume,symbol")
+    with pytest.raises(MissingInput, match="20240106.csv lacks close"):
+        read_snapshots(spark, tmp_path)
+
+
+def test_of_two_overlapping_merges_one_fails_and_loses_nothing_when_repeated(spark, warehouse):
+    warehouse.replace(TABLE, values(spark, ("2024-01-05", "A", 1)))
+    mine, theirs = values(spark, ("2024-01-05", "B", 2)), values(spark, ("2024-01-05", "C", 3))
+
+    def overtaken(rows, _key):
+        Warehouse(spark, warehouse.root, catalog_prefix=None).merge(TABLE, theirs, KEY)
+        return rows
+
+    with pytest.raises(OverlappingWrite):
+        warehouse.merge(TABLE, mine, KEY, overtaken)
+    warehouse.merge(TABLE, mine, KEY)
+    assert [row.value for row in warehouse.read(TABLE).collect()] == [1, 2, 3]
+
+
+def test_raw_fact_and_feature_files_are_in_key_order(spark, warehouse, sample_dir):
+    for snapshots in ("snapshot_date < '2024-12-10'", "true"):
+        build_raw_prices(warehouse, read_table(spark, sample_dir, "snapshot_rows").where(snapshots), newest_wins=True)
+        build_fact_prices(warehouse, unique_keys=True)
+        build_features(warehouse)
+        for name, ticker in ((RAW_PRICES, "symbol"), (FACT_PRICES, "symbol"), (FEATURES, "ticker")):
+            files = [pq.read_table(path, columns=[ticker, "date"]) for path in warehouse.read(name).inputFiles()]
+            assert files and all(rows == rows.sort_by([(ticker, "ascending"), ("date", "ascending")]) for rows in files)
 
 
 def test_absent_snapshots_and_tables_are_errors(spark, warehouse, tmp_path):
@@ -88,7 +150,7 @@ def test_absent_snapshots_and_tables_are_errors(spark, warehouse, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path, catalog_prefix=None, split_from_rows=0)
+    warehouse = Warehouse(spark, tmp_path, catalog_prefix=None)
     warehouse.replace(TABLE, values(spark, ("2024-01-05", "A", 1), ("2024-02-05", "A", 2), ("2024-02-05", "B", 3)))
     warehouse.merge(TABLE, values(spark, ("2024-03-05", "A", 4)), KEY)
     before = set(warehouse.read(TABLE).inputFiles())
@@ -125,7 +187,7 @@ def test_appends_count_once_and_are_gathered_into_few_folders(spark, warehouse,
 
 
 def test_tables_can_be_queried_in_sql_as_they_change(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path, catalog_prefix="views_", split_from_rows=0)
+    warehouse = Warehouse(spark, tmp_path, catalog_prefix="views_")
     warehouse.merge(TABLE, values(spark), KEY)
     assert spark.table("views_core.values").dtypes == [("date", "date"), ("ticker", "string"), ("value", "int")]
 
