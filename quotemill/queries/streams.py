@@ -1,5 +1,7 @@
 """The streaming jobs, each run over everything that has arrived. The result is the table that it leaves."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.queries.inputs import (
@@ -20,8 +22,8 @@ from quotemill.streaming import features, feeds, landing
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of arriving vendor feeds, appended exactly once. Ends up equal to the batch ``conform_bars``."""
     warehouse = Warehouse.temporary(spark)
-    arrivals, runs = stream_table(spark, data_dir, "vendor_feeds"), read_table(spark, data_dir, "loader_runs")
-    feeds.start_feed_ingest(warehouse, arrivals, runs).awaitTermination()
+    read_runs = partial(read_table, spark, data_dir, "loader_runs")
+    feeds.start_feed_ingest(warehouse, stream_table(spark, data_dir, "vendor_feeds"), read_runs).awaitTermination()
     return warehouse.read(feeds.FEED_BARS)
 
 

@@ -8,37 +8,71 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.numbers import relative_change
 from quotemill.operators.bars import clean_bars
-from quotemill.operators.incremental import affected_features, changed_histories, first_changes
+from quotemill.operators.incremental import changed_histories, first_changes
 from quotemill.operators.keys import latest_per_key
-from quotemill.operators.returns import with_returns
+from quotemill.operators.tails import WARM_UP_BARS, tails_of, with_resumed_features, without_state
 from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY, FEATURES
 from quotemill.session import computed_once
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import start_job
 
 CLEAN_BARS = "core.clean_bars"
+FEATURE_TAILS = "core.feature_tails"
 KEYLESS_UPDATES = "core.keyless_feature_updates"
 QUOTE_BOARD = "core.quote_board"
 
+# A tail absorbs corrections to about the last month of a ticker's bars.
+TAIL_BARS = WARM_UP_BARS + 21
+
 
 def start_feature_refresh(warehouse: Warehouse, prices: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the feature table equal to a batch computation over all raw bars that have arrived.
 
-    Any old bar may still be corrected, and the exponential means reach back to a ticker's first bar. The
-    history therefore lives in a table, ``core.clean_bars``, rather than in executor memory. Each micro-batch
-    recomputes only the tickers that it touches and rewrites their rows from the earliest touched date on.
+    Any old bar may still be corrected, so the history lives in a table, ``core.clean_bars``, rather than in
+    executor memory. A ticker with new or recently corrected bars resumes from its tail in ``core.feature_tails``.
+    Only a change before the tail makes a micro-batch read that ticker's history. The tails are written last.
     """
 
     def apply_batch(batch: DataFrame, _token: str) -> None:
         with computed_once(clean_bars(batch, ["close", "bar_id"])) as arrived:
             warehouse.merge(CLEAN_BARS, arrived, FEATURE_KEY, partial(latest_per_key, version="bar_id"))
-            with computed_once(first_changes(arrived)) as changes:
-                histories = with_returns(changed_histories(warehouse.read(CLEAN_BARS), changes))
-                warehouse.merge(FEATURES, affected_features(histories), FEATURE_KEY)
+            if not warehouse.exists(FEATURE_TAILS):
+                everything = without_state(warehouse.read(CLEAN_BARS)).withColumn("first_change", F.col("date"))
+                _store_features(warehouse, everything, idle_tails=None)
+                return
+            tails = warehouse.read(FEATURE_TAILS)
+            reach = tails.groupBy("ticker").agg(F.max("warm_on").alias("warm_on"))
+            with computed_once(first_changes(arrived).join(reach, "ticker", "left")) as changes:
+                bars = _bars_to_recompute(warehouse, arrived, tails, changes)
+                _store_features(warehouse, bars, tails.join(changes, "ticker", "left_anti"))
 
     return start_job("feature_refresh", prices, apply_batch, warehouse, interval)
 
 
+def _bars_to_recompute(warehouse: Warehouse, arrived: DataFrame, tails: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each changed ticker's tail with the arrived bars laid over it, or its history if the change is too old."""
+    too_old = F.expr("(date <= warm_on) IS TRUE")
+    recent, old = (changes.where(which).drop("warm_on") for which in (~too_old, too_old))
+    overlaid = changed_histories(tails.drop("warm_on").unionByName(without_state(arrived)), recent)
+    # A replayed bar ties with its copy in the tail, which must keep its state.
+    bars = (
+        overlaid.repartition("ticker")
+        .groupBy("ticker", "date", "first_change")
+        .agg(F.max_by("close", "bar_id").alias("close"), F.max("bar_id").alias("bar_id"), F.max("state").alias("state"))
+    )
+    if old.isEmpty():
+        return bars
+    return bars.unionByName(without_state(changed_histories(warehouse.read(CLEAN_BARS), old)))
+
+
+def _store_features(warehouse: Warehouse, bars: DataFrame, idle_tails: DataFrame | None) -> None:
+    with computed_once(with_resumed_features(bars)) as resumed:
+        updates = resumed.where("date >= first_change").select(*FEATURE_KEY, *FEATURE_COLUMNS)
+        warehouse.merge(FEATURES, updates, FEATURE_KEY)
+        tails = tails_of(resumed.select("ticker", "date", "close", "bar_id", "state"), TAIL_BARS)
+        warehouse.replace(FEATURE_TAILS, tails if idle_tails is None else tails.unionByName(idle_tails))
+
+
 def start_feature_upserts(warehouse: Warehouse, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Apply staged feature rows one by one, the highest ``update_id`` of a key winning whenever it arrives.
 

@@ -1,42 +1,62 @@
 """Streams of vendor feeds: their bars, and the requests that they leave unanswered."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.tickers import symbol_of
-from quotemill.operators.feeds import conform_bars, feed_verdicts, has_lines, requested_feeds, requests_of
+from quotemill.operators.feeds import FEED_COLUMNS, conform_bars, feed_verdicts, has_lines, requested_feeds, requests_of
 from quotemill.session import computed_once
+from quotemill.sources.tables import empty_table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import start_job
 
 FEED_BARS = "raw.feed_bars"
 FEED_LOG = "raw.feed_log"
+WAITING_FEEDS = "raw.waiting_feeds"
 REQUESTS = "core.vendor_requests"
 
 
 def start_feed_ingest(
-    warehouse: Warehouse, feeds: DataFrame, runs: DataFrame, interval: str | None = None
+    warehouse: Warehouse, feeds: DataFrame, read_runs: Callable[[], DataFrame], interval: str | None = None
 ) -> StreamingQuery:
     """Append the bars of each requested feed to ``raw.feed_bars``, once however often it is delivered.
 
-    ``runs`` is a static table. ``raw.feed_log`` gets one row per requested feed, with the ``reason`` if it was
-    rejected. The log is what recognises second deliveries, so it is written after the bars.
+    ``read_runs`` gives the loader runs anew for each micro-batch. A feed that comes before its run stays in
+    ``raw.waiting_feeds`` until a batch finds that run. ``raw.feed_log`` gets one row per requested feed, with the
+    ``reason`` if it was rejected. The log is written first and says which feeds are new in a batch, so a replay
+    appends the same bars even if more runs are known by then.
     """
 
     def apply_batch(batch: DataFrame, token: str) -> None:
-        unseen = requested_feeds(runs, batch)
-        if warehouse.exists(FEED_LOG):
-            unseen = unseen.join(warehouse.read(FEED_LOG), "feed_id", "left_anti")
-        with computed_once(unseen) as new_feeds:
+        runs, offered = read_runs(), batch.select(*FEED_COLUMNS)
+        if warehouse.exists(WAITING_FEEDS):
+            offered = offered.union(warehouse.read(WAITING_FEEDS))
+        with computed_once(requested_feeds(runs, offered)) as requested:
+            unseen = requested.join(log_of_runs(warehouse, requested), "feed_id", "left_anti")
+            verdicts = feed_verdicts(unseen).withColumn("batch", F.lit(token))
+            warehouse.append_once(FEED_LOG, verdicts.sortWithinPartitions("run_id"), token)
+
+            log = log_of_runs(warehouse, requested)
+            new_feeds = requested.join(log.where(F.col("batch") == token), "feed_id", "left_semi")
             warehouse.append_once(FEED_BARS, conform_bars(new_feeds), token)
-            warehouse.append_once(FEED_LOG, feed_verdicts(new_feeds), token)
+            unlogged = requested.join(log, "feed_id", "left_anti").select(*FEED_COLUMNS)
+            waiting = unlogged.unionByName(offered.join(runs, "run_id", "left_anti"))
+            warehouse.replace(WAITING_FEEDS, waiting.dropDuplicates(["feed_id"]))
 
     return start_job("feed_ingest", feeds, apply_batch, warehouse, interval)
 
 
+def log_of_runs(warehouse: Warehouse, feeds: DataFrame) -> DataFrame:
+    """The feed log within the range of these feeds' runs. The scan skips the files of earlier runs."""
+    if not warehouse.exists(FEED_LOG):
+        return empty_table(warehouse.spark, "feed_id bigint, batch string")
+    [bounds] = feeds.agg(F.min("run_id"), F.max("run_id")).collect()
+    return warehouse.read(FEED_LOG).where(F.col("run_id").between(*bounds)).select("feed_id", "batch")
+
+
 def _slot(timestamp: str, minutes: int) -> Column:
     """Cut time into slots of ``minutes`` and give the number of the one that holds the timestamp."""
     minute = f"1440L * unix_date(date({timestamp})) + 60 * hour({timestamp}) + minute({timestamp})"

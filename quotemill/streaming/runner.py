@@ -1,12 +1,33 @@
 """Starting a stream whose micro-batches go into warehouse tables."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.sources.warehouse import Warehouse
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Without watermarks state only grows, so streams started here use RocksDB unless the session names a store."""
+    with _starting:
+        if spark.conf.get(_STATE_STORE, None):
+            yield
+            return
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_STATE_STORE)
+
 
 def start_job(
     name: str,
@@ -25,10 +46,6 @@ def start_job(
         apply_batch(batch, f"{query_id}/{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", str(warehouse.root / f"_streams/{name}"))
-        .foreachBatch(with_token)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(with_token).trigger(**trigger)
+    with _state_on_disk(stream.sparkSession):
+        return writer.start(checkpointLocation=str(warehouse.root / f"_streams/{name}"))

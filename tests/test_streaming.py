@@ -1,7 +1,9 @@
 """Every streaming job ends with the batch answer, although its input comes shuffled and it is killed on the way."""
 
+import datetime
 import os
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,16 +16,12 @@ from quotemill.sources.tables import read_table, stream_table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import features, feeds, landing
 from quotemill.streaming.runner import start_job
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.made_up import PLAIN_HEADER, arrow_table, weekdays
 
 ARRIVALS = 3
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, tmp_path / "warehouse", catalog_prefix=None, split_from_rows=0)
-
-
 @pytest.fixture
 def run_disturbed(spark, warehouse, awkward_dir, tmp_path, stop_before_publishing):
     """Deliver the tables in random thirds, the final one with a very old file date.
@@ -58,13 +56,41 @@ def assert_table_matches(table, sql, data_dir):
 
 
 def test_feed_ingest(spark, warehouse, awkward_dir, run_disturbed):
-    runs = read_table(spark, awkward_dir, "loader_runs")
+    runs = partial(read_table, spark, awkward_dir, "loader_runs")
     run_disturbed(feeds.start_feed_ingest, ["vendor_feeds"], feeds.FEED_LOG, runs)
     assert_table_matches(warehouse.read(feeds.FEED_BARS), ingest.CONFORMED_BARS_SQL, awkward_dir)
     rejected = f"FROM ({ingest.REJECTED_FEEDS_SQL}) WHERE feed_id IS NOT NULL"
     assert_table_matches(warehouse.read(feeds.FEED_LOG).where("reason IS NOT NULL"), rejected, awkward_dir)
 
 
+def deliver(folder, name, rows):
+    table = folder / f"{name}.parquet"
+    table.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, name), folder / "_draft")
+    (folder / "_draft").rename(table / f"{len(list(table.iterdir()))}.parquet")
+
+
+def test_a_running_stream_ingests_the_feeds_of_later_runs(spark, warehouse, tmp_path):
+    noon, bar_lines = datetime.datetime(2024, 1, 5, 12), ["2024-01-04,1,1,1,1,1"]
+
+    def arrive(run_ids, fed_run_ids):
+        deliver(tmp_path, "loader_runs", [(n, n, noon.date(), noon, "A") for n in run_ids])
+        deliver(tmp_path, "vendor_feeds", [(n, n, "A", noon, PLAIN_HEADER, bar_lines) for n in fed_run_ids])
+
+    arrive([1], [1, 3])
+    runs = partial(read_table, spark, str(tmp_path), "loader_runs")
+    query = feeds.start_feed_ingest(warehouse, stream_table(spark, str(tmp_path), "vendor_feeds"), runs, "1 second")
+    try:
+        query.processAllAvailable()
+        arrive([2, 3], [2, 1])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(row.feed_id for row in warehouse.read(feeds.FEED_BARS).collect()) == [1, 2, 3]
+    assert warehouse.read(feeds.WAITING_FEEDS).isEmpty()
+    assert "GreaterThanOrEqual(run_id,3)" in plan_of(feeds.log_of_runs(warehouse, runs().where("run_id = 3")))
+
+
 def test_request_watch(warehouse, awkward_dir, run_disturbed):
     run_disturbed(feeds.start_request_watch, ["loader_runs", "vendor_feeds"], feeds.REQUESTS)
     assert_table_matches(feeds.overdue_requests(warehouse), streams.OVERDUE_REQUESTS_SQL, awkward_dir)
@@ -81,6 +107,9 @@ def test_snapshot_upsert(warehouse, awkward_dir, run_disturbed):
 def test_landing_monitor(warehouse, awkward_dir, run_disturbed):
     run_disturbed(landing.start_landing_monitor, ["snapshot_rows"], landing.LANDING_COUNTS)
     assert_table_matches(warehouse.read(landing.LANDING_COUNTS), streams.LANDING_COUNTS_SQL, awkward_dir)
+    progress = (warehouse.root / "_streams/landing_monitor/offsets/0").read_text()
+    assert "RocksDBStateStoreProvider" in progress
+    assert "RocksDB" not in warehouse.spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_feature_refresh(warehouse, awkward_dir, run_disturbed):
@@ -88,6 +117,29 @@ def test_feature_refresh(warehouse, awkward_dir, run_disturbed):
     assert_table_matches(warehouse.read(FEATURES), indicators.COMPUTED_FEATURES_SQL, awkward_dir)
 
 
+def test_new_days_and_recent_corrections_do_not_read_old_months(spark, warehouse, tmp_path, monkeypatch):
+    chance, days = random.Random(3), weekdays("2024-01-01", 128)
+    # Missing closes make the features depend on the exponential means, and so on the whole history.
+    holes = {"WHOLE": (), "HOLED": (5, *range(78, 88), 120, 126), "LATE": range(110), "SPARSE": range(9, 112)}
+
+    def bar(bar_id, ticker, at):
+        close = None if at in holes.get(ticker, ()) else chance.uniform(9, 11)
+        return bar_id, days[at], 1.0, 1.0, 1.0, close, 1, ticker
+
+    def refresh(bars):
+        deliver(tmp_path, "equity_prices", bars)
+        arrivals = stream_table(spark, str(tmp_path), "equity_prices")
+        features.start_feature_refresh(warehouse, arrivals).awaitTermination()
+
+    refresh([bar(1, ticker, at) for ticker in holes for at in range(125)])
+    scanned, scan = [], Warehouse._scan
+    monkeypatch.setattr(Warehouse, "_scan", lambda *args: scanned.extend(args[1]) or scan(*args))
+    refresh([bar(2, ticker, 125) for ticker in ("HOLED", "LATE", "SPARSE", "NEW")])
+    refresh([bar(3, ticker, at) for ticker in (*holes, "NEW") for at in (115, 126, 127)])
+    assert {folder[-6:] for folder in scanned if "clean_bars" in folder} == {"202406"}
+    assert_table_matches(warehouse.read(FEATURES), indicators.COMPUTED_FEATURES_SQL, str(tmp_path))
+
+
 def test_feature_upserts(spark, warehouse, awkward_dir, run_disturbed):
     warehouse.replace(FEATURES, read_table(spark, awkward_dir, "feat_equity_daily"))
     run_disturbed(features.start_feature_upserts, ["feature_updates"], FEATURES)
