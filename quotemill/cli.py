@@ -5,18 +5,24 @@ import datetime
 import importlib
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.errors import QuotemillError
+from quotemill.operators.bars import clean_bars
 from quotemill.operators.indicators import MOMENTUM_LOOKBACK, RSI_PERIOD, VOLATILITY_WINDOW
+from quotemill.plans.audit import audit_daily_load
+from quotemill.plans.compaction import FILE_BYTES, compact_table
 from quotemill.plans.daily import run_daily
 from quotemill.plans.dashboard import Dashboard
-from quotemill.plans.features import apply_feature_batches, build_features, refresh_changed_features
+from quotemill.plans.features import apply_feature_batches, backfill_momentum, build_features, refresh_changed_features
 from quotemill.plans.ingest import ingest_snapshots
-from quotemill.plans.prices import build_warehouse, merge_snapshots
+from quotemill.plans.prices import build_warehouse, load_prices, merge_snapshots
+from quotemill.plans.primary_keys import require_sound_keys
 from quotemill.plans.quality import run_quality_gate
-from quotemill.schemas import FEATURES
+from quotemill.plans.research import COST_RATE, HELD_SHARE, backtest_momentum, replay_daily_runs
+from quotemill.schemas import FACT_PRICES, FEATURES, RAW_PRICES
 from quotemill.session import session_builder
 from quotemill.sources.snapshots import read_snapshots
 from quotemill.sources.tables import read_table, stream_table
@@ -26,7 +32,7 @@ from quotemill.streaming import features, feeds, landing
 
 log = logging.getLogger(__name__)
 
-# Each streaming job, the input tables that it follows, and those that it reads whole.
+# Each streaming job, the input tables that it follows, and those that it reads anew for each micro-batch.
 _STREAMS = {
     "feed-ingest": (feeds.start_feed_ingest, ["vendor_feeds"], ["loader_runs"]),
     "request-watch": (feeds.start_request_watch, ["loader_runs", "vendor_feeds"], []),
@@ -97,11 +103,43 @@ def _apply_batches(spark: SparkSession, args: argparse.Namespace) -> None:
     apply_feature_batches(_warehouse(spark, args), read_table(spark, args.data, "feature_updates")).show()
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest, build and check, and account for the lines of every requested ticker."""
+    report = audit_daily_load(_warehouse(spark, args), *_runs_and_feeds(spark, args), args.landing)
+    report.ingest.skipped_feeds.show(truncate=False)
+    report.requests.where("NOT on_latest_day").show(truncate=False)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a table in ticker and date order."""
+    compact_table(_warehouse(spark, args), args.table, args.file_bytes)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the stored features with another momentum as a wider table."""
+    backfill_momentum(_warehouse(spark, args), args.momentum_lookback)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the prices and features that past days' runs would have given."""
+    bars = clean_bars(read_table(spark, args.data, "equity_prices"))
+    replay_daily_runs(_warehouse(spark, args), bars, read_table(spark, args.data, "snapshot_rows"), args.days)
+
+
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Backtest a monthly momentum portfolio, and show its last days."""
+    warehouse = _warehouse(spark, args)
+    prices = load_prices(warehouse)
+    require_sound_keys(prices, "the price table")
+    history = backtest_momentum(warehouse, prices, args.benchmark, args.share, args.cost_rate)
+    history.orderBy("date", ascending=False).show()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job."""
     start, followed, static = _STREAMS[args.job]
     inputs = [stream_table(spark, args.data, name) for name in followed]
-    inputs += [read_table(spark, args.data, name) for name in static]
+    inputs += [partial(read_table, spark, args.data, name) for name in static]
     start(_warehouse(spark, args), *inputs, interval=args.interval).awaitTermination()
 
 
@@ -149,7 +187,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(folder, required=True, metavar="FOLDER")
         return subparser
 
-    for loader in (command("ingest", _ingest, "--landing"), command("daily", _daily, "--landing")):
+    for name, run in (("ingest", _ingest), ("daily", _daily), ("audit", _audit)):
+        loader = command(name, run, "--landing")
         source = loader.add_mutually_exclusive_group(required=True)
         source.add_argument("--data", metavar="FOLDER", help="holds the tables loader_runs and vendor_feeds")
         source.add_argument("--vendor-files", metavar="FOLDER", help="holds one <ticker>.csv per download")
@@ -170,6 +209,17 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check).add_argument("--as-of", **day)
     command("merge", _merge, "--landing").add_argument("--prices-only", action="store_true")
     command("apply-batches", _apply_batches, "--data")
+    command("backfill", _backfill).add_argument("--momentum-lookback", type=int, required=True)
+    command("replay", _replay, "--data").add_argument("--days", nargs="+", **day | {"default": None})
+
+    compact = command("compact", _compact)
+    compact.add_argument("table", choices=(RAW_PRICES, FACT_PRICES, FEATURES))
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES)
+
+    backtest = command("backtest", _backtest)
+    backtest.add_argument("--benchmark", required=True, help="the ticker whose dates are the trading days")
+    backtest.add_argument("--share", type=float, default=HELD_SHARE, help="of the tickers to hold")
+    backtest.add_argument("--cost-rate", type=float, default=COST_RATE, help="per unit of turnover")
 
     stream = command("stream", _stream, "--data")
     stream.add_argument("job", choices=_STREAMS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import cross_section, risk, runs, watchlists
+from quotemill.plans.research import backtest_momentum
 from quotemill.queries.inputs import (
     BAR_FEATURES_SQL,
     BARS_SQL,
@@ -15,6 +16,7 @@ from quotemill.queries.inputs import (
     read_returns,
 )
 from quotemill.sources.tables import read_table
+from quotemill.sources.warehouse import Warehouse
 
 
 def momentum_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +165,8 @@ WATCHLIST_RETURNS_SQL = f"""WITH {RETURNS_SQL}, {REQUESTS_SQL}, members AS (
 )
 SELECT list_id, date, n_members, count(*) AS n_returns, avg(ret_1d) AS mean_return
 FROM members JOIN rets USING (ticker) GROUP BY ALL"""
+
+
+def backtest_momentum_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily value, after costs, of holding the fifth of tickers with the highest momentum, rebalanced monthly."""
+    return backtest_momentum(Warehouse.temporary(spark), read_bars(spark, data_dir), BROAD_FUND)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import feeds, lines
 from quotemill.plans import prices
+from quotemill.plans.compaction import compact_table
 from quotemill.plans.ingest import ingest_snapshots
 from quotemill.queries.inputs import (
     LANDED_SQL,
@@ -56,7 +57,7 @@ FROM layouts"""
 
 def rejected_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested tickers that the loader must skip, with the reason."""
-    return feeds.rejected_feeds(*_runs_and_feeds(spark, data_dir))
+    return feeds.rejected_feeds(*_runs_and_feeds(spark, data_dir)).drop("column_names")
 
 
 REJECTED_FEEDS_SQL = f"""WITH {REQUESTS_SQL}, {_LAYOUTS_SQL}, answers AS (
@@ -155,3 +156,32 @@ FROM (SELECT DISTINCT * FROM typed) GROUP BY list_id, snapshot_date"""
 def approx_snapshot_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct symbols and bars per run day and in all, which shows how far snapshots overlap."""
     return lines.approx_cardinality(read_landed_bars(spark, data_dir))
+
+
+def compact_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored raw table in symbol and date order, and give its rows with the file and place of each."""
+    warehouse = working_copy(spark, data_dir, raw="equity_prices")
+    compact_table(warehouse, RAW_PRICES)
+    places = ("_metadata.file_name AS file_name", "_metadata.row_index AS row_no")
+    return warehouse.read(RAW_PRICES).selectExpr("*", *places)
+
+
+LINE_ACCOUNTS_SQL = f"""WITH {_FEED_BARS_SQL}, fates AS (
+    SELECT run_id, symbol, CASE
+        WHEN bad_column IS NOT NULL THEN 'malformed'
+        WHEN date_value BETWEEN run_date - 120 AND run_date THEN 'saved'
+        ELSE 'outside'
+    END AS fate
+    FROM ({typed_sql("feed_cells")})
+    UNION ALL BY NAME
+    SELECT run_id, symbol, 'skipped' AS fate, feed_id, coalesce(array_to_string(names, ','), '') AS header,
+        unnest(bar_lines) AS line
+    FROM layouts WHERE {" + ".join(feeds.POSITION_COLUMNS)} IS NULL
+)
+SELECT run_id, symbol, count(fate) AS n_lines,
+    count(*) FILTER (fate = 'skipped') AS n_skipped, count(*) FILTER (fate = 'malformed') AS n_malformed,
+    count(*) FILTER (fate = 'outside') AS n_outside, count(*) FILTER (fate = 'saved') AS n_saved,
+    arg_min(header, feed_id) AS skipped_header
+FROM requests LEFT JOIN fates USING (run_id, symbol)
+WHERE run_id IN (SELECT max(run_id) FROM loader_runs GROUP BY list_id, run_date)
+GROUP BY run_id, symbol"""

@@ -4,8 +4,19 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import restatements
-from quotemill.queries.inputs import BARS_SQL, LANDED_SQL, change_sql, read_bars, read_landed_bars, winners_sql
+from quotemill.operators import hindsight, restatements
+from quotemill.plans import research
+from quotemill.queries.inputs import (
+    BARS_SQL,
+    FEATURES_SQL,
+    LANDED_SQL,
+    change_sql,
+    read_bars,
+    read_landed_bars,
+    winners_sql,
+)
+from quotemill.sources.tables import read_table
+from quotemill.sources.warehouse import Warehouse
 
 # The default moment, in UTC, as of which the fact table is reproduced.
 KNOWN_AT = datetime.datetime(2024, 12, 17)
@@ -74,3 +85,52 @@ REBASED_HISTORY_SQL = f"""WITH {_ADJUSTMENTS_SQL}, latest AS (
     FROM latest l LEFT JOIN adjustments a ON a.ticker = l.ticker AND a.version > l.version GROUP BY ALL
 )
 SELECT ticker, date, factor, close * factor AS adjusted_close, {change_sql("(close * factor)")} AS ret_1d FROM scaled"""
+
+
+def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's last bar and features as every past day's run would have given them, free of later corrections."""
+    bars, lines = read_bars(spark, data_dir), read_table(spark, data_dir, "snapshot_rows")
+    return research.replay_daily_runs(Warehouse.temporary(spark), bars, lines)
+
+
+REPLAYED_RUNS_SQL = f"""WITH RECURSIVE {BARS_SQL}, {LANDED_SQL}, offered AS (
+    SELECT * FROM (FROM landed UNION ALL BY NAME SELECT ticker AS symbol, date, close FROM bars)
+    JOIN (SELECT DISTINCT landed_at::DATE AS run_day FROM snapshot_rows) ON coalesce(landed_at::DATE <= run_day, true)
+), {winners_sql("offered", "run_day, symbol, date")}, prices AS (
+    SELECT *, {change_sql("close")} AS ret_1d
+    FROM (SELECT run_day || symbol AS ticker, run_day, symbol, date, close FROM winners)
+), {FEATURES_SQL}
+SELECT run_day, symbol AS ticker, date, close, ret_1d, rsi_14, momentum_10d, vol_21d
+FROM features QUALIFY date = max(date) OVER (PARTITION BY run_day, symbol)"""
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each restated close moves the features that depend on it."""
+    return hindsight.restatement_impact(read_bars(spark, data_dir), read_landed_bars(spark, data_dir))
+
+
+RESTATEMENT_IMPACT_SQL = f"""WITH RECURSIVE {BARS_SQL}, {LANDED_SQL}, {winners_sql()}, prices AS (
+    SELECT *, {change_sql("close")} AS ret_1d FROM (
+        SELECT side || b.ticker AS ticker, side, b.ticker AS name, b.date,
+            if(side = 'new' AND w.date IS NOT NULL, w.close, b.close) AS close
+        FROM bars b LEFT JOIN winners w ON w.symbol = b.ticker AND w.date = b.date, (VALUES ('old'), ('new')) s(side)
+    )
+), {FEATURES_SQL}, compared AS MATERIALIZED (
+    SELECT name, date, o.bar_no, o.close AS old_close, n.close AS new_close,
+        unnest(['rsi', 'momentum', 'vol']) AS feature,
+        unnest([o.rsi_14, o.momentum_10d, o.vol_21d]) AS was, unnest([n.rsi_14, n.momentum_10d, n.vol_21d]) AS now,
+        o.avg_gain IS NULL AND o.rsi_14 IS NOT NULL OR n.avg_gain IS NULL AND n.rsi_14 IS NOT NULL AS exponential
+    FROM features o JOIN features n USING (name, date) WHERE o.side = 'old' AND n.side = 'new'
+)
+SELECT r.name AS ticker, r.date, r.old_close, r.new_close,
+    max(abs(d.was - d.now)) FILTER (d.feature = 'rsi') AS rsi_shift,
+    max(abs(d.was - d.now)) FILTER (d.feature = 'momentum') AS momentum_shift,
+    max(abs(d.was - d.now)) FILTER (d.feature = 'vol') AS vol_shift,
+    count(*) FILTER ((d.was IS NULL) != (d.now IS NULL)) AS n_null_changes
+FROM compared r JOIN compared d ON d.name = r.name AND d.feature = r.feature AND d.bar_no >= r.bar_no
+WHERE r.old_close IS DISTINCT FROM r.new_close AND CASE d.feature
+    WHEN 'rsi' THEN d.bar_no - r.bar_no <= 14 OR d.exponential
+    WHEN 'momentum' THEN d.bar_no - r.bar_no IN (0, 10)
+    ELSE d.bar_no - r.bar_no <= 21
+END
+GROUP BY ALL"""

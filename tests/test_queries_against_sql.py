@@ -58,6 +58,8 @@ SQL_OF = {
     restatements.prices_as_known_on: restatements.KNOWN_PRICES_SQL,
     restatements.detect_price_adjustments: restatements.PRICE_ADJUSTMENTS_SQL,
     restatements.rebase_adjusted_history: restatements.REBASED_HISTORY_SQL,
+    restatements.replay_daily_runs: restatements.REPLAYED_RUNS_SQL,
+    restatements.restatement_impact: restatements.RESTATEMENT_IMPACT_SQL,
     analytics.momentum_leaders: analytics.MOMENTUM_LEADERS_SQL,
     analytics.rsi_zone_entries: analytics.ZONE_ENTRIES_SQL,
     analytics.feature_cross_section_ranks: analytics.FEATURE_PERCENTILES_SQL,
