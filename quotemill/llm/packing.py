@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotemill.llm.cutting_stock import cutting_plan, length_classes
-from quotemill.llm.rows import keyed_rows, unpacked
+from quotemill.llm.rows import stored_rows, with_decisions
 from quotemill.llm.skew import lottery, with_running_total
 from quotemill.llm.text import batched, ranges, values
 from quotemill.session import materialize
@@ -90,8 +90,8 @@ def pack_pieces(pieces: DataFrame, max_length: int = 4096, classes: int = 256, s
     Repeated rows and null ids are pieces like any other. A length outside 1 to ``max_length`` is an error. All
     columns are carried along, except that earlier ones named ``sequence_id`` or ``offset`` are replaced.
     """
-    rows = keyed_rows(pieces)
-    rows = materialize(rows.withColumn("length", F.col("row.length")))
+    stored = stored_rows(pieces)
+    rows = stored.select("serial", "row_key", "row.length")
     fitting = F.when(F.col("length").between(1, max_length), F.col("length")).otherwise(0)
     lengths, counts = np.array(sorted(rows.groupBy(fitting).count().collect()), np.int64).reshape(-1, 2).T
     if 0 in lengths:
@@ -105,14 +105,14 @@ def pack_pieces(pieces: DataFrame, max_length: int = 4096, classes: int = 256, s
 
     sized = rows.join(F.broadcast(size_of), "length").withColumn("draw", lottery(seed, "row_key"))
     assigned = (
-        with_running_total(sized, ["size"], "draw", ["row_key"])
+        with_running_total(sized, ["size"], "draw", ["row_key", "serial"])
         .join(F.broadcast(runs), "size")
         .where("before >= first_rank AND before < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (before - first_rank) div per_sequence"))
     )
-    order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "row_key")
+    order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "row_key", "serial")
     offset = F.sum("length").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
-    return unpacked(assigned.withColumn("offset", offset), "sequence_id", "offset")
+    return with_decisions(stored, assigned.select("serial", "sequence_id", offset.alias("offset")))
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, max_length: int = 4096) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.session import materialize
+
 
 def row_key() -> Column:
     """``doc_id`` with a hash of the whole row. It joins to itself even if the id is null or repeated."""
@@ -20,7 +22,16 @@ def distinct_rows(docs: DataFrame) -> DataFrame:
     return keyed_rows(docs).withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
 
 
-def unpacked(rows: DataFrame, *added: str) -> DataFrame:
-    """The fields of ``row`` followed by the ``added`` columns, which replace fields of the same name."""
-    carried = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(*[F.col("row")[name].alias(name) for name in carried], *added)
+def stored_rows(docs: DataFrame) -> DataFrame:
+    """:func:`keyed_rows` in shared scratch space, with a ``serial`` number that tells even equal rows apart."""
+    return materialize(keyed_rows(docs).withColumn("serial", F.monotonically_increasing_id()))
+
+
+def with_decisions(stored: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The original rows with the columns decided for their ``serial``, which replace those of the same name.
+
+    Deciding on narrow rows and joining once moves the texts through a single shuffle.
+    """
+    added = [name for name in decisions.columns if name != "serial"]
+    carried = [name for name in stored.schema["row"].dataType.names if name.lower() not in added]
+    return stored.join(decisions, "serial").select(*[F.col("row")[name].alias(name) for name in carried], *added)

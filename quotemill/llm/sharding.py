@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.rows import keyed_rows, unpacked
+from quotemill.llm.rows import stored_rows, with_decisions
 from quotemill.llm.skew import lottery, with_running_total
 from quotemill.session import materialize
 
@@ -23,16 +23,17 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
     if shards < 1:
         raise ValueError("there must be at least one shard")
     identity = F.coalesce(F.col("row_key.doc_id").cast("string"), F.col("row_key.content").cast("string"))
-    shuffled = keyed_rows(docs).withColumns({"stratum": F.col("row")[stratum], "draw": lottery(seed, identity)})
-    ranked = with_running_total(shuffled, ["stratum"], "draw", ["row_key"])
+    stored = stored_rows(docs)
+    shuffled = stored.withColumns({"stratum": F.col("row")[stratum], "draw": lottery(seed, identity)}).drop("row")
+    ranked = with_running_total(shuffled, ["stratum"], "draw", ["row_key", "serial"])
     fraction = (F.col("before") + lottery(seed, "stratum")) / F.col("total")
-    spaced = materialize(ranked.select("row", "row_key", fraction.alias("fraction")))
+    spaced = materialize(ranked.select("serial", "row_key", fraction.alias("fraction")))
     placed = (
-        with_running_total(spaced, [], "fraction", ["row_key"])
+        with_running_total(spaced, [], "fraction", ["row_key", "serial"])
         .withColumn("shard", F.expr(f"int(before * {shards} div total)"))
-        .withColumn("slot", F.expr(f"before - (shard * total + {shards - 1}) div {shards}"))
+        .selectExpr("serial", "shard", f"before - (shard * total + {shards - 1}) div {shards} AS slot")
     )
-    return unpacked(placed, "shard", "slot")
+    return with_decisions(stored, placed)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
