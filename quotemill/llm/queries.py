@@ -117,8 +117,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans, by a tagger that never saw the labels of a quarter of them."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    tagger = toxicity.train_tagger(docs, labels.where(~held_out(4)))
-    return toxicity.score_toxicity(docs, tagger).select(
+    model = toxicity.train_toxicity(docs, labels.where(~held_out(4)))
+    return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         held_out(4).alias("held_out"),
         "score",

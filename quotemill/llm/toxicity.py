@@ -17,7 +17,7 @@ from quotemill.llm.text import WORD, batched, utf8, values
 from quotemill.llm.toxic_cues import labelled_sample, labelled_windows, word_features
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
-_VERDICT = pa.struct({"score": pa.float64(), "toxic_words": pa.float64(), "spans": pa.list_(_SPAN)})
+_VERDICT = pa.struct({"score": pa.float64(), "evidence": pa.float64(), "spans": pa.list_(_SPAN)})
 
 # A word belongs to a toxic span from this probability on.
 _SPAN_PROBABILITY = 0.3
@@ -62,7 +62,7 @@ class Tagger(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """A tagger, and the logistic curve that turns the sum of a text's marginals into the chance that it is toxic."""
+    """A tagger, and the logistic curve that turns a text's marginals into the chance that it is toxic."""
 
     tagger: Tagger
     intercept: float
@@ -72,9 +72,10 @@ class ToxicityModel(NamedTuple):
         in_span = marginals >= _SPAN_PROBABILITY
         runs = np.flatnonzero(np.diff(in_span, prepend=False, append=False)).reshape(-1, 2)
         places = [word.span() for word in re.finditer(WORD, data.decode(errors="replace"))] if len(runs) else []
+        evidence = np.square(marginals).sum()
         return {
-            "score": _logistic(self.intercept + self.slope * np.log1p(marginals.sum())),
-            "toxic_words": marginals.sum(),
+            "score": _logistic(self.intercept + self.slope * np.log1p(evidence)),
+            "evidence": evidence,
             "spans": [(places[first][0], places[end - 1][1], marginals[first:end].max()) for first, end in runs],
         }
 
@@ -93,7 +94,7 @@ def train_toxicity(
     if not model.tagger.weights:
         return model
 
-    tagged = sample.select(F.lit(1.0), F.log1p(toxicity(model, "text")["toxic_words"]), F.col("toxic").cast("double"))
+    tagged = sample.select(F.lit(1.0), F.log1p(toxicity(model, "text")["evidence"]), F.col("toxic").cast("double"))
     inputs, toxic = np.split(np.array(sorted(tagged.collect())), [2], axis=1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -105,10 +106,11 @@ def train_toxicity(
 
 
 def toxicity(model: ToxicityModel, text: Column | str) -> Column:
-    """A struct of ``score``, ``toxic_words`` and ``spans`` for the whole text. Nothing else of a document is used.
+    """A struct of ``score``, ``evidence`` and ``spans`` for the whole text. Nothing else of a document is used.
 
-    ``toxic_words`` is their expected number, the sum of all marginals, and the score follows from it. A span is a
-    run of words that are likely toxic, given as code points from ``start`` up to ``end``, with its highest marginal
+    The score follows from the evidence, the sum of the squared marginals. That is about the number of words that are
+    surely toxic, and the faint doubts about a long text's clean words do not add up in it. A span is a run of words
+    that are likely toxic, given as code points from ``start`` up to ``end``, with its highest marginal
     ``probability``. A null or empty text has no spans and the lowest score.
     """
 
