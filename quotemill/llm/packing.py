@@ -1,27 +1,20 @@
 """Packing tokenized documents into training sequences along the patterns of a cutting-stock plan."""
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from quotemill.llm.cutting_stock import cutting_plan, length_classes
 from quotemill.llm.rows import stored_rows, with_decisions
 from quotemill.llm.skew import lottery, with_running_total
-from quotemill.llm.text import batched, ranges, values
-from quotemill.session import materialize
+from quotemill.llm.text import batched, values
+from quotemill.llm.tokenizing import load_encoder, tokenize
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-# A tokenizer is applied to each distinct word once if it gives this text the ids of its words.
-_SPACING_PROBE = " One  two's\tthree,\n4 56 é !? \r\n\n五 end. "
-
-_WORDS_AT_ONCE = 10_000
 _BATCH_TOKENS = 2**21
 
 
@@ -32,14 +25,12 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     it is longer than a sequence, at the multiples of ``max_length``. ``ids`` holds little-endian unsigned 32-bit
     numbers. The tokenizer's file need only be where the job is submitted. Other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file).to_str())
+    # A worker keeps a broadcast value from task to task, so it loads the vocabulary once and remembers words.
+    encoder = docs.sparkSession.sparkContext.broadcast(load_encoder(tokenizer_file))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         for batch in batches:
-            for doc_id, text_ids in zip(values(batch["doc_id"]), tokenize(tokenizer, batch["text"])):
+            for doc_id, text_ids in zip(values(batch["doc_id"]), tokenize(encoder.value, batch["text"])):
                 ids = np.append(text_ids, end_id).astype("<u4")
                 for start in range(0, len(ids), max_length):
                     piece = ids[start : start + max_length]
@@ -51,33 +42,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
             columns = [*(pa.array(column, pa.int64()) for column in numbers), pa.array(ids, pa.binary())]
             yield pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "ifnull(make_valid_utf8(text), '') AS text").mapInArrow(
-        cut, _PIECES
-    )
-
-
-def tokenize(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The ids of each text. A tokenizer that drops white space sees each distinct word of the batch only once."""
-
-    def encode(strings: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
-    if encode([_SPACING_PROBE])[0] != list(itertools.chain(*encode(_SPACING_PROBE.split()))):
-        yield from (np.array(encode([text])[0], np.uint32) for text in values(texts))
-        return
-
-    split = pc.ascii_split_whitespace(texts)
-    bounds, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-    del split
-    known, lengths = [np.empty(0, np.uint32)], []
-    for first in range(0, len(words.dictionary), _WORDS_AT_ONCE):
-        encoded = encode(words.dictionary.slice(first, _WORDS_AT_ONCE).to_pylist())
-        known.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
-        lengths += map(len, encoded)
-    ids, lengths, codes = np.concatenate(known), np.array(lengths, np.int64), words.indices.to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    for low, high in itertools.pairwise(bounds):
-        yield ids[ranges(starts[codes[low:high]], lengths[codes[low:high]])]
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "ifnull(make_valid_utf8(text), '') AS text")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, max_length: int = 4096, classes: int = 256, seed: int = 0) -> DataFrame:
