@@ -27,6 +27,9 @@ def test_stage_by_stage_and_then_the_next_day_at_once(spark, tmp_path, capsys):
     assert "no_data" in capsys.readouterr().out
     assert main(["build", *house, *landing, "--strict"]) == 0
     assert main(["features", *house]) == 0
+    assert main(["features", *house, "--momentum-lookback", "5"]) == 1
+    assert main(["backfill", *house, "--momentum-lookback", "5"]) == 0
+    assert main(["compact", *house, "core.feat_equity_daily"]) == 0
     assert main(["check", *house, "--as-of", str(DAYS[-1])]) == 0
     assert main(["check", *house, "--as-of", "2024-06-01"]) == 1
 
@@ -37,12 +40,21 @@ def test_stage_by_stage_and_then_the_next_day_at_once(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("SPY") == 30
     assert main(["sql", *house, "SELECT concat('rows: ', count(*)) FROM core.feat_equity_daily"]) == 0
     assert "rows: 60" in capsys.readouterr().out
+    assert main(["audit", *house, *landing, *save_downloads(tmp_path / "rerun", DAYS)]) == 0
+    assert "EMPTY" in capsys.readouterr().out
+    assert main(["backtest", *house, "--benchmark", "SPY"]) == 0
+    assert "0.999|" in capsys.readouterr().out
 
 
 def test_jobs_over_a_data_folder(spark, awkward_dir, tmp_path, capsys):
     folders = ["--warehouse", str(tmp_path), "--data", awkward_dir]
     assert main(["stream", "quote-board", *folders]) == 0
+    assert main(["stream", "feed-ingest", *folders]) == 0
     assert main(["apply-batches", *folders]) == 0
+    for days in (["2024-12-03", "2024-12-04"], ["2024-12-05"]):
+        assert main(["replay", *folders, "--days", *days]) == 0
+    assert main(["sql", *folders[:2], "SELECT concat('days: ', count(DISTINCT run_day)) FROM core.replayed_runs"]) == 0
+    assert "days: 3" in capsys.readouterr().out
     assert main(["sql", *folders[:2], "SELECT ticker FROM core.quote_board"]) == 0
     assert "WEEKENDS" in capsys.readouterr().out
 

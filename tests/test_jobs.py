@@ -1,5 +1,6 @@
 """The batch jobs: their reports, their refusals, and what reruns and restarts do. All input is made up."""
 
+import dataclasses
 import datetime
 
 import pytest
@@ -90,9 +91,9 @@ class TestPriceTables:
         prices.build_warehouse(warehouse, tmp_path / "landing", newest_wins=True)
         assert column(spark.table("built_raw.equity_prices"), "close") == [10, 20, 25, 50]
         assert column(spark.table("built_core.fct_prices_daily"), "ret_1d") == [None, 1, 0.25, 1]
-        assert warehouse.read(REJECTED_ROWS).collect() == [
-            (day("2024-01-04"), "malformed_close", ["2024-01-05", "1", "1", "1", "N/A", "10", "A"])
-        ]
+        [(snapshot_date, defect, file, line)] = warehouse.read(REJECTED_ROWS).collect()
+        assert (snapshot_date, defect, line) == (day("2024-01-04"), "malformed_close", "2024-01-05,1,1,1,N/A,10,A")
+        assert "/landing/equity_prices_20240104/" in file
 
     def test_a_strict_load_fails_and_leaves_the_table_untouched(self, spark, warehouse):
         good = [("2024-01-05", "A", FRIDAY, 1), ("2024-01-05", "", FRIDAY, 2)]
@@ -203,7 +204,8 @@ class TestQualityGate:
     def test_stored_and_derived_returns_give_the_same_report(self, spark, awkward_dir):
         raw = read_table(spark, awkward_dir, "equity_prices")
         report = check_quality(raw, None, FRIDAY)
-        assert check_quality(with_row_returns(raw, "symbol"), None, FRIDAY) == report
+        with_stored = dataclasses.replace(report, columns=report.columns | {"ret_1d": "ret_1d"})
+        assert check_quality(with_row_returns(raw, "symbol"), None, FRIDAY) == with_stored
         assert (len(report.worst_gaps), report.worst_gaps[0].ticker) == (10, "THIN")
 
     def test_checks_without_their_column_are_skipped(self, spark):
