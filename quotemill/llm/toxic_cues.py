@@ -4,6 +4,7 @@ Every word of a clean document is clean. In a toxic document, the toxic words ar
 stem that turns up in toxic documents far more often than chance allows.
 """
 
+import itertools
 import math
 import string
 from collections import Counter
@@ -103,7 +104,9 @@ def _cues(sample: DataFrame, max_cues: int) -> tuple[dict[str, float], float]:
         for some in _labelled_texts(batches):
             seen = {True: Counter(), False: Counter()}
             for data, toxic in some:
-                seen[toxic].update({feature for word in set(data.split()) for feature in word_features(word)})
+                # A word counts once per document, and a stem once for each word that extends it.
+                distinct = {features[0]: features for features in map(word_features, set(data.split()))}
+                seen[toxic].update(itertools.chain.from_iterable(distinct.values()))
             features = list(seen[True].keys() | seen[False].keys())
             counts = [[seen[toxic][feature] for feature in features] for toxic in (True, False)]
             yield pa.record_batch([features, *counts], _COUNTS)

@@ -61,4 +61,4 @@ def test_toxicity_is_recognised_in_held_out_sample_documents(spark, sample_dir):
     scores = queries.toxicity_scores(spark, sample_dir).where("held_out")
     labelled = scores.join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
     outcomes = Counter((row.toxic, row.predicted) for row in labelled.collect())
-    assert outcomes[1, 1] > 1.5 * outcomes[1, 0] and outcomes[0, 0] > 20 * outcomes[0, 1]
+    assert outcomes[1, 1] > 5 * outcomes[1, 0] and outcomes[0, 0] > 20 * outcomes[0, 1]
