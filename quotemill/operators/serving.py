@@ -7,7 +7,7 @@ from quotemill.functions.numbers import finite, relative_change
 from quotemill.operators.keys import in_key_order
 from quotemill.operators.ranking import with_overall_position
 from quotemill.operators.returns import with_row_returns
-from quotemill.operators.slicing import nulls_last
+from quotemill.operators.slicing import nulls_last, previous_in_slices, with_slices
 from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY
 from quotemill.session import materialize
 
@@ -49,11 +49,6 @@ def on_latest_date(table: DataFrame) -> DataFrame:
     return table.where(F.col("date") == last_day(table))
 
 
-def with_served_returns(prices: DataFrame) -> DataFrame:
-    """Stored returns if the table has them, else returns from row to row."""
-    return prices if "ret_1d" in prices.columns else with_row_returns(prices, "ticker")
-
-
 def latest_prices(prices: DataFrame) -> DataFrame:
     """Close and return on the table's last date.
 
@@ -85,6 +80,27 @@ def in_display_order(rows: DataFrame) -> DataFrame:
     return in_key_order(rows, ["ticker", "date", "close"])
 
 
+def displayed_history(prices: DataFrame, features: DataFrame) -> DataFrame:
+    """:func:`price_feature_history` in display order, with returns from row to row unless the table has them.
+
+    Those are computed after the join, where the one shuffle that sorts the rows also brings each slice together.
+    """
+    if "ret_1d" in prices.columns:
+        return in_display_order(price_feature_history(prices, features)).select(*HISTORY_COLUMNS)
+    order = [name for name in ("date", "close", "row_id") if name in prices.columns]
+    sliced = with_slices(prices, ["ticker"], order).selectExpr(*prices.columns, "_slice", "_cut_before.close AS _last")
+    slices = ["_nameless", "ticker", "_slice"]
+    previous = previous_in_slices(slices[:2], order, "close", F.col("_last"))
+    return (
+        price_feature_history(sliced, features)
+        .withColumn("_nameless", F.isnull("ticker"))
+        .repartitionByRange(*slices)
+        .withColumn("ret_1d", relative_change("close", previous))
+        .sortWithinPartitions(*slices, *map(F.asc_nulls_last, order))
+        .select(*HISTORY_COLUMNS)
+    )
+
+
 def list_tickers(prices: DataFrame) -> DataFrame:
     """The distinct tickers with their ``position`` in code-point order."""
     return with_overall_position(prices.select("ticker").where(F.col("ticker").isNotNull()).distinct(), ["ticker"])

@@ -67,10 +67,13 @@ def with_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def previous_in_slices(group: Sequence[str], order: Sequence[str], source: str, before_slice: Column) -> Column:
+    """The previous row's value of ``source`` in sliced rows, which is ``before_slice`` on a slice's first."""
+    within = Window.partitionBy(*group, "_slice").orderBy(*map(F.asc_nulls_last, order))
+    return F.when(F.row_number().over(within) == 1, before_slice).otherwise(F.lag(source).over(within))
+
+
 def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], source: str, name: str) -> DataFrame:
     """Add the previous row's value of ``source``, which must be one of the ``order`` columns."""
-    within = Window.partitionBy(*group, "_slice").orderBy(*map(F.asc_nulls_last, order))
-    previous = F.when(F.row_number().over(within) == 1, F.col("_cut_before")[source]).otherwise(
-        F.lag(source).over(within)
-    )
+    previous = previous_in_slices(group, order, source, F.col("_cut_before")[source])
     return with_slices(rows, group, order).select(*rows.columns, previous.alias(name))

@@ -14,7 +14,7 @@ from quotemill.sources.warehouse import Warehouse
 class Dashboard:
     """A read-only view of the warehouse as it is when the object is made.
 
-    Each method gives a lazy DataFrame, so a page computes only what it shows. Without a feature table,
+    Each method gives one DataFrame, so a page computes only what it shows. Without a feature table,
     histories have null features and the latest features are empty.
     """
 
@@ -42,20 +42,15 @@ class Dashboard:
     def latest_day(self) -> DataFrame:
         """The latest prices together with the features stored for that same date."""
         features = self._features.where(F.col("date") == serving.last_day(self._prices))
-        return self._with_features(serving.latest_prices(self._prices), features)
+        return serving.displayed_history(serving.latest_prices(self._prices), features)
 
     def history(self) -> DataFrame:
         """Every price row with its return and stored features, by ticker and date."""
-        return self._with_features(serving.with_served_returns(self._prices), self._features)
+        return serving.displayed_history(self._prices, self._features)
 
     def ticker_history(self, ticker: str) -> DataFrame:
         """One ticker's part of :meth:`history`. The filter reaches the scans of both tables."""
         chosen = F.col("ticker") == ticker
         # The key allows a ticker one feature row per calendar day, which bounds the broadcast.
         features = F.broadcast(self._features.where(chosen))
-        return self._with_features(serving.with_served_returns(self._prices.where(chosen)), features)
-
-    @staticmethod
-    def _with_features(prices: DataFrame, features: DataFrame) -> DataFrame:
-        joined = serving.price_feature_history(prices, features)
-        return serving.in_display_order(joined).select(*serving.HISTORY_COLUMNS)
+        return serving.displayed_history(self._prices.where(chosen), features)

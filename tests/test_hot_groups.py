@@ -86,6 +86,8 @@ def test_a_hot_key_is_split_in_the_join_to_features(spark, skewed, tmp_path):
     history = Dashboard(warehouse).history()
     assert sum(row.rsi_14 == 50 for row in history.collect()) == ROWS / 3
     assert "SortMergeJoin(skew=true)" in plan_of(history)
+    keys = [[(value is None, value) for value in (row.ticker, row.date, row.close)] for row in history.collect()]
+    assert keys == sorted(keys)
 
 
 def test_salting_popular_tickers_changes_no_watch_list_return(spark, sample_dir):
