@@ -1,7 +1,5 @@
 """Price tables whose columns go by different names."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

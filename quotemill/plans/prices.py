@@ -5,7 +5,6 @@ from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from quotemill.errors import MalformedRows, MissingInput
 from quotemill.operators.keys import in_key_order

@@ -26,13 +26,15 @@ def session_builder(app_name: str = "quotemill") -> SparkSession.Builder:
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+
+    Only a session that runs on a single machine may leave that unset, and then uses its temporary folder.
+    """
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise QuotemillError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotemill-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = f"file:{tempfile.gettempdir()}"
     return TemporaryFolder(spark, shared)
 
 

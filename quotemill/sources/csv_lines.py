@@ -2,7 +2,7 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -25,24 +25,30 @@ _WHOLE_LINES = {"header": True, "sep": "\r\r", "quote": "\r", "escape": "\r"}
 _HEADERS_AT_ONCE = 16
 
 
-def read_csv_lines(spark: SparkSession, files: Sequence[Location], columns: Sequence[str]) -> DataFrame:
-    """The text cells in ``columns``, ``is_broken``, ``raw_line`` and ``file`` for every line that is not blank.
-
-    Each file's own header says where the columns are, ignoring case and other columns. A line is broken, and its
-    cells mean nothing, if it has a stray quote or not as many cells as its header. Empty cells are null.
-    """
+def by_header(files: Sequence[Location]) -> dict[tuple[str, ...], list[Location]]:
+    """The files that are not empty, by the column names in their first line, in lower case."""
     with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
         headers = list(pool.map(Location.first_line, files))
-    paths_by_header = defaultdict(list)
+    groups = defaultdict(list)
     for file, header in zip(files, headers):
         if header is not None:
-            paths_by_header[tuple(name.strip().lower() for name in next(csv.reader([header])))].append(str(file))
+            groups[tuple(name.strip().lower() for name in next(csv.reader([header])))].append(file)
+    return groups
+
 
+def read_csv_lines(
+    spark: SparkSession, paths_by_header: Mapping[tuple[str, ...], Sequence[Location]], columns: Sequence[str]
+) -> DataFrame:
+    """The text cells in ``columns``, ``is_broken``, ``raw_line`` and ``file`` for every line that is not blank.
+
+    A file's header says where the columns are; others are ignored. A line is broken, and its cells mean nothing,
+    if it has a stray quote or not as many cells as its header. Empty cells are null.
+    """
     layouts = []
     for header, paths in paths_by_header.items():
         if absent := [name for name in columns if name not in header]:
             raise MissingInput(f"the header of {paths[0]} lacks {', '.join(absent)}; it has {', '.join(header)}")
-        lines = spark.read.csv(paths, "raw_line string", **_WHOLE_LINES)
+        lines = spark.read.csv(list(map(str, paths)), "raw_line string", **_WHOLE_LINES)
         layouts.append(_with_cells(lines.selectExpr("raw_line", "_metadata.file_path AS file"), header, columns))
     if not layouts:
         return _with_cells(empty_table(spark, "raw_line string, file string"), columns, columns)

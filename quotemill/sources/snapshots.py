@@ -88,14 +88,13 @@ def read_snapshots(spark: SparkSession, landing_dir: Folder) -> DataFrame:
     landed, written = current_snapshots(spark, landing_dir)
     if not landed and not written:
         raise MissingInput(f"there is no {PREFIX}* snapshot in {landing_dir}; ingest some feeds first")
-
-    def read(snapshots: list[Location]) -> DataFrame:
-        return read_csv_lines(spark, [file for one in snapshots for file in one.data_files()], SNAPSHOT_COLUMNS)
-
-    kinds = [read(landed)] if landed else []
+    kinds = []
+    if landed:
+        files = [file for snapshot in landed for file in snapshot.data_files()]
+        kinds.append(read_csv_lines(spark, by_header(files), SNAPSHOT_COLUMNS))
     if written:
-        decoding = [(code, character) for character, code in reversed(_ENCODING)]
-        kinds.append(read(written).withColumns(_replaced(decoding, only_if="contains(raw_line, '%')")))
+        decoded = _replaced([step[::-1] for step in reversed(_ENCODING)], only_if="contains(raw_line, '%')")
+        kinds.append(read_csv_lines(spark, {SNAPSHOT_COLUMNS: written}, SNAPSHOT_COLUMNS).withColumns(decoded))
     digits = f"left(substring_index(file, '/{PREFIX}', -1), 8)"
     dashed = f"overlay(overlay({digits}, '-', 7, 0), '-', 5, 0)"
     return reduce(DataFrame.union, kinds).withColumn("snapshot_date", F.expr(f"try_cast({dashed} AS date)"))

@@ -5,7 +5,7 @@ import pytest
 
 from quotemill.operators.slicing import SLICE_ROWS
 from quotemill.schemas import INPUT_SCHEMAS
-from quotemill.session import session_builder
+from quotemill.session import CHECKPOINT_DIR, session_builder
 from quotemill.sources.warehouse import Warehouse
 from tests.made_up import awkward_tables, write_tables
 
@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

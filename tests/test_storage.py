@@ -202,7 +202,7 @@ def test_tables_can_be_queried_in_sql_as_they_change(spark, tmp_path):
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
     rows = materialize(spark.range(3))
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_DIR)
     assert rows.count() == 3
     assert all(shared.removeprefix("file:") in path for path in rows.inputFiles())
 
