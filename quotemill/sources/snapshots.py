@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quotemill.errors import MissingInput
 from quotemill.schemas import SNAPSHOT_COLUMNS
-from quotemill.sources.csv_lines import read_csv_lines
+from quotemill.sources.csv_lines import by_header, read_csv_lines
 from quotemill.sources.files import Folder, Location, TemporaryFolder
 
 PREFIX = "equity_prices_"
