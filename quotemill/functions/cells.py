@@ -18,15 +18,15 @@ MISSING_NUMBER = r"[nN][aA][nN]"
 
 _NUMBER_COLUMNS = (*PRICE_COLUMNS, "volume")
 
-# A double is exact enough to find the integer nearest to a short number; long ones need a decimal.
-_DECIMAL = "try_cast(volume AS decimal(38, 19))"
-# The decimal has been rounded once already. If it ends in a half, the written digits tell whether it really does.
+# A double is exact enough to find the integer nearest to a short number; long ones need a decimal. That has been
+# rounded once already, so if it ends in a half, the written digits tell whether it really does. Naming it in a lambda
+# also makes Spark compile the cells as several small methods, rather than one too large for the JVM to optimise.
 _DIGITS = "trim(BOTH '0' FROM regexp_replace({}, '[eE].*|[^0-9]', ''))"
-_EXACT_VOLUME = f"""try_cast(CASE
-    WHEN abs({_DECIMAL} % 1) != 0.5 OR {_DIGITS.format("volume")} = {_DIGITS.format(_DECIMAL)} THEN bround({_DECIMAL})
-    WHEN {_DIGITS.format("volume")} > {_DIGITS.format(_DECIMAL)} THEN round({_DECIMAL})
-    ELSE try_cast({_DECIMAL} AS bigint)
-END AS bigint)"""
+_EXACT_VOLUME = f"""transform(array(try_cast(volume AS decimal(38, 19))), exact -> try_cast(CASE
+    WHEN abs(exact % 1) != 0.5 OR {_DIGITS.format("volume")} = {_DIGITS.format("exact")} THEN bround(exact)
+    WHEN {_DIGITS.format("volume")} > {_DIGITS.format("exact")} THEN round(exact)
+    ELSE try_cast(exact AS bigint)
+END AS bigint))[0]"""
 _VOLUME = f"""if(
     abs(try_cast(volume AS double)) < if(octet_length(volume) <= 15, 1e15, 5e-1),
     bigint(rint(try_cast(volume AS double))),
