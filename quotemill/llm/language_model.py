@@ -3,35 +3,45 @@
 Only the tree's shape, which ``min_share`` bounds, is known to every task. The counts of next words grow with the
 corpus and stay in a table, in buckets by the hash of the next word. A block of documents asks each bucket once for
 its distinct pairs of state and word, so a frequent word costs a request per block instead of one per occurrence.
+The buckets of very frequent words are split into lanes, each of which serves a share of the blocks.
 """
 
-import itertools
 import math
-from collections.abc import Iterator
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quotemill.llm.packed_arrays import pack, unpack
+from quotemill.llm.packed_arrays import (
+    each_group,
+    each_row,
+    from_cells,
+    from_small_cells,
+    one_row,
+    pack,
+    to_cells,
+    to_small_cells,
+    unpack,
+)
+from quotemill.llm.pair_counts import NO_PAIRS, PAIR_ROWS, PairCounts, bucket_of, find, pair_keys
 from quotemill.llm.suffix_tree import ContextTree, frequent_contexts
 from quotemill.llm.text import batched, values
-from quotemill.llm.token_blocks import PairCounts, each_row, find, one_row, pair_keys, token_blocks
+from quotemill.llm.token_blocks import token_blocks
 from quotemill.session import materialize, task_count
 
 BLOCK_TOKENS = 2**20
 
-_PAIRS = pa.schema({"bucket": pa.int64(), "block": pa.int64(), **dict.fromkeys(PairCounts.COLUMNS, pa.binary())})
+_LANE = ("bucket", "lane")
 _ANSWERS = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "word_counts": pa.binary(), "scores": pa.binary()})
 _QUESTIONS = pa.schema(
     {"block": pa.int64(), "doc_ids": pa.list_(pa.int64())}
     | dict.fromkeys(("lengths", "training", "runs", "pair_of_token"), pa.binary())
 )
-_NO_PAIRS = PairCounts(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
 
 
 class TreeSettings(NamedTuple):
@@ -49,13 +59,17 @@ class TreeSettings(NamedTuple):
 
 
 class SuffixTreeModel(NamedTuple):
-    """``totals`` and ``types`` are each node's tokens and distinct next words, both 0 if it was not retained."""
+    """A fitted tree. ``totals`` and ``types`` are each node's tokens and distinct next words, 0 unless it is retained.
+
+    ``counts`` has a row for each of the ``buckets``, and ``lanes`` one for each bucket that is split.
+    """
 
     tree: ContextTree
     totals: np.ndarray
     types: np.ndarray
     counts: DataFrame
     buckets: int
+    lanes: DataFrame
 
 
 def score_documents(
@@ -81,38 +95,49 @@ def fit_suffix_tree(blocks: DataFrame, settings: TreeSettings, bucket_tokens: in
     buckets = max(task_count(blocks.sparkSession), math.ceil(all_tokens / bucket_tokens))
     learning = blocks.where("train_tokens > 0").select("block", "lengths", "training", "symbols", "codes")
     tree, totals = _frequent_tree(learning, settings, train_tokens)
+    lanes = _hot_buckets(blocks, tree, totals, buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
             symbols, codes = _training_tokens(block)
             pairs = np.unique(pair_keys(codes, tree.states(symbols, codes)), return_counts=True)
-            yield _to_buckets(PairCounts(symbols, *pairs), block["block"], buckets)
+            yield PairCounts(symbols, *pairs).to_rows(buckets, block["block"])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in itertools.groupby(each_row(batches), itemgetter("bucket")):
-            pairs = _NO_PAIRS
-            for parts in batched(map(PairCounts.from_row, rows), lambda part: len(part.keys), bucket_tokens):
+    def merged(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[PairCounts]:
+        for _, runs in each_group(batches, key):
+            pairs = NO_PAIRS
+            for parts in batched(map(PairCounts.from_rows, runs), lambda part: len(part.keys), bucket_tokens):
                 pairs = PairCounts.merged([pairs, *parts])
-            yield pa.RecordBatch.from_pylist([{"bucket": bucket, **tree.with_ancestors(pairs).to_row()}], _PAIRS)
+            yield pairs
+
+    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (tree.with_ancestors(pairs).to_rows(buckets) for pairs in merged(batches, _LANE))
+
+    def add_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pairs.to_rows(buckets) for pairs in merged(batches, ["bucket"]))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types, divergence = np.zeros((2, len(tree)))
-        for pairs in map(PairCounts.from_row, each_row(batches)):
+        for _, [row] in each_group(batches, ["bucket"]):
+            pairs = PairCounts.from_rows(row)
             types += np.bincount(pairs.states, minlength=len(tree))
             divergence += np.bincount(pairs.states, tree.divergence_terms(pairs, totals), len(tree))
         yield pa.record_batch({"node": np.arange(len(tree)), "types": types, "kl": divergence}).filter(types > 0)
 
-    layout = from_arrow_schema(_PAIRS)
-    counts = materialize(_dealt(learning.mapInArrow(count, layout), "bucket", "block").mapInArrow(add_up, layout))
+    layout = from_arrow_schema(PAIR_ROWS)
+    by_lane = materialize(_to_lanes(learning.mapInArrow(count, layout), lanes).mapInArrow(add_blocks, layout))
+    whole, split = (by_lane.join(lanes, "bucket", how) for how in ("left_anti", "left_semi"))
+    counts = whole.union(materialize(_dealt(split, ["bucket"], "block").mapInArrow(add_lanes, layout)))
+
     types, divergence = _node_sums(counts.mapInArrow(measure, "node bigint, types double, kl double"), len(tree))
     retained = tree.subtree_sums((divergence >= settings.min_divergence).astype(np.int64)) > 0
     retained[0] = True
-    return SuffixTreeModel(tree, totals * retained, types * retained, counts, buckets)
+    return SuffixTreeModel(tree, totals * retained, types * retained, counts, buckets, lanes)
 
 
 def score_blocks(blocks: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """Score the documents of any :func:`token_blocks`, with the columns of :func:`score_documents`."""
-    tree, totals, types, counts, buckets = model
+    tree, totals, types, counts, buckets, lanes = model
     train_tokens, root_total = int(totals[0]), totals[0] + types[0] + 1
     retained = np.union1d([0], np.flatnonzero(totals))
     pruned, parents = tree.restricted(retained), tree.parents
@@ -134,19 +159,21 @@ def score_blocks(blocks: DataFrame, model: SuffixTreeModel) -> DataFrame:
         for block in each_row(batches):
             symbols, keys = pairs_of(block)
             distinct = np.unique(keys, return_counts=True)[0]
-            yield _to_buckets(PairCounts(symbols, distinct, np.zeros_like(distinct)), block["block"], buckets)
+            yield PairCounts(symbols, distinct, np.zeros_like(distinct)).to_rows(buckets, block["block"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, rows in itertools.groupby(each_row(batches), itemgetter("bucket")):
-            known = _NO_PAIRS
-            for row in rows:
-                pairs = PairCounts.from_row(row)
-                if row["block"] is None:
-                    known = pairs
-                    continue
-                codes = find(known.symbols, pairs.symbols)
-                scores = np.log10(probabilities(known, codes[pairs.codes], pairs.states)).astype(np.float32)
-                yield one_row(_ANSWERS, bucket, row["block"], pack(known.count(pair_keys(codes, 0))), pack(scores))
+        for _, runs in each_group(batches, _LANE):
+            known = NO_PAIRS
+            for rows in runs:
+                if rows["block"].null_count:
+                    known, rows = PairCounts.from_rows(rows[:1]), rows[1:]
+                asked = PairCounts.from_rows(rows)
+                codes = find(known.symbols, asked.symbols)
+                scores = np.log10(probabilities(known, codes[asked.codes], asked.states)).astype(np.float32)
+                by_symbol = np.append(0, np.cumsum(pc.binary_length(rows["symbols"]).to_numpy() // 8))
+                word_counts = to_small_cells(known.count(pair_keys(codes, 0)), by_symbol)
+                by_pair = np.searchsorted(asked.keys, pair_keys(by_symbol, 0))
+                yield pa.record_batch([rows["bucket"], rows["block"], word_counts, to_cells(scores, by_pair)], _ANSWERS)
 
     def remember(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_row(batches):
@@ -155,10 +182,12 @@ def score_blocks(blocks: DataFrame, model: SuffixTreeModel) -> DataFrame:
             yield one_row(_QUESTIONS, *kept, pack(np.bincount(distinct >> 32)), pack(pair_of_token.astype(np.uint32)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (block, *answers) in itertools.groupby(each_row(batches), itemgetter("block")):
+        for _, runs in each_group(batches, ["block"]):
+            rows = pa.Table.from_batches(runs)
+            [block] = rows[:1].to_pylist()
             lengths, pair_of_token = unpack(block["lengths"]), unpack(block["pair_of_token"])
-            seen = np.repeat(np.concatenate([unpack(row["word_counts"]) for row in answers]), unpack(block["runs"]))
-            scores = np.concatenate([unpack(row["scores"]) for row in answers], dtype=np.float64)
+            seen = np.repeat(from_small_cells(rows["word_counts"]), unpack(block["runs"]))
+            scores = from_cells(rows["scores"], np.float32).astype(np.float64)
             by_pair = {"n_known": np.sign(seen), "base_score": np.log10((seen + 1) / root_total), "score": scores}
             starts, doc_ids = np.cumsum(lengths) - lengths, pa.array(block["doc_ids"], pa.int64())
             yield pa.record_batch(
@@ -167,10 +196,10 @@ def score_blocks(blocks: DataFrame, model: SuffixTreeModel) -> DataFrame:
             )
 
     # Nulls sort first, so a bucket's counts come before its requests, and a block's documents before its answers.
-    requests = blocks.select("block", "symbols", "codes").mapInArrow(ask, from_arrow_schema(_PAIRS))
-    answers = _dealt(counts.union(requests), "bucket", "block").mapInArrow(answer, from_arrow_schema(_ANSWERS))
+    requests = blocks.select("block", "symbols", "codes").mapInArrow(ask, from_arrow_schema(PAIR_ROWS))
+    answers = _to_lanes(counts.union(requests), lanes).mapInArrow(answer, from_arrow_schema(_ANSWERS))
     questions = blocks.mapInArrow(remember, from_arrow_schema(_QUESTIONS))
-    scored = _dealt(questions.unionByName(answers, allowMissingColumns=True), "block", "bucket").mapInArrow(
+    scored = _dealt(questions.unionByName(answers, allowMissingColumns=True), ["block"], "bucket").mapInArrow(
         add_up, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     )
     return scored.selectExpr(
@@ -217,13 +246,24 @@ def _training_tokens(block: dict) -> tuple[np.ndarray, np.ndarray]:
     return symbols[used], (np.cumsum(used, dtype=np.int32) - 1)[codes]
 
 
-def _to_buckets(pairs: PairCounts, block: int, buckets: int) -> pa.RecordBatch:
-    rows = [{"bucket": bucket, "block": block, **part.to_row()} for bucket, part in pairs.by_bucket(buckets)]
-    return pa.RecordBatch.from_pylist(rows, _PAIRS)
+def _hot_buckets(blocks: DataFrame, tree: ContextTree, totals: np.ndarray, buckets: int) -> DataFrame:
+    """``(bucket, lanes)`` where frequent words make up more than one task's share, so fewer rows than tasks."""
+    words = np.flatnonzero(tree.parents == 0)[1:]
+    found, index = np.unique(bucket_of(tree.earliest[words], buckets), return_inverse=True)
+    shares = np.bincount(index, totals[words]) / max(totals[0], 1)
+    lanes = np.ceil(shares * task_count(blocks.sparkSession)).astype(np.int64)
+    hot = pa.table({"bucket": found[lanes > 1], "lanes": lanes[lanes > 1]})
+    return F.broadcast(blocks.sparkSession.createDataFrame(hot))
+
+
+def _to_lanes(rows: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Send a block's row to one lane of its bucket, and a row without a block to all of them."""
+    chosen = F.expr("explode(if(block IS NULL, sequence(0, lanes - 1), array(pmod(xxhash64(block), lanes))))")
+    return _dealt(rows.join(lanes, "bucket", "left").fillna(1, "lanes").withColumn("lane", chosen), _LANE, "block")
 
 
-def _dealt(rows: DataFrame, key: str, order: str) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key, order)
+def _dealt(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    return rows.repartition(task_count(rows.sparkSession), *key).sortWithinPartitions(*key, order)
 
 
 def _node_sums(rows: DataFrame, nodes: int) -> np.ndarray:

@@ -1,10 +1,17 @@
 """NumPy arrays as compact binary cells, for data that would be far larger as one Spark row per number."""
 
+import itertools
+from collections.abc import Iterator, Sequence
+
 import numpy as np
+import pyarrow as pa
 import zstandard
 
 _TYPE_BYTES = 3
 
+# Rows whose cells are decoded together.
+_RUN_ROWS = 256
+
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress a flat array. Bytes of equal significance are put together first, so small numbers take little room."""
@@ -16,3 +23,60 @@ def unpack(cell: bytes) -> np.ndarray:
     kind = np.dtype(cell[:_TYPE_BYTES].decode())
     planes = np.frombuffer(zstandard.decompress(cell[_TYPE_BYTES:]), np.uint8).reshape(kind.itemsize, -1)
     return np.frombuffer(planes.T.tobytes(), kind)
+
+
+def to_cells(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A cell for the numbers between each two bounds. The cost does not depend on how many cells there are."""
+    offsets = pa.array(bounds * numbers.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(numbers.tobytes())])
+
+
+def from_cells(cells: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all cells that are not null, one after the other."""
+    return np.frombuffer(b"".join(cells.drop_null().to_numpy(zero_copy_only=False)), kind)
+
+
+def to_small_cells(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like :func:`to_cells` for counts, at seven bits to a byte whose eighth says that more follow."""
+    widths = np.ones(len(numbers), np.int8)
+    for shift in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        widths += numbers >> shift > 0
+    starts = np.append(0, np.cumsum(widths, dtype=np.int64))
+    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(numbers):
+        more = numbers > 127
+        data[at] = numbers & 127 | 128 * more
+        at, numbers = at[more] + 1, numbers[more] >> 7
+    return to_cells(data, starts[bounds])
+
+
+def from_small_cells(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    data = from_cells(cells, np.uint8)
+    last = np.flatnonzero(data < 128)
+    numbers, widths = data[last].astype(np.int64), np.diff(last, prepend=-1)
+    for back in range(1, widths.max(initial=0)):
+        wide = np.flatnonzero(widths > back)
+        numbers[wide] = numbers[wide] << 7 | data[last[wide] - back] & 127
+    return numbers
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for index in range(len(batch)):
+            yield batch.slice(index, 1).to_pylist()[0]
+
+
+def each_group(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[tuple, Iterator]]:
+    """Each value of the integer columns ``key`` in sorted batches, and its rows a few at a time."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        changes = np.flatnonzero(np.diff([batch[name].to_numpy() for name in key]).any(axis=0)) + 1
+        cuts = np.union1d(changes, [*range(0, len(batch), _RUN_ROWS), len(batch)])
+        return (batch.slice(start, stop - start) for start, stop in itertools.pairwise(cuts))
+
+    all_runs = itertools.chain.from_iterable(map(runs, batches))
+    return itertools.groupby(all_runs, lambda run: tuple(run[name][0].as_py() for name in key))
+
+
+def one_row(schema: pa.Schema, *cells: object) -> pa.RecordBatch:
+    return pa.record_batch([[cell] for cell in cells], schema)

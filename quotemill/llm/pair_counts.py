@@ -1,0 +1,87 @@
+"""How often symbols follow states, in memory and as rows that each cover a range of symbols."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from quotemill.llm.packed_arrays import from_cells, from_small_cells, to_cells, to_small_cells
+
+PAIR_ROWS = pa.schema(
+    {"bucket": pa.int64(), "block": pa.int64()} | dict.fromkeys(("symbols", "runs", "states", "counts"), pa.binary())
+)
+
+
+def pair_keys(codes: np.ndarray, states: np.ndarray | int) -> np.ndarray:
+    return codes.astype(np.int64) << 32 | states
+
+
+def find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The index of each wanted value, or -1."""
+    if not len(ascending):
+        return np.full(len(wanted), -1)
+    index = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
+    return np.where(ascending[index] == wanted, index, -1)
+
+
+def bucket_of(symbols: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are equal ranges of the symbols' hashes, in ascending order."""
+    return ((symbols >> 32) * buckets >> 32).astype(np.int64)
+
+
+class PairCounts(NamedTuple):
+    """``keys`` is ascending and holds :func:`pair_keys`, in which a code is a place in ``symbols``."""
+
+    symbols: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def codes(self) -> np.ndarray:
+        return self.keys >> 32
+
+    @property
+    def states(self) -> np.ndarray:
+        return self.keys & 2**32 - 1
+
+    @classmethod
+    def summed(cls, symbols: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> "PairCounts":
+        distinct, index = np.unique(keys, return_inverse=True)
+        return cls(symbols, distinct, np.bincount(index, counts).astype(np.int64))
+
+    @classmethod
+    def merged(cls, parts: list["PairCounts"]) -> "PairCounts":
+        """The sum of the parts, with distinct symbols in ascending order."""
+        symbols, codes = np.unique(np.concatenate([part.symbols for part in parts]), return_inverse=True)
+        recodings = np.split(codes, np.cumsum([len(part.symbols) for part in parts]))
+        keys = [pair_keys(recoded[part.codes], part.states) for part, recoded in zip(parts, recodings)]
+        return cls.summed(symbols, np.concatenate(keys), np.concatenate([part.counts for part in parts]))
+
+    @classmethod
+    def from_rows(cls, rows: pa.RecordBatch) -> "PairCounts":
+        """The pairs of all the rows, one after the other. A symbol that several rows hold gets a code for each."""
+        runs, states, counts = (from_small_cells(rows[name]) for name in ("runs", "states", "counts"))
+        codes = np.repeat(np.arange(len(runs)), runs)
+        return cls(from_cells(rows["symbols"], np.uint64), pair_keys(codes, states), counts)
+
+    def to_rows(self, buckets: int, block: int | None = None) -> pa.RecordBatch:
+        """A row for each bucket that has any of these symbols, which must be ascending."""
+        found, firsts = np.unique(bucket_of(self.symbols, buckets), return_index=True)
+        by_symbol = np.append(firsts, len(self.symbols))
+        by_pair = np.searchsorted(self.keys, pair_keys(by_symbol, 0))
+        cells = [
+            to_cells(self.symbols, by_symbol),
+            to_small_cells(np.bincount(self.codes, minlength=len(self.symbols)), by_symbol),
+            to_small_cells(self.states, by_pair),
+            to_small_cells(self.counts, by_pair),
+        ]
+        return pa.record_batch([found, pa.repeat(pa.scalar(block, pa.int64()), len(found)), *cells], PAIR_ROWS)
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        """The counts of these keys; 0 for those that are absent."""
+        index, counts = find(self.keys, keys), np.zeros(len(keys), np.int64)
+        counts[index >= 0] = self.counts[index[index >= 0]]
+        return counts
+
+
+NO_PAIRS = PairCounts(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))

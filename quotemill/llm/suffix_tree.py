@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from quotemill.llm.token_blocks import END, PairCounts, find, pair_keys, symbols_of
+from quotemill.llm.pair_counts import PairCounts, find, pair_keys
+from quotemill.llm.token_blocks import END, symbols_of
 
 Context = tuple[int, ...]
 

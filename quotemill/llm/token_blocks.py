@@ -1,7 +1,6 @@
-"""Documents as blocks of hashed tokens, and the counts of (state, symbol) pairs in them."""
+"""Documents as blocks of hashed tokens."""
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quotemill.llm.packed_arrays import pack, unpack
+from quotemill.llm.packed_arrays import one_row, pack
 from quotemill.llm.text import batched, utf8, values
 from quotemill.session import materialize
 
@@ -56,80 +55,3 @@ def token_blocks(docs: DataFrame, training: Column, block_tokens: int) -> DataFr
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(training, F.lit(False)), utf8("text"))
     blocks = texts.toDF("doc_id", "training", "text").mapInArrow(encode, from_arrow_schema(_BLOCKS))
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-
-
-def one_row(schema: pa.Schema, *cells: object) -> pa.RecordBatch:
-    return pa.record_batch([[cell] for cell in cells], schema)
-
-
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(len(batch)):
-            yield batch.slice(index, 1).to_pylist()[0]
-
-
-class PairCounts(NamedTuple):
-    """How often symbols follow states. ``keys`` is ascending: the place in ``symbols``, times 2**32, plus the state."""
-
-    symbols: np.ndarray
-    keys: np.ndarray
-    counts: np.ndarray
-
-    COLUMNS = ("symbols", "runs", "states", "counts")
-
-    @property
-    def codes(self) -> np.ndarray:
-        return self.keys >> 32
-
-    @property
-    def states(self) -> np.ndarray:
-        return self.keys & 2**32 - 1
-
-    @classmethod
-    def summed(cls, symbols: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> "PairCounts":
-        distinct, index = np.unique(keys, return_inverse=True)
-        return cls(symbols, distinct, np.bincount(index, counts).astype(np.int64))
-
-    @classmethod
-    def merged(cls, parts: list["PairCounts"]) -> "PairCounts":
-        symbols = np.unique(np.concatenate([part.symbols for part in parts]))
-        keys = [pair_keys(np.searchsorted(symbols, part.symbols)[part.codes], part.states) for part in parts]
-        return cls.summed(symbols, np.concatenate(keys), np.concatenate([part.counts for part in parts]))
-
-    @classmethod
-    def from_row(cls, row: dict) -> "PairCounts":
-        symbols, runs, states, counts = (unpack(row[name]) for name in cls.COLUMNS)
-        return cls(symbols, pair_keys(np.repeat(np.arange(len(symbols)), runs), states), counts.astype(np.int64))
-
-    def to_row(self) -> dict:
-        numbers = (np.bincount(self.codes, minlength=len(self.symbols)), self.states, self.counts)
-        narrow = [array.astype(np.min_scalar_type(array.max(initial=0))) for array in numbers]
-        return dict(zip(self.COLUMNS, map(pack, [self.symbols, *narrow])))
-
-    def by_bucket(self, buckets: int) -> Iterator[tuple[int, "PairCounts"]]:
-        """Split into equal ranges of the symbols' hashes, in ascending order and without the empty ones."""
-        owners = (self.symbols >> 32) * buckets >> 32
-        found, firsts = np.unique(owners, return_index=True)
-        bounds = np.append(firsts, len(owners))
-        cuts = np.searchsorted(self.keys, bounds << 32)
-        for bucket, low, high, start, stop in zip(found.tolist(), bounds, bounds[1:], cuts, cuts[1:]):
-            keys = self.keys[start:stop] - (low << 32)
-            yield bucket, PairCounts(self.symbols[low:high], keys, self.counts[start:stop])
-
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """The counts of these keys; 0 for those that are absent."""
-        index, counts = find(self.keys, keys), np.zeros(len(keys), np.int64)
-        counts[index >= 0] = self.counts[index[index >= 0]]
-        return counts
-
-
-def pair_keys(codes: np.ndarray, states: np.ndarray | int) -> np.ndarray:
-    return codes.astype(np.int64) << 32 | states
-
-
-def find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The index of each wanted value, or -1."""
-    if not len(ascending):
-        return np.full(len(wanted), -1)
-    index = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
-    return np.where(ascending[index] == wanted, index, -1)

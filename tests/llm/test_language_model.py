@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.llm.language_model import TreeSettings, score_documents
+from quotemill.llm.language_model import TreeSettings, fit_suffix_tree, score_documents
+from quotemill.llm.token_blocks import token_blocks
 from tests.llm.made_up import VOCABULARY, ascii_lower, odd_documents, words_of
 
 END = " "
@@ -63,6 +64,7 @@ def patterned(seed):
 def test_scores_equal_a_plain_tree_however_the_corpus_is_cut(table, block_tokens):
     rows = [(n, patterned(n), "a") for n in range(200)] + [row for row in odd_documents() if row[0] != 9001]
     rows.append((9004, " ".join(map(patterned, range(1000, 1300))), "a"))
+    rows += [(n, "hot " * 400 + patterned(n), "a") for n in range(200, 280)]
     settings = TreeSettings(max_depth=3, min_share=1e-3)
     learns = {doc_id: doc_id is not None and (doc_id < 0 or doc_id % 7 != 2) for doc_id, _, _ in rows}
     plain = PlainTree([text for doc_id, text, _ in rows if learns[doc_id]], settings)
@@ -77,6 +79,13 @@ def test_scores_equal_a_plain_tree_however_the_corpus_is_cut(table, block_tokens
     assert sum(row.score for row in unseen) > 0.9 * sum(row.base_score for row in unseen)
 
 
+def test_the_bucket_of_a_hot_word_is_split(table):
+    blocks = token_blocks(table([(n, "hot " * 50 + patterned(n), "a") for n in range(50)]), F.lit(True), 500)
+    model = fit_suffix_tree(blocks, TreeSettings(), 500)
+    assert max(row.lanes for row in model.lanes.collect()) > 2
+    assert model.counts.count() == model.buckets
+
+
 def test_nothing_to_learn_from(table):
     assert score_documents(table([]), F.lit(True)).isEmpty()
     assert score_documents(table([(2, "a b", None)]), F.lit(False)).collect() == [(2, True, 3, 0, 0, 0.0, 0.0)]
