@@ -7,12 +7,12 @@ stem that turns up in toxic documents far more often than chance allows.
 import itertools
 import math
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -120,13 +120,27 @@ def _cues(sample: DataFrame, max_cues: int) -> tuple[dict[str, float], float]:
     def surprise(name: str, total: int) -> str:
         return f"ifnull({name} * ln({name} / (toxic + clean) * {all_toxic + all_clean} / {total}), 0)"
 
+    min_ratio, certain = _MIN_ENRICHMENT * all_toxic / all_clean, math.log(features)
     cues = (
-        counts.where(f"toxic > 1 AND toxic / {all_toxic} >= clean / {all_clean} * {_MIN_ENRICHMENT}")
-        .selectExpr("feature", f"{surprise('toxic', all_toxic)} + {surprise('clean', all_clean)} AS evidence")
+        counts.where(f"toxic > 1 AND toxic >= clean * {min_ratio}D")
+        .selectExpr("*", f"{surprise('toxic', all_toxic)} + {surprise('clean', all_clean)} AS evidence")
         .orderBy(F.desc("evidence"), "feature")
         .limit(max_cues)
     )
-    return dict(cues.collect()), math.log(features)
+    return _without_loose_stems(cues.collect(), min_ratio, certain), certain
+
+
+def _without_loose_stems(cues: list[Row], min_ratio: float, certain: float) -> dict[str, float]:
+    """Leave out the stems that owe their evidence to longer cues and otherwise begin harmless words."""
+    kept, explained = {}, defaultdict(lambda: np.zeros(2))
+    for cue in sorted(cues, key=lambda cue: -len(cue.feature.rstrip(" "))):
+        counts = np.array([cue.toxic, cue.clean])
+        toxic, clean = counts - explained[cue.feature]
+        if stays := toxic >= clean * min_ratio:
+            kept[cue.feature] = cue.evidence
+        shorter = cue.feature.rstrip(" ")[:-1][: max(_STEM_LENGTHS)] + " "
+        explained[shorter] += counts if stays and cue.evidence >= certain else explained[cue.feature]
+    return kept
 
 
 def _labelled_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[bytes, bool]]]:

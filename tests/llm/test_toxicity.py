@@ -49,12 +49,14 @@ def model(spark, table):
     """Learns beside a large group of near copies of one toxic text, whose other words must stay harmless."""
     rows = [(n, insulting(n) if n % 5 == 0 else prose(n), "a") for n in range(400)]
     rows += [(n, insulting(7, 300) + prose(n, 3), "a") for n in range(400, 700)]
+    rows[:10] = [(n, f"{text} snappy{n}", source) for n, text, source in rows[:10]]
     labels = [(n, int(n % 5 == 0 or n >= 400)) for n in range(700)] + [(-5, 1), (9002, None), (None, 1)]
     return train_toxicity(table(rows + odd_documents()), spark.createDataFrame(labels, LABELS))
 
 
 def test_unseen_documents_are_told_apart_and_spans_point_at_the_insults(table, model):
     texts = {n: "é😀 " + (insulting(n) if n % 2 else prose(n)) for n in range(2000, 2200)}
+    texts[2200] = "snappy0 snappy5 and snappier only start like an insult"
     texts[2201] = prose(3, 30_000) + "Zorkhead!"
     for row in score_toxicity(table([(n, text, None) for n, text in texts.items()]), model).collect():
         assert (row.score >= 0.3) == row.doc_id % 2
