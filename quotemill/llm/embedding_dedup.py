@@ -19,6 +19,9 @@ from quotemill.session import materialize, task_count
 _CODE = ("dimension", "code", "factor", "probe", "step")
 _TILE = ("bucket", "band", "low", "high")
 
+# A list of up to this many crowded buckets, 16 bytes each, is broadcast. A longer one is joined by a shuffle.
+_BROADCAST_BUCKETS = 2_000_000
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -46,16 +49,17 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold < 1 or not 0 < miss_rate < 1:
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
-    rows = materialize(vectors.select("vec_id", "label", "embedding", _identity().alias("node")))
+    rows = materialize(vectors.select("vec_id", "label", "embedding", _identity().alias("identity")))
     distinct = materialize(
-        rows.where("node IS NOT NULL")
-        .groupBy("node")
+        rows.where("identity IS NOT NULL")
+        .groupBy("identity")
         .agg(
             F.first(F.xxhash64("label", F.size("embedding"))).alias("scope"),
             F.first("embedding").alias("embedding"),
             F.min("vec_id").alias("first_id"),
             F.count("*").alias("copies"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
     )
     largest = distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     # The bands and the confidence margins each get half of the miss rate.
@@ -63,10 +67,10 @@ def near_duplicate_vectors(
     found = materialize(_linked(distinct, _Search(threshold, miss_rate / 2, code_bits, seed, bands), tile_size))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = distinct.select("node", "first_id", "copies")
+    nodes = distinct.select("node", "identity", "first_id", "copies")
     groups = with_smallest_reachable(nodes, found.where("node != root").select("node", "root"), "node", "first_id")
     return (
-        lookup(rows.select("vec_id", "node"), groups.join(counts, "node", "left"), "node", spread_by="vec_id")
+        lookup(rows.select("vec_id", "identity"), groups.join(counts, "node", "left"), "identity", spread_by="vec_id")
         .selectExpr(
             "vec_id",
             "ifnull(copies - 1 + ifnull(links, 0), 0) AS n_links",
@@ -111,16 +115,19 @@ def _identity() -> Column:
 
 def _linked(distinct: DataFrame, search: "_Search", tile_size: int) -> DataFrame:
     """``(node, links, root)`` from each tile in which a node has links."""
-    code_schema = "dimension int, code binary, factor double, probe binary, step double"
+    code_schema = "dimension int, code binary, factor float, probe binary, step float"
     coded = materialize(
         distinct.select("node", "scope", "embedding").mapInArrow(
-            search.encode, f"node binary, scope bigint, keys array<bigint>, {code_schema}"
+            search.encode, f"node bigint, scope bigint, keys array<bigint>, {code_schema}"
         )
     )
     banded = coded.select("*", F.posexplode("keys").alias("band", "key")).select(
         F.xxhash64("scope", "band", "key").alias("bucket"), "band", "node", "scope", *_CODE
     )
     crowded = banded.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("blocks")).where("blocks > 1")
+    # Each crowded bucket accounts for more than a tile's rows, which bounds their number.
+    if coded.count() * len(search.bands) <= _BROADCAST_BUCKETS * tile_size:
+        crowded = F.broadcast(crowded)
     tiled = (
         banded.join(crowded, "bucket", "left")
         .fillna(1, "blocks")
@@ -130,7 +137,7 @@ def _linked(distinct: DataFrame, search: "_Search", tile_size: int) -> DataFrame
     )
     suspects = _by_tile(tiled).applyInArrow(lambda tile: search.suspects(tile), tiled.schema)
     fetched = suspects.join(distinct.select("node", "embedding", "copies"), "node")
-    return _by_tile(fetched).applyInArrow(lambda tile: search.links(tile), "node binary, links bigint, root binary")
+    return _by_tile(fetched).applyInArrow(lambda tile: search.links(tile), "node bigint, links bigint, root bigint")
 
 
 def _by_tile(rows: DataFrame) -> GroupedData:
@@ -171,9 +178,9 @@ class _Search:
                         "keys": list(self.band_keys(bits)),
                         "dimension": np.full(len(rows), dimension, np.int32),
                         "code": list(map(bytes, np.packbits(bits, axis=1))),
-                        "factor": factors,
+                        "factor": factors.astype(np.float32),
                         "probe": list(map(bytes, probes)),
-                        "step": steps,
+                        "step": steps.astype(np.float32),
                     }
                 )
 
