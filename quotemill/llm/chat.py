@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.errors import QuotemillError
-from quotemill.llm.text import batched, values
+from quotemill.llm.text import batched, limit_text_batches, values
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _PARTS = pa.schema(
@@ -179,6 +179,7 @@ def format_conversations(
         for some in batched(parts(batches), lambda part: len(part["text"]), _BATCH_CHARS):
             yield pa.RecordBatch.from_pylist(some, _PARTS)
 
+    limit_text_batches(turns.sparkSession)
     return (
         turns.selectExpr("bigint(conv_id) AS conv_id", f"turn div {section_turns} AS section", "turn", "role", "text")
         .fillna("", ["role", "text"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.errors import QuotemillError
 from quotemill.llm.rows import distinct_rows, row_key
 from quotemill.llm.skew import lottery, with_running_total
-from quotemill.llm.text import word_count
+from quotemill.llm.text import limit_text_batches, word_count
 from quotemill.session import materialize, task_count
 
 Source = str | None
@@ -75,10 +75,9 @@ def source_schedule(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
     """``(slot, source_index, rank)``: source ``i`` gets ``quotas[i]`` evenly spread slots, ranked from 0."""
     slots = sum(quotas)
     point = F.expr(f"bigint(CAST(slot AS decimal(18, 0)) * {golden_step(slots)} % {max(slots, 1)})")
-    schedule = _numbers(spark, slots, "slot").withColumns(
-        {"source_index": _owner(point, quotas), "progress": F.col("slot") / max(slots, 1)}
-    )
-    ranked = with_running_total(schedule, ["source_index"], "progress", ["slot"])
+    schedule = _with_owner(_numbers(spark, slots, "slot"), point, quotas)
+    progress = schedule.withColumn("progress", F.col("slot") / max(slots, 1))
+    ranked = with_running_total(progress, ["source_index"], "progress", ["slot"])
     return ranked.select("slot", "source_index", F.col("before").alias("rank"))
 
 
@@ -97,6 +96,7 @@ def mix_sources(
     if max_epochs < 1 or block_words < 1 or share < 0:
         raise ValueError("max_epochs and block_words must be positive, and share not negative")
     spark = docs.sparkSession
+    limit_text_batches(spark)
     # The serial number only tells equal rows apart, and is fixed once it is written.
     serial = F.monotonically_increasing_id().alias("serial")
     sized = materialize(docs.select(row_key(), serial, "source", word_count("text").alias("size")))
@@ -105,8 +105,7 @@ def mix_sources(
     planned = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
     blocks = (
-        _numbers(spark, sum(quotas), "block")
-        .withColumn("source_index", _owner(F.col("block"), quotas))
+        _with_owner(_numbers(spark, sum(quotas), "block"), F.col("block"), quotas)
         .join(sources, "source_index")
         .withColumn("epoch", F.expr(f"(block - first_block) * {block_words} div source_size"))
         .select("source_index", "block", ((F.col("epoch") + lottery(seed, "block")) / max_epochs).alias("draw"))
@@ -197,12 +196,18 @@ def _numbers(spark: SparkSession, count: int, name: str) -> DataFrame:
     return spark.range(count, numPartitions=task_count(spark)).toDF(name)
 
 
-def _owner(point: Column, quotas: Sequence[int]) -> Column:
-    """The index of the source in whose stretch of the cumulative quotas the point lies."""
-    ends = np.cumsum(quotas)
-
-    @F.arrow_udf("bigint")
-    def find_owner(points: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(ends, points.to_numpy(), side="right"))
+def _with_owner(rows: DataFrame, point: Column, quotas: Sequence[int]) -> DataFrame:
+    """Add the ``source_index`` in whose stretch of the cumulative quotas the point lies.
 
-    return find_owner(point)
+    The line is cut into as many bins as there are sources, so a point meets two stretches on average.
+    """
+    ends, width = np.cumsum(quotas, dtype=np.int64), sum(quotas) // max(len(quotas), 1) + 1
+    lows = np.append(0, ends)[:-1]
+    stretches = (
+        rows.sparkSession.createDataFrame(pa.table({"source_index": np.arange(len(ends)), "low": lows, "end": ends}))
+        .where("low < end")
+        .withColumn("bin", F.expr(f"explode(sequence(low div {width}, (end - 1) div {width}))"))
+    )
+    binned = rows.withColumn("point", point).withColumn("bin", F.expr(f"point div {width}"))
+    owned = binned.join(F.broadcast(stretches), "bin").where("point >= low AND point < end")
+    return owned.select(*rows.columns, "source_index")

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from quotemill.llm.cutting_stock import cutting_plan, length_classes
 from quotemill.llm.rows import stored_rows, with_decisions
 from quotemill.llm.skew import lottery, with_running_total
-from quotemill.llm.text import batched, values
+from quotemill.llm.text import batched, limit_text_batches, values
 from quotemill.llm.tokenizing import load_encoder, tokenize
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-_BATCH_TOKENS = 2**21
+_BATCH_TOKENS = 2**19
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 4096) -> DataFrame:
@@ -25,6 +25,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     it is longer than a sequence, at the multiples of ``max_length``. ``ids`` holds little-endian unsigned 32-bit
     numbers. The tokenizer's file need only be where the job is submitted. Other columns are ignored.
     """
+    limit_text_batches(docs.sparkSession)
     # A worker keeps a broadcast value from task to task, so it loads the vocabulary once and remembers words.
     encoder = docs.sparkSession.sparkContext.broadcast(load_encoder(tokenizer_file))
 

@@ -12,6 +12,7 @@ from quotemill.llm.isolation_forest import IsolationForest
 from quotemill.llm.rows import keyed_rows, row_key
 from quotemill.llm.rule_statistics import rule_statistics
 from quotemill.llm.skew import lottery
+from quotemill.llm.text import limit_text_batches
 from quotemill.session import materialize
 
 # What the forest sees: shares, so that a document is not odd for its length alone. The added terms keep one event
@@ -57,6 +58,7 @@ def assess_quality(
     Null and empty texts have zero counts and so fail the base rules. Null labels are ignored, and a document with
     both labels counts as bad. Repeated rows get the same verdict. Other columns are ignored.
     """
+    limit_text_batches(docs.sparkSession)
     counted = docs.select(row_key(), "doc_id", rule_statistics("text").alias("counts"))
     measured = materialize(counted.select("row_key", "doc_id", "counts.*").withColumn("base_failed", rules.failed()))
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))

@@ -8,7 +8,9 @@ from quotemill.session import materialize
 
 def row_key() -> Column:
     """``doc_id`` with a hash of the whole row. It joins to itself even if the id is null or repeated."""
-    return F.struct("doc_id", F.xxhash64(F.struct("*").cast("string")).alias("content")).alias("row_key")
+    key = F.struct("doc_id", F.xxhash64(F.struct("*").cast("string")))
+    # With the same type as when it is read back from Parquet, a join needs no cast and keeps a shuffle by this key.
+    return key.cast("struct<doc_id: bigint, content: bigint>").alias("row_key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

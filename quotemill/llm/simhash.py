@@ -13,7 +13,7 @@ from quotemill.llm.bk_tree import BKTree
 from quotemill.llm.graph import local_roots, with_smallest_reachable
 from quotemill.llm.rows import distinct_rows, row_key
 from quotemill.llm.skew import lookup
-from quotemill.llm.text import utf8, values
+from quotemill.llm.text import limit_text_batches, utf8, values
 from quotemill.session import materialize, task_count
 
 HASH_SEED = 42
@@ -61,6 +61,7 @@ def near_duplicate_groups(
     Null and empty texts share the fingerprint 0 and so form one group. Null ids count as the largest. Repeated
     rows get the same answer each. Other columns only break ties between rows with the same id.
     """
+    limit_text_batches(docs.sparkSession)
     printed = materialize(docs.select(row_key(), simhash("text", shingle_words).alias("fingerprint")))
     order = F.struct(F.isnull("row_key.doc_id").alias("no_id"), "row_key")
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min(order).alias("first")))

@@ -4,12 +4,23 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The same words as ``bytes.split()`` finds in UTF-8.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it has a limit of its own.
+
+    A batch is held several times over outside the JVM's heap, and by default it may be ten thousand documents.
+    """
+    if not spark.conf.get(_BATCH_SETTING, None):
+        spark.conf.set(_BATCH_SETTING, "4m")
+
 
 def utf8(text: Column | str) -> Column:
     """The text's bytes; none for a null."""

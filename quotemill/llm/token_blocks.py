@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.llm.packed_arrays import one_row, pack
-from quotemill.llm.text import batched, utf8, values
+from quotemill.llm.text import batched, limit_text_batches, utf8, values
 from quotemill.session import materialize
 
 # No word holds a space, so no word can be taken for this token.
@@ -52,6 +52,7 @@ def token_blocks(docs: DataFrame, training: Column, block_tokens: int) -> DataFr
             arrays = (lengths, np.array(learn), symbols, place.astype(np.uint32)[coded.indices.to_numpy()])
             yield one_row(_BLOCKS, doc_ids, *map(pack, arrays), lengths.sum(), lengths @ np.array(learn))
 
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(training, F.lit(False)), utf8("text"))
     blocks = texts.toDF("doc_id", "training", "text").mapInArrow(encode, from_arrow_schema(_BLOCKS))
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from quotemill.llm import crf
 from quotemill.llm.minimizing import minimize
-from quotemill.llm.text import WORD, batched, utf8, values
+from quotemill.llm.text import WORD, batched, limit_text_batches, utf8, values
 from quotemill.llm.toxic_cues import labelled_sample, labelled_windows, word_features
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
@@ -88,6 +88,7 @@ def train_toxicity(
     The sample has at most ``docs_per_class`` documents of each kind. The tagger is fitted on at most ``max_windows``
     short windows of them, and the curve on one number for each.
     """
+    limit_text_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels, docs_per_class)
     windows = labelled_windows(sample, max_windows).toArrow()
     model = ToxicityModel(Tagger.fit(windows["words"].to_pylist(), windows["tags"].to_pylist()), -np.inf, 0.0)
@@ -127,11 +128,13 @@ def toxicity(model: ToxicityModel, text: Column | str) -> Column:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and the :func:`toxicity` of every row, repeated or without an id alike. Other columns are ignored."""
+    limit_text_batches(docs.sparkSession)
     return docs.select("doc_id", toxicity(model, "text").alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, with all their columns, that score below the threshold. This needs no shuffle."""
+    limit_text_batches(docs.sparkSession)
     return docs.where(toxicity(model, "text")["score"] < threshold)
 
 

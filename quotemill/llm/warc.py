@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.llm.skew import lookup
-from quotemill.llm.text import batched, utf8, values
+from quotemill.llm.text import batched, limit_text_batches, utf8, values
 from quotemill.llm.warc_format import CorruptArchive, Record, encode_record, records_starting_in
 from quotemill.session import materialize, task_count
 from quotemill.sources.files import Folder, Location
@@ -57,6 +57,7 @@ def write_archives(pages: DataFrame, folder: Folder, captured_at: datetime.datet
         raise FileExistsError(f"{target} is not empty")
     uri, date = str(target), captured_at.astimezone(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
+    limit_text_batches(pages.sparkSession)
     page = F.struct(F.isnull("page_id").alias("no_id"), "page_id", "url").alias("page")
     hashed = pages.select(page, utf8("html").alias("payload")).withColumn("sha1", F.unhex(F.sha1("payload")))
     captures = materialize(hashed.drop("payload"))
