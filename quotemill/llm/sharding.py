@@ -37,5 +37,5 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write each shard to ``<folder>/shard=<n>`` in slot order. The folder must not exist yet."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    """Write each shard to a new ``<folder>/shard=<n>``. Its files, by name, hold the rows in slot order."""
+    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
