@@ -1,14 +1,18 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but the
-last return rows of ``docs``, whatever other columns they have, and an empty table gives an empty one.
+last return rows of ``docs``, whatever other columns they have, and an empty table gives an empty one. To run them all::
+
+    spark-submit corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.llm import mixing, packing, quality, queries, simhash, toxicity
 from quotemill.llm.tables import read_corpus_table
-from quotemill.session import materialize
+from quotemill.session import materialize, session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,3 +56,17 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("data", help="a folder with the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the padded sequences, as Parquet")
+    parser.add_argument("--pad-id", type=int, default=0)
+    args = parser.parse_args()
+    pieces = run(session_builder("quotemill-corpus").getOrCreate(), args.data)
+    packing.assemble_sequences(pieces, args.pad_id, queries.SEQUENCE_TOKENS).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
