@@ -16,16 +16,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     written to shared scratch space, so that a lost executor costs no more than the pass under way.
     """
     links = materialize(links.toDF("a", "b"))
-    merges = []
+    merges, remaining = [], links.count()
     for attempt in itertools.count():
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lottery = F.xxhash64("neighbour", F.lit(attempt))
-        merge = materialize(neighbours.groupBy("node").agg(F.min_by("neighbour", lottery).alias("leader")))
+        leaders = neighbours.groupBy("node").agg(F.min_by("neighbour", lottery).alias("leader"))
+        merge = materialize(leaders, narrow_rows=2 * remaining)
         merges.append(merge)
         relabelled = links.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
         between = relabelled.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a != b")
-        links = materialize(between.distinct())
-        if links.isEmpty():
+        links = materialize(between.distinct(), narrow_rows=remaining)
+        if not (remaining := links.count()):
             break
 
     # Follow the merges back from the last and smallest to the first.

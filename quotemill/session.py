@@ -11,6 +11,8 @@ from quotemill.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_NARROW_ROWS_PER_TASK = 250_000
+
 
 def session_builder(app_name: str = "quotemill") -> SparkSession.Builder:
     """A builder with the suggested settings. Results do not depend on any of them."""
@@ -44,8 +46,14 @@ def _written_to(folder: Location, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
+def materialize(rows: DataFrame, narrow_rows: int | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared scratch space, where they outlive any executor.
+
+    If the last step handles at most ``narrow_rows`` short rows, say so, and it gets no more tasks and files than that
+    calls for.
+    """
+    if narrow_rows is not None:
+        rows = rows.coalesce(1 + narrow_rows // _NARROW_ROWS_PER_TASK)
     return _written_to(scratch_folder(rows.sparkSession), rows)
 
 
