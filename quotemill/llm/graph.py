@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.skew import lookup
 from quotemill.operators.components import connected_components
+from quotemill.session import materialize
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -28,7 +29,7 @@ def with_smallest_reachable(nodes: DataFrame, links: DataFrame, node: str, value
 
     ``nodes`` has one row per ``node``, and ``links`` two columns of such nodes.
     """
-    members = connected_components(links).toDF(node, "component")
+    members = materialize(connected_components(links).toDF(node, "component"), narrow_rows=nodes.count())
     least = members.join(nodes, node).groupBy("component").agg(F.min(value).alias("smallest"))
     linked = lookup(members, least, "component", spread_by=node).drop("component")
     return nodes.join(linked, node, "left").withColumn("smallest", F.coalesce("smallest", value))

@@ -64,7 +64,7 @@ def near_duplicate_groups(
     limit_text_batches(docs.sparkSession)
     printed = materialize(docs.select(row_key(), simhash("text", shingle_words).alias("fingerprint")))
     order = F.struct(F.isnull("row_key.doc_id").alias("no_id"), "row_key")
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min(order).alias("first")))
+    distinct = materialize(printed.groupBy("fingerprint").agg(F.min(order).alias("first")), narrow_rows=printed.count())
     links = fingerprint_links(distinct.select("fingerprint"), max_distance, tree_size)
     groups = with_smallest_reachable(distinct, links, "fingerprint", "first").drop("first")
     return lookup(printed, groups, "fingerprint", spread_by="row_key").selectExpr(
@@ -103,7 +103,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, tree_size: int
     """
     masked = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in shard_masks(max_distance)]
     keyed = fingerprints.select("fingerprint", F.explode(F.array(*masked)).alias("key"))
-    shared = materialize(keyed.groupBy("key").count().where("count > 1"))
+    shared = materialize(keyed.groupBy("key").count().where("count > 1"), len(masked) * fingerprints.count())
     nodes = shared.agg(F.sum("count")).first()[0] or 0
 
     sharded = shared.withColumn("shard", F.pmod("key", F.lit(1 + 2 * nodes // tree_size)))
@@ -114,7 +114,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, tree_size: int
     trees = materialize(
         members.groupBy("shard", "tree")
         .agg(F.collect_set("fingerprint").alias("members"))
-        .mapInArrow(_build_trees, "shard bigint, tree bigint, nodes binary, edges binary")
+        .mapInArrow(_build_trees, "shard bigint, tree bigint, nodes binary, edges binary"),
+        narrow_rows=nodes,
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +126,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, tree_size: int
 
     probes = trees.selectExpr("shard", "explode(sequence(0, tree)) AS tree", "nodes AS probes")
     if nodes <= BROADCAST_NODES:
-        visits = probes.repartition(task_count(trees.sparkSession)).join(F.broadcast(trees), ["shard", "tree"])
+        tasks = min(task_count(trees.sparkSession), 1 + nodes // tree_size)
+        visits = probes.repartition(tasks).join(F.broadcast(trees), ["shard", "tree"])
     else:
         visits = probes.join(trees, ["shard", "tree"])
     return visits.select("probes", "nodes", "edges").mapInArrow(search, "a bigint, b bigint")

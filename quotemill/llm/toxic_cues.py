@@ -34,6 +34,9 @@ _WINDOWS = pa.schema({"words": pa.list_(pa.binary()), "tags": pa.list_(pa.int32(
 _COUNTS = pa.schema({"feature": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
 _BATCH_BYTES = 2**21
 
+# The sample is bounded, so its tasks follow from that bound rather than from the files of the corpus.
+_DOCS_PER_TASK = 1000
+
 
 def word_features(word: bytes) -> list[str]:
     """The word in lower case without the punctuation around it, and the stems that it extends."""
@@ -51,7 +54,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, docs_per_class: int, see
     toxic, clean = (
         verdicts.where(kind).orderBy(lottery(seed, "doc_id")).limit(docs_per_class) for kind in ("toxic", "NOT toxic")
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+    tasks = 1 + 2 * docs_per_class // _DOCS_PER_TASK
+    texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id").repartition(tasks)
     sample = materialize(texts.select(utf8("text").alias("text"), "toxic", simhash("text").alias("fingerprint")))
 
     found = sample.select("fingerprint").distinct().orderBy("fingerprint").limit(2 * docs_per_class)
@@ -59,7 +63,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, docs_per_class: int, see
     novel = [np.bitwise_count(prints[:at] ^ one).min(initial=64) > _SAME_TEXT_BITS for at, one in enumerate(prints)]
     chosen = docs.sparkSession.createDataFrame(pa.table({"fingerprint": prints[novel].view(np.int64)}))
     distinct = sample.join(F.broadcast(chosen), "fingerprint").groupBy("fingerprint", "toxic")
-    return materialize(distinct.agg(F.min("text").alias("text")).select("text", "toxic"))
+    return materialize(distinct.agg(F.min("text").alias("text")).select("text", "toxic").repartition(tasks))
 
 
 def labelled_windows(
@@ -112,7 +116,8 @@ def _cues(sample: DataFrame, max_cues: int) -> tuple[dict[str, float], float]:
             yield pa.record_batch([features, *counts], _COUNTS)
 
     totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    counts = materialize(sample.mapInArrow(count, from_arrow_schema(_COUNTS)).groupBy("feature").agg(*totals))
+    counts = sample.mapInArrow(count, from_arrow_schema(_COUNTS)).groupBy("feature").agg(*totals)
+    counts = materialize(counts.coalesce(len(sample.inputFiles())))
     all_toxic, all_clean, features = counts.agg(*totals, F.count("*")).first()
     if not all_toxic or not all_clean:
         return {}, math.inf
