@@ -3,14 +3,14 @@
 import hashlib
 import itertools
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from quotemill.errors import QuotemillError
 from quotemill.llm.text import batched, limit_text_batches, values
@@ -24,11 +24,11 @@ _PARTS = pa.schema(
         "text": pa.string(),
         "loss_spans": pa.list_(_SPAN),
         "n_escaped": pa.int64(),
+        "whole": pa.bool_(),
     }
 )
-_DIGESTS = pa.schema(
+_DIGEST = pa.struct(
     {
-        "conv_id": pa.int64(),
         "n_turns": pa.int64(),
         "turns_sha256": pa.string(),
         "loss_chars": pa.int64(),
@@ -36,6 +36,7 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_DIGESTS = pa.schema([("conv_id", pa.int64()), *_DIGEST])
 
 # Characters, and rows, that a task gathers before it hands them back to Spark.
 _BATCH_CHARS = 2**22
@@ -156,12 +157,12 @@ def format_conversations(
     section_turns: int = 128,
     part_chars: int = 2**20,
 ) -> DataFrame:
-    """Format ``(conv_id, turn, role, text)`` into ``(conv_id, section, part, text, loss_spans, n_escaped)``.
+    """Format ``(conv_id, turn, role, text)`` into ``(conv_id, section, part, text, loss_spans, n_escaped, whole)``.
 
     ``loss_spans`` is the loss mask: the code points, from ``start`` up to ``end``, of each text of ``trained_role``.
-    An ordinary conversation is one row. A long one is split into sections of ``section_turns`` turn numbers, which
-    different tasks format, and a section into parts of about ``part_chars``, always between turns. Its text is that
-    of its rows in the order of ``section``, null last, and ``part``.
+    An ordinary conversation is one row, marked ``whole``. A long one is split into sections of ``section_turns`` turn
+    numbers, which different tasks format, and a section into parts of about ``part_chars``, always between turns. Its
+    text is that of its rows in the order of ``section``, null last, and ``part``. Only section 0 can be ``whole``.
 
     A null text or role is empty. Null turn numbers come last, and equal ones are ordered by role and text. Repeated
     rows are turns of their own. Rows with a null ``conv_id`` form one conversation. Other columns are ignored.
@@ -169,20 +170,28 @@ def format_conversations(
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for (conv_id, section), rows in itertools.groupby(_rows(batches), itemgetter(0, 1)):
-            spoken = (Turn(role, text) for _, _, role, text in rows)
-            for part, some in enumerate(batched(spoken, lambda turn: len(template.render(turn)), part_chars)):
+            first = next(rows)
+            alone = section == 0 and first[2] is not None
+            spoken = (Turn(role, text) for _, _, role, text in itertools.chain([first], rows) if role is not None)
+            cut = batched(spoken, lambda turn: len(template.render(turn)), part_chars)
+            for part, (some, following) in enumerate(itertools.pairwise(itertools.chain(cut, [None]))):
                 text, parsed, escaped = template.round_trip(some)
                 spans = [(start, end) for turn, start, end in parsed if turn.role == trained_role]
-                yield dict(zip(_PARTS.names, (conv_id, section, part, text, spans, escaped)))
+                whole = alone and part == 0 and following is None
+                yield dict(zip(_PARTS.names, (conv_id, section, part, text, spans, escaped, whole)))
 
     def format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(parts(batches), lambda part: len(part["text"]), _BATCH_CHARS):
             yield pa.RecordBatch.from_pylist(some, _PARTS)
 
     limit_text_batches(turns.sparkSession)
+    sectioned = turns.selectExpr(
+        "bigint(conv_id) AS conv_id", f"turn div {section_turns} AS section", "turn", "role", "text"
+    ).fillna("", ["role", "text"])
+    # A row without a turn or role sorts first in section 0, and tells its task that there are other sections.
+    notices = sectioned.where("NOT section <=> 0").selectExpr("conv_id", "0L AS section").distinct()
     return (
-        turns.selectExpr("bigint(conv_id) AS conv_id", f"turn div {section_turns} AS section", "turn", "role", "text")
-        .fillna("", ["role", "text"])
+        sectioned.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
         .drop("turn")
@@ -194,14 +203,14 @@ def conversation_digests(formatted: DataFrame, template: Template = INSTRUCTION_
     """Audit formatted conversations from their text and loss mask alone, in one row each.
 
     ``turns_sha256`` covers role, line feed, text, line feed of every parsed turn. ``loss_chars`` and ``loss_sha256``
-    cover the unescaped text under the mask. SHA-256 cannot be computed in pieces, so the parts of one conversation
-    stream through one task, which holds one at a time.
+    cover the unescaped text under the mask. A ``whole`` conversation is digested where it lies, so its text is not
+    shuffled. SHA-256 cannot be computed in pieces, so the parts of any other stream through one task, one at a time.
     """
 
-    def digest(conv_id: int | None, parts: Iterator[tuple]) -> dict:
+    def digest(parts: Iterable[tuple]) -> dict:
         all_turns, under_mask = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
-        for _, text, spans in parts:
+        for *_, text, spans in parts:
             parsed = template.parse(text)
             learned = "".join(template.unescape(text[span["start"] : span["end"]]) for span in spans)
             all_turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn, _, _ in parsed).encode())
@@ -209,19 +218,31 @@ def conversation_digests(formatted: DataFrame, template: Template = INSTRUCTION_
             n_turns += len(parsed)
             loss_chars += len(learned)
             formatted_chars += len(text)
-        row = (conv_id, n_turns, all_turns.hexdigest(), loss_chars, under_mask.hexdigest(), formatted_chars)
-        return dict(zip(_DIGESTS.names, row))
+        row = (n_turns, all_turns.hexdigest(), loss_chars, under_mask.hexdigest(), formatted_chars)
+        return dict(zip(_DIGEST.names, row))
+
+    @F.arrow_udf(from_arrow_type(_DIGEST))
+    def digest_if_whole(whole: pa.Array, texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(*map(values, (whole, texts, spans)))
+        return pa.array([digest([row]) if row[0] else None for row in rows], _DIGEST)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for (conv_id, known), parts in itertools.groupby(_rows(batches), itemgetter(0, 1)):
+            yield {"conv_id": conv_id, **(known or digest(parts))}
 
-    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests = itertools.starmap(digest, itertools.groupby(_rows(batches), itemgetter(0)))
-        for some in itertools.batched(digests, _BATCH_ROWS):
+    def digest_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in itertools.batched(digests(batches), _BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(some, _DIGESTS)
 
+    limit_text_batches(formatted.sparkSession)
+    pending = [F.when(~F.col("whole"), F.col(name)).alias(name) for name in ("text", "loss_spans")]
+    known = digest_if_whole("whole", "text", "loss_spans").alias("known")
     return (
-        formatted.repartition("conv_id")
+        formatted.select("conv_id", "section", "part", known, *pending)
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-        .select("conv_id", "text", "loss_spans")
-        .mapInArrow(digest_all, from_arrow_schema(_DIGESTS))
+        .select("conv_id", "known", "text", "loss_spans")
+        .mapInArrow(digest_the_rest, from_arrow_schema(_DIGESTS))
     )
 
 

@@ -57,3 +57,12 @@ def test_odd_and_long_conversations_are_read_back(table):
     found = conversation_digests(formatted).drop("formatted_chars").collect()
     assert in_order(found) == in_order(digest_of(*conversation) for conversation in expected.items())
     assert conversation_digests(format_conversations(table([], TURNS))).isEmpty()
+
+
+def test_only_a_row_that_holds_all_of_its_conversation_is_whole(table):
+    numbers = {1: [0, 1], 2: [0, 10], 3: [0, None], 4: [-10, 0], 5: range(9), None: [0, 25]}
+    rows = [(conv_id, turn, "assistant", "ok") for conv_id, turns in numbers.items() for turn in turns]
+    formatted = format_conversations(table(rows, TURNS), section_turns=10, part_chars=40)
+    assert [(row.conv_id, row.text) for row in formatted.collect() if row.whole] == [(1, 2 * "<s>ok</s>")]
+    expected = [digest_of(conv_id, len(turns) * [("assistant", "ok")]) for conv_id, turns in numbers.items()]
+    assert in_order(conversation_digests(formatted).drop("formatted_chars").collect()) == in_order(expected)
