@@ -30,12 +30,15 @@ class Quantizer:
         levels = np.pad(levels, [(0, 0), (0, self.dimension % 2)])
         return levels[:, ::2] << 4 | levels[:, 1::2], steps
 
-    def estimates(self, codes: np.ndarray, factors: np.ndarray, probes: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        """Unbiased estimates of the inner product of every coded vector (rows) with every probe (columns)."""
-        signs = np.unpackbits(codes, axis=1) * 2.0 - 1.0
-        corrected = signs @ self.rotation / (math.sqrt(self.bits) * factors[:, None])
+    def decode(self, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """Packed codes, rotated back and corrected. Their inner product with a decoded probe is unbiased."""
+        # A sign is twice its bit less one.
+        directions = 2 * (np.unpackbits(codes, axis=1) @ self.rotation) - self.rotation.sum(axis=0)
+        return directions / (math.sqrt(self.bits) * factors[:, None])
+
+    def decode_probes(self, probes: np.ndarray, steps: np.ndarray) -> np.ndarray:
         levels = np.stack([probes >> 4, probes & 15], axis=2).reshape(len(probes), -1)[:, : self.dimension]
-        return corrected @ ((levels - float(_LEVELS)) * steps[:, None]).T
+        return (levels - float(_LEVELS)) * steps[:, None]
 
     def margins(self, factors: np.ndarray, steps: np.ndarray, cosine: float, miss_rate: float) -> np.ndarray:
         """How far below the truth an estimate falls with a chance of at most ``miss_rate``.

@@ -1,6 +1,5 @@
 """Near-duplicate embeddings, screened on binary codes and confirmed exactly."""
 
-import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -8,7 +7,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.binary_codes import Quantizer
@@ -16,12 +15,17 @@ from quotemill.llm.graph import local_roots, with_smallest_reachable
 from quotemill.llm.skew import lookup
 from quotemill.session import materialize, task_count
 
+_IDENTITY = "struct<forward: bigint, backward: bigint>"
 _CODE = ("dimension", "code", "factor", "probe", "step")
+_CODE_SCHEMA = "keys array<bigint>, dimension int, code binary, factor float, probe binary, step float"
 _TILE = ("bucket", "band", "low", "high")
 
 # A list of up to this many crowded buckets, 16 bytes each, is broadcast. A longer one is joined by a shuffle.
 _BROADCAST_BUCKETS = 2_000_000
 
+# Small tiles are decoded together, about this many rows at a time.
+_ROWS_AT_ONCE = 1024
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -37,11 +41,11 @@ def near_duplicate_vectors(
     is ever linked, and a pair on the threshold is missed with a chance of about ``miss_rate``, at any table size.
     ``component_id`` is the smallest id that a vector reaches, and ``kept`` marks that vector.
 
-    1. Equal vectors collapse into one, which gets a binary code and its correction factor.
+    1. Each vector gets a binary code and its correction factor, and the codes of equal vectors collapse into one.
     2. Codes meet in buckets, one per label and band of code bits. A crowded bucket is cut into tiles.
     3. A pair is dismissed if its estimated cosine is below the threshold by more than its confidence margin.
-    4. Only vectors with a pair left are fetched. Their tiles recompute those pairs exactly, and report a count and
-       one link per vector, so that the pairs within a large group never leave a task.
+    4. Only vectors with a pair left are fetched, by reading ``vectors`` again. Their tiles recompute those pairs
+       exactly, and report a count and one link per vector, so that the pairs within a large group never leave a task.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths never link. Repeated rows link with each other, and null ids count as
@@ -49,28 +53,32 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold < 1 or not 0 < miss_rate < 1:
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
-    rows = materialize(vectors.select("vec_id", "label", "embedding", _identity().alias("identity")))
+    largest = vectors.where("label IS NOT NULL").groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    # The bands and the confidence margins each get half of the miss rate.
+    bands = choose_bands(largest, threshold, miss_rate / 2, code_bits)
+    search = _Search(threshold, miss_rate / 2, code_bits, seed, bands)
+
+    scope = F.xxhash64("label", F.size("embedding")).alias("scope")
+    rows = vectors.select("vec_id", "embedding", _identity().alias("identity"), scope)
+    usable = rows.where("identity IS NOT NULL")
+    coded = usable.mapInArrow(search.encode, f"{usable.drop('embedding').schema.toDDL()}, {_CODE_SCHEMA}")
     distinct = materialize(
-        rows.where("identity IS NOT NULL")
-        .groupBy("identity")
+        coded.groupBy("identity")
         .agg(
-            F.first(F.xxhash64("label", F.size("embedding"))).alias("scope"),
-            F.first("embedding").alias("embedding"),
+            *[F.first(name).alias(name) for name in ("scope", "keys", *_CODE)],
             F.min("vec_id").alias("first_id"),
             F.count("*").alias("copies"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    largest = distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    # The bands and the confidence margins each get half of the miss rate.
-    bands = choose_bands(largest, threshold, miss_rate / 2, code_bits)
-    found = materialize(_linked(distinct, _Search(threshold, miss_rate / 2, code_bits, seed, bands), tile_size))
+    found = materialize(_linked(distinct, usable, search, tile_size))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = distinct.select("node", "identity", "first_id", "copies")
     groups = with_smallest_reachable(nodes, found.where("node != root").select("node", "root"), "node", "first_id")
+    members = materialize(rows.select("vec_id", "identity"))
     return (
-        lookup(rows.select("vec_id", "identity"), groups.join(counts, "node", "left"), "identity", spread_by="vec_id")
+        lookup(members, groups.join(counts, "node", "left"), "identity", spread_by="vec_id")
         .selectExpr(
             "vec_id",
             "ifnull(copies - 1 + ifnull(links, 0), 0) AS n_links",
@@ -99,34 +107,22 @@ def choose_bands(vectors: int, threshold: float, miss_rate: float, code_bits: in
 
 def _identity() -> Column:
     """A 128-bit name that equal vectors with equal labels share; null for a vector that links with nothing."""
-
-    @F.arrow_udf("binary")
-    def identify(labels: pa.Array, embeddings: pa.Array) -> pa.Array:
-        def name(label: str | None, embedding: pa.Array | None) -> bytes | None:
-            vector = np.empty(0) if label is None or embedding is None else embedding.to_numpy(zero_copy_only=False)
-            if not (vector.any() and np.isfinite(vector).all()):
-                return None
-            return hashlib.blake2b(f"{len(vector)} {label}".encode() + vector.tobytes(), digest_size=16).digest()
-
-        return pa.array([name(label.as_py(), vector.values) for label, vector in zip(labels, embeddings)], pa.binary())
-
-    return identify(F.col("label").cast("string"), "embedding")
+    peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    # Looking for a value that is absent gives null, not false, if a component is null.
+    numbers_only = ~F.array_contains("embedding", F.lit(math.nan).cast("float"))
+    usable = F.col("label").isNotNull() & numbers_only & (peak > 0) & (peak < math.inf)
+    forward, backward = F.xxhash64("label", "embedding"), F.xxhash64(F.reverse("embedding"), "label")
+    return F.when(usable, F.struct(forward.alias("forward"), backward.alias("backward"))).cast(_IDENTITY)
 
 
-def _linked(distinct: DataFrame, search: "_Search", tile_size: int) -> DataFrame:
+def _linked(distinct: DataFrame, vectors: DataFrame, search: "_Search", tile_size: int) -> DataFrame:
     """``(node, links, root)`` from each tile in which a node has links."""
-    code_schema = "dimension int, code binary, factor float, probe binary, step float"
-    coded = materialize(
-        distinct.select("node", "scope", "embedding").mapInArrow(
-            search.encode, f"node bigint, scope bigint, keys array<bigint>, {code_schema}"
-        )
-    )
-    banded = coded.select("*", F.posexplode("keys").alias("band", "key")).select(
+    banded = distinct.select("*", F.posexplode("keys").alias("band", "key")).select(
         F.xxhash64("scope", "band", "key").alias("bucket"), "band", "node", "scope", *_CODE
     )
     crowded = banded.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("blocks")).where("blocks > 1")
     # Each crowded bucket accounts for more than a tile's rows, which bounds their number.
-    if coded.count() * len(search.bands) <= _BROADCAST_BUCKETS * tile_size:
+    if distinct.count() * len(search.bands) <= _BROADCAST_BUCKETS * tile_size:
         crowded = F.broadcast(crowded)
     tiled = (
         banded.join(crowded, "bucket", "left")
@@ -135,13 +131,39 @@ def _linked(distinct: DataFrame, search: "_Search", tile_size: int) -> DataFrame
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*_TILE, "block", "node", "scope", *_CODE)
     )
-    suspects = _by_tile(tiled).applyInArrow(lambda tile: search.suspects(tile), tiled.schema)
-    fetched = suspects.join(distinct.select("node", "embedding", "copies"), "node")
-    return _by_tile(fetched).applyInArrow(lambda tile: search.links(tile), "node bigint, links bigint, root bigint")
+    suspects = materialize(_by_tile(tiled).mapInArrow(search.suspects, tiled.schema))
+    # Once written, the wanted vectors have a known size. If it is small, Spark filters the scan with a broadcast.
+    wanted = materialize(distinct.join(suspects, "node", "left_semi").select("identity", "node", "copies"))
+    embeddings = vectors.groupBy("identity").agg(F.first("embedding").alias("embedding"))
+    fetched = embeddings.join(wanted, "identity", "left_semi").join(wanted, "identity").drop("identity")
+    return _by_tile(suspects.join(fetched, "node")).mapInArrow(search.links, "node bigint, links bigint, root bigint")
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(task_count(rows.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "node")
+
+
+def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
+    """Where each tile but the first begins."""
+    return np.flatnonzero(np.any([np.diff(rows[name].to_numpy()) for name in _TILE], axis=0)) + 1
+
+
+def _by_dimension(rows: pa.RecordBatch, dimensions: pa.Array) -> Iterator[pa.RecordBatch]:
+    return (rows.filter(pc.equal(dimensions, dimension)) for dimension in pc.unique(dimensions))
 
 
-def _by_tile(rows: DataFrame) -> GroupedData:
-    return rows.repartition(task_count(rows.sparkSession), *_TILE).groupBy(*_TILE)
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut rows that are sorted by tile into small batches of one dimension that split no tile."""
+    rest = None
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            rows = batch.slice(first, _ROWS_AT_ONCE)
+            rows = rows if rest is None else pa.concat_batches([rest, rows])
+            end = _tile_starts(rows).max(initial=0)
+            ended, rest = rows[:end], rows[end:]
+            yield from _by_dimension(ended, ended["dimension"])
+    if rest is not None:
+        yield from _by_dimension(rest, rest["dimension"])
 
 
 @dataclass
@@ -165,16 +187,14 @@ class _Search:
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            dimensions = pc.list_value_length(batch["embedding"])
-            for dimension in pc.unique(dimensions).to_pylist():
-                rows, quantizer = batch.filter(pc.equal(dimensions, dimension)), self.quantizer(dimension)
+            for rows in _by_dimension(batch, pc.list_value_length(batch["embedding"])):
                 units = _units(rows["embedding"])
+                quantizer = self.quantizer(dimension := units.shape[1])
                 bits, factors = quantizer.encode(units)
                 probes, steps = quantizer.round_probes(units, np.random.default_rng(self.seed).random(dimension))
                 yield pa.record_batch(
                     {
-                        "node": rows["node"],
-                        "scope": rows["scope"],
+                        **{name: rows[name] for name in ("vec_id", "identity", "scope")},
                         "keys": list(self.band_keys(bits)),
                         "dimension": np.full(len(rows), dimension, np.int32),
                         "code": list(map(bytes, np.packbits(bits, axis=1))),
@@ -184,52 +204,65 @@ class _Search:
                     }
                 )
 
-    def open_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the pairs that the codes cannot dismiss and that belong to this tile.
+    def open_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each tile that has any, the rows of the pairs that belong to it and that the codes cannot dismiss.
 
         A pair belongs to the first band on which its codes agree, and there to the tile of its two blocks.
         """
-        band, low, high, dimension = (tile[name][0].as_py() for name in ("band", "low", "high", "dimension"))
-        block, scope, factors, steps = (tile[name].to_numpy() for name in ("block", "scope", "factor", "step"))
-        rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        if not len(rows) or not len(columns):
-            return rows[:0], rows[:0]
-        codes, probes, quantizer = _bytes(tile["code"]), _bytes(tile["probe"]), self.quantizer(dimension)
-        bounds = quantizer.estimates(codes[rows], factors[rows], probes[columns], steps[columns])
-        bounds += quantizer.margins(factors[rows], steps[columns], self.threshold, self.miss_rate)
-        possible = bounds >= self.threshold
-        row, column = np.nonzero(np.triu(possible, 1) if low == high else possible)
-        left, right = rows[row], columns[column]
-        for keys in self.band_keys(np.unpackbits(codes, axis=1))[:, :band].T:
-            unseen = keys[left] != keys[right]
-            left, right = left[unseen], right[unseen]
-        comparable = scope[left] == scope[right]
-        return left[comparable], right[comparable]
-
-    def suspects(self, tile: pa.Table) -> pa.Table:
-        """The rows of a tile whose vectors are needed."""
-        tile = tile.sort_by("node")
-        return tile.take(np.union1d(*self.open_pairs(tile)))
-
-    def links(self, tile: pa.Table) -> pa.Table:
-        """Settle the open pairs among a tile's suspects by their exact cosine."""
-        tile = tile.sort_by("node")
-        left, right = self.open_pairs(tile)
-        units, copies = _units(tile["embedding"]), tile["copies"].to_numpy()
-        (rows, row), (columns, column) = (np.unique(side, return_inverse=True) for side in (left, right))
-        close = (units[rows] @ units[columns].T)[row, column] >= self.threshold
-        left, right = left[close], right[close]
-        links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-        roots = tile["node"].take(local_roots(len(tile), left, right))
-        return pa.table({"node": tile["node"], "links": links.astype(np.int64), "root": roots}).filter(links > 0)
-
-
-def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        band, low, high, block = (tiles[name].to_numpy() for name in ("band", "low", "high", "block"))
+        scope, factors, steps = (tiles[name].to_numpy() for name in ("scope", "factor", "step"))
+        codes, quantizer = _bytes(tiles["code"]), self.quantizer(tiles["dimension"][0].as_py())
+        decoded, probes = quantizer.decode(codes, factors), quantizer.decode_probes(_bytes(tiles["probe"]), steps)
+        keys = self.band_keys(np.unpackbits(codes, axis=1))
+        for tile in np.split(np.arange(len(tiles)), _tile_starts(tiles)):
+            first = tile[0]
+            rows, columns = tile[block[tile] == low[first]], tile[block[tile] == high[first]]
+            bounds = decoded[rows] @ probes[columns].T
+            bounds += quantizer.margins(factors[rows], steps[columns], self.threshold, self.miss_rate)
+            row, column = np.nonzero(bounds >= self.threshold)
+            left, right = rows[row], columns[column]
+            own = (scope[left] == scope[right]) & ((left < right) | (low[first] != high[first]))
+            left, right = left[own], right[own]
+            for earlier in range(band[first]):
+                if not len(left):
+                    break
+                unseen = keys[left, earlier] != keys[right, earlier]
+                left, right = left[unseen], right[unseen]
+            if len(left):
+                yield left, right
+
+    def suspects(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of each tile whose vectors are needed."""
+        for tiles in _whole_tiles(batches):
+            needed = np.zeros(len(tiles), bool)
+            for left, right in self.open_pairs(tiles):
+                needed[left] = needed[right] = True
+            if needed.any():
+                yield tiles.filter(needed)
+
+    def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Settle the open pairs among each tile's suspects by their exact cosine."""
+        for tiles in _whole_tiles(batches):
+            units, copies, nodes = _units(tiles["embedding"]), tiles["copies"].to_numpy(), tiles["node"]
+            links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
+            for left, right in self.open_pairs(tiles):
+                (rows, row), (columns, column) = (np.unique(side, return_inverse=True) for side in (left, right))
+                close = (units[rows] @ units[columns].T)[row, column] >= self.threshold
+                left, right = left[close], right[close]
+                np.add.at(links, left, copies[right])
+                np.add.at(links, right, copies[left])
+                roots = np.minimum(roots, local_roots(len(tiles), left, right))
+            yield pa.record_batch({"node": nodes, "links": links, "root": nodes.take(roots)}).filter(links > 0)
+
+
+def _units(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length, scaled to length 1 without overflow."""
     matrix = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _bytes(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+def _bytes(column: pa.Array) -> np.ndarray:
+    """Binary values of one length as the rows of a matrix."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column), pa.scalar(b"", column.type))
+    return np.frombuffer(joined[0].as_buffer(), np.uint8).reshape(len(column), -1)

@@ -25,7 +25,8 @@ def test_estimates_are_unbiased_and_within_their_margins(cosine):
         quantizer = Quantizer(33, 64, seed)
         bits, factors = quantizer.encode(one[None])
         probes, steps = quantizer.round_probes(other[None], random.random(33))
-        errors.append(quantizer.estimates(np.packbits(bits, axis=1), factors, probes, steps).item() - cosine)
+        estimate = quantizer.decode(np.packbits(bits, axis=1), factors) @ quantizer.decode_probes(probes, steps).T
+        errors.append(estimate.item() - cosine)
         margins.append(quantizer.margins(factors, steps, cosine, 0.05).item())
     assert abs(np.mean(errors)) < 3 * np.std(errors) / 20
     assert np.mean(np.add(errors, margins) < 0) <= 0.05 and np.mean(margins) < 4 * np.std(errors)
@@ -38,7 +39,18 @@ def test_bands_keep_the_miss_rate_at_any_size(vectors):
     assert flips[:, bands].any(axis=2).all(axis=1).mean() < 0.02
 
 
-@pytest.mark.parametrize("tile_size", [24, 1024])
+@pytest.fixture(params=[24, 1024])
+def tile_size(request, spark):
+    """Small tiles also arrive in even smaller batches, and their vectors are fetched without a broadcast."""
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": 17, "spark.sql.autoBroadcastJoinThreshold": -1}
+    if request.param == 24:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+    yield request.param
+    for name in settings:
+        spark.conf.unset(name)
+
+
 def test_links_equal_brute_force(table, tile_size):
     random = np.random.default_rng(1)
     crowd = random.standard_normal(33) + 0.14 * random.standard_normal((150, 33))
