@@ -42,7 +42,8 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 
 def _written_to(folder: Location, rows: DataFrame) -> DataFrame:
     path = str(folder / "rows")
-    rows.write.parquet(path)
+    # Only this job reads the table, and only once it is written, so it needs no marker of success.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
