@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.errors import QuotemillError
-from quotemill.llm.rows import distinct_rows, row_key
+from quotemill.llm.rows import in_copies, row_key
 from quotemill.llm.skew import lottery, with_running_total
 from quotemill.llm.text import limit_text_batches, word_count
 from quotemill.session import materialize, task_count
@@ -137,9 +137,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Texts stay whole: the one document in which a source's target ends counts if at least half of it is read.
     """
-    copies = mix.documents.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    repeated = distinct_rows(docs).join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("row.*")
+    return in_copies(docs, mix.documents, F.sum("copies"))
 
 
 def _plan(sized: DataFrame, weights: Weights, share: float, max_epochs: int, block_words: int) -> pa.Table:

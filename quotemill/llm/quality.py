@@ -74,7 +74,7 @@ def assess_quality(
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, rules: BaseRules = BaseRules()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`assess_quality` keeps."""
-    rejected = assess_quality(docs, labels, rules).where("NOT kept")
+    rejected = materialize(assess_quality(docs, labels, rules).where("NOT kept").select("row_key"))
     return keyed_rows(docs).join(rejected, "row_key", "left_anti").select("row.*")
 
 

@@ -26,6 +26,19 @@ def distinct_rows(docs: DataFrame) -> DataFrame:
     return keyed_rows(docs).withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
 
 
+def in_copies(docs: DataFrame, decided: DataFrame, copies: Column) -> DataFrame:
+    """Each distinct row of ``docs``, ``copies`` times. That aggregates ``decided``, which has every row's ``row_key``.
+
+    Only the exceptions to one copy are joined. Once written they have a known size, so if they are few, Spark
+    broadcasts them and the texts stay in place. Equal rows, if there are any, collapse before the join.
+    """
+    totals = decided.groupBy("row_key").agg(F.count("*").alias("given"), copies.alias("copies"))
+    exceptions = materialize(totals.where("given != 1 OR copies != 1"))
+    rows = keyed_rows(docs) if exceptions.where("given > 1").isEmpty() else distinct_rows(docs)
+    joined = rows.join(exceptions, "row_key", "left")
+    return joined.selectExpr("row", "explode(array_repeat(0, int(ifnull(copies, 1))))").select("row.*")
+
+
 def stored_rows(docs: DataFrame) -> DataFrame:
     """:func:`keyed_rows` in shared scratch space, with a ``serial`` number that tells even equal rows apart."""
     return materialize(keyed_rows(docs).withColumn("serial", F.monotonically_increasing_id()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.bk_tree import BKTree
 from quotemill.llm.graph import local_roots, with_smallest_reachable
-from quotemill.llm.rows import distinct_rows, row_key
+from quotemill.llm.rows import in_copies, row_key
 from quotemill.llm.skew import lookup
 from quotemill.llm.text import limit_text_batches, utf8, values
 from quotemill.session import materialize, task_count
@@ -78,8 +78,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row of ``docs``, with all its columns, for each group of :func:`near_duplicate_groups`."""
-    keepers = near_duplicate_groups(docs, shingle_words, max_distance).where("kept")
-    return distinct_rows(docs).join(keepers, "row_key", "left_semi").select("row.*")
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    return in_copies(docs, groups, F.max(F.col("kept").cast("int")))
 
 
 def shard_masks(max_distance: int) -> list[int]:

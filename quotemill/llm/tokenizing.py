@@ -48,6 +48,8 @@ def tokenize(encoder: SimpleNamespace, texts: pa.Array) -> Iterator[np.ndarray]:
         ids, starts, lengths = _ids_of_words(encoder, words.dictionary)
         for own in np.split(words.indices.to_numpy(), split.offsets.to_numpy()[1:-1]):
             yield ids[ranges(starts[own], lengths[own])]
+    # Arrow would hold on to the memory of the split words for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def _ids_of_words(encoder: SimpleNamespace, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
