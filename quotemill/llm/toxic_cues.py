@@ -44,13 +44,18 @@ def word_features(word: bytes) -> list[str]:
     return [bare, *[bare[:length] + " " for length in _STEM_LENGTHS if length < len(bare)]]
 
 
+def document_verdicts(labels: DataFrame) -> DataFrame:
+    """One ``(doc_id, toxic)`` for each id. Null labels are ignored, and a document with both labels is toxic."""
+    return labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic")).where("toxic IS NOT NULL")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, docs_per_class: int, seed: int = 0) -> DataFrame:
     """``(text, toxic)`` for a seeded sample of at most ``docs_per_class`` toxic and as many clean documents.
 
     Near copies are left out, since they would turn every rare word of their text into a cue. Null labels are
     ignored, and a document with both labels is toxic.
     """
-    verdicts = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
+    verdicts = document_verdicts(labels)
     toxic, clean = (
         verdicts.where(kind).orderBy(lottery(seed, "doc_id")).limit(docs_per_class) for kind in ("toxic", "NOT toxic")
     )

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from quotemill.llm import crf
 from quotemill.llm.minimizing import minimize
 from quotemill.llm.text import WORD, batched, limit_text_batches, utf8, values
-from quotemill.llm.toxic_cues import labelled_sample, labelled_windows, word_features
+from quotemill.llm.toxic_cues import document_verdicts, labelled_sample, labelled_windows, word_features
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "probability": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "evidence": pa.float64(), "spans": pa.list_(_SPAN)})
@@ -22,9 +22,12 @@ _VERDICT = pa.struct({"score": pa.float64(), "evidence": pa.float64(), "spans":
 # A word belongs to a toxic span from this probability on.
 _SPAN_PROBABILITY = 0.3
 
-# This keeps the curve's slope finite when the marginals separate the sample's labels completely.
+# This keeps the curve's slope finite when the marginals separate the labels completely.
 _CURVE_PENALTY = 0.01
 
+# The curve learns from the logarithm of the evidence to this many decimals, so its histogram stays small.
+_CURVE_DECIMALS = 3
+
 # Text that is tagged in one go, unless a single document is longer.
 _BATCH_BYTES = 2**21
 
@@ -85,8 +88,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``(doc_id, text)`` with labels ``(doc_id, toxic)``. Without both kinds of label, nothing is toxic.
 
-    The sample has at most ``docs_per_class`` documents of each kind. The tagger is fitted on at most ``max_windows``
-    short windows of them, and the curve on one number for each.
+    The tagger is fitted on at most ``max_windows`` short windows from at most ``docs_per_class`` documents of each
+    kind. That sample need not have the true share of toxic documents, so the curve is fitted on all labelled ones.
     """
     limit_text_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels, docs_per_class)
@@ -95,13 +98,16 @@ def train_toxicity(
     if not model.tagger.weights:
         return model
 
-    tagged = sample.select(F.lit(1.0), F.log1p(toxicity(model, "text")["evidence"]), F.col("toxic").cast("double"))
-    inputs, toxic = np.split(np.array(sorted(tagged.collect())), [2], axis=1)
+    labelled = docs.select("doc_id", "text").join(document_verdicts(labels), "doc_id")
+    level = F.round(F.log1p(toxicity(model, "text")["evidence"]), _CURVE_DECIMALS)
+    histogram = labelled.select(level.alias("level"), "toxic").groupBy("level", "toxic").count()
+    levels, toxic, counts = np.array(sorted(histogram.collect()), float).T
+    inputs = np.column_stack([np.ones(len(levels)), levels])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         odds = inputs @ point
-        loss = np.logaddexp(0, odds).sum() - odds @ toxic[:, 0] + _CURVE_PENALTY / 2 * point @ point
-        return loss, (_logistic(odds) - toxic[:, 0]) @ inputs + _CURVE_PENALTY * point
+        loss = counts @ (np.logaddexp(0, odds) - odds * toxic) + _CURVE_PENALTY / 2 * point @ point
+        return loss, (counts * (_logistic(odds) - toxic)) @ inputs + _CURVE_PENALTY * point
 
     return ToxicityModel(model.tagger, *minimize(objective, np.zeros(2)))
 

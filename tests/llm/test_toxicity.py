@@ -76,3 +76,28 @@ def test_without_labels_nothing_is_toxic(spark, table):
     untrained = train_toxicity(table([]), spark.createDataFrame([], LABELS))
     assert score_toxicity(table([(1, insulting(1), None)]), untrained).first().score < 1e-9
     assert score_toxicity(table([]), untrained).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def mostly_clean(spark, table):
+    # A tenth of these made-up texts are labelled toxic, and most of those have no insult to show for it.
+    docs = table([(n, insulting(n) if n % 50 in (0, 10) else prose(n), "a") for n in range(1500)])
+    labels = spark.createDataFrame([(n, int(n % 10 == 0)) for n in range(1500)], LABELS)
+    return docs, labels
+
+
+def test_scores_keep_the_true_toxic_share_when_the_sample_is_capped(mostly_clean):
+    docs, labels = mostly_clean
+    rows = score_toxicity(docs, train_toxicity(docs, labels, docs_per_class=150)).collect()
+    assert np.mean([row.score for row in rows]) == pytest.approx(0.1, abs=0.001)
+
+
+@pytest.mark.xfail(strict=True, raises=AssertionError, reason="a tagger from few clean texts learns chance cues")
+def test_false_positives_do_not_rise_when_the_sample_is_capped(table, mostly_clean):
+    docs, labels = mostly_clean
+    unseen = table([(n, insulting(n) if n % 2 else prose(n), "a") for n in range(2000, 2200)])
+    for docs_per_class in (1500, 150):
+        rows = score_toxicity(unseen, train_toxicity(docs, labels, docs_per_class)).collect()
+        clean, toxic = ([row.score for row in rows if row.doc_id % 2 == kind] for kind in (0, 1))
+        assert max(clean) < 0.3 <= min(toxic)
+        assert np.median(clean) == pytest.approx(90 / 1440, abs=0.01)
