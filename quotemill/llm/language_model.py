@@ -1,77 +1,46 @@
 """Scoring documents with a probabilistic suffix tree that is learned from the corpus itself.
 
-Only the tree's shape, which ``min_share`` bounds, is known to every task. The counts of next words grow with the
-corpus and stay in a table, in buckets by the hash of the next word. A block of documents asks each bucket once for
-its distinct pairs of state and word, so a frequent word costs a request per block instead of one per occurrence.
-The buckets of very frequent words are split into lanes, each of which serves a share of the blocks.
+Both the contexts and the counts of their next words grow with the corpus, so both stay in tables, in buckets by
+their hash. A block of documents learns only about the nodes that its own tokens pass through.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from quotemill.llm.packed_arrays import (
-    each_group,
-    each_row,
-    from_cells,
-    from_small_cells,
-    one_row,
-    pack,
-    to_cells,
-    to_small_cells,
-    unpack,
-)
-from quotemill.llm.pair_counts import NO_PAIRS, PAIR_ROWS, PairCounts, bucket_of, find, pair_keys
-from quotemill.llm.suffix_tree import ContextTree, frequent_contexts
-from quotemill.llm.text import batched, values
+from quotemill.llm.corpus_sums import Steps, map_blocks
+from quotemill.llm.packed_arrays import unpack
+from quotemill.llm.suffix_tree import count_levels, measure_levels, retained_contexts
 from quotemill.llm.token_blocks import token_blocks
-from quotemill.session import materialize, task_count
+from quotemill.session import task_count
 
 BLOCK_TOKENS = 2**20
 
-_LANE = ("bucket", "lane")
-_ANSWERS = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "word_counts": pa.binary(), "scores": pa.binary()})
-_QUESTIONS = pa.schema(
-    {"block": pa.int64(), "doc_ids": pa.list_(pa.int64())}
-    | dict.fromkeys(("lengths", "training", "runs", "pair_of_token"), pa.binary())
+_SCORES = (
+    "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+    "base_score double, score double"
 )
 
 
 class TreeSettings(NamedTuple):
     """Which contexts a tree retains.
 
-    A context of up to ``max_depth`` words must precede ``min_share`` of all training tokens, and ``min_count`` at
-    least, so there are at most ``max_depth / min_share``. Its next words must then diverge from those of its suffix
-    by ``min_divergence`` nats, or those of a longer context that it leads to must.
+    A context of up to ``max_depth`` words must precede ``min_count`` training tokens. Its next words must then
+    diverge from those of its suffix by ``min_divergence`` nats, or those of a longer context that it leads to must.
+    For a coarser model, a caller may also ask that it precede ``min_share`` of all training tokens.
     """
 
     max_depth: int = 4
-    min_share: float = 2e-5
+    min_share: float = 0.0
     min_count: int = 5
     min_divergence: float = 0.02
 
 
-class SuffixTreeModel(NamedTuple):
-    """A fitted tree. ``totals`` and ``types`` are each node's tokens and distinct next words, 0 unless it is retained.
-
-    ``counts`` has a row for each of the ``buckets``, and ``lanes`` one for each bucket that is split.
-    """
-
-    tree: ContextTree
-    totals: np.ndarray
-    types: np.ndarray
-    counts: DataFrame
-    buckets: int
-    lanes: DataFrame
-
-
 def score_documents(
     docs: DataFrame, training: Column, settings: TreeSettings = TreeSettings(), block_tokens: int = BLOCK_TOKENS
 ) -> DataFrame:
@@ -86,189 +55,36 @@ def score_documents(
     for which ``training`` is null are held out. Repeated rows count and are scored each. Other columns are ignored.
     """
     blocks = token_blocks(docs, training, block_tokens)
-    return score_blocks(blocks, fit_suffix_tree(blocks, settings, block_tokens))
-
-
-def fit_suffix_tree(blocks: DataFrame, settings: TreeSettings, bucket_tokens: int = BLOCK_TOKENS) -> SuffixTreeModel:
-    """Count the next words of every frequent context in all training documents, and test the contexts."""
     all_tokens, train_tokens = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
-    buckets = max(task_count(blocks.sparkSession), math.ceil(all_tokens / bucket_tokens))
-    learning = blocks.where("train_tokens > 0").select("block", "lengths", "training", "symbols", "codes")
-    tree, totals = _frequent_tree(learning, settings, train_tokens)
-    lanes = _hot_buckets(blocks, tree, totals, buckets)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            symbols, codes = _training_tokens(block)
-            pairs = np.unique(pair_keys(codes, tree.states(symbols, codes)), return_counts=True)
-            yield PairCounts(symbols, *pairs).to_rows(buckets, block["block"])
-
-    def merged(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[PairCounts]:
-        for _, runs in each_group(batches, key):
-            pairs = NO_PAIRS
-            for parts in batched(map(PairCounts.from_rows, runs), lambda part: len(part.keys), bucket_tokens):
-                pairs = PairCounts.merged([pairs, *parts])
-            yield pairs
-
-    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (tree.with_ancestors(pairs).to_rows(buckets) for pairs in merged(batches, _LANE))
-
-    def add_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pairs.to_rows(buckets) for pairs in merged(batches, ["bucket"]))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types, divergence = np.zeros((2, len(tree)))
-        for _, [row] in each_group(batches, ["bucket"]):
-            pairs = PairCounts.from_rows(row)
-            types += np.bincount(pairs.states, minlength=len(tree))
-            divergence += np.bincount(pairs.states, tree.divergence_terms(pairs, totals), len(tree))
-        yield pa.record_batch({"node": np.arange(len(tree)), "types": types, "kl": divergence}).filter(types > 0)
-
-    layout = from_arrow_schema(PAIR_ROWS)
-    by_lane = materialize(_to_lanes(learning.mapInArrow(count, layout), lanes).mapInArrow(add_blocks, layout))
-    whole, split = (by_lane.join(lanes, "bucket", how) for how in ("left_anti", "left_semi"))
-    counts = whole.union(materialize(_dealt(split, ["bucket"], "block").mapInArrow(add_lanes, layout)))
-
-    types, divergence = _node_sums(counts.mapInArrow(measure, "node bigint, types double, kl double"), len(tree))
-    retained = tree.subtree_sums((divergence >= settings.min_divergence).astype(np.int64)) > 0
-    retained[0] = True
-    return SuffixTreeModel(tree, totals * retained, types * retained, counts, buckets, lanes)
-
-
-def score_blocks(blocks: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """Score the documents of any :func:`token_blocks`, with the columns of :func:`score_documents`."""
-    tree, totals, types, counts, buckets, lanes = model
-    train_tokens, root_total = int(totals[0]), totals[0] + types[0] + 1
-    retained = np.union1d([0], np.flatnonzero(totals))
-    pruned, parents = tree.restricted(retained), tree.parents
-
-    def pairs_of(block: dict) -> tuple[np.ndarray, np.ndarray]:
-        symbols, codes = unpack(block["symbols"]), unpack(block["codes"])
-        return symbols, pair_keys(codes, retained[pruned.states(symbols, codes)])
-
-    def probabilities(known: PairCounts, codes: np.ndarray, states: np.ndarray) -> np.ndarray:
-        """Witten-Bell smoothing: a node leans on its parent as often as it has met a new word."""
-        seen, deep = known.count(pair_keys(codes, states)), states > 0
-        result = (seen + 1) / root_total
-        if deep.any():
-            inherited, own = probabilities(known, codes[deep], parents[states[deep]]), states[deep]
-            result[deep] = (seen[deep] + types[own] * inherited) / (totals[own] + types[own])
-        return result
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            symbols, keys = pairs_of(block)
-            distinct = np.unique(keys, return_counts=True)[0]
-            yield PairCounts(symbols, distinct, np.zeros_like(distinct)).to_rows(buckets, block["block"])
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in each_group(batches, _LANE):
-            known = NO_PAIRS
-            for rows in runs:
-                if rows["block"].null_count:
-                    known, rows = PairCounts.from_rows(rows[:1]), rows[1:]
-                asked = PairCounts.from_rows(rows)
-                codes = find(known.symbols, asked.symbols)
-                scores = np.log10(probabilities(known, codes[asked.codes], asked.states)).astype(np.float32)
-                by_symbol = np.append(0, np.cumsum(pc.binary_length(rows["symbols"]).to_numpy() // 8))
-                word_counts = to_small_cells(known.count(pair_keys(codes, 0)), by_symbol)
-                by_pair = np.searchsorted(asked.keys, pair_keys(by_symbol, 0))
-                yield pa.record_batch([rows["bucket"], rows["block"], word_counts, to_cells(scores, by_pair)], _ANSWERS)
-
-    def remember(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            distinct, pair_of_token = np.unique(pairs_of(block)[1], return_inverse=True)
-            kept = (block[name] for name in ("block", "doc_ids", "lengths", "training"))
-            yield one_row(_QUESTIONS, *kept, pack(np.bincount(distinct >> 32)), pack(pair_of_token.astype(np.uint32)))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in each_group(batches, ["block"]):
-            rows = pa.Table.from_batches(runs)
-            [block] = rows[:1].to_pylist()
-            lengths, pair_of_token = unpack(block["lengths"]), unpack(block["pair_of_token"])
-            seen = np.repeat(from_small_cells(rows["word_counts"]), unpack(block["runs"]))
-            scores = from_cells(rows["scores"], np.float32).astype(np.float64)
-            by_pair = {"n_known": np.sign(seen), "base_score": np.log10((seen + 1) / root_total), "score": scores}
-            starts, doc_ids = np.cumsum(lengths) - lengths, pa.array(block["doc_ids"], pa.int64())
-            yield pa.record_batch(
-                {"doc_id": doc_ids, "held_out": ~unpack(block["training"]), "n_tokens": lengths}
-                | {name: np.add.reduceat(amounts[pair_of_token], starts) for name, amounts in by_pair.items()}
-            )
-
-    # Nulls sort first, so a bucket's counts come before its requests, and a block's documents before its answers.
-    requests = blocks.select("block", "symbols", "codes").mapInArrow(ask, from_arrow_schema(PAIR_ROWS))
-    answers = _to_lanes(counts.union(requests), lanes).mapInArrow(answer, from_arrow_schema(_ANSWERS))
-    questions = blocks.mapInArrow(remember, from_arrow_schema(_QUESTIONS))
-    scored = _dealt(questions.unionByName(answers, allowMissingColumns=True), ["block"], "bucket").mapInArrow(
-        add_up, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
-    )
-    return scored.selectExpr(
-        "doc_id", "held_out", "n_tokens", "n_known", f"{train_tokens}L AS train_tokens", "base_score", "score"
+    buckets = max(task_count(docs.sparkSession), math.ceil(all_tokens / block_tokens))
+    scoring = partial(_score_block, settings=settings, train_tokens=train_tokens)
+    # One request counts the root and one each depth; two more test the contexts and retain their suffixes.
+    return map_blocks(blocks, scoring, settings.max_depth + 3, buckets, _SCORES)
+
+
+def _score_block(block: dict, settings: TreeSettings, train_tokens: int) -> Steps[pa.RecordBatch]:
+    symbols, codes, lengths, learns = (unpack(block[name]) for name in ("symbols", "codes", "lengths", "training"))
+    training, min_count = np.repeat(learns, lengths), max(1, settings.min_count, settings.min_share * train_tokens)
+    levels = yield from count_levels(symbols, codes, training, train_tokens, settings.max_depth, min_count)
+    vocabulary, types, telling = yield from measure_levels(levels, training, settings.min_divergence)
+    retained = yield from retained_contexts(levels, telling)
+
+    base = (levels[0].counts + 1) / (train_tokens + vocabulary + 1)
+    chances = base.copy()
+    # Witten-Bell smoothing: a node leans on its parent as often as it has met a new word.
+    for level, met, kept in zip(levels[1:], types, retained):
+        tokens, weight = level.tokens[kept], met[kept]
+        chances[tokens] = (level.counts[kept] + weight * chances[tokens]) / (level.totals[kept] + weight)
+
+    starts = np.cumsum(lengths) - lengths
+    return pa.record_batch(
+        {
+            "doc_id": pa.array(block["doc_ids"], pa.int64()),
+            "held_out": ~learns,
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat(np.sign(levels[0].counts), starts),
+            "train_tokens": np.full(len(lengths), train_tokens),
+            "base_score": np.add.reduceat(np.log10(base), starts),
+            "score": np.add.reduceat(np.log10(chances), starts),
+        }
     )
-
-
-def _frequent_tree(learning: DataFrame, settings: TreeSettings, train_tokens: int) -> tuple[ContextTree, np.ndarray]:
-    """Exactly the frequent contexts and their counts, without counting the rare ones across blocks.
-
-    Blocks report a context that has half of ``min_share`` among their own tokens. What goes unreported is then less
-    than that half overall, so the sums miss no frequent context. A second pass counts the candidates exactly.
-    """
-    max_depth, half = settings.max_depth, settings.min_share / 2
-
-    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for symbols, codes in map(_training_tokens, each_row(batches)):
-            if found := dict(frequent_contexts(symbols, codes, max_depth, half * len(codes))):
-                contexts = [np.array(context, np.uint64).tobytes() for context in found]
-                yield pa.record_batch({"context": contexts, "tokens": list(found.values())})
-
-    reported = learning.mapInArrow(nominate, "context binary, tokens bigint").groupBy("context")
-    nominees = reported.agg(F.sum("tokens").alias("tokens")).where(F.col("tokens") >= half * train_tokens)
-    contexts = values(nominees.select("context").toArrow()["context"])
-    candidates = ContextTree.of(tuple(np.frombuffer(context, np.uint64).tolist()) for context in contexts)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = np.zeros(len(candidates))
-        for block in each_row(batches):
-            tokens += np.bincount(candidates.states(*_training_tokens(block)), minlength=len(candidates))
-        yield pa.record_batch({"node": np.arange(len(candidates)), "tokens": tokens}).filter(tokens > 0)
-
-    [own] = _node_sums(learning.mapInArrow(count, "node bigint, tokens double"), len(candidates))
-    totals = candidates.subtree_sums(own)
-    frequent = np.union1d([0], np.flatnonzero(totals >= max(settings.min_count, settings.min_share * train_tokens)))
-    return candidates.restricted(frequent), totals[frequent]
-
-
-def _training_tokens(block: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols and codes of a block's training documents."""
-    codes = unpack(block["codes"])[np.repeat(unpack(block["training"]), unpack(block["lengths"]))]
-    symbols = unpack(block["symbols"])
-    used = np.bincount(codes, minlength=len(symbols)) > 0
-    return symbols[used], (np.cumsum(used, dtype=np.int32) - 1)[codes]
-
-
-def _hot_buckets(blocks: DataFrame, tree: ContextTree, totals: np.ndarray, buckets: int) -> DataFrame:
-    """``(bucket, lanes)`` where frequent words make up more than one task's share, so fewer rows than tasks."""
-    words = np.flatnonzero(tree.parents == 0)[1:]
-    found, index = np.unique(bucket_of(tree.earliest[words], buckets), return_inverse=True)
-    shares = np.bincount(index, totals[words]) / max(totals[0], 1)
-    lanes = np.ceil(shares * task_count(blocks.sparkSession)).astype(np.int64)
-    hot = pa.table({"bucket": found[lanes > 1], "lanes": lanes[lanes > 1]})
-    return F.broadcast(blocks.sparkSession.createDataFrame(hot))
-
-
-def _to_lanes(rows: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Send a block's row to one lane of its bucket, and a row without a block to all of them."""
-    chosen = F.expr("explode(if(block IS NULL, sequence(0, lanes - 1), array(pmod(xxhash64(block), lanes))))")
-    return _dealt(rows.join(lanes, "bucket", "left").fillna(1, "lanes").withColumn("lane", chosen), _LANE, "block")
-
-
-def _dealt(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession), *key).sortWithinPartitions(*key, order)
-
-
-def _node_sums(rows: DataFrame, nodes: int) -> np.ndarray:
-    """Sum the columns beside ``node`` into one array each."""
-    found = rows.groupBy("node").sum(*rows.columns[1:]).toArrow()
-    sums = np.zeros((found.num_columns - 1, nodes))
-    sums[:, found["node"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    return sums

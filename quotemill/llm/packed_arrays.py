@@ -60,12 +60,6 @@ def from_small_cells(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return numbers
 
 
-def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(len(batch)):
-            yield batch.slice(index, 1).to_pylist()[0]
-
-
 def each_group(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[tuple, Iterator]]:
     """Each value of the integer columns ``key`` in sorted batches, and its rows a few at a time."""
 

@@ -1,102 +1,116 @@
-"""The contexts of a probabilistic suffix tree (Ron, Singer and Tishby, 1996) and the arithmetic on its nodes."""
+"""The nodes of a probabilistic suffix tree (Ron, Singer and Tishby, 1996) that one block of tokens passes through.
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+Contexts, and pairs of a context and its next word, are told apart by a 64-bit hash of their words. The end of a
+document doubles as the start of the next, and no context reaches across it. Counts come from all blocks, through
+the requests of :mod:`quotemill.llm.corpus_sums`.
+"""
+
+import itertools
+from typing import NamedTuple
 
 import numpy as np
 
-from quotemill.llm.pair_counts import PairCounts, find, pair_keys
+from quotemill.llm.corpus_sums import Request, Steps
 from quotemill.llm.token_blocks import END, symbols_of
 
-Context = tuple[int, ...]
+# Divergences are summed as whole numbers, so that they do not depend on how the corpus is cut into blocks.
+_UNITS_PER_NAT = 2**20
+
+
+class Level(NamedTuple):
+    """The ``tokens`` of a block, ascending, whose context of one length is frequent.
+
+    In training, a token's context precedes ``totals`` tokens, and this very word ``counts`` times. Of those
+    occurrences of the word, one in the corpus is ``marked``.
+    """
+
+    tokens: np.ndarray
+    contexts: np.ndarray
+    totals: np.ndarray
+    counts: np.ndarray
+    marked: np.ndarray
 
 
-@dataclass(frozen=True)
-class ContextTree:
-    """A set of contexts that holds all their suffixes. A context lists its symbols from the latest backwards.
+def count_levels(
+    symbols: np.ndarray, codes: np.ndarray, training: np.ndarray, train_tokens: int, max_depth: int, min_count: float
+) -> Steps[list[Level]]:
+    """The levels from the root to ``max_depth``, with one request each.
 
-    Nodes are numbered by depth. Node 0 is the empty context, and any other is its parent's context preceded by its
-    ``earliest`` symbol. The end of a document doubles as the start of the next, and no context reaches across it.
+    A context and its next word are the following token's context, one word longer. So each level's counts say
+    which contexts of the next level are frequent, and the next words of the rare ones are never counted.
+    """
+    [counts], marked = yield Request(symbols[codes], [training])
+    pairs, ends = symbols[codes], (symbols == symbols_of([END]))[codes]
+    root = (np.broadcast_to(value, len(codes)) for value in (np.uint64(0), train_tokens))
+    levels = [Level(np.arange(len(codes), dtype=np.int32), *root, counts, marked)]
+    for depth in range(1, max_depth + 1):
+        tokens = levels[-1].tokens
+        if depth == 1:
+            pairs, counts = np.roll(pairs, 1), np.roll(counts, 1)
+            frequent = counts >= min_count
+        else:
+            tokens, frequent = tokens + 1, (counts >= min_count) & ~ends[tokens]
+        tokens, contexts, totals = tokens[frequent], pairs[frequent], counts[frequent]
+        pairs = _scrambled(contexts) + symbols[codes[tokens]]
+        [counts], marked = yield Request(pairs, [training[tokens]])
+        levels.append(Level(tokens, contexts, totals, counts, marked))
+    return levels
+
+
+def measure_levels(levels: list[Level], training: np.ndarray, min_divergence: float) -> Steps[tuple[int, list, list]]:
+    """The size of the vocabulary and, below the root, each context's distinct next words and whether it diverges."""
+    root, *deep = levels
+    (types, gains), _ = yield Request(
+        np.concatenate([root.contexts[:1], *(level.contexts for level in deep)]),
+        [
+            np.concatenate([[root.marked.sum()], *(level.marked for level in deep)], dtype=np.int32),
+            np.concatenate([[0], *(_gains(*pair, training) for pair in itertools.pairwise(levels))], dtype=np.int32),
+        ],
+    )
+    lengths = [len(level.tokens) for level in deep]
+    telling = [
+        own / _UNITS_PER_NAT / level.totals - np.log(2) >= min_divergence
+        for level, own in zip(deep, _split(gains[1:], lengths))
+    ]
+    return int(types[0]), _split(types[1:], lengths), telling
+
+
+def retained_contexts(levels: list[Level], telling: list[np.ndarray]) -> Steps[list[np.ndarray]]:
+    """Below the root, whether each context is telling or leads to a longer one that is, in any block."""
+    root, *deep = levels
+    longest = np.zeros(len(root.tokens), np.int32)
+    for depth, (level, tells) in enumerate(zip(deep, telling), 1):
+        longest[level.tokens[tells]] = depth
+    keys, leading = [np.empty(0, np.uint64)], [np.empty(0, bool)]
+    for depth, (level, tells) in enumerate(zip(deep[:-1], telling), 1):
+        keys.append(level.contexts[~tells])
+        leading.append(longest[level.tokens[~tells]] > depth)
+    [leads], _ = yield Request(np.concatenate(keys), [np.concatenate(leading)])
+    retained = [tells.copy() for tells in telling]
+    for kept, own in zip(retained, _split(leads, [len(some) for some in keys[1:]])):
+        kept[~kept] = own > 0
+    return retained
+
+
+def _gains(parent: Level, level: Level, training: np.ndarray) -> np.ndarray:
+    """Terms whose mean over a context's training tokens, less log 2, is its divergence from its parent.
+
+    Raw frequencies of rare words would make every context look informative. So each occurrence is predicted
+    from all the others, by an even blend of node and parent, and a context that says nothing comes out below 0.
     """
+    above = np.searchsorted(parent.tokens, level.tokens)
+    own = np.maximum(level.counts - 1, 0) / np.maximum(level.totals - 1, 1)
+    inherited = (parent.counts[above] - 1) / np.maximum(parent.totals[above] - 1, 1)
+    ratio = np.divide(own, inherited, out=np.ones(len(own)), where=inherited > 0)
+    return np.rint(np.log1p(ratio) * _UNITS_PER_NAT).astype(np.int32) * training[level.tokens]
+
+
+def _split(numbers: np.ndarray, lengths: list[int]) -> list[np.ndarray]:
+    return np.split(numbers, np.cumsum(lengths, dtype=np.int64))[:-1]
+
 
-    parents: np.ndarray
-    earliest: np.ndarray
-
-    @classmethod
-    def of(cls, contexts: Iterable[Context]) -> "ContextTree":
-        closed = {context[:length] for context in contexts for length in range(1, len(context) + 1)}
-        ordered = sorted(closed, key=lambda context: (len(context), context))
-        node_of = {context: node for node, context in enumerate([(), *ordered])}
-        parents = [0, *(node_of[context[:-1]] for context in ordered)]
-        return cls(np.array(parents), np.array([0, *(context[-1] for context in ordered)], np.uint64))
-
-    def __len__(self) -> int:
-        return len(self.parents)
-
-    def restricted(self, nodes: np.ndarray) -> "ContextTree":
-        """The tree of these ascending nodes, which must include their parents, numbered anew."""
-        return ContextTree(np.searchsorted(nodes, self.parents[nodes]), self.earliest[nodes])
-
-    def states(self, symbols: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """For each token of whole documents, the node of the longest suffix of its history."""
-        edges = pair_keys(find(symbols, self.earliest[1:]), self.parents[1:])
-        order = np.argsort(edges)
-        states, open_tokens, end = np.zeros(len(codes), np.int32), np.arange(len(codes)), _end_code(symbols)
-        back = 0
-        while len(open_tokens):
-            back += 1
-            earlier = codes[open_tokens - back]
-            edge = find(edges[order], pair_keys(earlier, states[open_tokens]))
-            states[open_tokens[edge >= 0]] = order[edge[edge >= 0]] + 1
-            open_tokens = open_tokens[(edge >= 0) & (earlier != end)]
-        return states
-
-    def with_ancestors(self, pairs: PairCounts) -> PairCounts:
-        """Count each pair in the ancestors of its state too."""
-        codes, states, counts = pairs.codes, pairs.states, pairs.counts
-        all_keys, all_counts = [pairs.keys], [counts]
-        while (deep := states > 0).any():
-            codes, states, counts = codes[deep], self.parents[states[deep]], counts[deep]
-            all_keys.append(pair_keys(codes, states))
-            all_counts.append(counts)
-        return PairCounts.summed(pairs.symbols, np.concatenate(all_keys), np.concatenate(all_counts))
-
-    def subtree_sums(self, amounts: np.ndarray) -> np.ndarray:
-        sums = amounts.copy()
-        for node in range(len(self) - 1, 0, -1):
-            sums[self.parents[node]] += sums[node]
-        return sums
-
-    def divergence_terms(self, pairs: PairCounts, totals: np.ndarray) -> np.ndarray:
-        """Each pair's part of the Kullback-Leibler divergence, in nats, of its node from the node's parent.
-
-        Raw frequencies of rare words would make every context look informative. So each occurrence is predicted
-        from all the others, by an even blend of node and parent, and a context that says nothing comes out below 0.
-        """
-        states, parents = pairs.states, self.parents[pairs.states]
-        own = (pairs.counts - 1) / np.maximum(totals[states] - 1, 1)
-        inherited = (pairs.count(pair_keys(pairs.codes, parents)) - 1) / np.maximum(totals[parents] - 1, 1)
-        ratio = np.divide(own, inherited, out=np.ones(len(own)), where=inherited > 0)
-        return pairs.counts / totals[states] * np.log((1 + ratio) / 2)
-
-
-def frequent_contexts(
-    symbols: np.ndarray, codes: np.ndarray, max_depth: int, min_count: float
-) -> Iterator[tuple[Context, int]]:
-    """The contexts that precede at least ``min_count`` tokens of these whole documents, and how many."""
-    open_tokens, states, end = np.arange(len(codes)), np.zeros(len(codes), np.int64), _end_code(symbols)
-    contexts: list[Context] = [()]
-    for back in range(1, max_depth + 1):
-        earlier = codes[open_tokens - back]
-        keys = pair_keys(earlier, states)
-        seen = PairCounts(symbols, *np.unique(keys, return_counts=True))
-        seen = PairCounts(symbols, seen.keys[seen.counts >= min_count], seen.counts[seen.counts >= min_count])
-        contexts = [(*contexts[state], symbol) for state, symbol in zip(seen.states, symbols[seen.codes].tolist())]
-        yield from zip(contexts, seen.counts.tolist())
-        states = find(seen.keys, keys)
-        going_on = (states >= 0) & (earlier != end)
-        open_tokens, states = open_tokens[going_on], states[going_on]
-
-
-def _end_code(symbols: np.ndarray) -> int:
-    return find(symbols, symbols_of([END]))[0]
+def _scrambled(hashes: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, which makes the hash of a run of words depend on their order."""
+    hashes = (hashes ^ hashes >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes = (hashes ^ hashes >> 27) * np.uint64(0x94D049BB133111EB)
+    return hashes ^ hashes >> 31

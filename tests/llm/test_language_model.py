@@ -2,11 +2,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.llm.language_model import TreeSettings, fit_suffix_tree, score_documents
-from quotemill.llm.token_blocks import token_blocks
+from quotemill.llm import corpus_sums
+from quotemill.llm.language_model import TreeSettings, score_documents
 from tests.llm.made_up import VOCABULARY, ascii_lower, odd_documents, words_of
 
 END = " "
@@ -79,11 +80,30 @@ def test_scores_equal_a_plain_tree_however_the_corpus_is_cut(table, block_tokens
     assert sum(row.score for row in unseen) > 0.9 * sum(row.base_score for row in unseen)
 
 
-def test_the_bucket_of_a_hot_word_is_split(table):
-    blocks = token_blocks(table([(n, "hot " * 50 + patterned(n), "a") for n in range(50)]), F.lit(True), 500)
-    model = fit_suffix_tree(blocks, TreeSettings(), 500)
-    assert max(row.lanes for row in model.lanes.collect()) > 2
-    assert model.counts.count() == model.buckets
+def test_a_rare_telling_context_is_retained_in_a_large_corpus(table):
+    phrases = ["red big round apple", "blue big round ball"]
+    texts = [*phrases, *5 * phrases, *30 * ["filler " * 10_000]]
+    plain = PlainTree(texts[2:], TreeSettings(min_share=0))
+    assert ("red", "big", "round") in plain.retained
+    found = score_documents(table([(n, text, "a") for n, text in enumerate(texts)]), F.expr("doc_id >= 2"))
+    scores = [row.score for row in sorted(found.where("held_out").collect())]
+    assert scores == pytest.approx([plain.scores(text)[-1] for text in phrases], rel=1e-6)
+
+
+def test_a_hot_word_overloads_no_bucket(table, monkeypatch):
+    dealt, loads = corpus_sums._dealt, []
+
+    def watched(rows, key, *order):
+        if key == "bucket":
+            loads.append([row[1] for row in rows.groupBy(key).agg(F.sum(F.length("keys"))).collect()])
+        return dealt(rows, key, *order)
+
+    monkeypatch.setattr(corpus_sums, "_dealt", watched)
+    texts = ["hot " * 50 + " hot ".join(random.Random(n).sample(VOCABULARY, 300)) for n in range(50)]
+    score_documents(table([(n, text, "a") for n, text in enumerate(texts)]), F.lit(True), TreeSettings(2), 4000)
+    assert len(loads) == 5 and all(len(own) >= 8 and max(own) < 1.5 * np.mean(own) for own in loads[:4])
+    # The last step asks only about the few contexts that failed the divergence test.
+    assert max(loads[4]) < min(loads[0])
 
 
 def test_nothing_to_learn_from(table):
