@@ -130,8 +130,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum in place of its ids."""
     pieces = production_pieces(read_corpus_table(spark, data_dir, "documents"))
-    manifest = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(manifest, SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

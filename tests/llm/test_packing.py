@@ -1,16 +1,19 @@
 import itertools
 import os
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotemill.errors import NotConverged
-from quotemill.llm import tokenizing
+from quotemill.llm import packing, queries, tokenizing
 from quotemill.llm.cutting_stock import best_patterns, cutting_plan, length_classes, solve_relaxation
 from quotemill.llm.packing import assemble_sequences, cut_documents, pack_pieces
+from quotemill.llm.tables import read_corpus_table
 from tests.llm.made_up import in_order, odd_documents, prose, with_clashing_columns
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -91,3 +94,15 @@ def test_empty_input_one_empty_text_and_pieces_that_cannot_fit(table):
     assert sequences([(1, None, None)]).collect() == [(0, 1, [1], [0], b"\2\0\0\0")]
     with pytest.raises(ValueError):
         pack_pieces(table([(1, 5000)], "doc_id bigint, length bigint"))
+
+
+def test_checksums_are_those_of_the_packed_ids(spark, sample_dir, monkeypatch):
+    def altering(pieces, max_length):
+        # This damage is made up for the test, and must show in the result.
+        return pack_pieces(pieces, max_length).withColumn("ids", F.concat("ids", F.lit(b"!")))
+
+    monkeypatch.setattr(packing, "pack_pieces", altering)
+    pieces = queries.production_pieces(read_corpus_table(spark, sample_dir, "documents")).collect()
+    expected = [(row.doc_id, row.start, zlib.crc32(row.ids + b"!")) for row in pieces]
+    found = queries.packed_pieces(spark, sample_dir).select("doc_id", "start", "ids_crc32")
+    assert in_order(found.collect()) == in_order(expected)
