@@ -70,13 +70,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with its size and checksum. Shards are balanced by rows, so none can grow."""
-    manifest = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id",
-        "source",
-        (F.length(utf8("text")).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size"),
-        F.crc32(utf8("text")).alias("text_crc32"),
-    )
-    return sharding.assign_shards(manifest, SHARDS).selectExpr(
+    sharded = sharding.assign_shards(read_corpus_table(spark, data_dir, "documents"), SHARDS)
+    digests = {"size": F.length(utf8("text")).cast("bigint") + ROW_OVERHEAD_BYTES, "text_crc32": F.crc32(utf8("text"))}
+    return sharded.withColumns(digests).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 

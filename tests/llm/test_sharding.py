@@ -1,6 +1,11 @@
+import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from quotemill.llm import queries, sharding
 from quotemill.llm.sharding import assign_shards, write_shards
+from quotemill.llm.tables import read_corpus_table
 from tests.compare import plan_of
 from tests.llm.made_up import CLASHING_NAMES, in_order, odd_documents
 
@@ -41,3 +46,16 @@ def test_fewer_rows_than_shards(table):
     assert assign_shards(table([]), 40).isEmpty()
     rows = assign_shards(table([(1, "a", "a"), (2, "b", "a")]), 40).collect()
     assert len({row.shard for row in rows}) == 2 and {row.slot for row in rows} == {0}
+
+
+def test_sizes_and_checksums_are_those_of_the_sharded_texts(spark, sample_dir, monkeypatch):
+    def altering(docs, shards):
+        # This damage is made up for the test, and must show in the result.
+        return assign_shards(docs, shards).withColumn("text", F.concat_ws("", "text", F.lit("!")))
+
+    monkeypatch.setattr(sharding, "assign_shards", altering)
+    docs = read_corpus_table(spark, sample_dir, "documents").collect()
+    texts = [(row.doc_id, (row.text or "").encode() + b"!") for row in docs]
+    expected = [(doc_id, len(data) + queries.ROW_OVERHEAD_BYTES, zlib.crc32(data)) for doc_id, data in texts]
+    found = queries.stratified_shards(spark, sample_dir).select("doc_id", "size", "text_crc32")
+    assert in_order(found.collect()) == in_order(expected)
