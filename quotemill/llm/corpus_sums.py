@@ -1,12 +1,13 @@
 """Computations on single blocks that need sums by key over all blocks.
 
-A computation is a generator. It yields hashed keys with amounts, and is sent their sums over the whole corpus. Each
-such step is one Spark job: the amounts meet in buckets by key, and the answers are stored in a table. For its next
-step, a computation is replayed on its stored answers. A block asks once for each of its distinct keys, so buckets
-are about equally large however frequent a key is, and no process ever holds all the keys.
+A computation is a generator. It yields hashed keys with amounts, and is sent what follows from their sums over the
+whole corpus. Each such step is one Spark job: the amounts meet in buckets by key, and the answers are stored in a
+table. For its next step, a computation is replayed on its stored answers. A block asks once for each of its distinct
+keys, so buckets are about equally large however frequent a key is, and no process ever holds all the keys.
 """
 
-from collections.abc import Callable, Generator, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,39 +16,53 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quotemill.llm.packed_arrays import each_group, from_cells, from_small_cells, to_cells, to_small_cells
+from quotemill.llm.packed_arrays import (
+    each_group,
+    from_hash_cells,
+    from_small_cells,
+    from_tiny_cells,
+    to_hash_cells,
+    to_small_cells,
+    to_tiny_cells,
+)
 from quotemill.session import materialize, task_count
 
-_REQUESTS = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "amounts": pa.binary()})
-_ANSWERS = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "sums": pa.binary()})
+_ADDRESS = {"block": pa.int64(), "bucket": pa.int64()}
+_REQUESTS = pa.schema(_ADDRESS | dict.fromkeys(["keys", "gaps", "amounts", "large_amounts"], pa.binary()))
+_ANSWERS = pa.schema(_ADDRESS | {"replies": pa.binary()})
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Request(NamedTuple):
-    """64-bit hashes, which may repeat, and columns of whole amounts that are not negative."""
+    """64-bit hashes, which may repeat, and columns of whole amounts that are not negative.
+
+    A replay does not read the amounts, so costly ones are best given as a generator.
+    """
 
     keys: np.ndarray
-    amounts: list[np.ndarray]
+    amounts: Iterable[np.ndarray]
 
 
 class Answer(NamedTuple):
-    """For each entry of a request, the sums of its key.
-
-    Of a key's entries with a positive first amount, exactly one in the corpus is ``marked``, to count keys by.
-    """
+    """The ``replies`` to a request's distinct keys, the ``firsts`` of their entries, and each entry's key ``index``."""
 
-    sums: list[np.ndarray]
-    marked: np.ndarray
+    replies: np.ndarray
+    firsts: np.ndarray
+    index: np.ndarray
 
 
 type Steps[T] = Generator[Request, Answer, T]
 
+# Makes one whole number, not negative and best small, of a key's sums and its mark. Of the blocks that gave a key a
+# positive first amount, exactly one has the mark, to count keys by.
+type Reply = Callable[[list[np.ndarray], np.ndarray], np.ndarray]
+
 
 def map_blocks(
-    blocks: DataFrame, computation: Callable[[dict], Generator], steps: int, buckets: int, schema: str
+    blocks: DataFrame, computation: Callable[[dict], Generator], replies: Sequence[Reply], buckets: int, schema: str
 ) -> DataFrame:
-    """The batches that ``computation`` returns, after exactly ``steps`` requests, for rows with a unique ``block``."""
+    """The batches that ``computation`` returns, after one request per reply, for rows with a unique ``block``."""
 
     def advance(batches: Iterator[pa.RecordBatch], answered: int) -> Iterator[pa.RecordBatch]:
         for (block,), runs in each_group(batches, ["block"]):
@@ -56,7 +71,8 @@ def map_blocks(
             try:
                 request = next(running)
                 for step in range(answered):
-                    request = running.send(_read_answer(request, rows["sums"].filter(pc.equal(rows["step"], step))))
+                    cells = rows["replies"].filter(pc.equal(rows["step"], step))
+                    request = running.send(Answer(from_small_cells(cells), *distinct_hashes(request.keys)))
             except StopIteration as finished:
                 yield finished.value
             else:
@@ -69,47 +85,63 @@ def map_blocks(
         return grouped.mapInArrow(lambda batches: advance(batches, answered), layout)
 
     known = blocks
-    for step in range(steps):
-        requests = after(known, step, from_arrow_schema(_REQUESTS))
-        answers = _stored(_dealt(requests, "bucket", "block").mapInArrow(_answer, from_arrow_schema(_ANSWERS)))
+    for step, reply in enumerate(replies):
+        requests = _dealt(after(known, step, from_arrow_schema(_REQUESTS)), "bucket", "block")
+        answers = _stored(requests.mapInArrow(partial(_answer, reply=reply), from_arrow_schema(_ANSWERS)))
         known = known.unionByName(answers.selectExpr("*", f"{step} AS step"), allowMissingColumns=True)
-    return after(known, steps, schema)
+    return after(known, len(replies), schema)
+
+
+def distinct_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index and the inverse that ``np.unique`` gives.
+
+    Sorting numbers is several times faster than finding their order, so each key's place rides in its low bits.
+    Distinct hashes seldom agree in all the others, and a second sort puts those right.
+    """
+    places = np.uint64(2 ** len(keys).bit_length() - 1)
+    order = keys & ~places
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order = np.bitwise_and(order, places, out=order).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        again = np.argsort(ordered, kind="stable")
+        order, ordered = order[again], ordered[again]
+    is_new, index = np.zeros(len(keys), bool), np.empty(len(keys), np.int32)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    index[order] = np.cumsum(is_new, dtype=np.int32)
+    is_new[:1] = True
+    return order.compress(is_new), index
 
 
 def request_rows(request: Request, block: int, buckets: int) -> pa.RecordBatch:
     """A row for each bucket that has any of the keys. Buckets are equal ranges of the hashes, in ascending order."""
-    keys, index = np.unique(request.keys, return_inverse=True)
-    found, firsts = np.unique(((keys >> 32) * buckets >> 32).astype(np.int64), return_index=True)
-    bounds, sums = np.append(firsts, len(keys)), _sums(request.amounts, index, len(keys))
-    cells = [to_cells(keys, bounds), to_small_cells(sums.ravel(), bounds * sums.shape[1])]
-    return pa.record_batch([np.full(len(found), block), found, *cells], _REQUESTS)
+    firsts, index = distinct_hashes(request.keys)
+    keys = request.keys[firsts]
+    owners = ((keys >> 32) * buckets >> 32).view(np.int64)
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    bounds, sums = np.append(starts, len(keys)), np.column_stack(_sums(request.amounts, index, len(keys)))
+    cells = [*to_hash_cells(keys, bounds), *to_tiny_cells(sums, bounds)]
+    return pa.record_batch([np.full(len(starts), block), owners[starts], *cells], _REQUESTS)
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch], reply: Reply) -> Iterator[pa.RecordBatch]:
     for _, runs in each_group(batches, ["bucket"]):
         rows = pa.Table.from_batches(runs)
-        keys, index = np.unique(from_cells(rows["keys"], np.uint64), return_inverse=True)
-        amounts = list(from_small_cells(rows["amounts"]).reshape(len(index), -1).T)
-        sums = _sums(amounts, index, len(keys))[index]
-        # The mark travels as the lowest bit of the first sum.
-        sums[:, 0] = sums[:, 0] << 1 | _marks(amounts[0], index, len(keys))
-        bounds = np.append(0, np.cumsum(pc.binary_length(rows["keys"]).to_numpy() // 8))
-        cells = to_small_cells(sums.ravel(), bounds * len(amounts))
+        keys, bounds = from_hash_cells(rows["keys"], rows["gaps"])
+        firsts, index = distinct_hashes(keys)
+        amounts = from_tiny_cells(rows["amounts"], rows["large_amounts"]).T
+        sums = [column[index] for column in _sums(amounts, index, len(firsts))]
+        cells = to_small_cells(reply(sums, _marks(amounts[0], index, len(firsts))), bounds)
         yield pa.record_batch([rows["block"].to_numpy(), rows["bucket"].to_numpy(), cells], _ANSWERS)
 
 
-def _read_answer(request: Request, cells: pa.ChunkedArray) -> Answer:
-    keys, index = np.unique(request.keys, return_inverse=True)
-    first, *others = from_small_cells(cells).reshape(len(keys), len(request.amounts)).T
-    marked = (first & 1).astype(bool)[index] & _marks(request.amounts[0], index, len(keys))
-    return Answer([column[index] for column in (first >> 1, *others)], marked)
-
-
-def _sums(amounts: list[np.ndarray], index: np.ndarray, keys: int) -> np.ndarray:
-    sums = np.zeros((len(amounts), keys), np.int64)
-    for total, column in zip(sums, amounts):
-        np.add.at(total, index, column.astype(np.int64, copy=False))
-    return sums.T
+def _sums(amounts: Iterable[np.ndarray], index: np.ndarray, keys: int) -> list[np.ndarray]:
+    sums = []
+    for column in amounts:
+        sums.append(np.zeros(keys, np.int64))
+        np.add.at(sums[-1], index, column.astype(np.int64))
+    return sums
 
 
 def _marks(amounts: np.ndarray, index: np.ndarray, keys: int) -> np.ndarray:
@@ -130,6 +162,6 @@ def _stored(rows: DataFrame) -> DataFrame:
     before = conf.get(_CLEANUP_SETTING)
     conf.set(_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, compression="zstd")
     finally:
         conf.set(_CLEANUP_SETTING, before)

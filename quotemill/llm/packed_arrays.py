@@ -5,10 +5,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 _TYPE_BYTES = 3
 
+_LOW_BYTES = 5
+_HASH = np.dtype([("low", f"V{_LOW_BYTES}"), ("high", f"V{8 - _LOW_BYTES}")])
+
 # Rows whose cells are decoded together.
 _RUN_ROWS = 256
 
@@ -38,28 +42,72 @@ def from_cells(cells: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
 
 def to_small_cells(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Like :func:`to_cells` for counts, at seven bits to a byte whose eighth says that more follow."""
-    widths = np.ones(len(numbers), np.int8)
-    for shift in range(7, int(numbers.max(initial=0)).bit_length(), 7):
-        widths += numbers >> shift > 0
+    widths, wide = np.ones(len(numbers), np.int8), np.flatnonzero(numbers > 127)
+    rest = numbers[wide] >> 7
+    for shift in range(0, int(rest.max(initial=0)).bit_length(), 7):
+        widths[wide] += rest >> shift > 0
     starts = np.append(0, np.cumsum(widths, dtype=np.int64))
-    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
-    while len(numbers):
-        more = numbers > 127
-        data[at] = numbers & 127 | 128 * more
-        at, numbers = at[more] + 1, numbers[more] >> 7
+    data, at = np.empty(starts[-1], np.uint8), starts[wide]
+    data[starts[:-1]] = numbers.astype(np.uint8)
+    while len(at):
+        data[at] |= 128
+        data[at + 1] = rest.astype(np.uint8)
+        more = np.flatnonzero(rest > 127)
+        at, rest = at[more] + 1, rest[more] >> 7
     return to_cells(data, starts[bounds])
 
 
 def from_small_cells(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
     data = from_cells(cells, np.uint8)
-    last = np.flatnonzero(data < 128)
-    numbers, widths = data[last].astype(np.int64), np.diff(last, prepend=-1)
-    for back in range(1, widths.max(initial=0)):
-        wide = np.flatnonzero(widths > back)
-        numbers[wide] = numbers[wide] << 7 | data[last[wide] - back] & 127
+    is_last = data < 128
+    numbers, earlier = data[is_last].astype(np.int64), np.flatnonzero(~is_last)
+    # Most numbers take one byte, so only the others are visited, each from its last byte backwards.
+    ends = np.flatnonzero(is_last[earlier + 1])
+    at, wide = earlier[ends], earlier[ends] - ends
+    while len(at):
+        numbers[wide] = numbers[wide] << 7 | data[at] & 127
+        more = np.flatnonzero(~is_last[at - 1])
+        at, wide = at[more] - 1, wide[more]
     return numbers
 
 
+def to_tiny_cells(table: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Rows of up to three counts as cells of a byte per row, and cells of the counts that two bits cannot hold.
+
+    The highest bit that is set in a row's byte tells how many counts it has.
+    """
+    heads = np.full(len(table), 4 ** table.shape[1], np.uint8)
+    for place, column in enumerate(table.T):
+        heads |= np.minimum(column, 3).astype(np.uint8) << 2 * place
+    large = np.flatnonzero(table >= 3)
+    return to_cells(heads, bounds), to_small_cells(table.take(large), np.searchsorted(large, bounds * table.shape[1]))
+
+
+def from_tiny_cells(heads: pa.Array | pa.ChunkedArray, large: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    data = from_cells(heads, np.uint8)
+    codes = np.column_stack([data >> shift & 3 for shift in range(0, int(data[0]).bit_length() - 1, 2)])
+    table = codes.astype(np.int64)
+    table.put(np.flatnonzero(codes == 3), from_small_cells(large))
+    return table
+
+
+def to_hash_cells(hashes: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Ascending 64-bit hashes as cells of their low bytes, and cells of the small gaps between their high bytes."""
+    high = (hashes >> 8 * _LOW_BYTES).view(np.int64)
+    gaps = np.diff(high, prepend=0)
+    gaps[bounds[:-1]] = high[bounds[:-1]]
+    return to_cells(hashes.astype("<u8", copy=False).view(_HASH)["low"], bounds), to_small_cells(gaps, bounds)
+
+
+def from_hash_cells(low: pa.Array | pa.ChunkedArray, gaps: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all cells, one after the other, and the bounds between the cells."""
+    lengths, totals = pc.binary_length(low).to_numpy() // _LOW_BYTES, np.append(0, np.cumsum(from_small_cells(gaps)))
+    bounds = np.append(0, np.cumsum(lengths))
+    hashes = (totals[1:] - np.repeat(totals[bounds[:-1]], lengths) << 8 * _LOW_BYTES).astype("<u8")
+    hashes.view(_HASH)["low"] = from_cells(low, _HASH["low"])
+    return hashes, bounds
+
+
 def each_group(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[tuple, Iterator]]:
     """Each value of the integer columns ``key`` in sorted batches, and its rows a few at a time."""
 

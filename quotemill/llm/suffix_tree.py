@@ -6,11 +6,12 @@ the requests of :mod:`quotemill.llm.corpus_sums`.
 """
 
 import itertools
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from quotemill.llm.corpus_sums import Request, Steps
+from quotemill.llm.corpus_sums import Reply, Request, Steps
 from quotemill.llm.token_blocks import END, symbols_of
 
 # Divergences are summed as whole numbers, so that they do not depend on how the corpus is cut into blocks.
@@ -20,8 +21,8 @@ _UNITS_PER_NAT = 2**20
 class Level(NamedTuple):
     """The ``tokens`` of a block, ascending, whose context of one length is frequent.
 
-    In training, a token's context precedes ``totals`` tokens, and this very word ``counts`` times. Of those
-    occurrences of the word, one in the corpus is ``marked``.
+    In training, a token's context precedes ``totals`` tokens, and this very word ``counts`` times. If it
+    does at all, one such token in the corpus is ``marked``. The root has a mark for each distinct word instead.
     """
 
     tokens: np.ndarray
@@ -31,6 +32,25 @@ class Level(NamedTuple):
     marked: np.ndarray
 
 
+def tree_replies(max_depth: int, min_divergence: float) -> list[Reply]:
+    """One request counts the root and one each depth; two more test the contexts and retain their suffixes.
+
+    Every reply is stored for each block that asks, so verdicts are reached where the sums meet, and travel as one bit.
+    """
+
+    def count(sums: list[np.ndarray], marks: np.ndarray) -> np.ndarray:
+        return sums[0] << 1 | marks
+
+    def measure(sums: list[np.ndarray], _: np.ndarray) -> np.ndarray:
+        types, totals, gains = sums
+        return types << 1 | (gains / _UNITS_PER_NAT / np.maximum(totals, 1) - np.log(2) >= min_divergence)
+
+    def retain(sums: list[np.ndarray], _: np.ndarray) -> np.ndarray:
+        return np.sign(sums[0])
+
+    return [*[count] * (max_depth + 1), measure, retain]
+
+
 def count_levels(
     symbols: np.ndarray, codes: np.ndarray, training: np.ndarray, train_tokens: int, max_depth: int, min_count: float
 ) -> Steps[list[Level]]:
@@ -39,8 +59,9 @@ def count_levels(
     A context and its next word are the following token's context, one word longer. So each level's counts say
     which contexts of the next level are frequent, and the next words of the rare ones are never counted.
     """
-    [counts], marked = yield Request(symbols[codes], [training])
-    pairs, ends = symbols[codes], (symbols == symbols_of([END]))[codes]
+    counts, marked = yield from _count(symbols, np.bincount(codes[training], minlength=len(symbols)))
+    words, counts = symbols.take(codes), counts.take(codes)
+    pairs, ends = words, words == symbols_of([END])
     root = (np.broadcast_to(value, len(codes)) for value in (np.uint64(0), train_tokens))
     levels = [Level(np.arange(len(codes), dtype=np.int32), *root, counts, marked)]
     for depth in range(1, max_depth + 1):
@@ -50,29 +71,27 @@ def count_levels(
             frequent = counts >= min_count
         else:
             tokens, frequent = tokens + 1, (counts >= min_count) & ~ends[tokens]
-        tokens, contexts, totals = tokens[frequent], pairs[frequent], counts[frequent]
-        pairs = _scrambled(contexts) + symbols[codes[tokens]]
-        [counts], marked = yield Request(pairs, [training[tokens]])
+        places = np.flatnonzero(frequent)
+        tokens, contexts, totals = tokens[places], pairs[places], counts[places]
+        pairs = _scrambled(contexts) + words.take(tokens)
+        counts, marked = yield from _count(pairs, training.take(tokens))
         levels.append(Level(tokens, contexts, totals, counts, marked))
     return levels
 
 
-def measure_levels(levels: list[Level], training: np.ndarray, min_divergence: float) -> Steps[tuple[int, list, list]]:
+def measure_levels(levels: list[Level], training: np.ndarray) -> Steps[tuple[int, list, list]]:
     """The size of the vocabulary and, below the root, each context's distinct next words and whether it diverges."""
     root, *deep = levels
-    (types, gains), _ = yield Request(
-        np.concatenate([root.contexts[:1], *(level.contexts for level in deep)]),
-        [
-            np.concatenate([[root.marked.sum()], *(level.marked for level in deep)], dtype=np.int32),
-            np.concatenate([[0], *(_gains(*pair, training) for pair in itertools.pairwise(levels))], dtype=np.int32),
-        ],
-    )
-    lengths = [len(level.tokens) for level in deep]
-    telling = [
-        own / _UNITS_PER_NAT / level.totals - np.log(2) >= min_divergence
-        for level, own in zip(deep, _split(gains[1:], lengths))
-    ]
-    return int(types[0]), _split(types[1:], lengths), telling
+
+    def amounts() -> Iterator[np.ndarray]:
+        yield np.concatenate([[root.marked.sum()], *(level.marked for level in deep)], dtype=np.int32)
+        yield np.concatenate([[False], *(training.take(level.tokens) for level in deep)])
+        yield np.concatenate([[0], *(_gains(*pair, training) for pair in itertools.pairwise(levels))], dtype=np.int32)
+
+    answer = yield Request(np.concatenate([root.contexts[:1], *(level.contexts for level in deep)]), amounts())
+    replies, lengths = answer.replies.take(answer.index), [len(level.tokens) for level in deep]
+    types, telling = replies >> 1, (replies & 1).astype(bool)
+    return int(types[0]), _split(types[1:], lengths), _split(telling[1:], lengths)
 
 
 def retained_contexts(levels: list[Level], telling: list[np.ndarray]) -> Steps[list[np.ndarray]]:
@@ -85,13 +104,21 @@ def retained_contexts(levels: list[Level], telling: list[np.ndarray]) -> Steps[l
     for depth, (level, tells) in enumerate(zip(deep[:-1], telling), 1):
         keys.append(level.contexts[~tells])
         leading.append(longest[level.tokens[~tells]] > depth)
-    [leads], _ = yield Request(np.concatenate(keys), [np.concatenate(leading)])
-    retained = [tells.copy() for tells in telling]
+    answer = yield Request(np.concatenate(keys), [np.concatenate(leading)])
+    leads, retained = answer.replies.take(answer.index), [tells.copy() for tells in telling]
     for kept, own in zip(retained, _split(leads, [len(some) for some in keys[1:]])):
         kept[~kept] = own > 0
     return retained
 
 
+def _count(keys: np.ndarray, amounts: np.ndarray) -> Steps[tuple[np.ndarray, np.ndarray]]:
+    """Each entry's sum over the corpus, and a mark on one entry in the corpus of each key with a positive sum."""
+    answer = yield Request(keys, [amounts])
+    marked = np.zeros(len(keys), bool)
+    marked[answer.firsts] = (answer.replies & 1).astype(bool)
+    return (answer.replies >> 1).take(answer.index), marked
+
+
 def _gains(parent: Level, level: Level, training: np.ndarray) -> np.ndarray:
     """Terms whose mean over a context's training tokens, less log 2, is its divergence from its parent.
 

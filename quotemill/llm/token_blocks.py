@@ -1,9 +1,11 @@
 """Documents as blocks of hashed tokens."""
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,23 +36,36 @@ def symbols_of(words: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
 
 
+def hashed_tokens(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The symbols of the tokens of each text, which is given as bytes. Each distinct word is hashed once."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
+    words, offsets = split.flatten().cast(pa.large_binary()), split.offsets.to_numpy().tolist()
+    coded, end = words.dictionary_encode(), symbols_of([END])
+    symbols = symbols_of(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices.to_numpy())
+    # White space at either end of a text leaves an empty piece.
+    is_word = pc.binary_length(words).to_numpy() > 0
+    for start, stop in itertools.pairwise(offsets):
+        yield np.concatenate([symbols[start:stop][is_word[start:stop]], end])
+
+
 def token_blocks(docs: DataFrame, training: Column, block_tokens: int) -> DataFrame:
     """Store runs of whole documents of about ``block_tokens`` tokens, a row each, numbered in ``block``.
 
     A document's tokens are its words with A to Z in lower case, then :data:`END`. ``symbols`` holds a block's
-    distinct tokens in ascending order, and ``codes`` the place in it of each token.
+    distinct tokens, and ``codes`` the place in it of each token. The commonest come first, so most codes are small.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*map(values, batch.columns)))
-        hashed = ((doc_id, learn, symbols_of([*data.lower().split(), END])) for doc_id, learn, data in rows)
+        hashed = (row for own in batches for row in zip(values(own[0]), values(own[1]), hashed_tokens(own[2])))
         for some in batched(hashed, lambda row: len(row[2]) + 8, block_tokens):
             doc_ids, learn, tokens = zip(*some)
             lengths = np.array([len(own) for own in tokens])
             coded = pa.array(np.concatenate(tokens)).dictionary_encode()
-            symbols, place = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-            arrays = (lengths, np.array(learn), symbols, place.astype(np.uint32)[coded.indices.to_numpy()])
+            symbols, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+            order = np.lexsort((symbols, -np.bincount(codes)))
+            arrays = (lengths, np.array(learn), symbols[order], np.argsort(order).astype(np.uint32)[codes])
             yield one_row(_BLOCKS, doc_ids, *map(pack, arrays), lengths.sum(), lengths @ np.array(learn))
+        pa.default_memory_pool().release_unused()
 
     limit_text_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(training, F.lit(False)), utf8("text"))

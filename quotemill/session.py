@@ -40,22 +40,23 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared)
 
 
-def _written_to(folder: Location, rows: DataFrame) -> DataFrame:
+def _written_to(folder: Location, rows: DataFrame, compression: str | None = None) -> DataFrame:
     path = str(folder / "rows")
     # Only this job reads the table, and only once it is written, so it needs no marker of success.
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, narrow_rows: int | None = None) -> DataFrame:
+def materialize(rows: DataFrame, narrow_rows: int | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, where they outlive any executor.
 
     If the last step handles at most ``narrow_rows`` short rows, say so, and it gets no more tasks and files than that
-    calls for.
+    calls for. ``compression`` names a Parquet codec to use instead of the session's.
     """
     if narrow_rows is not None:
         rows = rows.coalesce(1 + narrow_rows // _NARROW_ROWS_PER_TASK)
-    return _written_to(scratch_folder(rows.sparkSession), rows)
+    return _written_to(scratch_folder(rows.sparkSession), rows, compression)
 
 
 @contextmanager

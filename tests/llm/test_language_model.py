@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.llm import corpus_sums
+from quotemill.llm import corpus_sums, packed_arrays
 from quotemill.llm.language_model import TreeSettings, score_documents
 from tests.llm.made_up import VOCABULARY, ascii_lower, odd_documents, words_of
 
@@ -106,6 +106,20 @@ def test_a_hot_word_overloads_no_bucket(table, monkeypatch):
     assert max(loads[4]) < min(loads[0])
 
 
+def test_a_request_keeps_all_bits_of_its_keys_in_fewer_bytes():
+    keys = np.random.default_rng(0).integers(2**64, size=500_000, dtype=np.uint64)
+    keys = np.concatenate([keys, keys[:100] ^ 1, keys[:100], np.array([0, 2**64 - 1], np.uint64)])
+    amounts = np.append(2 ** np.arange(62), np.ones(len(keys) - 62, np.int64))
+    rows = corpus_sums.request_rows(corpus_sums.Request(keys, [amounts]), block=0, buckets=50)
+    assert rows.nbytes < 7.1 * len(keys)
+
+    distinct, firsts, index = np.unique(keys, return_index=True, return_inverse=True)
+    assert all(map(np.array_equal, corpus_sums.distinct_hashes(keys), (firsts, index)))
+    assert np.array_equal(packed_arrays.from_hash_cells(rows["keys"], rows["gaps"])[0], distinct)
+    np.add.at(sums := np.zeros(len(distinct), np.int64), index, amounts)
+    assert np.array_equal(packed_arrays.from_tiny_cells(rows["amounts"], rows["large_amounts"]), sums[:, None])
+
+
 def test_nothing_to_learn_from(table):
     assert score_documents(table([]), F.lit(True)).isEmpty()
     assert score_documents(table([(2, "a b", None)]), F.lit(False)).collect() == [(2, True, 3, 0, 0, 0.0, 0.0)]
