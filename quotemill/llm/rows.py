@@ -7,6 +7,9 @@ from quotemill.session import materialize
 
 _PART_BYTES = 2**27
 
+# The bitmap of hashed keys has this many 64-bit words, however many keys there are.
+_SIEVE_WORDS = 2**17
+
 
 def row_key() -> Column:
     """``doc_id`` with a hash of the whole row. It joins to itself even if the id is null or repeated."""
@@ -26,6 +29,19 @@ def distinct_rows(docs: DataFrame) -> DataFrame:
     return keyed_rows(docs).withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted``, and some others, without moving them. An exact join must follow.
+
+    Only a bitmap of the hashed keys is broadcast. It has a fixed size, so with more keys it lets more others through.
+    """
+    common = rows.select(key).union(wanted.select(key)).schema[key].dataType
+    hashed = F.xxhash64(F.col(key).cast(common))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def in_copies(docs: DataFrame, decided: DataFrame, copies: Column) -> DataFrame:
     """Each distinct row of ``docs``, ``copies`` times. That aggregates ``decided``, which has every row's ``row_key``.
 

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from quotemill.llm import crf
 from quotemill.llm.minimizing import minimize
+from quotemill.llm.rows import possibly_among
 from quotemill.llm.text import WORD, batched, limit_text_batches, utf8, values
 from quotemill.llm.toxic_cues import document_verdicts, labelled_sample, labelled_windows, word_features
 
@@ -98,9 +99,11 @@ def train_toxicity(
     if not model.tagger.weights:
         return model
 
-    labelled = docs.select("doc_id", "text").join(document_verdicts(labels), "doc_id")
+    # Texts are tagged where they lie, and only their levels are joined to the labels.
+    verdicts = document_verdicts(labels)
     level = F.round(F.log1p(toxicity(model, "text")["evidence"]), _CURVE_DECIMALS)
-    histogram = labelled.select(level.alias("level"), "toxic").groupBy("level", "toxic").count()
+    tagged = possibly_among(docs.select("doc_id", "text"), verdicts, "doc_id").select("doc_id", level.alias("level"))
+    histogram = tagged.join(verdicts, "doc_id").groupBy("level", "toxic").count()
     levels, toxic, counts = np.array(sorted(histogram.collect()), float).T
     inputs = np.column_stack([np.ones(len(levels)), levels])
 

@@ -1,5 +1,7 @@
 """Comparing a Spark result with what DuckDB makes of a SQL statement."""
 
+import contextlib
+import io
 import re
 from pathlib import Path
 
@@ -53,3 +55,10 @@ def plan_of(rows: DataFrame) -> str:
 def assert_scalable_plan(rows: DataFrame) -> None:
     """No join without keys, and no Python that is called row by row."""
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(rows))
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that pass through a shuffle."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan.getvalue()))))

@@ -11,3 +11,11 @@ def table(spark):
         return with_clashing_columns(spark.createDataFrame(rows, schema).coalesce(3))
 
     return make
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan joins as for tables that are too large to be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

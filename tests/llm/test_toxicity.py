@@ -6,6 +6,7 @@ import pytest
 from quotemill.errors import NotConverged
 from quotemill.llm import crf
 from quotemill.llm.toxicity import Tagger, drop_toxic, score_toxicity, train_toxicity
+from tests.compare import shuffled_columns
 from tests.llm.made_up import INSULTS, in_order, insulting, odd_documents, prose
 
 LABELS = "doc_id bigint, toxic int"
@@ -101,3 +102,18 @@ def test_false_positives_do_not_rise_when_the_sample_is_capped(table, mostly_cle
         clean, toxic = ([row.score for row in rows if row.doc_id % 2 == kind] for kind in (0, 1))
         assert max(clean) < 0.3 <= min(toxic)
         assert np.median(clean) == pytest.approx(90 / 1440, abs=0.01)
+
+
+def test_the_curve_counts_every_labelled_row_and_shuffles_no_text(spark, table, no_broadcasts, monkeypatch):
+    rows = [(n, insulting(n) if n % 3 == 0 else prose(n), "a") for n in range(400)]
+    docs = table([*rows, rows[0], (None, insulting(1), "a")])
+    labels = spark.createDataFrame([(n, int(n % 3 == 0)) for n in range(300)] + [(None, 1)], "doc_id int, toxic int")
+    collect, collected = type(docs).collect, []
+    monkeypatch.setattr(type(docs), "collect", lambda self: collected.append(self) or collect(self))
+    monkeypatch.setattr("quotemill.llm.rows._SIEVE_WORDS", 4)
+    train_toxicity(docs, labels, docs_per_class=400)
+
+    [histogram] = [each for each in collected if "level" in each.columns]
+    assert "doc_id" in shuffled_columns(histogram) and "text" not in shuffled_columns(histogram)
+    counts = collect(histogram)
+    assert [sum(count for _, toxic, count in counts if toxic == kind) for kind in (True, False)] == [101, 200]
