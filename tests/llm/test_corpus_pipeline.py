@@ -3,10 +3,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from quotemill.llm import queries
+from quotemill.llm import quality, queries
 from quotemill.llm.tables import CORPUS_SCHEMAS, read_corpus_table
 from quotemill.session import materialize
-from tests.compare import assert_scalable_plan
+from tests.compare import assert_scalable_plan, shuffled_columns
 from tests.llm.made_up import insulting, odd_documents, prose
 
 
@@ -31,6 +31,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, table, tmp_p
     assert Counter(row.doc_id for row in results[-1].where("start = 0").collect()) == mixed
 
 
+def test_the_quality_filter_shuffles_no_text(spark, table, no_broadcasts):
+    good = [(1, prose(1), "a"), (1, prose(1), "a"), (None, prose(2), None)]
+    docs = table([*good, (1, "too short", "a"), (None, None, "b")])
+    kept = quality.drop_low_quality(docs, spark.createDataFrame([(1, 1, 0)], CORPUS_SCHEMAS["labels"]))
+    assert not shuffled_columns(kept)
+    assert kept.columns == docs.columns and Counter(row[:3] for row in kept.collect()) == Counter(good)
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     for name in ("documents", "labels"):
         spark.createDataFrame([], CORPUS_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
