@@ -2,6 +2,7 @@
 
 import logging
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -10,13 +11,18 @@ from pyspark.sql import functions as F
 from quotemill.errors import RowsDiffer
 from quotemill.operators.keys import in_key_order
 from quotemill.operators.layouts import chosen_columns, require_columns
+from quotemill.operators.partitions import end_to_end
+from quotemill.session import stored_bytes, tasks_by_size
 from quotemill.sources.files import Location
-from quotemill.sources.warehouse import MONTH, Warehouse, month_of
+from quotemill.sources.warehouse import MONTH, Warehouse, month_of, rows_by_month
 
 log = logging.getLogger(__name__)
 
 FILE_BYTES = 2**28
 
+# A month may have only one file to write, so several are rewritten side by side.
+_MONTHS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class CompactionReport:
@@ -31,21 +37,28 @@ def compact_table(warehouse: Warehouse, name: str, file_bytes: int = FILE_BYTES)
 
     No row changes: the new files take effect only if they have the old ones' row count and checksum, and if no other
     job has written the table meanwhile. A table that merges have laid out by month is ordered within its months,
-    so that later merges stay cheap.
+    so that later merges stay cheap. Rows are sorted in small ranges, which are then joined into the files.
     """
     version, folders = warehouse.version(name), warehouse.folders(name)
     old = warehouse.read(name)
     require_columns(old, "date")
     chosen = chosen_columns(old)
     key = [chosen[role] for role in ("ticker", "date") if role in chosen]
-    parts = max(1, math.ceil(sum(Location(warehouse.spark, folder).size() for folder in folders) / file_bytes))
 
-    rows = warehouse.read(name, row_ids=True)
+    def in_files(rows: DataFrame) -> DataFrame:
+        files = max(1, math.ceil(stored_bytes(rows) / file_bytes))
+        runs_per_file = math.ceil(tasks_by_size(rows) / files)
+        return end_to_end(in_key_order(rows, key, files * runs_per_file), files, runs_per_file)
+
+    def rewrite_month(month: int) -> Location:
+        rows = warehouse.read(name, row_ids=True, months=[month]).where(month_of("date").eqNullSafe(month))
+        return warehouse.stage_month(name, in_files(rows), month)
+
     if any(f"/{MONTH}=" in folder for folder in folders):
-        by_month = in_key_order(rows.withColumn(MONTH, month_of("date")), [MONTH, *key], parts)
-        written = warehouse.stage_by_month(name, by_month.sortWithinPartitions(MONTH, *map(F.asc_nulls_last, key)))
+        with ThreadPoolExecutor(_MONTHS_AT_ONCE) as pool:
+            written = list(pool.map(rewrite_month, sorted(rows_by_month(old, "date"), key=str)))
     else:
-        written = [warehouse.stage(name, in_key_order(rows, key, parts))]
+        written = [warehouse.stage(name, in_files(warehouse.read(name, row_ids=True)))]
 
     new = warehouse.spark.read.schema(old.schema).parquet(*map(str, written))
     before, after = _content(old), _content(new)

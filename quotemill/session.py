@@ -1,5 +1,6 @@
 """The Spark session, and the shared scratch space in which jobs cut their lineage."""
 
+import math
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,8 +12,15 @@ from quotemill.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Session setting: the stored bytes whose rows one task groups or sorts. In memory they take tens of times as much.
+TASK_BYTES = "spark.quotemill.taskBytes"
+DEFAULT_TASK_BYTES = 2**23
+
 _NARROW_ROWS_PER_TASK = 250_000
 
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def session_builder(app_name: str = "quotemill") -> SparkSession.Builder:
     """A builder with the suggested settings. Results do not depend on any of them."""
@@ -69,3 +77,15 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
 def task_count(spark: SparkSession) -> int:
     """Partitions for steps that are heavy on CPU but light in bytes, which adaptive execution would merge."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, as far as it is known without reading them."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def tasks_by_size(rows: DataFrame) -> int:
+    """How many tasks it takes for each to hold only a small, fixed amount of ``rows``."""
+    return max(1, math.ceil(stored_bytes(rows) / int(rows.sparkSession.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES)))))

@@ -138,7 +138,7 @@ class Warehouse:
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Location:
         """Write rows to a new folder, which no reader sees until it is published."""
-        folder = self._home(name) / f"data-{uuid.uuid4().hex}"
+        folder = self._new_folder(name)
         rows.write.partitionBy(*partition_by).parquet(str(folder))
         return folder
 
@@ -146,6 +146,12 @@ class Warehouse:
         """Like :meth:`stage`, with a folder for each value of the column ``stored_month``."""
         return _partitions(self.stage(name, rows, [MONTH]))
 
+    def stage_month(self, name: str, rows: DataFrame, month: int) -> Location:
+        """Like :meth:`stage_by_month` for the rows of one month, which are written in the order that they have."""
+        folder = self._new_folder(name) / f"{MONTH}={month}"
+        rows.write.parquet(str(folder))
+        return folder
+
     def publish(
         self,
         name: str,
@@ -232,6 +238,9 @@ class Warehouse:
     def _home(self, name: str) -> Location:
         return self.root / name.replace(".", "/")
 
+    def _new_folder(self, name: str) -> Location:
+        return self._home(name) / f"data-{uuid.uuid4().hex}"
+
     def _pointer(self, name: str, number: int) -> Location:
         return self._home(name) / f"versions/{number:09d}.json"
 

@@ -4,9 +4,14 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.models import correlation, tiles
+from quotemill.plans import compaction
+from quotemill.schemas import RAW_PRICES
+from quotemill.session import TASK_BYTES
 
 
 @pytest.mark.parametrize("links_only", [False, True])
@@ -35,3 +40,46 @@ def test_a_full_tile_is_scored_in_little_memory(one_block, links_only):
         tracemalloc.stop()
     assert sorted(zip(found["one"].to_pylist(), found["other"].to_pylist())) == twins
     assert peak < 20 * tiles.BLOCK_CELLS
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Call with a table's bytes to make a table of that size too large for one task on each core."""
+    yield lambda size: spark.conf.set(TASK_BYTES, str(size // (spark.sparkContext.defaultParallelism + 2)))
+    spark.conf.unset(TASK_BYTES)
+
+
+def size_of(rows):
+    return sum(pa.OSFile(path.removeprefix("file://")).size() for path in rows.inputFiles())
+
+
+def scattered_prices(spark, tickers):
+    return spark.range(0, 50 * tickers, 1, 2).selectExpr(
+        f"string(hash(id % {tickers})) AS symbol",
+        f"date_add(DATE '2024-01-01', int(id div {tickers})) AS date",
+        "CASE id % 97 WHEN 0 THEN NULL WHEN 1 THEN double('nan') ELSE double(pmod(hash(id), 999)) END AS close",
+    )
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_compaction_sorts_small_ranges_and_still_writes_large_files(
+    spark, warehouse, small_tasks, monkeypatch, by_month
+):
+    prices, sort, sorted_rows = scattered_prices(spark, 3000), compaction.in_key_order, []
+    if by_month:
+        warehouse.merge(RAW_PRICES, prices, ["symbol", "date"])
+    else:
+        warehouse.replace(RAW_PRICES, prices)
+
+    def watched(*args):
+        sorted_rows.extend(count for _, count in sort(*args).groupBy(F.spark_partition_id()).count().collect())
+        return sort(*args)
+
+    monkeypatch.setattr(compaction, "in_key_order", watched)
+    small_tasks(size := size_of(warehouse.read(RAW_PRICES)))
+    report = compaction.compact_table(warehouse, RAW_PRICES, file_bytes=int(0.8 * size))
+    assert (report.files_after, report.rows_after) == (2, 150_000) and max(sorted_rows) < 50_000
+    files = sorted(warehouse.read(RAW_PRICES).inputFiles())
+    tables = [pq.read_table(path, columns=["symbol", "date"]) for path in files]
+    for keys in tables if by_month else [pa.concat_tables(tables)]:
+        assert keys == keys.sort_by([("symbol", "ascending"), ("date", "ascending")])
