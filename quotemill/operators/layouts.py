@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.errors import MissingInput
 from quotemill.functions.numbers import finite
 from quotemill.operators.returns import with_padded_returns
+from quotemill.session import spread
 
 # Accepted column names, best first.
 TICKER_NAMES = ("ticker", "symbol", "Ticker", "SYMBOL")
@@ -54,5 +55,5 @@ def canonical_prices(table: DataFrame) -> DataFrame:
     if "ticker" not in prices.columns:
         prices = prices.drop("ret_1d").withColumn("ticker", F.lit(UNKNOWN_TICKER))
     if "ret_1d" not in prices.columns:
-        prices = with_padded_returns(prices)
+        prices = with_padded_returns(spread(prices, "ticker"))
     return prices.select("date", "ticker", "close", "ret_1d")

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.models import correlation, tiles
-from quotemill.plans import compaction
+from quotemill.operators.keys import in_lanes
+from quotemill.plans import compaction, features
+from quotemill.queries.inputs import BARS_SQL, read_bars
 from quotemill.schemas import RAW_PRICES
 from quotemill.session import TASK_BYTES
+from tests.compare import assert_same_rows, plan_of, run_sql
 
 
 @pytest.mark.parametrize("links_only", [False, True])
@@ -83,3 +86,35 @@ def test_compaction_sorts_small_ranges_and_still_writes_large_files(
     tables = [pq.read_table(path, columns=["symbol", "date"]) for path in files]
     for keys in tables if by_month else [pa.concat_tables(tables)]:
         assert keys == keys.sort_by([("symbol", "ascending"), ("date", "ascending")])
+
+
+def assert_tasks_follow_the_input(rows):
+    """No aggregate, join or window is left to the session's number of partitions, or runs straight over a scan."""
+    assert "REPARTITION_BY_NUM" in plan_of(rows) and "ENSURE_REQUIREMENTS" not in plan_of(rows)
+
+
+def test_clean_bars_get_more_tasks_as_the_table_grows(spark, awkward_dir, small_tasks):
+    small_tasks(size_of(read_bars(spark, awkward_dir)))
+    bars = read_bars(spark, awkward_dir, "close", "bar_id")
+    assert_tasks_follow_the_input(bars)
+    assert_same_rows(bars, run_sql(f"WITH {BARS_SQL} SELECT ticker, date, close, bar_id FROM bars", awkward_dir))
+
+
+def test_copies_of_one_bar_are_shared_among_tasks(spark, small_tasks):
+    small_tasks(8 * 10_000)
+    dealt = in_lanes(spark.range(10_000).withColumn("ticker", F.lit("HOT")), ["ticker"], "id")
+    assert max(count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect()) < 5000
+
+
+def feature_updates(warehouse, monkeypatch):
+    """Run the feature job, and return the rows that it upserts."""
+    upsert, offered = features.upsert_features, []
+    monkeypatch.setattr(features, "upsert_features", lambda *args: offered.append(args[1]) or upsert(*args))
+    features.build_features(warehouse)
+    return offered[0]
+
+
+def test_features_from_the_raw_table_get_more_tasks_as_it_grows(spark, warehouse, small_tasks, monkeypatch):
+    warehouse.replace(RAW_PRICES, scattered_prices(spark, 40))
+    small_tasks(size_of(warehouse.read(RAW_PRICES)))
+    assert_tasks_follow_the_input(feature_updates(warehouse, monkeypatch))
