@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.bars import by_date, per_ticker
 from quotemill.operators.indicators import MOMENTUM_LOOKBACK, RSI_PERIOD, VOLATILITY_WINDOW, rolling_mean, with_features
-from quotemill.operators.keys import greatest_per_key
-from quotemill.operators.restatements import BAR_KEY, PRECEDENCE, newest_bars
+from quotemill.operators.keys import greatest_in_series
+from quotemill.operators.restatements import PRECEDENCE, newest_bars
 from quotemill.operators.returns import with_returns
 from quotemill.operators.tails import WARM_UP_BARS, with_resumed_features, without_state
 from quotemill.schemas import FEATURE_COLUMNS
-from quotemill.session import materialize
+from quotemill.session import materialize, spread
 
 
 def replayed_days(bars: DataFrame, landed: DataFrame, run_days: Sequence[datetime.date]) -> DataFrame:
     """For each run day, every ticker's last bar and its features, from ``bars`` and what had landed by then.
 
     Stored history before a ticker's first landed date is the same on every run day. It is reduced once to a tail
-    (see :mod:`quotemill.operators.tails`), so only the last few months of bars are repeated per day.
+    (see :mod:`quotemill.operators.tails`), so only the last few months of bars are repeated. They are repeated for the
+    first run day and for those with news of the ticker; every other day takes the result of the one before.
     """
-    sightings = greatest_per_key(landed.withColumn("since", F.to_date("landed_at")), [*BAR_KEY, "since"], PRECEDENCE)
-    sightings = materialize(sightings.withColumnRenamed("symbol", "ticker"))
-    first_landed = sightings.groupBy("ticker").agg(F.min("date").alias("first_landed"))
+    timed = landed.withColumn("since", F.to_date("landed_at")).withColumnRenamed("symbol", "ticker")
+    sightings = materialize(greatest_in_series(timed, ["ticker", "date", "since"], PRECEDENCE))
+    days = F.lit(sorted(run_days)).cast("array<date>")
+    first_day, next_run = F.slice(days, 1, 1), F.array_min(F.filter(days, lambda day: day >= F.col("since")))
+    landings = sightings.groupBy("ticker", "since").agg(F.min("date").alias("date")).groupBy("ticker")
+    first_landed = landings.agg(F.min("date").alias("first_landed"))
+    news = landings.agg(F.array_union(first_day, F.collect_set(next_run)).alias("news_days"))
 
     # One bar more than the warm-up is kept, since the last stored bar may be a run day's last too.
     settled = F.count_if(F.expr("(date >= first_landed) IS NOT TRUE")).over(per_ticker())
@@ -37,14 +42,25 @@ def replayed_days(bars: DataFrame, landed: DataFrame, run_days: Sequence[datetim
 
     arrivals = Window.partitionBy("ticker", "date").orderBy("since")
     known = (
-        stored.unionByName(sightings, allowMissingColumns=True)
+        spread(stored.unionByName(sightings, allowMissingColumns=True), "ticker")
         .withColumns({"winner": F.max(F.struct(*PRECEDENCE)).over(arrivals), "until": F.lead("since").over(arrivals)})
-        .withColumn("run_day", F.explode(F.lit(list(run_days)).cast("array<date>")))
+        .join(news, "ticker", "left")
+        .withColumn("run_day", F.explode(F.coalesce("news_days", first_day)))
         .where("(run_day < since OR run_day >= until) IS NOT TRUE")
         .select(F.struct("ticker", "run_day").alias("ticker"), "date", "winner.close", "state")
     )
-    last = with_resumed_features(known).withColumn("is_last", F.lead("date").over(by_date()).isNull()).where("is_last")
-    return last.select("ticker.run_day", "ticker.ticker", "date", "close", "ret_1d", *FEATURE_COLUMNS)
+    last = (
+        with_resumed_features(spread(known, "ticker"))
+        .withColumn("is_last", F.lead("date").over(by_date()).isNull())
+        .where("is_last")
+        .selectExpr("ticker.run_day AS since", "ticker.ticker", "date", "close", "ret_1d", *FEATURE_COLUMNS)
+    )
+    return (
+        last.withColumn("until", F.lead("since").over(per_ticker().orderBy("since")))
+        .withColumn("run_day", F.explode(days))
+        .where("(run_day < since OR run_day >= until) IS NOT TRUE")
+        .select("run_day", "ticker", "date", "close", "ret_1d", *FEATURE_COLUMNS)
+    )
 
 
 def restatement_impact(bars: DataFrame, landed: DataFrame) -> DataFrame:

@@ -29,6 +29,12 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
     return rows.groupBy(*key).agg(F.max(F.struct(*precedence)).alias("winner")).select(*key, "winner.*")
 
 
+def greatest_in_series(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """:func:`greatest_per_key` of a whole table in small tasks. The result is spread by the first column of ``key``."""
+    lanes = in_lanes(rows.select(*key, *precedence), key, F.spark_partition_id())
+    return greatest_per_key(spread(greatest_per_key(lanes, [*key, LANE], precedence), key[0]), key, precedence)
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the highest ``version``; null is the lowest. Rows that tie on both must be copies."""
     order = F.coalesce(version, F.lit(-(2**63)))

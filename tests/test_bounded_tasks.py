@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.models import correlation, tiles
+from quotemill.operators import hindsight
 from quotemill.operators.keys import in_lanes
 from quotemill.plans import compaction, features
 from quotemill.queries.inputs import BARS_SQL, read_bars
 from quotemill.schemas import RAW_PRICES
 from quotemill.session import TASK_BYTES
 from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.made_up import day, frame, series
 
 
 @pytest.mark.parametrize("links_only", [False, True])
@@ -118,3 +120,20 @@ def test_features_from_the_raw_table_get_more_tasks_as_it_grows(spark, warehouse
     warehouse.replace(RAW_PRICES, scattered_prices(spark, 40))
     small_tasks(size_of(warehouse.read(RAW_PRICES)))
     assert_tasks_follow_the_input(feature_updates(warehouse, monkeypatch))
+
+
+def test_a_ticker_is_replayed_only_on_days_with_news_of_it(spark, monkeypatch):
+    resume, inputs = hindsight.with_resumed_features, []
+    monkeypatch.setattr(hindsight, "with_resumed_features", lambda bars: inputs.append(bars) or resume(bars))
+    arrivals = [("A", day("2024-04-05"), 7.0), ("A", day("2024-05-01"), 8.0), ("NEW", day("2024-04-08"), 9.0)]
+    landed = frame(spark, arrivals, "symbol string, date date, close double").selectExpr(
+        "*", "date AS snapshot_date", "CAST(date AS timestamp_ntz) AS landed_at", "1L AS volume"
+    )
+    run_days = [day("2024-04-01", plus) for plus in range(0, 12, 2)]
+    replayed = hindsight.replayed_days(series(spark, A=[1, 2], IDLE=[3, 4]), landed, run_days).collect()
+
+    closes = {"A": [2, 2, 7, 7, 7, 7], "IDLE": [4] * 6, "NEW": [None] * 4 + [9, 9]}
+    expected = [(name, when, close) for name, own in closes.items() for when, close in zip(run_days, own) if close]
+    assert sorted((row.ticker, row.run_day, row.close) for row in replayed) == expected
+    computed = {(row.ticker, row.run_day.day) for row in inputs[-1].select("ticker.*").collect()}
+    assert computed == {("A", 1), ("A", 5), ("IDLE", 1), ("NEW", 9)}
