@@ -44,11 +44,11 @@ def standard_columns(table: DataFrame) -> DataFrame:
     return table.select(*[value.alias(name) for name, value in columns.items()])
 
 
-def canonical_prices(table: DataFrame) -> DataFrame:
+def canonical_prices(table: DataFrame, by_ticker: bool = False) -> DataFrame:
     """``(date, ticker, close, ret_1d)`` from any price table with one row per ticker and date.
 
     Stored returns are used if the table has them and names its tickers. Otherwise returns are derived,
-    carrying the last known close over missing ones.
+    carrying the last known close over missing ones. Ask for the rows ``by_ticker`` if windows are to follow.
     """
     prices = standard_columns(table)
     require_columns(prices, "close")
@@ -56,4 +56,6 @@ def canonical_prices(table: DataFrame) -> DataFrame:
         prices = prices.drop("ret_1d").withColumn("ticker", F.lit(UNKNOWN_TICKER))
     if "ret_1d" not in prices.columns:
         prices = with_padded_returns(spread(prices, "ticker"))
+    elif by_ticker:
+        prices = spread(prices, "ticker")
     return prices.select("date", "ticker", "close", "ret_1d")

@@ -50,7 +50,7 @@ def build_features(warehouse: Warehouse, table: str = FEATURES, **windows: int)
 
     Other ``windows`` than the usual ones give other column names, so they belong in a ``table`` of their own.
     """
-    upsert_features(warehouse, compute_features(load_prices(warehouse), **windows), table)
+    upsert_features(warehouse, compute_features(load_prices(warehouse, by_ticker=True), **windows), table)
     recent = recent_features(warehouse.read(table)).collect()
     log.info("the most recent rows of %s: %s", table, as_text(recent))
     return recent
@@ -66,7 +66,7 @@ def backfill_momentum(warehouse: Warehouse, lookback: int, table: str = WIDE_FEA
     if table == FEATURES or name in stored.columns:
         raise ColumnMismatch(f"{name} must be new, and go to another table than {FEATURES}")
     require_sound_keys(prices, "the price table")
-    added = prices.select(*FEATURE_KEY, momentum(lookback).alias(name))
+    added = load_prices(warehouse, by_ticker=True).select(*FEATURE_KEY, momentum(lookback).alias(name))
     wider = stored.select(*FEATURE_KEY, *feature_columns(stored)).join(added, list(FEATURE_KEY), "left")
     warehouse.replace(table, wider.sortWithinPartitions("ticker", "date"))
     return warehouse.read(table)

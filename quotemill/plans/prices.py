@@ -53,9 +53,9 @@ def price_table(warehouse: Warehouse, row_ids: bool = False) -> DataFrame:
     return warehouse.read(price_table_name(warehouse), row_ids)
 
 
-def load_prices(warehouse: Warehouse) -> DataFrame:
+def load_prices(warehouse: Warehouse, by_ticker: bool = False) -> DataFrame:
     """``(date, ticker, close, ret_1d)``, whichever price table and column names the warehouse has."""
-    return canonical_prices(price_table(warehouse))
+    return canonical_prices(price_table(warehouse), by_ticker)
 
 
 def build_raw_prices(

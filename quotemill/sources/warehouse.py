@@ -38,7 +38,9 @@ MONTH = "stored_month"
 
 _DAY = "stored_day"
 _ROW_ID = "shiftleft(bigint(hash(_metadata.file_name)), 32) | _metadata.row_index"
-_ROWS_PER_FILE = 4_000_000
+
+# A merge resolves and sorts the rows of a file in one task, which takes a few hundred bytes for each.
+_ROWS_PER_FILE = 1_000_000
 
 
 def month_of(date: str) -> Column:

@@ -13,7 +13,7 @@ from quotemill.operators import hindsight
 from quotemill.operators.keys import in_lanes
 from quotemill.plans import compaction, features
 from quotemill.queries.inputs import BARS_SQL, read_bars
-from quotemill.schemas import RAW_PRICES
+from quotemill.schemas import FACT_PRICES, RAW_PRICES
 from quotemill.session import TASK_BYTES
 from tests.compare import assert_same_rows, plan_of, run_sql
 from tests.made_up import day, frame, series
@@ -137,3 +137,9 @@ def test_a_ticker_is_replayed_only_on_days_with_news_of_it(spark, monkeypatch):
     assert sorted((row.ticker, row.run_day, row.close) for row in replayed) == expected
     computed = {(row.ticker, row.run_day.day) for row in inputs[-1].select("ticker.*").collect()}
     assert computed == {("A", 1), ("A", 5), ("IDLE", 1), ("NEW", 9)}
+
+
+def test_features_from_stored_returns_get_more_tasks_as_they_grow(spark, warehouse, small_tasks, monkeypatch):
+    warehouse.replace(FACT_PRICES, scattered_prices(spark, 40).withColumn("ret_1d", F.lit(0.01)))
+    small_tasks(size_of(warehouse.read(FACT_PRICES)))
+    assert_tasks_follow_the_input(feature_updates(warehouse, monkeypatch))
