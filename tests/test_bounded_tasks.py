@@ -143,3 +143,18 @@ def test_features_from_stored_returns_get_more_tasks_as_they_grow(spark, warehou
     warehouse.replace(FACT_PRICES, scattered_prices(spark, 40).withColumn("ret_1d", F.lit(0.01)))
     small_tasks(size_of(warehouse.read(FACT_PRICES)))
     assert_tasks_follow_the_input(feature_updates(warehouse, monkeypatch))
+
+
+def test_the_sides_of_a_tile_are_sorted_and_not_copied(spark):
+    def inspect(left, right):
+        buffers = {side["ticker"].chunk(0).buffers()[-1].address for side in (left, right)}
+        names = [side["ticker"].to_pylist() for side in (left, right)]
+        yield pa.table({"shared": [len(buffers) == 1], "ordered": [names == [sorted(own) for own in names]]})
+
+    members = spark.range(200).selectExpr("string(hash(id)) AS ticker", "id % 2 AS bucket", "2 AS blocks")
+    seen = tiles.score_tiles(tiles.in_tiles(members), inspect, "shared boolean, ordered boolean", tasks=2)
+    assert seen.collect() == [(True, True)] * 6
+
+    unsorted = pa.table({"block": [1, 0, 1, 0], "ticker": list("dcba")})
+    left, right = tiles.sides_of(unsorted, pa.scalar(0), pa.scalar(1))
+    assert (left["ticker"].to_pylist(), right["ticker"].to_pylist()) == (["a", "c"], ["b", "d"])
