@@ -70,8 +70,12 @@ def restatement_impact(bars: DataFrame, landed: DataFrame) -> DataFrame:
     values; ``n_null_changes`` counts those that appear or vanish.
     """
     winners = newest_bars(landed).selectExpr("symbol AS ticker", "date", "struct(close) AS winner")
+    sides = bars.selectExpr("ticker", "date", "close", "true AS stored").unionByName(winners, allowMissingColumns=True)
+    # One shuffle by ticker serves both the match and all the windows.
     rows = (
-        bars.join(winners, ["ticker", "date"], "left")
+        spread(sides, "ticker")
+        .withColumn("winner", F.first("winner", ignorenulls=True).over(Window.partitionBy("ticker", "date")))
+        .where("stored")
         .selectExpr("ticker", "date", "close AS old_close", "if(winner IS NULL, close, winner.close) AS new_close")
         .withColumn("restated", F.expr("NOT old_close <=> new_close"))
         .withColumn("affected", F.bool_or("restated").over(per_ticker()))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.bars import by_date
-from quotemill.operators.keys import greatest_per_key
+from quotemill.operators.keys import greatest_in_series, greatest_per_key
 from quotemill.operators.lines import classify_lines
 from quotemill.operators.returns import with_returns
 
@@ -24,7 +24,7 @@ PRECEDENCE = ("snapshot_date", "volume", "close")
 
 def newest_bars(landed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The winning sighting of each symbol and date. The columns in ``also`` are kept and break remaining ties."""
-    return greatest_per_key(landed, BAR_KEY, [*PRECEDENCE, *also])
+    return greatest_in_series(landed, BAR_KEY, [*PRECEDENCE, *also])
 
 
 def newest_lines(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ from quotemill.models import correlation, tiles
 from quotemill.operators import hindsight
 from quotemill.operators.keys import in_lanes
 from quotemill.plans import compaction, features
+from quotemill.queries import restatements
 from quotemill.queries.inputs import BARS_SQL, read_bars
 from quotemill.schemas import FACT_PRICES, RAW_PRICES
 from quotemill.session import TASK_BYTES
@@ -158,3 +159,11 @@ def test_the_sides_of_a_tile_are_sorted_and_not_copied(spark):
     unsorted = pa.table({"block": [1, 0, 1, 0], "ticker": list("dcba")})
     left, right = tiles.sides_of(unsorted, pa.scalar(0), pa.scalar(1))
     assert (left["ticker"].to_pylist(), right["ticker"].to_pylist()) == (["a", "c"], ["b", "d"])
+
+
+def test_restatement_impact_gets_more_tasks_as_the_tables_grow(spark, awkward_dir, small_tasks):
+    small_tasks(size_of(read_bars(spark, awkward_dir)))
+    impact = restatements.restatement_impact(spark, awkward_dir)
+    assert_tasks_follow_the_input(impact)
+    exact = ["ticker", "date", "old_close", "new_close", "n_null_changes"]
+    assert_same_rows(impact.select(exact), run_sql(restatements.RESTATEMENT_IMPACT_SQL, awkward_dir).select(exact))
