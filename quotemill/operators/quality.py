@@ -7,8 +7,10 @@ from quotemill.functions.numbers import INFINITY, finite
 from quotemill.functions.weekdays import is_weekday
 from quotemill.operators.bars import by_date
 from quotemill.operators.coverage import expected_days
+from quotemill.operators.keys import LANE, in_lanes
 from quotemill.operators.returns import with_returns
 from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY
+from quotemill.session import spread
 
 # The name under which each feature's null count is reported.
 FEATURE_NULL_CHECKS = {"rsi_14": "null_rsi", "momentum_10d": "null_mom", "vol_21d": "null_vol"}
@@ -111,11 +113,19 @@ def feature_nulls(features: DataFrame) -> DataFrame:
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """The keys of the raw table that repeat. ``n_closes`` above 1 marks a conflict rather than plain copies."""
+    key = ["date", "ticker"]
+    rows = raw.select("date", F.col("symbol").alias("ticker"), finite("close").alias("close"), "bar_id")
+    copies = (
+        in_lanes(rows, key, "bar_id")
+        .groupBy(*key, LANE, "close")
+        .agg(F.count("*").alias("n_rows"), F.max("bar_id").alias("bar_id"))
+    )
     return (
-        raw.groupBy("date", F.col("symbol").alias("ticker"))
+        spread(copies, *key)
+        .groupBy(*key)
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct(finite("close")).alias("n_closes"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count_distinct("close").alias("n_closes"),
             F.max("bar_id").alias("last_bar_id"),
         )
         .where("n_rows > 1")

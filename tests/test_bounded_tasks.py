@@ -12,7 +12,7 @@ from quotemill.models import correlation, tiles
 from quotemill.operators import hindsight
 from quotemill.operators.keys import in_lanes
 from quotemill.plans import compaction, features
-from quotemill.queries import restatements
+from quotemill.queries import quality, restatements
 from quotemill.queries.inputs import BARS_SQL, read_bars
 from quotemill.schemas import FACT_PRICES, RAW_PRICES
 from quotemill.session import TASK_BYTES
@@ -167,3 +167,10 @@ def test_restatement_impact_gets_more_tasks_as_the_tables_grow(spark, awkward_di
     assert_tasks_follow_the_input(impact)
     exact = ["ticker", "date", "old_close", "new_close", "n_null_changes"]
     assert_same_rows(impact.select(exact), run_sql(restatements.RESTATEMENT_IMPACT_SQL, awkward_dir).select(exact))
+
+
+def test_duplicate_keys_get_more_tasks_as_the_table_grows(spark, awkward_dir, small_tasks):
+    small_tasks(size_of(read_bars(spark, awkward_dir)))
+    repeated = quality.duplicate_keys(spark, awkward_dir)
+    assert_tasks_follow_the_input(repeated)
+    assert_same_rows(repeated, run_sql(quality.DUPLICATE_KEYS_SQL, awkward_dir))
