@@ -14,6 +14,7 @@ from quotemill.operators.bars import by_date
 from quotemill.operators.keys import greatest_in_series, greatest_per_key
 from quotemill.operators.lines import classify_lines
 from quotemill.operators.returns import with_returns
+from quotemill.session import spread
 
 BAR_KEY = ("symbol", "date")
 UNCHANGED = "unchanged"
@@ -35,7 +36,7 @@ def newest_lines(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
 def _sightings(landed: DataFrame) -> DataFrame:
     """One row per bar and snapshot day."""
-    return greatest_per_key(landed, [*BAR_KEY, "snapshot_date"], ["volume", "close"])
+    return greatest_in_series(landed, [*BAR_KEY, "snapshot_date"], ["volume", "close"])
 
 
 def prices_as_known_on(landed: DataFrame, moment: datetime.datetime) -> DataFrame:
@@ -113,7 +114,7 @@ def price_versions(bars: DataFrame, landed: DataFrame) -> DataFrame:
     seen = _sightings(landed).select(F.col("symbol").alias("ticker"), "date", "close", "snapshot_date")
     version = F.dense_rank().over(Window.partitionBy("ticker").orderBy("snapshot_date"))
     # Everything that follows works within a ticker, and can share this shuffle.
-    return stored.unionByName(seen, allowMissingColumns=True).repartition("ticker").withColumn("version", version)
+    return spread(stored.unionByName(seen, allowMissingColumns=True), "ticker").withColumn("version", version)
 
 
 def detect_adjustments(versions: DataFrame, min_shared_days: int = 5, tolerance: float = 0.001) -> DataFrame:

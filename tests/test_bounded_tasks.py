@@ -13,7 +13,7 @@ from quotemill.operators import hindsight
 from quotemill.operators.keys import in_lanes
 from quotemill.plans import compaction, features
 from quotemill.queries import quality, restatements
-from quotemill.queries.inputs import BARS_SQL, read_bars
+from quotemill.queries.inputs import BARS_SQL, read_bars, read_landed_bars
 from quotemill.schemas import FACT_PRICES, RAW_PRICES
 from quotemill.session import TASK_BYTES
 from tests.compare import assert_same_rows, plan_of, run_sql
@@ -174,3 +174,10 @@ def test_duplicate_keys_get_more_tasks_as_the_table_grows(spark, awkward_dir, sm
     repeated = quality.duplicate_keys(spark, awkward_dir)
     assert_tasks_follow_the_input(repeated)
     assert_same_rows(repeated, run_sql(quality.DUPLICATE_KEYS_SQL, awkward_dir))
+
+
+def test_price_adjustments_get_more_tasks_as_the_tables_grow(spark, awkward_dir, small_tasks):
+    small_tasks(size_of(read_landed_bars(spark, awkward_dir)))
+    adjustments = restatements.detect_price_adjustments(spark, awkward_dir)
+    assert_tasks_follow_the_input(adjustments)
+    assert_same_rows(adjustments, run_sql(restatements.PRICE_ADJUSTMENTS_SQL, awkward_dir))
