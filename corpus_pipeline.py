@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but the
-last return rows of ``docs``, whatever other columns they have, and an empty table gives an empty one. Results come in
-few, large parts, because each is written as files for the next stage. To run them all::
+last return rows of ``docs``, whatever other columns they have, and an empty table gives an empty one.
+
+Partitions of texts are never merged. A merged task keeps the Python buffers of all its partitions until it ends, and
+writes row groups so large that they fill the heap of the next stage too. To run all stages::
 
     spark-submit corpus_pipeline.py DATA OUTPUT
 """
@@ -12,36 +14,40 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.llm import mixing, packing, quality, queries, simhash, toxicity
-from quotemill.llm.rows import in_large_parts
 from quotemill.llm.tables import read_corpus_table
+from quotemill.llm.text import limit_scan_batches
 from quotemill.session import materialize, session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what fails the base rules, null and empty texts included, and what the isolation forest rejects."""
-    return in_large_parts(quality.drop_low_quality(docs, read_corpus_table(spark, data_dir, "labels")), docs)
+    limit_scan_batches(spark)
+    return quality.drop_low_quality(docs, read_corpus_table(spark, data_dir, "labels"))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a tagger finds toxic after learning from these documents' labels. Null texts stay."""
+    limit_scan_batches(spark)
     model = toxicity.train_toxicity(docs, read_corpus_table(spark, data_dir, "labels"))
-    return in_large_parts(toxicity.drop_toxic(docs, model, queries.TOXIC_SCORE), docs)
+    return toxicity.drop_toxic(docs, model, queries.TOXIC_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each SimHash group, once. Texts without words are one group."""
-    return in_large_parts(simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS), docs)
+    limit_scan_batches(spark)
+    return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until each source, null included, has its target. Repeats keep their id."""
-    return in_large_parts(mixing.mixed_documents(docs, queries.production_mix(docs)), docs)
+    limit_scan_batches(spark)
+    return mixing.mixed_documents(docs, queries.production_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each piece of each row with its token ids, sequence and offset. A null text is just the end id."""
-    pieces = queries.production_pieces(in_large_parts(docs, docs))
-    return in_large_parts(packing.pack_pieces(pieces, queries.SEQUENCE_TOKENS), docs)
+    limit_scan_batches(spark)
+    return packing.pack_pieces(queries.production_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -67,7 +67,9 @@ def assess_quality(
     """
     limit_text_batches(docs.sparkSession)
     counted = docs.select(row_key(), "doc_id", *carried, rule_statistics("text").alias("counts"))
-    measured = materialize(counted.select("*", "counts.*").drop("counts").withColumn("base_failed", rules.failed()))
+    ruled = counted.select("*", "counts.*").drop("counts").withColumn("base_failed", rules.failed())
+    # Carried columns may be whole texts, and they stay on disk until the application ends.
+    measured = materialize(ruled, compression="zstd" if carried else None)
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled = measured.where("NOT base_failed").join(verdicts.where("quality IS NOT NULL"), "doc_id")
 

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from quotemill.session import materialize
 
-_PART_BYTES = 2**27
-
 # The bitmap of hashed keys has this many 64-bit words, however many keys there are.
 _SIEVE_WORDS = 2**17
 
@@ -68,10 +66,3 @@ def with_decisions(stored: DataFrame, decisions: DataFrame) -> DataFrame:
     added = [name for name in decisions.columns if name != "serial"]
     carried = [name for name in stored.schema["row"].dataType.names if name.lower() not in added]
     return stored.join(decisions, "serial").select(*[F.col("row")[name].alias(name) for name in carried], *added)
-
-
-def in_large_parts(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """Merge partitions, without a shuffle, into one per 128 MB of ``source`` but no fewer than there are cores."""
-    source_bytes = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(min(max(cores, 1 + source_bytes // _PART_BYTES), 2**31 - 1))

@@ -5,9 +5,11 @@ import pytest
 import corpus_pipeline
 from quotemill.llm import quality, queries
 from quotemill.llm.tables import CORPUS_SCHEMAS, read_corpus_table
-from quotemill.session import materialize
-from tests.compare import assert_scalable_plan, shuffled_columns
-from tests.llm.made_up import insulting, odd_documents, prose
+from quotemill.session import materialize, stored_bytes
+from tests.compare import assert_scalable_plan, plan_of, shuffled_columns
+from tests.llm.made_up import DOCUMENTS, insulting, odd_documents, prose
+
+SCAN_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, table, tmp_path):
@@ -39,6 +41,41 @@ def test_the_quality_filter_shuffles_no_text(spark, table, no_broadcasts):
     assert kept.columns == docs.columns and Counter(row[:3] for row in kept.collect()) == Counter(good)
 
 
+@pytest.fixture(scope="module")
+def corpus_in_parts(spark, tmp_path_factory):
+    """A data folder whose documents lie in twice as many files as there are cores."""
+    folder, parts = tmp_path_factory.mktemp("parts"), 2 * spark.sparkContext.defaultParallelism
+    docs = spark.createDataFrame([(n, prose(n), "abc"[n % 3]) for n in range(20 * parts)], DOCUMENTS)
+    docs.repartition(parts).write.parquet(str(folder / "documents.parquet"))
+    spark.createDataFrame([(0, 1, 0)], CORPUS_SCHEMAS["labels"]).write.parquet(str(folder / "labels.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_texts_a_partition_and_a_small_batch_at_a_time(spark, corpus_in_parts, name):
+    session = spark.newSession()
+    # Each file is then a partition, as it is in a large corpus.
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
+    docs = read_corpus_table(session, corpus_in_parts, "documents")
+    result = dict(corpus_pipeline.STAGES)[name](session, docs, corpus_in_parts)
+    assert len(result.inputFiles()) >= len(docs.inputFiles())
+    assert "Coalesce" not in plan_of(result)
+    assert int(session.conf.get(SCAN_ROWS)) <= 256
+
+
+def test_a_stage_keeps_the_batch_size_that_the_session_chose(spark, corpus_in_parts):
+    session = spark.newSession()
+    session.conf.set(SCAN_ROWS, "1000")
+    corpus_pipeline.filter_quality(session, read_corpus_table(session, corpus_in_parts, "documents"), corpus_in_parts)
+    assert session.conf.get(SCAN_ROWS) == "1000"
+
+
+def test_the_quality_filter_stores_its_copy_of_the_texts_compactly(spark):
+    docs = materialize(spark.createDataFrame([(n, prose(n, 1000), "a") for n in range(50)], DOCUMENTS).coalesce(1))
+    kept = quality.drop_low_quality(docs, spark.createDataFrame([(1, 1, 0)], CORPUS_SCHEMAS["labels"]))
+    assert kept.count() == 50 and stored_bytes(kept) < 0.8 * stored_bytes(docs)
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     for name in ("documents", "labels"):
         spark.createDataFrame([], CORPUS_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
