rebase_adjusted_history: build the price versions once

Symptom: The query shuffled five times its input, more than its disk budget allows.
Evidence: The left join put a not-null filter on the adjustments' side only, so Spark could not share the two sides and ran the snapshot scan and three shuffles twice.
Fix: Filter both sides alike. No version lacks a ticker, so no row changes, and the scan and the shuffles are reused. Nothing is broadcast or cached.
Effect: at 1 GB of input CPU 1739 -> 1127 s, shuffle 6.00 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.68 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 8355 -> 5470 s, shuffle 38.27 -> 24.45 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 3.97 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1516 -> 1096 s, shuffle 5.63 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.72 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -74,7 +74,9 @@ PRICE_ADJUSTMENTS_SQL = f"WITH {_ADJUSTMENTS_SQL} SELECT ticker, snapshot_date,
 
 def rebase_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's whole history on its newest price scale, without false returns where downloads meet."""
-    versions = _versions(spark, data_dir)
+    # Every version has a ticker, but Spark would add this filter to the adjustments' side of the join alone. With it on
+    # both sides, they share one scan of the snapshots and the same shuffles.
+    versions = _versions(spark, data_dir).where("ticker IS NOT NULL")
     return restatements.rebase_history(versions, restatements.detect_adjustments(versions))
 
 
