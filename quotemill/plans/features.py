@@ -15,7 +15,7 @@ from quotemill.plans.prices import apply_revisions, load_prices, pending_revisio
 from quotemill.plans.primary_keys import key_faults, require_sound_keys
 from quotemill.plans.reports import as_text
 from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY, FEATURES, PENDING_CHANGES, REFUSED_BATCHES, WIDE_FEATURES
-from quotemill.session import computed_once
+from quotemill.session import computed_once, materialize
 from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,11 +28,12 @@ def feature_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in (*FEATURE_KEY, *_BOOKKEEPING)]
 
 
-def upsert_features(warehouse: Warehouse, updates: DataFrame, table: str = FEATURES) -> None:
+def upsert_features(warehouse: Warehouse, updates: DataFrame, table: str = FEATURES) -> set[int]:
     """Overwrite the rows that ``updates`` match, even with nulls, insert the new ones and keep the rest.
 
     Updates are refused before anything is written if their feature columns differ from the table's, or if they
     have a null or repeated key. That check needs only the keys, so Spark does not compute the values for it.
+    Returns the months that the updates fall in.
     """
     offered = feature_columns(updates)
     if warehouse.exists(table):
@@ -43,6 +44,7 @@ def upsert_features(warehouse: Warehouse, updates: DataFrame, table: str = FEATU
         raise ColumnMismatch(f"{table} holds {', '.join(stored)}, but the updates have {', '.join(offered)}")
     months = require_sound_keys(updates, f"the updates to {table}")
     warehouse.merge(table, updates, FEATURE_KEY, update_months=months)
+    return set(months)
 
 
 def build_features(warehouse: Warehouse, table: str = FEATURES, **windows: int) -> list[Row]:
@@ -78,17 +80,19 @@ def refresh_changed_features(warehouse: Warehouse, lines: DataFrame) -> DataFram
     The changed tickers are noted in ``core.pending_feature_changes`` before any price changes, and stay there
     until their features are stored. A run that stops in between is thus finished by the next.
     """
-    revisions = pending_revisions(warehouse, lines)
+    revisions, stored_months = pending_revisions(warehouse, lines)
     changed = revisions.selectExpr("symbol AS ticker", "date")
     if warehouse.exists(PENDING_CHANGES):
         changed = changed.unionByName(warehouse.read(PENDING_CHANGES))
     warehouse.replace(PENDING_CHANGES, first_changes(changed))
-    apply_revisions(warehouse, revisions)
+    apply_revisions(warehouse, revisions, stored_months)
 
-    updates = affected_features(changed_histories(load_prices(warehouse), warehouse.read(PENDING_CHANGES)))
-    upsert_features(warehouse, updates)
+    histories = changed_histories(load_prices(warehouse), warehouse.read(PENDING_CHANGES))
+    # The key check, the merge and the result all use the updates, and would each scan the fact table for them.
+    updates = materialize(affected_features(histories))
+    months = upsert_features(warehouse, updates)
     warehouse.publish(PENDING_CHANGES, [], changed.schema)
-    return warehouse.read(FEATURES).join(updates, list(FEATURE_KEY), "left_semi")
+    return warehouse.read(FEATURES, months=months).join(updates, list(FEATURE_KEY), "left_semi")
 
 
 def apply_feature_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

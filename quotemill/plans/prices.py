@@ -115,16 +115,19 @@ def build_warehouse(
     return report
 
 
-def pending_revisions(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """What the landed ``lines`` would change in the fact table, which must have unique keys."""
+def pending_revisions(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame, Counter[int]]:
+    """What the landed ``lines`` would change in the fact table, which must have unique keys.
+
+    Checking the keys counts the table's rows by month. Those counts come second, for :func:`apply_revisions`.
+    """
     stored = warehouse.read(FACT_PRICES)
-    require_sound_keys(stored, FACT_PRICES, ticker="symbol")
+    stored_months = require_sound_keys(stored, FACT_PRICES, ticker="symbol")
     with computed_once(newest_bars(keyed_bars(lines))) as newest:
-        return materialize(revised_bars(stored, newest))
+        return materialize(revised_bars(stored, newest)), stored_months
 
 
-def apply_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
-    warehouse.merge(FACT_PRICES, revisions.select(*FACT_COLUMNS), BAR_KEY)
+def apply_revisions(warehouse: Warehouse, revisions: DataFrame, stored_months: Counter[int] | None = None) -> None:
+    warehouse.merge(FACT_PRICES, revisions.select(*FACT_COLUMNS), BAR_KEY, stored_months=stored_months)
 
 
 def merge_snapshots(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -133,7 +136,7 @@ def merge_snapshots(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     A landed bar always replaces the stored one, and only months with a revised bar are rewritten. Returns the
     table with what this merge did in ``change_type``.
     """
-    revisions = pending_revisions(warehouse, lines)
-    apply_revisions(warehouse, revisions)
+    revisions, stored_months = pending_revisions(warehouse, lines)
+    apply_revisions(warehouse, revisions, stored_months)
     changes = revisions.select(*BAR_KEY, "change_type")
     return warehouse.read(FACT_PRICES).join(changes, list(BAR_KEY), "left").fillna({"change_type": UNCHANGED})

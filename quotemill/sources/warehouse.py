@@ -62,6 +62,11 @@ def _may_hold(folder: str, months: Collection[int]) -> bool:
     return label != MONTH or int(month) in months
 
 
+def _held_in(folders: Sequence[str], sizes: Counter[int]) -> Counter[int]:
+    """The sizes of those months that ``folders`` may hold."""
+    return Counter({month: size for month, size in sizes.items() if any(_may_hold(each, [month]) for each in folders)})
+
+
 def _partitions(staged: Location) -> list[Location]:
     return [staged / child for child in staged.names() if "=" in child]
 
@@ -203,13 +208,15 @@ class Warehouse:
         resolve: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
         date: str = "date",
         update_months: Counter[int] | None = None,
+        stored_months: Counter[int] | None = None,
     ) -> None:
         """Insert or overwrite rows by ``key``, creating the table if it is absent.
 
         ``updates`` must be unique by ``key``, which includes the non-null column ``date``. An update replaces
         the stored row, unless ``resolve(rows, key)`` is given to reduce the two to one. Only the months that
-        updates fall in are read and rewritten; pass their :func:`rows_by_month` if it is known already. Each
-        file is sorted by the rest of the key and then by ``date``.
+        updates fall in are read and rewritten. Files are sized by the :func:`rows_by_month` of the updates and of
+        the stored table; pass whichever is known already. Each file is sorted by the rest of the key and then by
+        ``date``.
         """
         sizes = rows_by_month(updates, date) if update_months is None else update_months
         current = self._current(name)
@@ -218,7 +225,9 @@ class Warehouse:
         touched = [folder for folder in current.folders if adds_column or _may_hold(folder, sizes)]
         kept = [folder for folder in current.folders if folder not in touched]
         stored = self._scan(touched, current.schema)
-        if touched:
+        if stored_months is not None:
+            sizes = sizes + _held_in(touched, stored_months)
+        elif touched:
             sizes = sizes + rows_by_month(stored, date)
 
         rows = stored.unionByName(updates.withColumn("_update", F.lit(1)), allowMissingColumns=True)

@@ -1,13 +1,19 @@
 """Jobs do not read or compute again what they already have. All input is made up for the tests."""
 
 import datetime
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
+from quotemill.errors import BrokenKey
+from quotemill.plans import features, prices
 from quotemill.queries.restatements import rebase_adjusted_history
+from quotemill.schemas import FACT_PRICES, FEATURE_SCHEMA, FEATURES
 from quotemill.session import TASK_BYTES
+from quotemill.sources import warehouse as storage
 from tests.compare import plan_of
-from tests.made_up import NAN, day, weekdays, write_tables
+from tests.made_up import NAN, day, frame, weekdays, write_tables
 
 NOON = datetime.datetime(2024, 6, 3, 12)
 
@@ -50,3 +56,65 @@ class TestRebasedHistory:
             ("A", day("2024-01-09"), 1, None, None),
             ("B", day("2024-01-01"), 1, None, None),
         ]
+
+
+class TestFeatureRefresh:
+    DAYS = weekdays("2024-01-01", 50)
+
+    def fact_rows(self, spark, *keys):
+        rows = [(*key, 10.0, 10, 0.0) for key in keys]
+        return frame(spark, rows, "symbol string, date date, close double, volume bigint, ret_1d double")
+
+    def refresh(self, warehouse, *bars):
+        lines = frame(warehouse.spark, snapshot_rows(*bars), "snapshot_rows")
+        return features.refresh_changed_features(warehouse, lines)
+
+    @pytest.fixture
+    def stocked(self, spark, warehouse):
+        """A closes at 10 from January into March. One stored feature row has no ticker."""
+        warehouse.replace(FACT_PRICES, self.fact_rows(spark, *[("A", date) for date in self.DAYS]))
+        keys = [*[(date, "A") for date in self.DAYS], (self.DAYS[-1], None)]
+        warehouse.replace(FEATURES, frame(spark, [(*key, 7.0, 7.0, 7.0) for key in keys], FEATURE_SCHEMA))
+        return warehouse
+
+    def test_the_result_reads_no_prices_and_only_the_refreshed_months(self, stocked):
+        files = set(self.refresh(stocked, ("A", self.DAYS[-1], 5)).inputFiles())
+        assert files.isdisjoint(stocked.read(FACT_PRICES).inputFiles())
+        feature_files = files.intersection(stocked.read(FEATURES).inputFiles())
+        assert {Path(path).parent.name[-6:] for path in feature_files} == {"202403"}
+
+    def test_the_fact_table_is_not_counted_again_after_its_key_check(self, stocked, monkeypatch):
+        count, read = storage.rows_by_month, set()
+        monkeypatch.setattr(storage, "rows_by_month", lambda *args: read.update(args[0].inputFiles()) or count(*args))
+        fact_files = stocked.read(FACT_PRICES).inputFiles()
+        self.refresh(stocked, ("A", self.DAYS[-1], 5))
+        assert read and read.isdisjoint(fact_files)
+
+    def test_files_are_still_sized_by_the_rows_that_are_rewritten(self, spark, stocked, monkeypatch):
+        deal, sizes = storage._in_file_groups, []
+        monkeypatch.setattr(storage, "_in_file_groups", lambda *args: sizes.append(args[-1]) or deal(*args))
+        for close in (5, 6):
+            prices.merge_snapshots(stocked, frame(spark, snapshot_rows(("A", self.DAYS[-1], close)), "snapshot_rows"))
+        assert sizes == [{202401: 23, 202402: 21, 202403: 7}, {202403: 7}]
+
+    def test_outdated_counts_lose_no_row(self, spark, stocked):
+        revisions = self.fact_rows(spark, ("A", self.DAYS[-1]), ("B", self.DAYS[-1]))
+        prices.apply_revisions(stocked, revisions, Counter({202312: 4}))
+        assert [stocked.read(FACT_PRICES, months=[202401 + n]).count() for n in range(3)] == [23, 21, 7]
+
+    def test_copies_odd_lines_and_no_lines_change_nothing_else(self, stocked):
+        last = self.DAYS[-1]
+        odd = [(None, last, 1), ("A", None, 1), ("A", self.DAYS[0], "N/A")]
+        assert self.refresh(stocked).collect() == []
+        assert sorted(self.refresh(stocked, *[("A", last, 5), ("NEW", last, "nan"), *odd] * 2).collect()) == [
+            (last, "A", 0, -0.5, pytest.approx(0.5 / 21**0.5)),
+            (last, "NEW", None, None, None),
+        ]
+        assert Counter(row.rsi_14 for row in stocked.read(FEATURES).collect()) == {7: 50, 0: 1, None: 1}
+
+    @pytest.mark.parametrize("key", [(None, DAYS[0]), ("A", None), ("A", DAYS[0])])
+    def test_a_fact_table_with_a_broken_key_is_refused(self, spark, warehouse, key):
+        warehouse.replace(FACT_PRICES, self.fact_rows(spark, ("A", self.DAYS[0]), key))
+        with pytest.raises(BrokenKey):
+            self.refresh(warehouse, ("A", self.DAYS[-1], 5))
+        assert warehouse.table_names() == [FACT_PRICES]
