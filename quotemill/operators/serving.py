@@ -12,6 +12,7 @@ from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY
 from quotemill.session import materialize
 
 HISTORY_COLUMNS = ("date", "ticker", "close", "ret_1d", *FEATURE_COLUMNS)
+PREVIEW_ROWS = 5
 
 
 def warehouse_summary(raw: DataFrame) -> DataFrame:
@@ -21,7 +22,16 @@ def warehouse_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def preview_prices(raw: DataFrame, rows: int = 5) -> DataFrame:
+def preview_candidates(prices: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """Leave out symbols that come too late for :func:`preview_prices`, so that a scan of sorted files skips them.
+
+    The first ``rows`` rows cannot come after the greatest symbol of any ``rows`` rows, however the table is stored.
+    """
+    symbols = [row.symbol for row in prices.select("symbol").dropna().take(rows)]
+    return prices.where(F.col("symbol") <= max(symbols, default="")) if len(symbols) == rows else prices
+
+
+def preview_prices(raw: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of the fact table. They include their own predecessors, so only they need returns."""
     order = [F.asc_nulls_last(name) for name in ("symbol", "date", "close", "volume")]
     first = raw.select("symbol", "date", finite("close").alias("close"), "volume").orderBy(*order).limit(rows)

@@ -4,7 +4,8 @@ import logging
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 from quotemill.errors import MalformedRows, MissingInput
 from quotemill.operators.keys import in_key_order
@@ -12,7 +13,7 @@ from quotemill.operators.layouts import canonical_prices
 from quotemill.operators.lines import MISSING_KEY, REJECTED_COLUMNS, classify_lines, keyed_bars
 from quotemill.operators.restatements import BAR_KEY, UNCHANGED, newest_bars, newest_lines, revised_bars
 from quotemill.operators.returns import with_returns, with_row_returns
-from quotemill.operators.serving import preview_prices, warehouse_summary
+from quotemill.operators.serving import preview_candidates, preview_prices, warehouse_summary
 from quotemill.plans.primary_keys import require_sound_keys
 from quotemill.plans.reports import as_text
 from quotemill.schemas import FACT_PRICES, RAW_PRICES, REJECTED_ROWS, SNAPSHOT_COLUMNS
@@ -68,13 +69,16 @@ def build_raw_prices(
     without a key are set aside too, and the report counts what is left after that.
     """
     rows = newest_lines(lines, also=["open", "high", "low"]) if newest_wins else classify_lines(lines)
+    # Lines are counted while they are written, so the report needs no scan of its own.
+    total, faults = Observation(), Observation()
+    count = F.count("*").alias("lines")
+    count_malformed = F.count_if(F.col("defect") != MISSING_KEY).alias("malformed")
     # Sorting reads its input twice, first to find the ranges, and parsing is the costly part.
-    with computed_once(rows) as parsed:
-        counts = Counter(dict(parsed.groupBy("defect").count().collect()))
-        report = LoadReport(counts.total(), counts[None], counts.total() - counts[None])
+    with computed_once(rows.observe(total, count)) as parsed:
         rejected = parsed.where("defect IS NOT NULL").select(*REJECTED_COLUMNS)
-        set_aside = warehouse.stage(REJECTED_ROWS, rejected)
-        if strict and (malformed := report.set_aside - counts[MISSING_KEY]):
+        set_aside = warehouse.stage(REJECTED_ROWS, rejected.observe(faults, count, count_malformed))
+        report = LoadReport(total.get["lines"], total.get["lines"] - faults.get["lines"], faults.get["lines"])
+        if strict and (malformed := faults.get["malformed"]):
             raise MalformedRows(f"{malformed} lines are malformed; they are listed in {set_aside}")
         warehouse.publish(REJECTED_ROWS, [set_aside], rejected.schema)
         loaded = with_row_ids(parsed).where("defect IS NULL").select(*SNAPSHOT_COLUMNS, "row_id")
@@ -108,7 +112,8 @@ def build_warehouse(
 
     fact = warehouse.read(FACT_PRICES)
     [summary] = warehouse_summary(fact).collect()
-    report = WarehouseReport(summary.total_rows, summary.symbols, load.set_aside, preview_prices(fact).collect())
+    preview = preview_prices(preview_candidates(fact)).collect()
+    report = WarehouseReport(summary.total_rows, summary.symbols, load.set_aside, preview)
     log.info("loaded %d rows of %d symbols; the first: %s", report.total_rows, report.symbols, as_text(report.preview))
     if report.rows_set_aside:
         log.warning("set %d rows aside in %s", report.rows_set_aside, REJECTED_ROWS)

@@ -2,16 +2,20 @@
 
 import datetime
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from quotemill.errors import BrokenKey
+from quotemill.errors import BrokenKey, MalformedRows
+from quotemill.operators import serving
 from quotemill.plans import features, prices
 from quotemill.queries.restatements import rebase_adjusted_history
-from quotemill.schemas import FACT_PRICES, FEATURE_SCHEMA, FEATURES
+from quotemill.schemas import FACT_PRICES, FEATURE_SCHEMA, FEATURES, RAW_PRICES, REJECTED_ROWS, SNAPSHOT_COLUMNS
 from quotemill.session import TASK_BYTES
 from quotemill.sources import warehouse as storage
+from quotemill.sources.snapshots import read_snapshots
 from tests.compare import plan_of
 from tests.made_up import NAN, day, frame, weekdays, write_tables
 
@@ -118,3 +122,60 @@ class TestFeatureRefresh:
         with pytest.raises(BrokenKey):
             self.refresh(warehouse, ("A", self.DAYS[-1], 5))
         assert warehouse.table_names() == [FACT_PRICES]
+
+
+class TestWarehouseBuild:
+    # Made up for the test: two copies of a bar, two lines that lack a key, a malformed close and a broken line.
+    ODD_LINES = [*["2024-01-02,1,1,1,4,5,a"] * 2, ",1,1,1,4,5,A", "2024-01-02,1,1,1,4,5,", ",1,1,1,N/A,5,A", "1,2"]
+
+    def land(self, folder, lines):
+        (folder / "equity_prices_20240603.csv").write_text("\n".join([",".join(SNAPSHOT_COLUMNS), *lines]))
+        return folder
+
+    def test_parsed_lines_are_read_only_to_set_some_aside_and_to_sort_the_rest(self, spark, warehouse, monkeypatch):
+        computed_once, reads = prices.computed_once, spark.sparkContext.accumulator(0)
+        is_read = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+
+        @contextmanager
+        def watched(rows):
+            with computed_once(rows) as parsed:
+                yield parsed.where(is_read())
+
+        monkeypatch.setattr(prices, "computed_once", watched)
+        prices.build_raw_prices(warehouse, frame(spark, snapshot_rows(("A", "2024-01-02", 4)), "snapshot_rows"))
+        assert reads.value == 3
+
+    def test_the_preview_leaves_later_symbols_to_the_scan(self, warehouse, tmp_path, monkeypatch):
+        preview, offered = prices.preview_prices, []
+        monkeypatch.setattr(prices, "preview_prices", lambda rows: offered.append(rows) or preview(rows))
+        lines = [f"2024-01-0{n},1,1,1,{n},5,{symbol}" for symbol in "DCBA" for n in (4, 2, 1)]
+        report = prices.build_warehouse(warehouse, self.land(tmp_path, lines))
+        assert [(row.symbol, row.close) for row in report.preview] == [("A", 1), ("A", 2), ("A", 4), ("B", 1), ("B", 2)]
+        assert offered[0].count() == 6 and "LessThanOrEqual(symbol,B)" in plan_of(offered[0])
+
+    @pytest.mark.parametrize("symbols", [[], [None] * 6, [*[None] * 5, "B", "A"], "GFEDCBA", "AAAAAAAB", "ＡＡＡＡ𝐀"])
+    def test_the_preview_is_the_same_however_rows_are_stored(self, spark, symbols):
+        rows = [(symbol, day("2024-01-31", -n), n + 1.0, 5) for n, symbol in enumerate(symbols)]
+        fact = frame(spark, rows, "symbol string, date date, close double, volume bigint")
+        expected = serving.preview_prices(fact).collect()
+        assert serving.preview_prices(serving.preview_candidates(fact)).collect() == expected
+
+    @pytest.mark.parametrize(
+        ("lines", "newest_wins", "counts"),
+        [(ODD_LINES, False, (6, 4, 2)), (ODD_LINES, True, (5, 1, 4)), ([], False, (0, 0, 0)), ([], True, (0, 0, 0))],
+    )
+    def test_the_report_counts_what_is_stored(self, spark, warehouse, tmp_path, lines, newest_wins, counts):
+        landed = read_snapshots(spark, self.land(tmp_path, lines))
+        assert prices.build_raw_prices(warehouse, landed, newest_wins=newest_wins) == prices.LoadReport(*counts)
+        assert (warehouse.read(RAW_PRICES).count(), warehouse.read(REJECTED_ROWS).count()) == counts[1:]
+
+    @pytest.mark.parametrize("newest_wins", [False, True])
+    def test_a_snapshot_without_even_a_header_loads_nothing(self, warehouse, tmp_path, newest_wins):
+        (tmp_path / "equity_prices_20240603.csv").touch()
+        report = prices.build_warehouse(warehouse, tmp_path, strict=True, newest_wins=newest_wins)
+        assert report == prices.WarehouseReport(0, 0, 0, [])
+
+    @pytest.mark.parametrize("newest_wins", [False, True])
+    def test_a_strict_load_counts_only_malformed_lines(self, warehouse, tmp_path, newest_wins):
+        with pytest.raises(MalformedRows, match="^2 lines"):
+            prices.build_warehouse(warehouse, self.land(tmp_path, self.ODD_LINES), True, newest_wins)
