@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.bars import by_date, per_ticker
 from quotemill.operators.indicators import with_features
+from quotemill.operators.tails import WARM_UP_BARS
 from quotemill.schemas import FEATURE_COLUMNS, FEATURE_KEY
 
 MAX_BROADCAST_TICKERS = 1_000_000
@@ -24,6 +26,22 @@ def changed_histories(bars: DataFrame, changes: DataFrame) -> DataFrame:
     return bars.join(changes.withColumnRenamed("date", "first_change").hint(strategy), "ticker")
 
 
+def _bars_in_reach(histories: DataFrame) -> DataFrame:
+    """The bars that the features from the first change on depend on.
+
+    Trailing windows need only the last few bars before it. The exponential means need all of them, but are used only
+    where a close is missing from a window, so only such tickers keep their whole history.
+    """
+    last_fed = F.lead("date", WARM_UP_BARS).over(by_date())
+    return (
+        histories.withColumn("_in_window", last_fed.isNull() | (last_fed >= F.col("first_change")))
+        .withColumn("_has_hole", F.bool_or(F.col("_in_window") & F.isnull("close")).over(per_ticker()))
+        .where("_in_window OR _has_hole")
+        .select(histories.columns)
+    )
+
+
 def affected_features(histories: DataFrame) -> DataFrame:
     """The feature rows of :func:`changed_histories`, which must have ``ret_1d``, from the first change on."""
-    return with_features(histories).where("date >= first_change").select(*FEATURE_KEY, *FEATURE_COLUMNS)
+    features = with_features(_bars_in_reach(histories))
+    return features.where("date >= first_change").select(*FEATURE_KEY, *FEATURE_COLUMNS)

@@ -1,6 +1,8 @@
 """Jobs do not read or compute again what they already have. All input is made up for the tests."""
 
 import datetime
+import itertools
+import random
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.errors import BrokenKey, MalformedRows
-from quotemill.operators import serving
+from quotemill.operators import incremental, serving
+from quotemill.operators.indicators import with_features
+from quotemill.operators.returns import with_returns
 from quotemill.plans import features, prices
 from quotemill.queries.restatements import rebase_adjusted_history
 from quotemill.schemas import FACT_PRICES, FEATURE_SCHEMA, FEATURES, RAW_PRICES, REJECTED_ROWS, SNAPSHOT_COLUMNS
@@ -17,7 +21,7 @@ from quotemill.session import TASK_BYTES
 from quotemill.sources import warehouse as storage
 from quotemill.sources.snapshots import read_snapshots
 from tests.compare import plan_of
-from tests.made_up import NAN, day, frame, weekdays, write_tables
+from tests.made_up import NAN, day, frame, series, weekdays, write_tables, zigzag
 
 NOON = datetime.datetime(2024, 6, 3, 12)
 
@@ -124,6 +128,32 @@ class TestFeatureRefresh:
         assert warehouse.table_names() == [FACT_PRICES]
 
 
+class TestAffectedFeatures:
+    DAYS = weekdays("2024-01-01", 70)
+
+    def histories(self, spark, changed_row, **closes):
+        return with_returns(series(spark, **closes)).withColumn("first_change", F.lit(self.DAYS[changed_row]))
+
+    def test_old_bars_are_computed_only_to_bridge_a_recent_missing_close(self, spark, monkeypatch):
+        offered = []
+        monkeypatch.setattr(incremental, "with_features", lambda bars: offered.append(bars) or with_features(bars))
+        closes = {"WHOLE": zigzag(70), "OLD_HOLE": [None, *zigzag(69)], "NEW_HOLE": [*zigzag(69), None]}
+        incremental.affected_features(self.histories(spark, 65, **closes))
+        assert Counter(row.ticker for row in offered[0].collect()) == {"WHOLE": 26, "OLD_HOLE": 26, "NEW_HOLE": 70}
+
+    @pytest.mark.parametrize("changed_row", [0, 21, 22, 45, 69])
+    def test_values_equal_a_full_recomputation_wherever_a_close_is_missing_or_zero(self, spark, changed_row):
+        rng = random.Random(0)
+        closes = {
+            f"{odd} at {place}": [odd if row == place else rng.uniform(9, 11) for row in range(70)]
+            for odd, place in itertools.product([None, 0], range(71))
+        }
+        histories = self.histories(spark, changed_row, **closes, SHORT=[1, 2], EMPTY=[None] * 70)
+        refreshed = incremental.affected_features(histories)
+        full = with_features(histories).where("date >= first_change").select(refreshed.columns)
+        assert sorted(refreshed.collect()) == sorted(full.collect())
+
+
 class TestWarehouseBuild:
     # Made up for the test: two copies of a bar, two lines that lack a key, a malformed close and a broken line.
     ODD_LINES = [*["2024-01-02,1,1,1,4,5,a"] * 2, ",1,1,1,4,5,A", "2024-01-02,1,1,1,4,5,", ",1,1,1,N/A,5,A", "1,2"]
